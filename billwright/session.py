@@ -1,0 +1,39 @@
+"""A Spark session with suitable settings, and a way to overlap independent Spark jobs."""
+
+import contextvars
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# These only affect speed. Results are the same in any session.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Billing compresses about fifteen-fold, so small splits already hold plenty of rows.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Split a skewed join partition even where that costs the next stage a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column makes wide plans ten times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName("billwright").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that one's stragglers don't idle the cluster.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(contextvars.copy_context().run, inherit(each)) for each in actions]
+    return [future.result() for future in running]

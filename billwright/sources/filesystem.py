@@ -1,0 +1,56 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on whichever file system its path names (HDFS, an object store, local disk)."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._self = self._to_path(path)
+        self._fs = self._self.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last entry that matches a glob, or None."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob, in alphabetical order."""
+        matches = self._fs.globStatus(self._child(pattern)) or ()
+        return [status.getPath().getName() for status in matches]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def _child(self, name: str):
+        return self._to_path(self._self, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below ``parent`` that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/billwright-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._self)
+        self._fs.deleteOnExit(self._self)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._self)
+        self._fs.delete(self._self, True)

@@ -1,0 +1,59 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from billwright.sources.filesystem import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="billwright-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts as long as the enclosing scope, or else the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made inside. Their DataFrames end with them."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from shared storage (in ``spark``, if given).
+
+    The result survives the loss of any executor. Spark also learns its true size, so a join
+    broadcasts it only if it is small, and otherwise shuffles and splits skewed partitions.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
