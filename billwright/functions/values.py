@@ -38,7 +38,8 @@ def or_else(name: Column | str, stand_in: str) -> Column:
 
 def own_and_total(name: Column | str) -> Column:
     """Generator: repeat a row under its own name, unless that is null, and under ``ALL``."""
-    return F.explode(F.array_compact(F.array(name, F.lit(ALL))))
+    total = F.lit(ALL)
+    return F.explode(F.when(F.isnull(name), F.array(total)).otherwise(F.array(name, total)))
 
 
 def folded(text: Column) -> Column:

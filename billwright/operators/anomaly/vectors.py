@@ -9,7 +9,7 @@ from billwright.functions import exact
 from billwright.functions.dates import month_start
 from billwright.functions.ordering import first_reported
 from billwright.operators.features import RESOURCE_MONTH, build_features
-from billwright.operators.filters import having, latest_date, recent_window
+from billwright.operators.filters import having, latest_date, matching, recent_window
 from billwright.operators.lookback import features_around, month_index, months_needed
 from billwright.schemas import ANOMALY_FEATURES, RESOURCE_DIMENSIONS, RESOURCE_VECTORS
 from billwright.sources.scratch import materialise
@@ -65,7 +65,7 @@ def latest_history(billing: DataFrame) -> DataFrame:
     """The months of cleaned billing on which each resource's :func:`latest_vectors` row depends."""
     latest = F.max("last_date").over(Window.partitionBy("resource_id"))
     needed = months_needed(month_index(billing), F.datediff(latest, "last_date") <= WINDOW_DAYS)
-    return billing.join(needed, RESOURCE_MONTH, "left_semi")
+    return matching(billing, materialise(needed), RESOURCE_MONTH)
 
 
 def latest_vectors(billing: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Row selections shared by the reports."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,15 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``.
+
+    This runs as a semi join. Written as a filter, it is moved ahead of cleaning, so the rows that
+    it drops are never cleaned.
+    """
+    return rows.where(F.struct(*keys).isin(others.select(*keys)))
+
+
 def latest_date(rows: DataFrame, column: str = "date") -> dt.date | None:
     """The largest date, or None without rows. As a value, it lets a later scan skip files."""
     return rows.agg(F.max(column)).first()[0]

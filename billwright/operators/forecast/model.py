@@ -18,9 +18,8 @@ from billwright.operators.forecast.series import (
     COMPANY_LEVEL,
     HORIZON_DAYS,
     MIN_FIT_POINTS,
-    company_series,
-    daily_spend_series,
-    pack_series,
+    all_histories,
+    company_histories,
 )
 from billwright.schemas import FORECAST_MODELS, FORECASTS, SERIES_KEY, ddl, pick
 
@@ -70,12 +69,12 @@ def fit_models(
 
 def company_models(billing: DataFrame) -> DataFrame:
     """The models of the company series alone, which is all that budgets need."""
-    return succeeded(fit_models(pack_series(company_series(billing))))
+    return succeeded(fit_models(company_histories(billing)))
 
 
 def all_models(billing: DataFrame) -> DataFrame:
     """The models of the series of both levels, from cleaned billing."""
-    return succeeded(fit_models(pack_series(daily_spend_series(billing))))
+    return succeeded(fit_models(all_histories(billing)))
 
 
 def succeeded(fitted: DataFrame) -> DataFrame:

@@ -28,19 +28,27 @@ def candidate_series(billing: DataFrame) -> DataFrame:
     """The series of both levels from one pass, however short. A company's covers all its rows."""
     return _with_level(
         having(billing, "company")
-        .groupBy("company", "service", "date")
-        .agg(exact.total("cost_usd").alias("spend"))
         .withColumn("service", own_and_total("service"))
         .groupBy("company", "service", "date")
-        .agg(exact.total("spend").alias("spend"))
+        .agg(exact.total("cost_usd").alias("spend"))
     )
 
 
 def daily_spend_series(billing: DataFrame) -> DataFrame:
     """The series of both levels in one long table, without the services that are too short."""
     points = F.count("*").over(Window.partitionBy(*SERIES_KEY))
-    series = spread(candidate_series(billing), *SERIES_KEY).withColumn("n_points", points)
-    return series.where(~_is_too_short()).drop("n_points")
+    series = candidate_series(billing).withColumn("n_points", points)
+    return series.where(~_is_too_short(F.col("n_points"))).drop("n_points")
+
+
+def all_histories(billing: DataFrame) -> DataFrame:
+    """The same series, packed by :func:`pack_series`."""
+    return pack_series(candidate_series(billing)).where(~_is_too_short(F.size("history")))
+
+
+def company_histories(billing: DataFrame) -> DataFrame:
+    """The company series alone, packed by :func:`pack_series`."""
+    return pack_series(company_series(billing))
 
 
 def pack_series(series: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def pack_series(series: DataFrame) -> DataFrame:
 def forecast_status(billing: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Every candidate series, whether it can be forecast and how many rows its forecast has."""
     status = (
-        F.when(_is_too_short(), "too_short")
+        F.when(_is_too_short(F.col("n_points")), "too_short")
         .when((F.col("n_points") < MIN_FIT_POINTS) | (F.col("peak") == float("inf")), "failed")
         .otherwise("fitted")
     )
@@ -80,5 +88,5 @@ def _with_level(series: DataFrame) -> DataFrame:
     return series.withColumn("level", level).select(*SERIES_KEY, "date", "spend")
 
 
-def _is_too_short() -> Column:
-    return (F.col("level") == SERVICE_LEVEL) & (F.col("n_points") < MIN_SERVICE_POINTS)
+def _is_too_short(points: Column) -> Column:
+    return (F.col("level") == SERVICE_LEVEL) & (points < MIN_SERVICE_POINTS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.operators.features import LOOKBACK_ROWS, RESOURCE_MONTH, build_features
-from billwright.operators.filters import having
+from billwright.operators.filters import having, matching
 
 
 def month_index(billing: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def features_around(billing: DataFrame, index: DataFrame, wanted: Column) -> Dat
     The result also holds the earlier months that were read as context. Their own rolling values
     are incomplete, so the caller keeps only the dates it asked for.
     """
-    rows = billing.join(months_needed(index, wanted), RESOURCE_MONTH, "left_semi")
+    rows = matching(billing, months_needed(index, wanted), RESOURCE_MONTH)
     return build_features(rows, index.groupBy("resource_id").agg(F.sum("rows").alias("count")))
 
 

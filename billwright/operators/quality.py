@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billwright.functions import exact, signals
 from billwright.functions.values import UNKNOWN, or_else
 from billwright.operators.cleaning import clean_billing
-from billwright.operators.filters import having
+from billwright.operators.filters import having, matching
 from billwright.schemas import BILLING_RAW
 from billwright.sources.scratch import materialise
 
@@ -55,7 +55,7 @@ def duplicate_charges(billing: DataFrame) -> DataFrame:
         F.coalesce(F.max("cost_usd"), F.lit(0.0)).alias("largest"),
     )
     repeated = materialise(charges.where("row_count > 1"))
-    variants = billing.join(repeated, day, "left_semi").select(*BILLING_RAW).distinct()
+    variants = matching(billing, repeated, day).select(*BILLING_RAW).distinct()
     return repeated.join(variants.groupBy(*day).count(), day).select(
         *day,
         "row_count",

@@ -1,4 +1,4 @@
-"""The batch jobs. Each reads its stored input and replaces its outputs, so each can run alone.
+"""The batch jobs. Each takes its input, usually a stored stage, and replaces its outputs.
 
 ``run_id`` tags what a job publishes; an output that already carries it isn't written again.
 """
@@ -9,7 +9,6 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright import schemas
 from billwright.operators import marts
 from billwright.operators.anomaly import labelling
 from billwright.operators.anomaly.model import AnomalyModel, detect_anomalies
@@ -19,6 +18,7 @@ from billwright.operators.cleaning import clean_billing, cleaning_audit
 from billwright.operators.features import build_features, with_zero_request_flag
 from billwright.operators.forecast import budget, model, series
 from billwright.plans import datasets
+from billwright.schemas import require_columns
 from billwright.session import run_together
 from billwright.sources import billing_csv
 from billwright.sources.scratch import materialise, scratch_scope
@@ -27,6 +27,20 @@ from billwright.sources.warehouse import Dataset, Warehouse
 log = logging.getLogger(__name__)
 
 
+def read_stage(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """A stored table with its declared types, after checking that it has all declared columns."""
+    return require_columns(warehouse[dataset].read(), dataset.schema, dataset.name)
+
+
+def read_features(warehouse: Warehouse) -> DataFrame:
+    """The feature stage, ready to be read several times. It may lack ``zero_request_flag``."""
+    table = warehouse[datasets.BILLING_FEATURES]
+    required = [name for name in table.dataset.schema if name != "zero_request_flag"]
+    features = with_zero_request_flag(require_columns(table.read(), required, table.dataset.name))
+    # Every read of CSV parses whole files, whichever columns and dates it wants.
+    return materialise(features) if table.stored_format() == "csv" else features
+
+
 @scratch_scope()
 def ingest_uploads(files: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
     """Load uploaded CSV files into a typed table, and quarantine what can't be read."""
@@ -60,19 +74,20 @@ def clean(
 
 @scratch_scope()
 def derive_features(
-    warehouse: Warehouse, run_id: str | None = None, stage: Dataset = datasets.BILLING_FEATURES
+    billing: DataFrame,
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    stage: Dataset = datasets.BILLING_FEATURES,
 ) -> None:
     """Replace the feature stage from the cleaned stage."""
-    features = build_features(_read_cleaned(warehouse), ordered=stage.format == "csv")
+    features = build_features(billing, ordered=stage.format == "csv")
     warehouse[stage].replace(features, run_id)
     stored = warehouse[stage].read()
     log.info("The feature stage holds %d rows of %d columns", stored.count(), len(stored.columns))
 
 
-@scratch_scope()
-def publish_marts(warehouse: Warehouse, run_id: str | None = None) -> None:
+def publish_marts(features: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
     """Replace the four serving tables from the feature stage."""
-    features = _read_features(warehouse)
     warehouse.publish(
         (datasets.DAILY_COSTS, marts.daily_costs(features)),
         (datasets.RESOURCES, marts.resource_dimension(features)),
@@ -83,9 +98,9 @@ def publish_marts(warehouse: Warehouse, run_id: str | None = None) -> None:
 
 
 @scratch_scope()
-def score_anomalies(warehouse: Warehouse, run_id: str | None = None) -> None:
+def score_anomalies(features: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
     """Train the anomaly model on the feature stage; replace the model and the scores."""
-    scores, trained = detect_anomalies(resource_vectors(_read_features(warehouse)))
+    scores, trained = detect_anomalies(resource_vectors(features))
     warehouse.publish(
         (datasets.ANOMALY_MODEL, trained.to_frame(warehouse.spark)),
         (datasets.ANOMALY_SCORES, scores),
@@ -144,9 +159,9 @@ def fit_forecasts(billing: DataFrame, warehouse: Warehouse, run_id: str | None =
 
 
 @scratch_scope()
-def forecast(warehouse: Warehouse, run_id: str | None = None) -> None:
+def forecast(billing: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
     """Forecast every series from the cleaned stage; replace the forecasts and their totals."""
-    models = fit_forecasts(_read_cleaned(warehouse), warehouse, run_id)
+    models = fit_forecasts(billing, warehouse, run_id)
     forecasts = materialise(model.forecast_table(models))
     warehouse.publish(
         (datasets.FORECASTS, forecasts),
@@ -160,36 +175,15 @@ def forecast(warehouse: Warehouse, run_id: str | None = None) -> None:
     )
 
 
-def raise_alerts(warehouse: Warehouse, run_id: str | None = None) -> None:
-    """Replace the budget alerts from the stored forecasts."""
-    publish_alerts(_read_checked(warehouse, datasets.FORECASTS), warehouse, run_id)
-
-
 @scratch_scope()
-def publish_alerts(forecasts: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
-    """Replace the budget alerts from these forecasts, even if there is none."""
+def raise_alerts(forecasts: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Replace the budget alerts from the forecasts, even if there is none."""
     alerts = materialise(budget.budget_alerts(forecasts))
     warehouse.publish(
         (datasets.BUDGET_ALERTS, alerts), (datasets.BUDGET_ALERTS_CSV, alerts), tag=run_id
     )
 
 
-def _read_checked(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    return schemas.require_columns(warehouse[dataset].read(), dataset.schema, dataset.name)
-
-
-def _read_cleaned(warehouse: Warehouse) -> DataFrame:
-    return _read_checked(warehouse, datasets.BILLING_CLEAN)
-
-
-def _read_features(warehouse: Warehouse) -> DataFrame:
-    stage = datasets.BILLING_FEATURES
-    required = [name for name in stage.schema if name != "zero_request_flag"]
-    return with_zero_request_flag(
-        schemas.require_columns(warehouse[stage].read(), required, stage.name)
-    )
-
-
 def _report(rows: DataFrame, message: str) -> None:
     """Log a published report line by line, one partition at a time."""
     if log.isEnabledFor(logging.INFO):

@@ -7,7 +7,7 @@ from billwright import schemas
 from billwright.operators.anomaly import model, profiles, reports, scaling, vectors
 from billwright.operators.filters import latest_date
 from billwright.plans import datasets, stages
-from billwright.queries.common import cleaned, featured, open_warehouse, published, staged
+from billwright.queries.common import cleaned, feature_stage, open_warehouse, published
 from billwright.sources.scratch import materialise
 
 
@@ -43,8 +43,8 @@ def anomaly_forest_fit(spark: SparkSession, tables: str, output: str | None = No
 
 def detect_anomalies(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Train on the feature stage, then score, flag and publish every active resource."""
-    warehouse = staged(datasets.BILLING_FEATURES, featured(spark, tables), output)
-    stages.score_anomalies(warehouse)
+    warehouse = open_warehouse(spark, output)
+    stages.score_anomalies(feature_stage(tables, warehouse), warehouse)
     return warehouse[datasets.ANOMALY_SCORES].read()
 
 

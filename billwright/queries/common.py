@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators.cleaning import clean_billing
 from billwright.operators.features import build_features
-from billwright.plans.datasets import hand_off
+from billwright.plans.datasets import BILLING_CLEAN, BILLING_FEATURES, hand_off
+from billwright.plans.stages import read_features, read_stage
 from billwright.sources.inputs import read_input
 from billwright.sources.scratch import scratch_folder
 from billwright.sources.warehouse import Dataset, Warehouse
@@ -25,11 +26,16 @@ def open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or scratch_folder(spark))
 
 
-def staged(stage: Dataset, rows: DataFrame, output: str | None) -> Warehouse:
-    """A warehouse in which ``rows`` are stored as the stage that a job starts from."""
-    warehouse = open_warehouse(rows.sparkSession, output)
-    warehouse[hand_off(stage)].replace(rows)
-    return warehouse
+def cleaned_stage(tables: str, warehouse: Warehouse) -> DataFrame:
+    """Store the cleaned stage as a hand-off, and read it back as the next job does."""
+    warehouse[hand_off(BILLING_CLEAN)].replace(cleaned(warehouse.spark, tables))
+    return read_stage(warehouse, BILLING_CLEAN)
+
+
+def feature_stage(tables: str, warehouse: Warehouse) -> DataFrame:
+    """Store the feature stage as a hand-off, and read it back as the next job does."""
+    warehouse[hand_off(BILLING_FEATURES)].replace(featured(warehouse.spark, tables))
+    return read_features(warehouse)
 
 
 def published(dataset: Dataset, rows: DataFrame, output: str | None) -> DataFrame:

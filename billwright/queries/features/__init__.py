@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.plans import datasets, stages
-from billwright.queries.common import cleaned, staged
+from billwright.queries.common import cleaned_stage, open_warehouse
 
 
 def build_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Add the features to the cleaned stage and store them as the ordered CSV stage."""
-    warehouse = staged(datasets.BILLING_CLEAN, cleaned(spark, tables), output)
-    stages.derive_features(warehouse)
+    warehouse = open_warehouse(spark, output)
+    stages.derive_features(cleaned_stage(tables, warehouse), warehouse)
     return warehouse[datasets.BILLING_FEATURES].read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators.forecast import budget, evaluation, model, reconciliation, series, shifts
 from billwright.plans import datasets, stages
-from billwright.queries.common import cleaned, open_warehouse, staged
+from billwright.queries.common import cleaned, cleaned_stage, open_warehouse
 from billwright.schemas import SERIES_KEY
 from billwright.sources.scratch import materialise
 
@@ -16,7 +16,7 @@ def daily_spend_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def spend_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
     """Each spend series cut into periods of steady level, which dates its jumps and drops."""
-    return shifts.level_shifts(series.pack_series(daily_spend_series(spark, tables)))
+    return shifts.level_shifts(series.all_histories(cleaned(spark, tables)))
 
 
 def forecast_status(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,8 +41,8 @@ def forecast_from_saved_models(
 
 def forecast_spend(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Forecast 90 days of spend, with intervals, from the cleaned stage, and publish it."""
-    warehouse = staged(datasets.BILLING_CLEAN, cleaned(spark, tables), output)
-    stages.forecast(warehouse)
+    warehouse = open_warehouse(spark, output)
+    stages.forecast(cleaned_stage(tables, warehouse), warehouse)
     return warehouse[datasets.FORECASTS].read()
 
 
@@ -58,12 +58,12 @@ def unexpected_spend_days(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Each series' accuracy and interval coverage on its held-out last 90 days."""
-    return evaluation.backtest(series.pack_series(daily_spend_series(spark, tables)))
+    return evaluation.backtest(series.all_histories(cleaned(spark, tables)))
 
 
 def forecast_prior_tuning(spark: SparkSession, tables: str) -> DataFrame:
     """The trend flexibility that best predicts each company's held-out spend."""
-    packed = series.pack_series(series.company_series(cleaned(spark, tables)))
+    packed = series.company_histories(cleaned(spark, tables))
     return evaluation.tune_priors(packed).drop("level", "service")
 
 
@@ -75,7 +75,7 @@ def monthly_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def budget_alerts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish each company's first month forecast at over 20% above its recent level."""
     warehouse = open_warehouse(spark, output)
-    stages.publish_alerts(_company_forecasts(spark, tables), warehouse)
+    stages.raise_alerts(_company_forecasts(spark, tables), warehouse)
     return warehouse[datasets.BUDGET_ALERTS].read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators import marts
 from billwright.plans import datasets, refresh, stages
-from billwright.queries.common import cleaned, featured, open_warehouse, published, staged
+from billwright.queries.common import cleaned, feature_stage, featured, open_warehouse, published
 from billwright.sources.inputs import read_input
 
 
@@ -32,8 +32,8 @@ def waste_summary(spark: SparkSession, tables: str, output: str | None = None) -
 
 def build_marts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish the four serving tables from the feature stage; gives their control figures."""
-    warehouse = staged(datasets.BILLING_FEATURES, featured(spark, tables), output)
-    stages.publish_marts(warehouse)
+    warehouse = open_warehouse(spark, output)
+    stages.publish_marts(feature_stage(tables, warehouse), warehouse)
     return refresh.measure(warehouse, refresh.MARTS).selectExpr(
         "dataset AS table_name", "row_count", "column_count", "companies", "total_cost"
     )

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Split a skewed join partition even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a very wide stage is better run in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One refresh generates several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -73,14 +73,18 @@ class Table:
         self.path = f"{root}/{dataset.name}"
         self._versions = Folder(spark, f"{self.path}/_versions")
 
-    def exists(self) -> bool:
-        """Whether a write has ever finished."""
-        return self._current().number > 0
+    def version(self) -> int:
+        """How many writes have finished."""
+        return self._current().number
 
     def has_tag(self, tag: str | None) -> bool:
-        """Whether the last finished write carried this tag."""
+        """Whether the table stands as the write with this tag left it, untagged changes aside."""
         return tag is not None and self._current().tag == tag
 
+    def stored_format(self) -> str:
+        """The file format of the last finished write."""
+        return self._current().format
+
     def folders(self) -> list[str]:
         """Where the current rows are, for readers other than this library."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
@@ -93,7 +97,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, with the declared types."""
-        if not self.exists():
+        if not self.version():
             raise FileNotFoundError(f"{self.path} has not been published")
         return self.read_or_empty(partitions)
 
@@ -123,17 +127,24 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, tag, keep=lambda folder: False)
+        if not self.has_tag(tag):
+            self._commit(self._current(), rows, tag, kept=[])
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], tag: str | None = None
     ) -> None:
         """Make ``rows`` the content of the named partitions; one that gets no row is emptied."""
-        self._commit(rows, tag, keep=lambda folder: _partition_of(folder) not in partitions)
+        if self.has_tag(tag):
+            return
+        current = self._current()
+        if (current.format, current.columns) != (self.dataset.format, list(self.dataset.schema)):
+            raise ValueError(f"{self.path} is stored in another layout and must be replaced whole")
+        kept = [folder for folder in current.folders if _partition_of(folder) not in partitions]
+        self._commit(current, rows, tag or current.tag, kept)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._commit(rows, tag, keep=lambda folder: True)
+        self.replace_partitions(rows, (), tag)
 
     def upsert(
         self,
@@ -162,15 +173,10 @@ class Table:
             return _Version(0, None, self.dataset.format, list(self.dataset.schema), [])
         return _Version(**json.loads(self._versions.read_text(name)))
 
-    def _commit(self, rows: DataFrame, tag: str | None, keep: Callable[[str], bool]) -> None:
-        if self.has_tag(tag):
-            return
-        dataset, previous = self.dataset, self._current()
-        kept = [folder for folder in previous.folders if keep(folder)]
-        if kept and (previous.format, previous.columns) != (dataset.format, list(dataset.schema)):
-            raise ValueError(f"{self.path} is stored in another layout and must be replaced whole")
+    def _commit(self, base: _Version, rows: DataFrame, tag: str | None, kept: list[str]) -> None:
+        dataset = self.dataset
         folders = kept + self._write(require_columns(rows, dataset.schema, dataset.name))
-        version = _Version(previous.number + 1, tag, dataset.format, list(dataset.schema), folders)
+        version = _Version(base.number + 1, tag, dataset.format, list(dataset.schema), folders)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame) -> list[str]:
