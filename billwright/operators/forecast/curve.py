@@ -24,6 +24,7 @@ NOISE_PRIOR = 0.5
 
 # A series that the model fits perfectly would otherwise drive the noise to zero.
 _LEAST_VARIANCE = 1e-12
+_MUCH_CLOSER = 0.1
 _TOLERANCE = 1e-6
 _MAX_STEPS = 200
 
@@ -116,7 +117,16 @@ class _Regression:
         self.points, self.penalty = len(target), penalty
 
     def mode(self) -> _Mode:
-        return self._climb(1.0)
+        """The mode reached from high noise, unless a nearly exact fit is more probable still.
+
+        With no more points than coefficients an exact fit always exists, and means nothing.
+        """
+        modes = [self._climb(1.0)]
+        closest = self.outside[-1, -1] ** 2 / self.points
+        has_spare_points = self.points >= len(self.strength) + self.outside.shape[1]
+        if has_spare_points and closest < _MUCH_CLOSER * modes[0].variance:
+            modes.append(self._climb(max(closest, _LEAST_VARIANCE)))
+        return min(modes, key=lambda mode: mode.loss)
 
     def _climb(self, variance: float) -> _Mode:
         changes = np.zeros(self.inside.shape[1] - 1)

@@ -17,7 +17,11 @@ WRITE_OPTIONS = _DIALECT | {"lineSep": "\n"}
 
 # Tags are free text and may hold line breaks, so each file is read by a single task. Tables are
 # written as many files, which keeps the read parallel.
-READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST"}
+_READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST"}
+
+# In files written here an empty field is null and "" is empty text. Spark keeps the two apart only
+# if its null marker is something else; this one is a Unicode noncharacter.
+READ_BACK_OPTIONS = WRITE_OPTIONS | _READ_OPTIONS | {"nullValue": "\uffff"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -31,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     Columns are found by name and get their declared types. Undeclared ones are left out.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
-    reader = spark.read.options(**READ_OPTIONS).schema(stored_ddl(header, schema))
+    reader = spark.read.options(**_READ_OPTIONS).schema(stored_ddl(header, schema))
     return reader.csv(path).select(*(name for name in schema if name in header))
 
 

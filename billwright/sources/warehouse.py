@@ -111,7 +111,7 @@ class Table:
         ]
         reader = self.spark.read.schema(csv_tables.stored_ddl(version.columns, self.dataset.schema))
         if version.format == "csv":
-            reader = reader.options(**(csv_tables.WRITE_OPTIONS | csv_tables.READ_OPTIONS))
+            reader = reader.options(**csv_tables.READ_BACK_OPTIONS)
         return reader.load(paths, version.format) if paths else self._no_rows()
 
     def partition_name(self) -> Column:

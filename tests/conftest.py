@@ -46,28 +46,29 @@ def strained_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def pool(spark):
-    executor = ThreadPoolExecutor(6)
-    yield executor
-    executor.shutdown(cancel_futures=True)
+def estates(request, spark, strained_spark, tmp_path_factory):
+    """The sample tables, the awkward ones in the strained session, and tables without rows.
 
-
-@pytest.fixture(scope="session")
-def sample(spark, pool):
-    """The sample tables of some 60,000 billing rows."""
-    return Estate(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), pool)
-
-
-@pytest.fixture(scope="session")
-def awkward(strained_spark, pool, tmp_path_factory):
-    """Small tables full of corner cases, in the strained session."""
-    return Estate(strained_spark, awkward_tables.write(tmp_path_factory.mktemp("awkward")), pool)
-
-
-@pytest.fixture(scope="session")
-def empty(spark, pool, tmp_path_factory):
-    """Tables without any rows."""
-    return Estate(spark, awkward_tables.write(tmp_path_factory.mktemp("empty"), {}), pool)
+    The queries that the selected tests need are started at once: a test's ``query`` parameter, or
+    else the ``QUERIES`` of its module.
+    """
+    pool, folder = ThreadPoolExecutor(6), tmp_path_factory.mktemp
+    found = {
+        "sample": Estate(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), pool),
+        "awkward": Estate(strained_spark, awkward_tables.write(folder("awkward")), pool),
+        "empty": Estate(spark, awkward_tables.write(folder("empty"), {}), pool),
+    }
+    for test in request.session.items:
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        if "estate" in given:
+            found[given["estate"]].start(*[given["query"]] if "query" in given else test.module.QUERIES)
+    yield found
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def estate(request, estates):
+    return estates[request.param]
 
 
 @pytest.fixture

@@ -14,7 +14,9 @@ from billwright import schemas
 from billwright.operators.cleaning import clean_billing
 from billwright.queries import sql
 from billwright.queries.registry import all_queries
+from billwright.sources.filesystem import Folder
 from billwright.sources.inputs import INPUT_TABLES
+from billwright.sources.warehouse import Table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -86,6 +88,19 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def fail_once(monkeypatch, table: Table) -> None:
+    """Stop the table's next write after its files are written and before they take effect."""
+    create_text, armed = Folder.create_text, [True]
+
+    def stop_or_create(folder: Folder, name: str, text: str) -> None:
+        if armed and folder.path.startswith(f"{table.path}/"):
+            armed.clear()
+            raise InterruptedError("stopped by the test")
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", stop_or_create)
+
+
 def assert_same_rows(
     actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, tolerance: float = 1e-9
 ) -> None:
@@ -102,7 +117,7 @@ def assert_same_rows(
             np.testing.assert_allclose(left, right, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             differences = [(a, b) for a, b in zip(left.to_pylist(), right.to_pylist()) if a != b]
-            assert not differences[:5], name
+            assert not differences, f"{name}: {differences[:5]}"
 
 
 def _in_canonical_order(table: pa.Table) -> pa.Table:
@@ -138,5 +153,8 @@ class Estate:
         """What the query's SQL statement gives in DuckDB."""
         return self._database.sql(sql.statement(name)).to_arrow_table()
 
+    def stated_frame(self, name: str) -> pd.DataFrame:
+        return self.stated(name).to_pandas(date_as_object=False)
+
     def _run(self, query) -> pa.Table:
         return query(self.spark, self.folder).toArrow()
