@@ -50,6 +50,6 @@ def folded(text: Column) -> Column:
     return F.lower(F.when(is_padded, F.btrim(text, space)).otherwise(text))
 
 
-def null_if_in(text: Column, tokens: Column) -> Column:
-    """Null where the text is in the array of tokens."""
-    return F.when(~F.array_contains(tokens, text), text)
+def null_if_in(text: Column, tokens: tuple[str, ...]) -> Column:
+    """Null where the text is one of the tokens."""
+    return F.when(~text.isin(*tokens), text)

@@ -87,10 +87,10 @@ def impute_storage(billing: DataFrame) -> DataFrame:
 
 def normalise_names(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """Trim and lower-case names, and make placeholders such as ``N/A`` null."""
-    names, placeholders = {name: F.col(name) for name in columns}, F.lit(list(PLACEHOLDER_NAMES))
+    names = {name: F.col(name) for name in columns}
     # Two steps, so that Spark folds each name once rather than once per use.
     return rows.withColumns({name: folded(text) for name, text in names.items()}).withColumns(
-        {name: null_if_in(text, placeholders) for name, text in names.items()}
+        {name: null_if_in(text, PLACEHOLDER_NAMES) for name, text in names.items()}
     )
 
 

@@ -12,11 +12,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billwright.operators.filters import matching
 from billwright.sources.scratch import materialise
 
 MAX_GROUP_ROWS_SETTING = "spark.billwright.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+_LEAST_TASK_ROWS = 1_000
+
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -39,23 +42,29 @@ def split_heavy_keys(
     if heavy.isEmpty():
         return rows, None
     heavy = materialise(heavy)
-    return rows.join(heavy, list(keys), "left_anti"), rows.join(heavy, list(keys), "left_semi")
+    return rows.join(heavy, list(keys), "left_anti"), materialise(matching(rows, heavy, keys))
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_evenly(
+    rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None
+) -> DataFrame:
     """Sort across the cluster, spreading even a mass of equal rows over many partitions.
 
     Ties are broken by the partition a row came from, which, unlike a random salt, stays the same
-    when a task is retried.
+    when a task is retried. No task gets more equal rows than one task read.
     """
-    return rows.withColumn("_from", F.spark_partition_id()).orderBy(*order, "_from").drop("_from")
+    rows, order = rows.withColumn("_from", F.spark_partition_id()), [*order, "_from"]
+    if partitions is None:
+        return rows.orderBy(*order).drop("_from")
+    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("_from")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, each row's place from 0 in the order of all rows, without a window."""
-    ordered = materialise(
-        sort_evenly(rows, order).withColumn("_id", F.monotonically_increasing_id())
-    )
+    # Sized by rows: a heavy key compresses so well that Spark would think one task enough.
+    partitions = rows.count() // max(max_group_rows(rows.sparkSession), _LEAST_TASK_ROWS) + 1
+    ordered = sort_evenly(rows, order, partitions)
+    ordered = materialise(ordered.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
@@ -96,11 +105,8 @@ def overlapping_blocks(rows: DataFrame, order: Sequence[Column | str], overlap:
     """
     size = max(max_group_rows(rows.sparkSession), overlap)
     blocks = F.expr(f"sequence(position DIV {size}, (position + {overlap}) DIV {size})")
-    return (
-        with_position(rows, order)
-        .withColumn("block", F.explode(blocks))
-        .withColumn("is_overlap", F.expr(f"block > position DIV {size}"))
-    )
+    cut = with_position(rows, order).withColumn("block", F.explode(blocks))
+    return spread(cut, "block").withColumn("is_overlap", F.expr(f"block > position DIV {size}"))
 
 
 def top_rows(
