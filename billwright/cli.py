@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--billing", help="raw billing; needed by the clean stage")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--run-id", help="give a stopped run's id to take it up again")
-    run.add_argument("--only", nargs="+", choices=refresh.STAGE_OUTPUTS, help="run just these stages")
+    run.add_argument("--only", nargs="+", choices=refresh.STAGE_OUTPUTS, help="just these stages")
     run.add_argument("--parquet-stages", action="store_true", help="faster than ordered CSV")
 
     update = command("update", _update)
@@ -116,7 +116,8 @@ def _update(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that have arrived since it last ran."""
     spark, (track, schema) = build_session(), STREAM_JOBS[options.job]
-    job = track(runner.watch_folder(spark, options.landing, schema), Warehouse(spark, options.warehouse))
+    arrivals = runner.watch_folder(spark, options.landing, schema)
+    job = track(arrivals, Warehouse(spark, options.warehouse))
     if options.every:
         job.trigger(processingTime=options.every).start().awaitTermination()
     else:

@@ -1,5 +1,7 @@
 """Calendar expressions. None depends on the session's time zone or ANSI mode."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def is_valid_date(text: Column) -> Column:
     return text.try_cast("date").isNotNull() & text.rlike(_ISO_DAY)
 
 
+def date_literal(day: dt.date | None) -> Column:
+    """A date of any year as a constant, or a null date."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(date: Column | str = "date") -> Column:
     """The first day of a date's month."""
     return F.trunc(date, "month")

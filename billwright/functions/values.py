@@ -45,8 +45,8 @@ def own_and_total(name: Column | str) -> Column:
 def folded(text: Column) -> Column:
     """Text trimmed of Unicode white space and in lower case."""
     # Trimming by a set of characters is slow, and most names have nothing to trim.
-    space = F.lit(WHITE_SPACE)
-    is_padded = F.contains(space, F.substring(text, 1, 1)) | F.contains(space, F.substring(text, -1, 1))
+    space, first, last = F.lit(WHITE_SPACE), F.substring(text, 1, 1), F.substring(text, -1, 1)
+    is_padded = F.contains(space, first) | F.contains(space, last)
     return F.lower(F.when(is_padded, F.btrim(text, space)).otherwise(text))
 
 

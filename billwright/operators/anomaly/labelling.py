@@ -69,5 +69,6 @@ def accuracy_by_label(proposals: DataFrame) -> DataFrame:
 
 
 def _with_features(vectors: DataFrame) -> DataFrame:
-    values = F.array(*(F.coalesce(name, F.lit(_MISSING)) for name in ANOMALY_FEATURES))
+    finite = (F.when(F.abs(name) < math.inf, F.col(name)) for name in ANOMALY_FEATURES)
+    values = F.array(*(value.otherwise(_MISSING) for value in finite))
     return vectors.withColumn("features", array_to_vector(values))

@@ -25,7 +25,7 @@ _RANGE_GUARD = 1e-9
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """A trained model. Its size is set by the settings alone: 200 trees have 102,200 nodes at most."""
+    """A trained model. Its size depends on the settings alone: 200 trees of up to 511 nodes."""
 
     scaler: Scaler
     nodes: pa.Table
@@ -33,7 +33,7 @@ class AnomalyModel:
     highest_raw_score: float | None = None
 
     def with_raw_score(self, vectors: DataFrame) -> DataFrame:
-        """Add ``raw_score``, in [-1, 0) with lower being odder; null if trained on under two rows."""
+        """Add ``raw_score`` in [-1, 0), lower being odder; null if trained on under two rows."""
         if not self.nodes.num_rows:
             return vectors.withColumn("raw_score", F.lit(None).cast("double"))
         arrays = vectors.sparkSession.sparkContext.broadcast(vars(trees_of(self.nodes.to_pandas())))
@@ -109,7 +109,7 @@ def detect_anomalies(
 def flag_anomalies(
     scored: DataFrame, lowest: Column, highest: Column, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
-    """Replace ``raw_score`` by its place between ``highest`` (0) and ``lowest`` (1), and flag it."""
+    """Replace ``raw_score`` by its place from ``highest`` (0) to ``lowest`` (1), and flag it."""
     lowest, highest = lowest.cast("double"), highest.cast("double")
     place = F.try_divide(F.col("raw_score") - highest, lowest - highest + _RANGE_GUARD)
     return (

@@ -15,7 +15,7 @@ from billwright.functions import exact
 from billwright.operators.features import SHORT_FRAME_ROWS
 from billwright.operators.filters import having
 from billwright.operators.skew import spread
-from billwright.schemas import ddl, typed
+from billwright.schemas import typed
 from billwright.sources.scratch import materialise
 
 # The features that make up a profile, each with its largest possible value.
@@ -57,14 +57,17 @@ def usage_profiles(
     centres, means = _refine(points, centres) if centres else ([], [])
     cluster_of = F.lit([number for number, _ in means]).cast("array<int>")
     cluster_id = F.array_position(cluster_of, _nearest(centres)).cast("int") - 1
-    mean = F.get(F.lit([mean for _, mean in means]).cast("array<array<double>>"), "cluster_id")
+    all_means = F.lit([mean for _, mean in means]).cast("array<array<double>>")
     assigned = (
         resources.withColumn("cluster_id", F.when(F.isnotnull("point"), cluster_id))
-        .withColumn("distance", F.sqrt(_squared_distance(mean)))
+        .withColumn("distance", F.sqrt(_squared_distance(F.get(all_means, "cluster_id"))))
         .drop("point")
     )
-    rows = [(cluster_id, *mean) for cluster_id, (_, mean) in enumerate(means)]
-    return assigned, vectors.sparkSession.createDataFrame(rows, ddl(PROFILE_MEANS))
+    table = vectors.sparkSession.tvf.posexplode(all_means).select(
+        F.col("pos").alias("cluster_id"),
+        *(F.get("col", axis).alias(name) for axis, name in enumerate(PROFILE_FEATURES)),
+    )
+    return assigned, table
 
 
 def _best_start(points: DataFrame, clusters: int, seed: int) -> Centres:

@@ -28,7 +28,9 @@ class Scaler:
     def fit(cls, vectors: DataFrame) -> "Scaler":
         """The exact statistics of all the vectors."""
         fleet = group_statistics(vectors.withColumn("fleet", F.lit(0)), "fleet").first()
-        return cls({name: tuple(fleet[name]) if fleet else (None, None) for name in ANOMALY_FEATURES})
+        if fleet is None:
+            return cls(dict.fromkeys(ANOMALY_FEATURES, (None, None)))
+        return cls({name: tuple(fleet[name]) for name in ANOMALY_FEATURES})
 
     def columns(self) -> dict[str, Column]:
         """The scaled value of each feature."""
@@ -101,9 +103,8 @@ def anomaly_drivers(vectors: DataFrame, scaler: Scaler, top: int = 3) -> DataFra
         )
     )
     ranked = F.sort_array(F.filter(candidates, lambda each: each["scaled_value"] != 0))
-    return vectors.select("resource_id", F.posexplode(F.slice(ranked, 1, top))).selectExpr(
-        "resource_id", "pos + 1 AS driver_rank", "col.feature", "col.feature_value", "col.scaled_value"
-    )
+    farthest = vectors.select("resource_id", F.posexplode(F.slice(ranked, 1, top)))
+    return farthest.selectExpr("resource_id", "pos + 1 AS driver_rank", "col.*").drop("closeness")
 
 
 def _scale(quartiles: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions import exact
-from billwright.functions.dates import month_start
+from billwright.functions.dates import date_literal, month_start
 from billwright.functions.ordering import first_reported
 from billwright.operators.features import RESOURCE_MONTH, build_features
 from billwright.operators.filters import having, latest_date, matching, recent_window
@@ -55,10 +55,12 @@ def month_end_vectors(billing: DataFrame) -> DataFrame:
 
     Neighbouring windows may overlap, and a row then counts in both.
     """
-    months = having(billing, "resource_id").groupBy(month_start()).agg(F.max("date"))
-    ends = F.lit(sorted(end for _, end in months.collect())).cast("array<date>")
-    covering = F.filter(ends, lambda end: F.datediff(end, "date").between(0, WINDOW_DAYS))
-    return _dated_vectors(build_features(billing).withColumn("as_of", F.explode(covering)))
+    months = having(billing, "resource_id").groupBy(month_start())
+    windows = months.agg(F.max("date").alias("as_of")).select(
+        "as_of", F.explode(F.sequence(F.date_sub("as_of", WINDOW_DAYS), "as_of")).alias("date")
+    )
+    # 31 rows for each calendar month, however many resources there are.
+    return _dated_vectors(build_features(billing).join(F.broadcast(windows), "date"))
 
 
 def latest_history(billing: DataFrame) -> DataFrame:
@@ -70,8 +72,11 @@ def latest_history(billing: DataFrame) -> DataFrame:
 
 def latest_vectors(billing: DataFrame) -> DataFrame:
     """A vector per resource over the window ending on its own latest date, from cleaned billing."""
-    ends = billing.groupBy("resource_id").agg(F.max("date").alias("as_of"))
-    features = build_features(billing.join(ends, "resource_id"), billing.groupBy("resource_id").count())
+    resources = billing.groupBy("resource_id")
+    resources = materialise(
+        resources.agg(F.max("date").alias("as_of"), F.count("*").alias("count"))
+    )
+    features = build_features(billing, resources).join(resources, "resource_id")
     return _dated_vectors(features.where(F.datediff("as_of", "date") <= WINDOW_DAYS))
 
 
@@ -79,7 +84,7 @@ def _recent_features(billing: DataFrame, days: int) -> tuple[DataFrame, dt.date
     """The feature rows from ``days`` before the latest date, and that date."""
     index = materialise(month_index(billing))
     as_of = latest_date(index, "last_date")
-    start = F.date_sub(F.lit(as_of).cast("date"), days)
+    start = F.date_sub(date_literal(as_of), days)
     features = features_around(billing, index, F.col("last_date") >= start)
     return features.where(F.col("date") >= start), as_of
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions import exact
+from billwright.functions.dates import date_literal
 from billwright.functions.ordering import ascending
 from billwright.operators.cleaning import normalise_names
 from billwright.operators.filters import having
@@ -28,8 +29,9 @@ def label_mix(catalogue: DataFrame) -> DataFrame:
     named = normalise_names(catalogue, ["company", "waste_label"])
     first = top_rows(named, ["resource_id"], ascending(["created_at", "company", "waste_label"]))
     counts = having(first, "company").groupBy("company", "waste_label")
+    counts = counts.agg(F.count("*").alias("resources"))
     share = 100 * F.col("resources") / F.sum("resources").over(Window.partitionBy("company"))
-    return having(counts.agg(F.count("*").alias("resources")).withColumn("pct", share), "waste_label")
+    return having(counts.withColumn("pct", share), "waste_label")
 
 
 def resource_key(
@@ -49,10 +51,10 @@ def resource_keys(
         .groupBy("company", "resource_id")
         .agg(F.min("created_at").alias("created_at"))
     )
-    key = resource_key(F.col("company"), F.col("row_index"), salt, digits)
     return (
         number_rows(resources, ["company"], ascending(["created_at", "resource_id"]))
-        .select("company", "resource_id", F.col("row_index").alias("idx"), key.alias("resource_key"))
+        .select("company", "resource_id", F.col("row_index").alias("idx"))
+        .withColumn("resource_key", resource_key(F.col("company"), F.col("idx"), salt, digits))
         .withColumn("is_collision", F.count("*").over(Window.partitionBy("resource_key")) > 1)
     )
 
@@ -64,7 +66,7 @@ def billing_period(billing: DataFrame) -> Period:
 
 def active_days(catalogue: DataFrame, period: Period) -> DataFrame:
     """A row for each day of the period on which a resource existed, with its age in days."""
-    start, end = (F.lit(day).cast("date") for day in period)
+    start, end = map(date_literal, period)
     resources = _creation_dates(catalogue).where(F.col("created_at") <= end)
     return (
         spread(resources, "resource_id")
@@ -78,7 +80,7 @@ def billing_gaps(billing: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Gaps are read off consecutive billed dates, so the expected days are never spelled out.
     """
-    start = F.lit(billing_period(billing)[0]).cast("date")
+    start = date_literal(billing_period(billing)[0])
     billed = having(billing, "resource_id").select("resource_id", "date").distinct()
     previous = F.lag("date").over(Window.partitionBy("resource_id").orderBy("date"))
     return (

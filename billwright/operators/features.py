@@ -79,15 +79,17 @@ def current_signals(billing: DataFrame, known: DataFrame | None = None) -> DataF
         rows = rows.unionByName(known.select(F.inline("tail")))
         counts = counts.unionByName(known.select("resource_id", "rows_seen"))
     tails = top_rows(rows, ["resource_id"], descending(ROW_ORDER), LONG_FRAME_ROWS, "recency")
+    oldest_first = Window.partitionBy("resource_id").orderBy(F.desc("recency"))
     shown = [name for name in RESOURCE_SIGNALS if name not in counts.columns]
+    seen = counts.groupBy("resource_id").agg(F.sum("rows_seen").alias("rows_seen"))
     return (
-        add_row_signals(_add_rolling(tails, Window.partitionBy("resource_id").orderBy(F.desc("recency"))))
+        add_row_signals(_add_rolling(tails, oldest_first))
         .groupBy("resource_id")
         .agg(
             F.min_by(F.struct(*shown), "recency").alias("last"),
             F.collect_list(F.struct(*BILLING_CLEAN)).alias("tail"),
         )
-        .join(counts.groupBy("resource_id").agg(F.sum("rows_seen").alias("rows_seen")), "resource_id")
+        .join(seen, "resource_id")
         .select("resource_id", "rows_seen", "last.*", "tail")
     )
 

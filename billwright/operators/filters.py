@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwright.functions.dates import date_literal
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null, as a filter that reaches the scan."""
@@ -27,6 +29,6 @@ def latest_date(rows: DataFrame, column: str = "date") -> dt.date | None:
 
 
 def recent_window(rows: DataFrame, days: int, as_of: dt.date | None = None) -> DataFrame:
-    """Rows from ``days`` before ``as_of`` (by default the latest date) through it, both included."""
-    end = F.lit(as_of or latest_date(rows)).cast("date")
+    """The rows of ``as_of``, by default the latest date, and of the ``days`` days before it."""
+    end = date_literal(as_of or latest_date(rows))
     return rows.where(F.col("date").between(F.date_sub(end, days), end))

@@ -83,6 +83,7 @@ def _hold_out(packed: DataFrame, horizon: int) -> DataFrame:
     cutoff = F.col("cutoff")
     return (
         packed.withColumn("cutoff", F.date_sub(F.array_max("history.date"), horizon))
+        .where(F.get("history.date", MIN_TRAINING_POINTS - 1) <= cutoff)
         .withColumns(
             {
                 "held_out": F.filter("history", lambda point: point["date"] > cutoff),
@@ -90,7 +91,6 @@ def _hold_out(packed: DataFrame, horizon: int) -> DataFrame:
             }
         )
         .withColumn("train_points", F.size("history").cast("bigint"))
-        .where(F.col("train_points") >= MIN_TRAINING_POINTS)
     )
 
 

@@ -30,7 +30,8 @@ KEY_SEPARATOR = "__"
 PREDICTION_PARTS = ("trend", *curve.CYCLES)
 
 _FIT = {
-    **pick(FORECAST_MODELS, "y_scale", "intercept", "slope", "slope_changes", "seasonal", "noise_sd"),
+    **pick(FORECAST_MODELS, "y_scale", "intercept", "slope"),
+    **pick(FORECAST_MODELS, "slope_changes", "seasonal", "noise_sd"),
     "changepoint_days": "array<int>",
     "failure": "string",
 }
@@ -98,7 +99,7 @@ def future_days(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
 
 def all_days(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Repeat each model for its observed dates and then, marked ``is_forecast``, for the horizon."""
+    """Repeat each model for its observed dates and, marked ``is_forecast``, for the horizon."""
     dated = models.withColumn("date", F.explode(F.concat("history.date", _horizon_dates(horizon))))
     return dated.withColumn("is_forecast", F.expr("date > last_date"))
 
@@ -121,7 +122,8 @@ def predict(dated: DataFrame) -> DataFrame:
 
 def point_forecasts(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Fitted and future cost of every model, without the work of simulating intervals."""
-    return predict(all_days(models, horizon)).select(*SERIES_KEY, "date", "is_forecast", "forecast_cost")
+    predictions = predict(all_days(models, horizon))
+    return predictions.select(*SERIES_KEY, "date", "is_forecast", "forecast_cost")
 
 
 def with_margins(

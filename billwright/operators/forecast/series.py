@@ -19,9 +19,7 @@ MIN_FIT_POINTS = 2
 
 def company_series(billing: DataFrame) -> DataFrame:
     """Each company's ``spend`` on every date on which it was billed. Gaps aren't filled."""
-    daily = having(billing, "company").groupBy("company", "date")
-    daily = daily.agg(exact.total("cost_usd").alias("spend"))
-    return _with_level(daily.withColumn("service", F.lit(ALL)))
+    return _with_level(_company_days(billing).withColumn("service", F.lit(ALL)))
 
 
 def candidate_series(billing: DataFrame) -> DataFrame:
@@ -42,22 +40,16 @@ def daily_spend_series(billing: DataFrame) -> DataFrame:
 
 
 def all_histories(billing: DataFrame) -> DataFrame:
-    """The same series, packed by :func:`pack_series`."""
-    return pack_series(candidate_series(billing)).where(~_is_too_short(F.size("history")))
-
-
-def company_histories(billing: DataFrame) -> DataFrame:
-    """The company series alone, packed by :func:`pack_series`."""
-    return pack_series(company_series(billing))
-
-
-def pack_series(series: DataFrame) -> DataFrame:
-    """A row per series, with its ``history`` of (date, spend) in order.
+    """The same series with a row each, whose ``history`` lists (date, spend) in order.
 
     A history has one entry per date, so its length doesn't grow with the size of the company.
     """
-    history = F.sort_array(F.collect_list(F.struct("date", "spend")))
-    return spread(series, *SERIES_KEY).groupBy(*SERIES_KEY).agg(history.alias("history"))
+    return _pack(candidate_series(billing), *SERIES_KEY).where(~_is_too_short(F.size("history")))
+
+
+def company_histories(billing: DataFrame) -> DataFrame:
+    """The rows of :func:`all_histories` at company level."""
+    return _with_level(_pack(_company_days(billing), "company").withColumn("service", F.lit(ALL)))
 
 
 def forecast_status(billing: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -83,9 +75,20 @@ def forecast_status(billing: DataFrame, horizon: int = HORIZON_DAYS) -> DataFram
     )
 
 
+def _company_days(billing: DataFrame) -> DataFrame:
+    days = having(billing, "company").groupBy("company", "date")
+    return days.agg(exact.total("cost_usd").alias("spend"))
+
+
+def _pack(series: DataFrame, *keys: str) -> DataFrame:
+    history = F.sort_array(F.collect_list(F.struct("date", "spend")))
+    return spread(series, *keys).groupBy(*keys).agg(history.alias("history"))
+
+
 def _with_level(series: DataFrame) -> DataFrame:
     level = F.when(F.col("service") == ALL, COMPANY_LEVEL).otherwise(SERVICE_LEVEL)
-    return series.withColumn("level", level).select(*SERIES_KEY, "date", "spend")
+    others = [name for name in series.columns if name not in SERIES_KEY]
+    return series.withColumn("level", level).select(*SERIES_KEY, *others)
 
 
 def _is_too_short(points: Column) -> Column:

@@ -75,9 +75,11 @@ def rightsizing_candidates(billing: DataFrame, instance_rates: DataFrame) -> Dat
         [PEAK_LEVEL],
         exact.total("usage_hours").alias("hours"),
         interpolate=False,
-    ).withColumns({"cpu_p95": F.get("cpu_utilisation", 0), "mem_p95": F.get("memory_utilisation", 0)})
+    )
     return (
-        peaks.where(signals.is_underused(F.col("cpu_p95"), F.col("mem_p95")))
+        peaks.withColumn("cpu_p95", F.get("cpu_utilisation", 0))
+        .withColumn("mem_p95", F.get("memory_utilisation", 0))
+        .where(signals.is_underused(F.col("cpu_p95"), F.col("mem_p95")))
         .join(_downsizing_targets(instance_rates), _TYPE_KEY)
         .selectExpr(
             *keys,
@@ -103,7 +105,7 @@ def _with_rate(usage: DataFrame, card: DataFrame, key: str, rate: str) -> DataFr
 
 
 def _downsizing_targets(instance_rates: DataFrame) -> DataFrame:
-    """Each listed type's ``price`` and its ``target``: the cheapest type of at least half its size."""
+    """Each listed type's ``price`` and ``target``: the cheapest of at least half its size."""
 
     def is_a_step_down(offer: Column) -> Column:
         current = F.col("current")
@@ -121,7 +123,6 @@ def _downsizing_targets(instance_rates: DataFrame) -> DataFrame:
         card.groupBy(*_TYPE_KEY)
         .agg(F.min(offer).alias("current"))
         .join(lists, "cloud_provider")
-        .select(
-            *_TYPE_KEY, "current.price", F.get(F.filter("offers", is_a_step_down), 0).alias("target")
-        )
+        .withColumn("target", F.get(F.filter("offers", is_a_step_down), 0))
+        .select(*_TYPE_KEY, "current.price", "target")
     )

@@ -18,8 +18,6 @@ from billwright.sources.scratch import materialise
 MAX_GROUP_ROWS_SETTING = "spark.billwright.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-_LEAST_TASK_ROWS = 1_000
-
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -61,9 +59,8 @@ def sort_evenly(
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, each row's place from 0 in the order of all rows, without a window."""
-    # Sized by rows: a heavy key compresses so well that Spark would think one task enough.
-    partitions = rows.count() // max(max_group_rows(rows.sparkSession), _LEAST_TASK_ROWS) + 1
-    ordered = sort_evenly(rows, order, partitions)
+    # A heavy key compresses so well that Spark, left to choose, would think one task enough.
+    ordered = sort_evenly(rows, order, _all_partitions(rows.sparkSession))
     ordered = materialise(ordered.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
@@ -130,6 +127,9 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Left to itself, Spark would merge such small partitions into one task.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_all_partitions(rows.sparkSession), *keys)
+
+
+def _all_partitions(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)

@@ -107,7 +107,10 @@ def cost_spikes(
         .groupBy("resource_id", F.unix_date("date").alias("day"))
         .agg(exact.total("cost_usd").alias("day_cost"))
         .withColumns(
-            {"prior_days": F.count("day_cost").over(before), "prior": exact.total("day_cost", before)}
+            {
+                "prior_days": F.count("day_cost").over(before),
+                "prior": exact.total("day_cost", before),
+            }
         )
         .where((prior_days >= min_prior_days) & (F.col("prior") > 0))
         .where(exact.exceeds_mean("day_cost", ratio, "prior", prior_days))
@@ -147,7 +150,8 @@ def monthly_cost_movers(billing: DataFrame, top: int = 5) -> DataFrame:
     )
     # Unchanged resources rank last and are dropped only at the end. Until then every month keeps a
     # row, from the company's first to the one after its last, which gives both bounds for free.
-    movers = top_rows(changes, keys, [F.abs("cost_change").desc(), "resource_id"], top, "mover_rank")
+    largest_first = [F.abs("cost_change").desc(), "resource_id"]
+    movers = top_rows(changes, keys, largest_first, top, "mover_rank")
     company, month = Window.partitionBy("company"), F.col("billing_month")
     is_compared = (month > F.min(month).over(company)) & (month < F.max(month).over(company))
     return (
@@ -162,4 +166,5 @@ def _by_provider_and_overall(counted: DataFrame) -> GroupedData:
     # A row that adds nothing, so that an empty estate still gets its total.
     nothing = counted.sparkSession.sql("SELECT 0L AS row_count")
     rows = counted.unionByName(nothing, allowMissingColumns=True)
-    return rows.withColumn("cloud_provider", own_and_total("cloud_provider")).groupBy("cloud_provider")
+    rows = rows.withColumn("cloud_provider", own_and_total("cloud_provider"))
+    return rows.groupBy("cloud_provider")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions import exact, labels, signals
-from billwright.functions.dates import month_label, month_start
+from billwright.functions.dates import date_literal, month_label, month_start
 from billwright.operators.features import SHORT_FRAME_ROWS
 from billwright.operators.filters import having, latest_date
 from billwright.operators.skew import top_rows
@@ -34,7 +34,7 @@ def savings_recommendations(
     shown = ["resource_id", "service", "team", "waste_label"]
     current = top_rows(waste_summary, ["resource_id"], latest_first)
     current = materialise(current.select("company", *shown, "last_seen", "est_monthly_savings"))
-    age = F.datediff(F.lit(latest_date(current, "last_seen")), "last_seen")
+    age = F.datediff(date_literal(latest_date(current, "last_seen")), "last_seen")
     candidates = current.where((age <= active_days) & (F.col("est_monthly_savings") > 0))
     totals = candidates.groupBy("company")
     totals = totals.agg(exact.total("est_monthly_savings").alias("company_savings"))
@@ -43,7 +43,9 @@ def savings_recommendations(
         top_rows(candidates, ["company"], best_first, top, "savings_rank")
         .join(totals, "company")
         .withColumn("action", labels.action(F.col("waste_label")))
-        .select("company", "savings_rank", *shown, "action", "est_monthly_savings", "company_savings")
+        .select(
+            "company", "savings_rank", *shown, "action", "est_monthly_savings", "company_savings"
+        )
     )
 
 

@@ -14,7 +14,8 @@ _BY_WEEK_RECEIVED = "unix_seconds(received_at) DIV (7 * 24 * 60 * 60)"
 
 # A provider's name may hold anything, so its folder is named by a tame form of it and its hash.
 _BY_PROVIDER = """coalesce(
-    regexp_replace(left(cloud_provider, 40), '[^a-z0-9]', '_') || '-' || hex(xxhash64(cloud_provider)),
+    regexp_replace(left(cloud_provider, 40), '[^a-z0-9]', '_')
+        || '-' || hex(xxhash64(cloud_provider)),
     'no-provider'
 )"""
 

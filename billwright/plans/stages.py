@@ -22,10 +22,12 @@ from billwright.schemas import require_columns
 from billwright.session import run_together
 from billwright.sources import billing_csv
 from billwright.sources.scratch import materialise, scratch_scope
-from billwright.sources.warehouse import Dataset, Warehouse
+from billwright.sources.warehouse import Dataset, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LOGGED_LINES = 20
+
 
 def read_stage(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """A stored table with its declared types, after checking that it has all declared columns."""
@@ -109,7 +111,7 @@ def score_anomalies(features: DataFrame, warehouse: Warehouse, run_id: str | Non
         tag=run_id,
     )
     _report(
-        warehouse[datasets.ANOMALY_SUMMARY].read(),
+        warehouse[datasets.ANOMALY_SUMMARY],
         "%(waste_label)s: %(flagged)d of %(resources)d resources flagged (%(flagged_pct).1f%%), "
         "mean score %(avg_score).3f",
     )
@@ -135,7 +137,7 @@ def propose_labels(vectors: DataFrame, warehouse: Warehouse) -> None:
     accuracy = labelling.accuracy_by_label(proposals).withColumn("model_path", F.lit(path))
     warehouse.publish((datasets.LABEL_PROPOSALS, proposals), (datasets.LABEL_ACCURACY, accuracy))
     _report(
-        warehouse[datasets.LABEL_ACCURACY].read(),
+        warehouse[datasets.LABEL_ACCURACY],
         "%(waste_label)s: accuracy %(accuracy).3f on %(resources)d held-out resources",
     )
 
@@ -145,14 +147,14 @@ def fit_forecasts(billing: DataFrame, warehouse: Warehouse, run_id: str | None =
 
     Returns the models together with their histories.
     """
-    fitted = materialise(model.fit_models(series.pack_series(series.daily_spend_series(billing))))
+    fitted = materialise(model.fit_models(series.all_histories(billing)))
     warehouse.publish(
         (datasets.FORECAST_MODELS, model.succeeded(fitted)),
         (datasets.FORECAST_FAILURES, model.failed(fitted)),
         tag=run_id,
     )
     _report(
-        warehouse[datasets.FORECAST_FAILURES].read(),
+        warehouse[datasets.FORECAST_FAILURES],
         "No forecast for %(company)s, service %(service)s: %(failure)s",
     )
     return model.succeeded(fitted)
@@ -170,7 +172,7 @@ def forecast(billing: DataFrame, warehouse: Warehouse, run_id: str | None = None
         tag=run_id,
     )
     _report(
-        warehouse[datasets.FORECAST_TOTALS].read(),
+        warehouse[datasets.FORECAST_TOTALS],
         "%(company)s is forecast to spend $%(horizon_total).2f",
     )
 
@@ -184,8 +186,10 @@ def raise_alerts(forecasts: DataFrame, warehouse: Warehouse, run_id: str | None
     )
 
 
-def _report(rows: DataFrame, message: str) -> None:
-    """Log a published report line by line, one partition at a time."""
-    if log.isEnabledFor(logging.INFO):
-        for row in rows.toLocalIterator():
-            log.info(message, row.asDict())
+def _report(table: Table, message: str) -> None:
+    """Log the first lines of a published report, and where the rest is."""
+    lines = table.read().take(_LOGGED_LINES + 1)
+    for line in lines[:_LOGGED_LINES]:
+        log.info(message, line.asDict())
+    if len(lines) > _LOGGED_LINES:
+        log.info("The whole report is in %s", table.path)

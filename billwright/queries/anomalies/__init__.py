@@ -38,7 +38,8 @@ def anomaly_drivers(spark: SparkSession, tables: str) -> DataFrame:
 def anomaly_forest_fit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Train and save scaler and isolation forest; gives the forest's nodes."""
     trained = model.fit_model(materialise(resource_vectors(spark, tables)))
-    return published(datasets.ANOMALY_MODEL, trained.to_frame(spark), output).select(F.inline("nodes"))
+    saved = published(datasets.ANOMALY_MODEL, trained.to_frame(spark), output)
+    return saved.select(F.inline("nodes"))
 
 
 def detect_anomalies(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -54,7 +55,9 @@ def anomaly_summary(spark: SparkSession, tables: str) -> DataFrame:
     return reports.anomaly_summary(scores)
 
 
-def score_with_saved_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Save a model of the previous 31 days, reload it and score today's resources with it."""
     previous, current = vectors.previous_and_current_vectors(cleaned(spark, tables))
     previous, warehouse = materialise(previous), open_warehouse(spark, output)
@@ -81,14 +84,18 @@ def anomaly_history(spark: SparkSession, tables: str) -> DataFrame:
     return trained.score(past).select(*schemas.DATED_ANOMALY_SCORES)
 
 
-def usage_profile_clusters(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def usage_profile_clusters(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Group active resources into six usage profiles, whose means are saved."""
     assigned, means = profiles.usage_profiles(resource_vectors(spark, tables))
     open_warehouse(spark, output)[datasets.USAGE_PROFILES].replace(means)
     return assigned
 
 
-def waste_label_classifier(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def waste_label_classifier(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Learn and save a classifier of waste labels; gives its proposal for every resource."""
     warehouse = open_warehouse(spark, output)
     stages.propose_labels(resource_vectors(spark, tables), warehouse)

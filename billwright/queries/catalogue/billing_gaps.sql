@@ -2,5 +2,6 @@ WITH billed AS (SELECT DISTINCT resource_id, date FROM ${clean_billing}),
 missing AS (SELECT * FROM ${active_days} ANTI JOIN billed USING (resource_id, date))
 SELECT missing.resource_id, min(missing.date) AS gap_start, max(missing.date) AS gap_end,
        count(*)::INT AS missing_days
-FROM missing ASOF JOIN billed ON missing.resource_id = billed.resource_id AND missing.date < billed.date
+FROM missing ASOF JOIN billed ON missing.resource_id = billed.resource_id
+                             AND missing.date < billed.date
 GROUP BY missing.resource_id, billed.date

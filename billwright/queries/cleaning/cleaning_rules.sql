@@ -14,7 +14,8 @@ WITH folded AS (
             AS waste_label,
         CASE WHEN service IN ('S3', 'BlobStorage', 'EBS', 'ManagedDisks') AND NOT isnan(storage_gb)
              THEN storage_gb ELSE 0 END AS storage_gb,
-        CASE WHEN NOT isnan(usage_hours) THEN least(greatest(usage_hours, 0), 24) END AS usage_hours,
+        CASE WHEN NOT isnan(usage_hours) THEN least(greatest(usage_hours, 0), 24) END
+            AS usage_hours,
         CASE WHEN NOT isnan(cpu_utilisation) THEN least(greatest(cpu_utilisation, 0), 100) END
             AS cpu_utilisation,
         CASE WHEN NOT isnan(memory_utilisation) THEN least(greatest(memory_utilisation, 0), 100) END

@@ -36,7 +36,9 @@ def forecast_from_saved_models(
 ) -> DataFrame:
     """The next 90 days, part by part, from saved coefficients alone."""
     predictions = model.predict(model.future_days(forecast_model_fit(spark, tables, output)))
-    return predictions.select(*SERIES_KEY, "date", "days_ahead", *model.PREDICTION_PARTS, "predicted")
+    return predictions.select(
+        *SERIES_KEY, "date", "days_ahead", *model.PREDICTION_PARTS, "predicted"
+    )
 
 
 def forecast_spend(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT level, company, service, count(*) AS n_points, min(date) AS first_date, max(date) AS last_date,
+SELECT level, company, service, count(*) AS n_points,
+       min(date) AS first_date, max(date) AS last_date,
        CASE WHEN level = 'service' AND n_points < 30 THEN 'too_short'
             WHEN n_points < 2 THEN 'failed'
             ELSE 'fitted' END AS status,

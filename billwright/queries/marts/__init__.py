@@ -22,7 +22,8 @@ def daily_costs(spark: SparkSession, tables: str, output: str | None = None) ->
 
 def monthly_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish each company's monthly spend per provider and service, and the share wasted."""
-    return published(datasets.MONTHLY_SUMMARY, marts.monthly_summary(cleaned(spark, tables)), output)
+    summary = marts.monthly_summary(cleaned(spark, tables))
+    return published(datasets.MONTHLY_SUMMARY, summary, output)
 
 
 def waste_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def build_marts(spark: SparkSession, tables: str, output: str | None = None) ->
 
 
 def full_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Publish everything in one run, stopped and resumed after the features; gives control figures."""
+    """Publish everything, stopping and resuming after the features; gives control figures."""
     warehouse, run_id = open_warehouse(spark, output), uuid.uuid4().hex
     raw = read_input(spark, tables, "billing_raw")
     refresh.full_refresh(raw, warehouse, run_id, only=["clean", "features"])

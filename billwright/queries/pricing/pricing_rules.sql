@@ -1,5 +1,7 @@
 -- The list price of each row of a relation named cleaned.
-WITH types AS (SELECT * REPLACE (lower(trim(cloud_provider)) AS cloud_provider) FROM instance_rates),
+WITH types AS (
+    SELECT * REPLACE (lower(trim(cloud_provider)) AS cloud_provider) FROM instance_rates
+),
 regions AS (
     SELECT * REPLACE (lower(trim(cloud_provider)) AS cloud_provider, lower(trim(region)) AS region)
     FROM region_rates

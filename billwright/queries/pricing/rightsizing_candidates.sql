@@ -9,7 +9,8 @@ peaks AS (
            list_sort(list(memory_utilisation))[(95 * count(memory_utilisation) + 99) // 100]
                AS mem_p95
     FROM billing
-    WHERE date > (SELECT max(date) - 30 FROM billing) AND usage_hours > 0 AND resource_id IS NOT NULL
+    WHERE date > (SELECT max(date) - 30 FROM billing)
+      AND usage_hours > 0 AND resource_id IS NOT NULL
     GROUP BY ALL
 )
 SELECT resource_id, p.cloud_provider, p.instance_type, cpu_p95, mem_p95,

@@ -19,7 +19,7 @@ def spend_overview(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def provider_extracts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Export an ordered CSV folder per provider, together the combined set; gives control totals."""
+    """Export ordered CSV per provider, together the combined set; gives control totals."""
     extracts = published(datasets.PROVIDER_EXTRACTS, cleaned(spark, tables), output)
     return spend.provider_totals(extracts)
 

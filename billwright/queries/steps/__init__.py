@@ -143,7 +143,8 @@ def est_monthly_savings(spark: SparkSession, tables: str) -> DataFrame:
 def isolation_forest_score(spark: SparkSession, tables: str) -> DataFrame:
     """Each active resource's raw score in [-1, 0); lower is odder."""
     vectors = materialise(anomalies.resource_vectors(spark, tables))
-    return anomaly_model.fit_model(vectors).with_raw_score(vectors).select("resource_id", "raw_score")
+    scored = anomaly_model.fit_model(vectors).with_raw_score(vectors)
+    return scored.select("resource_id", "raw_score")
 
 
 def flag_anomalies(spark: SparkSession, tables: str) -> DataFrame:
@@ -194,16 +195,19 @@ def forecast_intervals(spark: SparkSession, tables: str) -> DataFrame:
 
 def horizon_total(spark: SparkSession, tables: str) -> DataFrame:
     """Each company's forecast spend over the next 90 days."""
-    return budget.horizon_totals(model.point_forecasts(model.company_models(cleaned(spark, tables))))
+    models = model.company_models(cleaned(spark, tables))
+    return budget.horizon_totals(model.point_forecasts(models))
 
 
 def budget_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """The monthly level against which each company's forecast is held."""
-    return forecasts.monthly_forecast(spark, tables).select("company", "baseline_monthly").distinct()
+    months = forecasts.monthly_forecast(spark, tables)
+    return months.select("company", "baseline_monthly").distinct()
 
 
 def _row_signal(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return add_row_signals(filters.having(cleaned(spark, tables), "resource_id")).select(*_ROW, name)
+    billing = filters.having(cleaned(spark, tables), "resource_id")
+    return add_row_signals(billing).select(*_ROW, name)
 
 
 def _models(spark: SparkSession, tables: str) -> DataFrame:

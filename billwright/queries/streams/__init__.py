@@ -27,7 +27,9 @@ def stream_daily_spend(spark: SparkSession, tables: str, output: str | None = No
     return warehouse[datasets.DAILY_SPEND].read()
 
 
-def stream_budget_breaches(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_budget_breaches(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Alert once a month's actual spend is over 20% above the mean of the three before."""
     warehouse = open_warehouse(spark, output)
     drain(billing.track_budget_breaches(_replayed(spark, tables, "billing_raw"), warehouse))
@@ -43,14 +45,18 @@ def stream_resource_signals(
     return warehouse[datasets.RESOURCE_SIGNALS].read().select(*schemas.RESOURCE_SIGNALS)
 
 
-def stream_zombie_episodes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_zombie_episodes(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Track the episodes in which a resource runs all day and does almost nothing."""
     warehouse = open_warehouse(spark, output)
     drain(billing.track_zombie_episodes(_replayed(spark, tables, "billing_raw"), warehouse))
     return warehouse[datasets.ZOMBIE_EPISODES].read().select(*schemas.ZOMBIE_EPISODES)
 
 
-def stream_billing_upserts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_billing_upserts(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Keep the latest version of every resource-day from updates with redeliveries."""
     warehouse = open_warehouse(spark, output)
     drain(updates.track_latest_versions(_replayed(spark, tables, "billing_updates"), warehouse))

@@ -8,12 +8,14 @@ months AS (SELECT company, month_no, sum(spend) AS total FROM days GROUP BY ALL)
 watched AS (
     SELECT m.company, m.month_no, m.total, sum(earlier.total) AS usual
     FROM months m
-    JOIN months earlier ON earlier.company = m.company AND m.month_no - earlier.month_no IN (1, 2, 3)
+    JOIN months earlier ON earlier.company = m.company
+                       AND m.month_no - earlier.month_no IN (1, 2, 3)
     GROUP BY ALL
     HAVING count(*) = 3
 )
-SELECT company, strftime(min(date), '%Y-%m') AS billing_month, usual::DOUBLE / 3 AS baseline_monthly,
-       min(date) AS breach_date, min(to_date)::DOUBLE AS spend_at_breach, total::DOUBLE AS month_spend
+SELECT company, strftime(min(date), '%Y-%m') AS billing_month,
+       usual::DOUBLE / 3 AS baseline_monthly, min(date) AS breach_date,
+       min(to_date)::DOUBLE AS spend_at_breach, total::DOUBLE AS month_spend
 FROM days JOIN watched USING (company, month_no)
 WHERE 3 * to_date > 1.2 * usual
 GROUP BY company, month_no, usual, total

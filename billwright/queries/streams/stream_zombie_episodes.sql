@@ -1,6 +1,7 @@
 WITH zombies AS (
     SELECT resource_id, date, cost,
-           if(date - lag(date) OVER (PARTITION BY resource_id ORDER BY date) <= 3, NULL, date) AS opens
+           if(date - lag(date) OVER (PARTITION BY resource_id ORDER BY date) <= 3, NULL, date)
+               AS opens
     FROM ${decimal_billing}
     WHERE resource_id IS NOT NULL AND usage_hours >= 22 AND cpu_utilisation < 5
 ),

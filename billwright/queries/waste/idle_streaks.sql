@@ -11,7 +11,9 @@ marked AS (
         AS opens
     FROM idle
 ),
-runs AS (SELECT *, max(opens) OVER (PARTITION BY resource_id ORDER BY date) AS streak_start FROM marked)
+runs AS (
+    SELECT *, max(opens) OVER (PARTITION BY resource_id ORDER BY date) AS streak_start FROM marked
+)
 SELECT resource_id, streak_start, max(date) AS streak_end, count(*)::INT AS idle_days,
        coalesce(sum(cost), 0)::DOUBLE AS idle_cost,
        max(date) = (SELECT max(date) FROM billing) AS is_ongoing

@@ -5,7 +5,9 @@ WITH rules (signal, waste_label, firing) AS (
 readings AS (
     SELECT signal, reading, waste_label AS label
     FROM ${build_features}
-    UNPIVOT (reading FOR signal IN (zombie_signal, overprov_signal, reservation_gap, zero_req_7d_sum))
+    UNPIVOT (reading FOR signal IN (
+        zombie_signal, overprov_signal, reservation_gap, zero_req_7d_sum
+    ))
 )
 SELECT signal, waste_label,
        count(*) FILTER (reading = firing AND label = waste_label) AS true_positives,

@@ -13,15 +13,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-WRITE_OPTIONS = _DIALECT | {"lineSep": "\n"}
+_READ_OPTIONS = _DIALECT | {"mode": "FAILFAST"}
 
-# Tags are free text and may hold line breaks, so each file is read by a single task. Tables are
-# written as many files, which keeps the read parallel.
-_READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST"}
+# Tags are free text and may hold line breaks, so a file is read back by a single task. The limit
+# on its rows keeps that read parallel.
+WRITE_OPTIONS = _DIALECT | {"lineSep": "\n", "maxRecordsPerFile": "500000"}
 
 # In files written here an empty field is null and "" is empty text. Spark keeps the two apart only
 # if its null marker is something else; this one is a Unicode noncharacter.
-READ_BACK_OPTIONS = WRITE_OPTIONS | _READ_OPTIONS | {"nullValue": "\uffff"}
+READ_BACK_OPTIONS = WRITE_OPTIONS | _READ_OPTIONS | {"multiLine": "true", "nullValue": "\uffff"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -29,14 +29,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = False) -> DataFrame:
     """Read CSV files that share one header, such as a stage written by another tool.
 
     Columns are found by name and get their declared types. Undeclared ones are left out.
+    ``multiline`` allows line breaks in quoted fields, at the price of one task for each file.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
-    reader = spark.read.options(**_READ_OPTIONS).schema(stored_ddl(header, schema))
-    return reader.csv(path).select(*(name for name in schema if name in header))
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=multiline)
+    rows = reader.csv(path, stored_ddl(header, schema))
+    return rows.select(*(name for name in schema if name in header))
 
 
 def stored_ddl(columns: Sequence[str], schema: Schema) -> str:

@@ -47,7 +47,8 @@ def track_resource_signals(raw: DataFrame, warehouse: Warehouse) -> DataStreamWr
         table = warehouse[datasets.RESOURCE_SIGNALS]
         table.upsert(rows, ["resource_id"], tag, lambda known: current_signals(rows, known))
 
-    return maintain("resource_signals", having(clean_billing(raw), "resource_id"), warehouse, advance)
+    billing = having(clean_billing(raw), "resource_id")
+    return maintain("resource_signals", billing, warehouse, advance)
 
 
 def track_zombie_episodes(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

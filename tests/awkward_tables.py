@@ -19,8 +19,12 @@ from tests.support import arrow_table, bill, day, update
 DAYS = 220
 COMPANIES = ["Acme", "Acme", "Acme", 'The "Big", Ltd', "a__b/c", "Ölwerk Ω"]
 PROVIDERS = ["Stratus", "Cumulus", "../облако=1%"]
-TEAMS = ["core", "line\nbreak", "both\r\nbreaks", "back\\slash\\", "#hash", "基盤", "x" * 2_000, "all"]
-BAD_DATES = [None, "", "2024", "2024-02-30", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "0000-01-01"]
+TEAMS = [
+    "core", "line\nbreak", "both\r\nbreaks", "back\\slash\\", "#hash", "基盤", "x" * 2_000, "all"
+]
+BAD_DATES = [
+    None, "", "2024", "2024-02-30", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "0000-01-01"
+]
 NOISE = {
     "string": [None, "", " N/A", "NaN\t", "\xa0", " Padded\xa0"],
     "double": [None, float("nan"), -3.5, 0.0, 0.00005, 1.23456789, 250.0],
@@ -129,7 +133,9 @@ def _files(billing: list[dict]) -> list[dict]:
     columns = list(schemas.BILLING_RAW)
     header, line = as_csv([bill()]).split()
     faulty = [line + ",extra", '"open' + line, 'a"b' + line, '"a"b' + line, header, line[:30], " "]
-    faulty += [line.replace(",10.0,", f",{cost},") for cost in ("1e-3", "+.5", "5.", "1d", " 1", "inf")]
+    faulty += [
+        line.replace(",10.0,", f",{cost},") for cost in ("1e-3", "+.5", "5.", "1d", " 1", "inf")
+    ]
     faulty += [line.replace(",100,", f",{n},") for n in ("1.0", "+7", "9" * 20, '"None"', '"3"')]
     faulty += [line.replace("False", flag) for flag in ("tRUE", "yes", "1")]
     contents = [

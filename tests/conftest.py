@@ -61,7 +61,8 @@ def estates(request, spark, strained_spark, tmp_path_factory):
     for test in request.session.items:
         given = test.callspec.params if hasattr(test, "callspec") else {}
         if "estate" in given:
-            found[given["estate"]].start(*[given["query"]] if "query" in given else test.module.QUERIES)
+            names = [given["query"]] if "query" in given else test.module.QUERIES
+            found[given["estate"]].start(*names)
     yield found
     pool.shutdown(cancel_futures=True)
 

@@ -126,15 +126,20 @@ def _in_canonical_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(name, "ascending") for name in names])
 
 
+def database_of(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view of each input table."""
+    database = duckdb.connect()
+    for name in INPUT_TABLES:
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return database
+
+
 class Estate:
     """A folder of input tables, on which each query runs at most once."""
 
     def __init__(self, spark: SparkSession, folder: str, pool: Executor) -> None:
         self.spark, self.folder, self._pool = spark, folder, pool
         self._results: dict[str, Future] = {}
-        self._database = duckdb.connect()
-        for name in INPUT_TABLES:
-            self._database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
 
     def start(self, *names: str) -> None:
         """Begin running queries. Most of their time goes to planning, which overlaps well."""
@@ -151,7 +156,8 @@ class Estate:
 
     def stated(self, name: str) -> pa.Table:
         """What the query's SQL statement gives in DuckDB."""
-        return self._database.sql(sql.statement(name)).to_arrow_table()
+        with database_of(self.folder) as database:
+            return database.sql(sql.statement(name)).to_arrow_table()
 
     def stated_frame(self, name: str) -> pd.DataFrame:
         return self.stated(name).to_pandas(date_as_object=False)

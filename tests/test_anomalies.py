@@ -32,7 +32,9 @@ QUERIES = (
 
 
 def expected_depth(size):
-    return size - 1 if size <= 2 else 2 * (math.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size
+    if size <= 2:
+        return size - 1
+    return 2 * (math.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size
 
 
 def plain_forest_scores(train, points):
@@ -90,7 +92,9 @@ def vectors_from(spark, points, **columns):
 
 
 def window_means(features, keys):
-    daily = features.assign(cpu_7d_avg=features.cpu_utilisation, mem_7d_avg=features.memory_utilisation)
+    daily = features.assign(
+        cpu_7d_avg=features.cpu_utilisation, mem_7d_avg=features.memory_utilisation
+    )
     windows = daily.groupby(keys)
     means = windows[FEATURES].mean()
     return means.assign(window_rows=windows.size(), total_30d_cost=windows.cost_usd.sum())

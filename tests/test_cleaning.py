@@ -14,7 +14,9 @@ NAN = float("nan")
 
 
 def test_only_real_days_in_iso_form_survive(spark):
-    dates = ["2024-02-29", "2023-02-29", "2024-2-9", "2024", "2024-02-29T00:00:00Z", " 2024-02-29", None]
+    dates = [
+        "2024-02-29", "2023-02-29", "2024-2-9", "2024", "2024-02-29T00:00:00Z", " 2024-02-29", None
+    ]
     kept = values(cleaned(spark, [bill(date=text) for text in dates]), "date")
     assert [str(date) for date in kept] == ["2024-02-29"]
 
@@ -50,12 +52,16 @@ def test_white_space_is_every_separator_and_the_control_spaces():
 
 def test_week_is_iso_but_year_is_not(spark):
     rows = cleaned(spark, [bill(date="2024-12-30"), bill(date="2024-12-29")])
-    assert values(rows, *schemas.CALENDAR) == [(2024, 12, 0, False, 1, 4), (2024, 12, 6, True, 52, 4)]
+    assert values(rows, *schemas.CALENDAR) == [
+        (2024, 12, 0, False, 1, 4), (2024, 12, 6, True, 52, 4)
+    ]
     assert dict(rows.dtypes) == schemas.BILLING_CLEAN
 
 
 def test_audit_counts_credits_only_on_rows_that_are_kept(spark):
-    rows = [bill(cost_usd=-3.0), bill(cost_usd=-3.0, date="soon"), bill(cost_usd=NAN), bill(date=None)]
+    rows = [
+        bill(cost_usd=-3.0), bill(cost_usd=-3.0, date="soon"), bill(cost_usd=NAN), bill(date=None)
+    ]
     assert values(cleaning_audit(frame(spark, rows))) == [(4, 2, 1, 2, 2)]
 
 

@@ -23,7 +23,9 @@ def test_stage_runs_from_a_csv_export(warehouse, tmp_path):
 
 def test_query_publishes_in_the_warehouse_and_saves_its_result(spark, warehouse, tmp_path):
     tables, saved = awkward_tables.write(tmp_path, {"billing_raw": [bill()]}), tmp_path / "saved"
-    cli.main(["query", "monthly_summary", tables, f"--warehouse={warehouse.root}", f"--save={saved}"])
+    cli.main(
+        ["query", "monthly_summary", tables, f"--warehouse={warehouse.root}", f"--save={saved}"]
+    )
     for result in (warehouse[datasets.MONTHLY_SUMMARY].read(), spark.read.parquet(str(saved))):
         assert values(result, "total_cost") == [10]
 

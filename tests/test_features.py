@@ -19,8 +19,16 @@ def features_of(spark, rows):
         ("cost_per_hour", "cost_usd usage_hours", {(10, 3): 3.333333, (10, 0): 0, (10, None): 0}),
         ("idle_ratio", "cpu_utilisation usage_hours", {(25, 8): 0.75, (25, 0): 0, (None, 8): None}),
         ("util_efficiency", "cpu_utilisation memory_utilisation", {(0, 0): 0.1, (20, 80): 32}),
-        ("reservation_gap", "is_reserved usage_hours", {(True, 9.99): 1, (True, 10): 0, (None, 1): 0}),
-        ("zombie_signal", "usage_hours cpu_utilisation", {(22, 4.99): 1, (21.99, 1): 0, (24, 5): 0}),
+        (
+            "reservation_gap",
+            "is_reserved usage_hours",
+            {(True, 9.99): 1, (True, 10): 0, (None, 1): 0},
+        ),
+        (
+            "zombie_signal",
+            "usage_hours cpu_utilisation",
+            {(22, 4.99): 1, (21.99, 1): 0, (24, 5): 0},
+        ),
         ("zero_request_flag", "get_requests", {(0,): 1, (1,): 0, (None,): 0}),
         ("weekend_cost", "date", {("2024-01-05",): 0, ("2024-01-06",): 10}),
         (

@@ -37,7 +37,10 @@ def day_numbers(dates):
 
 def design(days, first, last, changepoints):
     """The model's terms written out in full: line, bends, then the cycles."""
-    terms = [np.ones(len(days)), *(np.maximum(days - c, 0) / (last - first) for c in (first, *changepoints))]
+    terms = [
+        np.ones(len(days)),
+        *(np.maximum(days - c, 0) / (last - first) for c in (first, *changepoints)),
+    ]
     for period, harmonics in ((7, 3), (365.25, 10), (30.5, 5)):
         for k in range(1, harmonics + 1):
             terms += [np.sin(2 * np.pi * k * days / period), np.cos(2 * np.pi * k * days / period)]
@@ -114,7 +117,9 @@ def test_saved_models_give_the_same_forecast_in_parts(estate):
     assert parts.predicted.clip(0).round(4).tolist() == future.forecast_cost.tolist()
     assert parts.yearly.tolist() == future.yearly_seasonality.tolist()
     np.testing.assert_allclose(parts.eval("trend + weekly + yearly + monthly"), parts.predicted)
-    trend, weekly, monthly = (parts[n].to_numpy().reshape(-1, 90) for n in ("trend", "weekly", "monthly"))
+    trend, weekly, monthly = (
+        parts[n].to_numpy().reshape(-1, 90) for n in ("trend", "weekly", "monthly")
+    )
     np.testing.assert_allclose(np.diff(trend, 2), 0, atol=1e-8)
     np.testing.assert_allclose(weekly[:, :7].sum(axis=1), 0, atol=1e-8)
     np.testing.assert_array_equal(monthly[:, 61:], monthly[:, :29])
@@ -295,7 +300,9 @@ def forecast_rows(spark, *rows):
 def test_alert_is_for_the_first_month_strictly_over_budget(spark):
     history = [("acme", "ALL", day(-n), 10.0 if n <= 90 else 999.0) for n in range(1, 100)]
     future = [("acme", "ALL", day(31 * n), cost) for n, cost in enumerate([360.0, 372.0, 400.0])]
-    alerts = budget.budget_alerts(forecast_rows(spark, *history, *future, ("new", "ALL", day(0), 1.0)))
+    alerts = budget.budget_alerts(
+        forecast_rows(spark, *history, *future, ("new", "ALL", day(0), 1.0))
+    )
     assert sorted(values(alerts)) == [
         ("acme", "2024-02", 372.0, 300.0, 24.0),
         ("new", "2024-01", 1.0, 0.0, None),

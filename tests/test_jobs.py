@@ -58,7 +58,9 @@ def test_stages_are_ordered_across_their_files_and_reported(spark, tmp_path, cap
     caplog.set_level(logging.INFO, "billwright")
     raw = frame(session, [*ROWS, bill(date=None), bill(resource_id=None)])
     refresh.full_refresh(raw, warehouse, "run", only=["clean", "features"])
-    assert_ordered(csv_rows(*warehouse[datasets.BILLING_CLEAN].folders()), "company", "resource_id", "date")
+    assert_ordered(
+        csv_rows(*warehouse[datasets.BILLING_CLEAN].folders()), "company", "resource_id", "date"
+    )
     assert_ordered(csv_rows(*warehouse[datasets.BILLING_FEATURES].folders()), "resource_id", "date")
     assert "601 of 602 billing rows kept: 1 had a bad date; 15 negative" in caplog.text
     assert "600 rows of 40 columns" in caplog.text

@@ -42,7 +42,8 @@ def test_features_need_one_shuffle_and_one_sort(spark, tables, plan_of, ordered)
 
 
 def test_waste_summary_reuses_the_shuffle_of_the_features(spark, tables, plan_of):
-    assert count("Exchange", plan_of(marts.waste_summary(build_features(cleaned(spark, tables))))) == 1
+    summary = marts.waste_summary(build_features(cleaned(spark, tables)))
+    assert count("Exchange", plan_of(summary)) == 1
 
 
 def test_first_rows_are_picked_before_the_shuffle_too(spark, tables, plan_of):
@@ -51,11 +52,15 @@ def test_first_rows_are_picked_before_the_shuffle_too(spark, tables, plan_of):
 
 def test_forecasts_read_three_columns_and_fit_once(spark, tables, plan_of):
     plan = plan_of(all_queries()["monthly_forecast"](spark, tables))
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<date:string,company:string,cost_usd:double>"]
+    assert re.findall("ReadSchema: (.*)", plan) == [
+        "struct<date:string,company:string,cost_usd:double>"
+    ]
     assert count("ArrowEvalPython", plan) == 1
 
 
 def test_rate_cards_are_broadcast_only_while_they_are_small(spark, strained_spark, tables, plan_of):
-    small, large = (plan_of(all_queries()["price_usage"](s, tables)) for s in (spark, strained_spark))
+    small, large = (
+        plan_of(all_queries()["price_usage"](s, tables)) for s in (spark, strained_spark)
+    )
     assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
     assert "Broadcast" not in large

@@ -25,8 +25,9 @@ def assert_near_rank(estimate, values, level, error):
 def test_distinct_resources(estate):
     rows = estate.stated_frame("decimal_billing").dropna(subset=["company", "resource_id"])
     rows = pd.concat([rows, rows.assign(company="ALL")])
-    groups = pd.concat([rows, rows.assign(billing_month="ALL")]).groupby(["company", "billing_month"])
-    estimates = estate["approx_active_resources"].set_index(["company", "billing_month"]).sort_index()
+    keys = ["company", "billing_month"]
+    groups = pd.concat([rows, rows.assign(billing_month="ALL")]).groupby(keys)
+    estimates = estate["approx_active_resources"].set_index(keys).sort_index()
     assert estimates.row_count.to_dict() == groups.size().to_dict()
     np.testing.assert_allclose(estimates.approx_resources, groups.resource_id.nunique(), rtol=0.03)
 
@@ -45,7 +46,8 @@ def test_estimate_for_a_large_fleet_ignores_repeats_and_layout(spark):
 
 @on_all_tables
 def test_feature_quartiles(estate):
-    vectors, statistics = estate.stated_frame("resource_vectors"), estate["approx_scaler_statistics"]
+    vectors = estate.stated_frame("resource_vectors")
+    statistics = estate["approx_scaler_statistics"]
     assert tuple(statistics.feature) == ANOMALY_FEATURES
     for row in statistics.itertuples():
         values = vectors[row.feature].dropna()

@@ -41,7 +41,9 @@ def test_percentiles_match_numpy_for_light_and_heavy_keys(strained_spark, method
     groups = {size: chance.integers(50, size=size) / 7 for size in (1, 20, 60, 501)}
     rows = [{"key": key, "x": x} for key, group in groups.items() for x in [*group.tolist(), None]]
     table = frame(strained_spark, rows, {"key": "int", "x": "double", "nothing": "double"})
-    found = exact_percentiles(table, ["key"], ["x", "nothing"], levels, interpolate=method == "linear")
+    found = exact_percentiles(
+        table, ["key"], ["x", "nothing"], levels, interpolate=method == "linear"
+    )
     for key, percentiles, nothing in values(found, "key", "x", F.get("nothing", 0)):
         assert percentiles == pytest.approx(np.quantile(groups.pop(key), levels, method=method))
         assert nothing is None
@@ -50,7 +52,9 @@ def test_percentiles_match_numpy_for_light_and_heavy_keys(strained_spark, method
 
 def test_short_keys_of_a_heavy_company_collide_and_say_so(strained_spark):
     catalogue = strained_spark.range(100).selectExpr(
-        "string(id) AS resource_id", "'acme' AS company", "date_from_unix_date(int(id)) AS created_at"
+        "string(id) AS resource_id",
+        "'acme' AS company",
+        "date_from_unix_date(int(id)) AS created_at",
     )
     keys = resource_keys(catalogue, digits=2).toPandas()
     assert keys.idx.tolist() == keys.resource_id.astype(int).tolist()

@@ -23,8 +23,11 @@ def notes(spark, texts):
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_any_text_survives_the_round_trip(spark, warehouse, file_format):
-    texts = [None, "", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", "null", "基盤"]
-    table, rows = warehouse[replace(NOTES, format=file_format)], notes(spark, dict(enumerate(texts)))
+    texts = [
+        None, "", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", "null", "基盤"
+    ]
+    table = warehouse[replace(NOTES, format=file_format)]
+    rows = notes(spark, dict(enumerate(texts)))
     table.replace(rows)
     assert_same_rows(table.read(), rows)
 
@@ -99,9 +102,12 @@ def test_unreadable_value_in_an_export_is_an_error(spark, tmp_path):
 
 def test_rejected_uploads_and_lines_have_their_reason(spark):
     header, line = as_csv([bill()]).split()
-    lines = [header, line, line + ",x", '"' + line, line.replace(",100,", ",12k,"), "2024-01-01,res-2"]
+    lines = [
+        header, line, line + ",x", '"' + line, line.replace(",100,", ",12k,"), "2024-01-01,res-2"
+    ]
     files = [
-        {"file_id": n, "content": text} for n, text in enumerate(["\n".join(lines), None, "a,b\n1,2"])
+        {"file_id": n, "content": text}
+        for n, text in enumerate(["\n".join(lines), None, "a,b\n1,2"])
     ]
     parsed = billing_csv.parse_uploads(frame(spark, files, schemas.BILLING_FILES))
     assert sorted(values(billing_csv.rejected_lines(parsed))) == [
@@ -117,7 +123,9 @@ def test_rejected_uploads_and_lines_have_their_reason(spark):
 
 def test_long_field_full_of_quotes_is_parsed(spark):
     team = '",' * 100_000
-    files = frame(spark, [{"file_id": 1, "content": as_csv([bill(team=team)])}], schemas.BILLING_FILES)
+    files = frame(
+        spark, [{"file_id": 1, "content": as_csv([bill(team=team)])}], schemas.BILLING_FILES
+    )
     assert values(billing_csv.accepted_lines(billing_csv.parse_uploads(files)), "team") == [team]
 
 

@@ -12,7 +12,17 @@ from billwright.operators.anomaly.vectors import current_vectors, latest_vectors
 from billwright.plans import datasets
 from billwright.streaming import billing, runner, updates, uploads
 from tests.awkward_tables import as_csv
-from tests.support import arrow_table, assert_same_rows, bill, cleaned, day, fail_once, frame, update, values
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bill,
+    cleaned,
+    day,
+    fail_once,
+    frame,
+    update,
+    values,
+)
 
 
 @pytest.fixture
@@ -41,9 +51,13 @@ def deliver_and_stop(warehouse, deliver, monkeypatch):
     return land_and_stop
 
 
-def test_uploads_are_appended_once_even_if_one_table_was_ahead(warehouse, deliver, deliver_and_stop):
+def test_uploads_are_appended_once_even_if_one_table_was_ahead(
+    warehouse, deliver, deliver_and_stop
+):
     first = [{"file_id": 1, "content": as_csv([bill(), bill(), bill(date="soon")])}]
-    deliver_and_stop(datasets.STREAMED_QUARANTINE, uploads.clean_uploads, first, schemas.BILLING_FILES)
+    deliver_and_stop(
+        datasets.STREAMED_QUARANTINE, uploads.clean_uploads, first, schemas.BILLING_FILES
+    )
     deliver(uploads.clean_uploads, [{"file_id": 2}], schemas.BILLING_FILES)
     assert values(warehouse[datasets.STREAMED_BILLING].read(), "file_id") == [1, 1]
     quarantined = values(warehouse[datasets.STREAMED_QUARANTINE].read(), "file_id", "reason")
@@ -53,7 +67,9 @@ def test_uploads_are_appended_once_even_if_one_table_was_ahead(warehouse, delive
 def test_row_that_is_a_year_late_adds_to_its_day(warehouse, deliver, deliver_and_stop):
     deliver_and_stop(datasets.DAILY_SPEND, billing.track_daily_spend, [bill(0), bill(400)])
     deliver(billing.track_daily_spend, [bill(0, waste_label=None)])
-    totals = values(warehouse[datasets.DAILY_SPEND].read(), "date", "row_count", "spend", "waste_spend")
+    totals = values(
+        warehouse[datasets.DAILY_SPEND].read(), "date", "row_count", "spend", "waste_spend"
+    )
     assert sorted(totals) == [(day(0), 2, 20, 10), (day(400), 1, 10, 0)]
 
 
@@ -110,8 +126,14 @@ def test_redelivery_after_a_restart_is_priced_once(spark, warehouse, deliver, de
     assert values(hours) == [("stratus", 2, 1, 1, 20, 1.742)]
 
 
-def test_rescoring_survives_a_stop_between_its_two_tables(spark, warehouse, deliver, deliver_and_stop):
-    rows = [bill(n, resource_id=f"res-{r}", cpu_utilisation=r * 9.0) for r in range(8) for n in range(150)]
+def test_rescoring_survives_a_stop_between_its_two_tables(
+    spark, warehouse, deliver, deliver_and_stop
+):
+    rows = [
+        bill(n, resource_id=f"res-{r}", cpu_utilisation=r * 9.0)
+        for r in range(8)
+        for n in range(150)
+    ]
     _, model = detect_anomalies(current_vectors(cleaned(spark, rows)))
     warehouse[datasets.ANOMALY_MODEL].replace(model.to_frame(spark))
     updates.load_recent_billing(cleaned(spark, rows), warehouse)
