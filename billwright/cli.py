@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
-from billwright.plans import incremental, refresh
+from billwright.cluster.session import build_session
+from billwright.plans import datasets, incremental, refresh
 from billwright.queries.registry import all_queries
-from billwright.session import build_session
 from billwright.sources import billing_csv, inputs
 from billwright.sources.warehouse import Warehouse
 from billwright.streaming import billing, runner, updates, uploads
 
-# The streaming jobs that need nothing but their stream, each with the schema of its files.
+# The streaming jobs, each with the schema of the files that it reads.
 STREAM_JOBS = {
     "uploads": (uploads.clean_uploads, schemas.BILLING_FILES),
     "daily-spend": (billing.track_daily_spend, schemas.BILLING_RAW),
@@ -24,6 +24,8 @@ STREAM_JOBS = {
     "resource-signals": (billing.track_resource_signals, schemas.BILLING_RAW),
     "zombie-episodes": (billing.track_zombie_episodes, schemas.BILLING_RAW),
     "latest-versions": (updates.track_latest_versions, schemas.BILLING_UPDATES),
+    "deliveries": (updates.track_deliveries, schemas.BILLING_UPDATES),
+    "anomaly-scores": (updates.track_anomaly_scores, schemas.BILLING_UPDATES),
 }
 
 
@@ -72,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", help="folder in which Parquet files arrive")
     stream.add_argument("warehouse")
+    stream.add_argument("--rates", help="folder of the rate cards; needed by the deliveries job")
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
     return parser
 
@@ -115,9 +118,15 @@ def _update(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that have arrived since it last ran."""
+    if (options.job == "deliveries") != bool(options.rates):
+        raise argparse.ArgumentError(None, "the deliveries job needs --rates, and no other does")
     spark, (track, schema) = build_session(), STREAM_JOBS[options.job]
-    arrivals = runner.watch_folder(spark, options.landing, schema)
-    job = track(arrivals, Warehouse(spark, options.warehouse))
+    warehouse = Warehouse(spark, options.warehouse)
+    cards = inputs.read_rate_cards(spark, options.rates) if options.rates else ()
+    if options.job == "anomaly-scores":
+        stage = warehouse[datasets.BILLING_CLEAN]
+        updates.load_recent_billing(stage.read(), warehouse, stage.version())
+    job = track(runner.watch_folder(spark, options.landing, schema), *cards, warehouse)
     if options.every:
         job.trigger(processingTime=options.every).start().awaitTermination()
     else:

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed. Results are the same in any session.
+# These only affect speed and memory. Results are the same in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Billing compresses about fifteen-fold, so small splits already hold plenty of rows.
@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One refresh generates several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams never expire their state, so it must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column makes wide plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -87,4 +87,4 @@ def waste_score(cpu: Column, memory: Column, hours: Column) -> Column:
 
 
 def _unused(percent: Column) -> Column:
-    return 1 - percent / 100
+    return 1 - clip(percent, 0.0, 100.0) / 100

@@ -43,11 +43,11 @@ def own_and_total(name: Column | str) -> Column:
 
 
 def folded(text: Column) -> Column:
-    """Text trimmed of Unicode white space and in lower case."""
+    """Text trimmed of Unicode white space and in lower case; empty for null."""
     # Trimming by a set of characters is slow, and most names have nothing to trim.
     space, first, last = F.lit(WHITE_SPACE), F.substring(text, 1, 1), F.substring(text, -1, 1)
     is_padded = F.contains(space, first) | F.contains(space, last)
-    return F.lower(F.when(is_padded, F.btrim(text, space)).otherwise(text))
+    return F.lower(F.coalesce(F.when(is_padded, F.btrim(text, space)), text, F.lit("")))
 
 
 def null_if_in(text: Column, tokens: tuple[str, ...]) -> Column:

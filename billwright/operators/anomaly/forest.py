@@ -12,8 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import spread
 from billwright.operators.anomaly.trees import LEAF, Trees
-from billwright.operators.skew import max_group_rows, spread
+from billwright.operators.skew import max_group_rows
 from billwright.schemas import ANOMALY_FEATURES, FOREST_NODES, ddl
 
 _TICKETS = 2**31 - 1

@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
 from billwright.functions.exact import rounded
 from billwright.functions.values import flag
 from billwright.operators.anomaly.forest import ForestSettings, as_matrix, fit_forest, trees_of
 from billwright.operators.anomaly.scaling import Scaler
 from billwright.operators.anomaly.trees import Trees
 from billwright.schemas import ANOMALY_MODEL, ddl
-from billwright.sources.scratch import materialise
 
 # A resource is flagged from this score. No fixed share of the fleet is.
 ANOMALY_THRESHOLD = 0.5

@@ -11,12 +11,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import spread
+from billwright.cluster.scratch import materialise
 from billwright.functions import exact
 from billwright.operators.features import SHORT_FRAME_ROWS
 from billwright.operators.filters import having
-from billwright.operators.skew import spread
 from billwright.schemas import typed
-from billwright.sources.scratch import materialise
 
 # The features that make up a profile, each with its largest possible value.
 PROFILE_FEATURES = {

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.exact import rounded
-from billwright.operators.percentiles import exact_percentiles
+from billwright.operators.percentiles import exact_percentiles, table_percentiles
 from billwright.schemas import ANOMALY_FEATURES, SCALER, ddl
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -27,9 +27,7 @@ class Scaler:
     @classmethod
     def fit(cls, vectors: DataFrame) -> "Scaler":
         """The exact statistics of all the vectors."""
-        fleet = group_statistics(vectors.withColumn("fleet", F.lit(0)), "fleet").first()
-        if fleet is None:
-            return cls(dict.fromkeys(ANOMALY_FEATURES, (None, None)))
+        fleet = _as_statistics(table_percentiles(vectors, ANOMALY_FEATURES, QUARTILES)).first()
         return cls({name: tuple(fleet[name]) for name in ANOMALY_FEATURES})
 
     def columns(self) -> dict[str, Column]:
@@ -58,13 +56,7 @@ def scaled(value: Column, median: Column, scale: Column) -> Column:
 
 def group_statistics(vectors: DataFrame, key: str) -> DataFrame:
     """Per group: its ``count`` of resources and, under each feature's name, median and scale."""
-    quartiles = exact_percentiles(vectors, [key], ANOMALY_FEATURES, QUARTILES)
-    return quartiles.withColumns(
-        {
-            name: F.struct(F.get(name, 1).alias("median"), _scale(name).alias("scale"))
-            for name in ANOMALY_FEATURES
-        }
-    )
+    return _as_statistics(exact_percentiles(vectors, [key], ANOMALY_FEATURES, QUARTILES))
 
 
 def approx_statistics(vectors: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -107,6 +99,15 @@ def anomaly_drivers(vectors: DataFrame, scaler: Scaler, top: int = 3) -> DataFra
     return farthest.selectExpr("resource_id", "pos + 1 AS driver_rank", "col.*").drop("closeness")
 
 
+def _as_statistics(quartiles: DataFrame) -> DataFrame:
+    return quartiles.withColumns(
+        {
+            name: F.struct(F.get(name, 1).alias("median"), _scale(name).alias("scale"))
+            for name in ANOMALY_FEATURES
+        }
+    )
+
+
 def _scale(quartiles: str) -> Column:
     spread = F.get(quartiles, 2) - F.get(quartiles, 0)
     return F.when(spread < _SMALLEST_RANGE, 1.0).otherwise(spread)

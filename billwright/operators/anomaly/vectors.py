@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
 from billwright.functions import exact
 from billwright.functions.dates import date_literal, month_start
 from billwright.functions.ordering import first_reported
@@ -12,7 +13,6 @@ from billwright.operators.features import RESOURCE_MONTH, build_features
 from billwright.operators.filters import having, latest_date, matching, recent_window
 from billwright.operators.lookback import features_around, month_index, months_needed
 from billwright.schemas import ANOMALY_FEATURES, RESOURCE_DIMENSIONS, RESOURCE_VECTORS
-from billwright.sources.scratch import materialise
 
 # A window reaches this far back from its last day. Both ends count, so it spans 31 days.
 WINDOW_DAYS = 30

@@ -9,12 +9,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import spread
 from billwright.functions import exact
 from billwright.functions.dates import date_literal
 from billwright.functions.ordering import ascending
 from billwright.operators.cleaning import normalise_names
 from billwright.operators.filters import having
-from billwright.operators.skew import number_rows, spread, top_rows
+from billwright.operators.skew import number_rows, top_rows
 
 # Surrogate keys are this prefix and the first hex digits of the MD5 of prefix-company-index-salt.
 KEY_PREFIX = "res"

@@ -34,7 +34,7 @@ _ID_COLUMNS = ("resource_id", "account_id", "instance_type")
 _SATURDAY = 5
 
 
-def clean_billing(raw: DataFrame) -> DataFrame:
+def clean_billing(raw: DataFrame, other_date_formats: Sequence[str] = ()) -> DataFrame:
     """Apply every cleaning rule. Only rows without a valid date are dropped.
 
     Apply it to raw rows only: storage services are recognised by their original spelling, so a
@@ -42,7 +42,7 @@ def clean_billing(raw: DataFrame) -> DataFrame:
     """
     return (
         require_columns(raw, BILLING_RAW, "raw billing")
-        .transform(parse_dates)
+        .transform(parse_dates, other_date_formats)
         .transform(blanks_to_null)
         .transform(clip_usage)
         .transform(floor_cost)
@@ -52,9 +52,16 @@ def clean_billing(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_dates(billing: DataFrame) -> DataFrame:
-    """Type the date, dropping rows where it isn't a real day written as ``yyyy-MM-dd``."""
+def parse_dates(billing: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
+    """Type the date, dropping rows where it isn't a real day written as ``yyyy-MM-dd``.
+
+    Formats are never guessed, since day and month could be swapped. Name any others to accept as
+    Spark date patterns; the first that fits is used.
+    """
     date = F.col("date")
+    if other_formats:
+        readings = (F.try_to_date(date, pattern).cast("string") for pattern in other_formats)
+        billing = billing.withColumn("date", F.coalesce(*readings, date))
     return billing.where(is_valid_date(date)).withColumn("date", date.try_cast("date"))
 
 

@@ -7,12 +7,13 @@ missing and less far where a day is billed twice.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import sort_evenly
+from billwright.cluster.scratch import materialise
 from billwright.functions import exact, signals
 from billwright.functions.ordering import ROW_ORDER, ascending, descending
 from billwright.operators.filters import having
-from billwright.operators.skew import overlapping_blocks, sort_evenly, split_heavy_keys, top_rows
+from billwright.operators.skew import overlapping_blocks, split_heavy_keys, top_rows
 from billwright.schemas import BILLING_CLEAN, BILLING_FEATURES, RESOURCE_SIGNALS, require_columns
-from billwright.sources.scratch import materialise
 
 SHORT_FRAME_ROWS = 7
 LONG_FRAME_ROWS = 30

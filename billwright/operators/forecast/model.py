@@ -21,7 +21,7 @@ from billwright.operators.forecast.series import (
     all_histories,
     company_histories,
 )
-from billwright.schemas import FORECAST_MODELS, FORECASTS, SERIES_KEY, ddl, pick
+from billwright.schemas import FORECASTS, FORECAST_MODELS, SERIES_KEY, ddl, pick
 
 INTERVAL_WIDTH = 0.90
 INTERVAL_PATHS = 1_000

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import spread
 from billwright.functions import exact
 from billwright.functions.values import ALL, own_and_total
 from billwright.operators.filters import having
-from billwright.operators.skew import spread
 from billwright.schemas import SERIES_KEY
 
 COMPANY_LEVEL, SERVICE_LEVEL = "company", "service"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.operators.skew import number_heavy_rows, split_heavy_keys
+from billwright.operators.skew import max_group_rows, number_heavy_rows, split_heavy_keys
 
 
 def exact_percentiles(
@@ -36,6 +36,15 @@ def exact_percentiles(
     return percentiles.unionByName(others.join(by_rank, list(keys), "left"))
 
 
+def table_percentiles(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[float]
+) -> DataFrame:
+    """One row with each column as the array of its interpolated percentiles over all rows."""
+    if rows.count() > max_group_rows(rows.sparkSession):
+        return _by_rank(rows, [], columns, levels, interpolate=True)
+    return rows.agg(*(F.percentile(column, list(levels)).alias(column) for column in columns))
+
+
 def _in_memory(column: str, levels: Sequence[float], interpolate: bool) -> Column:
     if interpolate:
         return F.percentile(column, list(levels))

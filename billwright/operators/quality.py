@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
 from billwright.functions import exact, signals
 from billwright.functions.values import UNKNOWN, or_else
 from billwright.operators.cleaning import clean_billing
 from billwright.operators.filters import having, matching
 from billwright.schemas import BILLING_RAW
-from billwright.sources.scratch import materialise
 
 _PROFILED = {name: kind for name, kind in BILLING_RAW.items() if name != "date"}
 

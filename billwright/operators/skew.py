@@ -12,8 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import all_partitions, sort_evenly, spread
+from billwright.cluster.scratch import materialise
 from billwright.operators.filters import matching
-from billwright.sources.scratch import materialise
 
 MAX_GROUP_ROWS_SETTING = "spark.billwright.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -43,24 +44,10 @@ def split_heavy_keys(
     return rows.join(heavy, list(keys), "left_anti"), materialise(matching(rows, heavy, keys))
 
 
-def sort_evenly(
-    rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None
-) -> DataFrame:
-    """Sort across the cluster, spreading even a mass of equal rows over many partitions.
-
-    Ties are broken by the partition a row came from, which, unlike a random salt, stays the same
-    when a task is retried. No task gets more equal rows than one task read.
-    """
-    rows, order = rows.withColumn("_from", F.spark_partition_id()), [*order, "_from"]
-    if partitions is None:
-        return rows.orderBy(*order).drop("_from")
-    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("_from")
-
-
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, each row's place from 0 in the order of all rows, without a window."""
     # A heavy key compresses so well that Spark, left to choose, would think one task enough.
-    ordered = sort_evenly(rows, order, _all_partitions(rows.sparkSession))
+    ordered = sort_evenly(rows, order, all_partitions(rows.sparkSession))
     ordered = materialise(ordered.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
@@ -120,16 +107,3 @@ def top_rows(
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     first = rows.withColumn("_rank", number).where(F.col("_rank") <= count)
     return first.withColumnRenamed("_rank", rank) if rank else first.drop("_rank")
-
-
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of work that is large for their size in bytes.
-
-    Left to itself, Spark would merge such small partitions into one task.
-    """
-    return rows.repartition(_all_partitions(rows.sparkSession), *keys)
-
-
-def _all_partitions(spark: SparkSession) -> int:
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)

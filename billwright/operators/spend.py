@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
 from billwright.functions import exact
 from billwright.functions.dates import month_label, month_start
 from billwright.functions.labels import wasted_cost
 from billwright.functions.values import ALL, UNKNOWN, UNTAGGED, or_else, own_and_total
 from billwright.operators.filters import having
 from billwright.operators.skew import top_rows
-from billwright.sources.scratch import materialise
 
 
 def spend_overview(billing: DataFrame) -> DataFrame:

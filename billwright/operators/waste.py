@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
 from billwright.functions import exact, labels, signals
 from billwright.functions.dates import date_literal, month_label, month_start
 from billwright.operators.features import SHORT_FRAME_ROWS
 from billwright.operators.filters import having, latest_date
 from billwright.operators.skew import top_rows
 from billwright.schemas import RESOURCE_DIMENSIONS
-from billwright.sources.scratch import materialise
 
 HOURS_PER_DAY = 24
 

@@ -109,6 +109,8 @@ ZOMBIE_EPISODES = Dataset("zombie_episodes", schemas.ZOMBIE_EPISODES | {"dates":
 LATEST_UPDATES = Dataset(
     "latest_updates", BILLING_LEDGER.schema | {"versions": "bigint"}, partition_by=_BY_MONTH
 )
+STREAMED_UPDATE_QUARANTINE = Dataset("streamed_update_quarantine", UPDATE_QUARANTINE.schema)
 HOURLY_DELIVERIES = Dataset("hourly_deliveries", schemas.HOURLY_DELIVERIES)
-RECENT_BILLING = Dataset("recent_billing", BILLING_LEDGER.schema)
+RECENT_BILLING = Dataset("recent_billing", schemas.BILLING_CLEAN)
+RECENT_UPDATES = replace(BILLING_LEDGER, name="recent_updates")
 LIVE_ANOMALY_SCORES = Dataset("live_anomaly_scores", schemas.DATED_ANOMALY_SCORES)

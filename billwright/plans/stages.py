@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise, scratch_scope
+from billwright.cluster.session import run_together
 from billwright.operators import marts
 from billwright.operators.anomaly import labelling
 from billwright.operators.anomaly.model import AnomalyModel, detect_anomalies
@@ -19,9 +21,7 @@ from billwright.operators.features import build_features, with_zero_request_flag
 from billwright.operators.forecast import budget, model, series
 from billwright.plans import datasets
 from billwright.schemas import require_columns
-from billwright.session import run_together
 from billwright.sources import billing_csv
-from billwright.sources.scratch import materialise, scratch_scope
 from billwright.sources.warehouse import Dataset, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -156,6 +156,7 @@ def fit_forecasts(billing: DataFrame, warehouse: Warehouse, run_id: str | None =
     _report(
         warehouse[datasets.FORECAST_FAILURES],
         "No forecast for %(company)s, service %(service)s: %(failure)s",
+        logging.WARNING,
     )
     return model.succeeded(fitted)
 
@@ -186,10 +187,10 @@ def raise_alerts(forecasts: DataFrame, warehouse: Warehouse, run_id: str | None
     )
 
 
-def _report(table: Table, message: str) -> None:
+def _report(table: Table, message: str, level: int = logging.INFO) -> None:
     """Log the first lines of a published report, and where the rest is."""
     lines = table.read().take(_LOGGED_LINES + 1)
     for line in lines[:_LOGGED_LINES]:
-        log.info(message, line.asDict())
+        log.log(level, message, line.asDict())
     if len(lines) > _LOGGED_LINES:
-        log.info("The whole report is in %s", table.path)
+        log.log(level, "The whole report is in %s", table.path)

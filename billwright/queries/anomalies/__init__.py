@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright import schemas
+from billwright.cluster.scratch import materialise
 from billwright.operators.anomaly import model, profiles, reports, scaling, vectors
 from billwright.operators.filters import latest_date
 from billwright.plans import datasets, stages
 from billwright.queries.common import cleaned, feature_stage, open_warehouse, published
-from billwright.sources.scratch import materialise
 
 
 def resource_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.cluster.scratch import scratch_folder
 from billwright.operators.cleaning import clean_billing
 from billwright.operators.features import build_features
 from billwright.plans.datasets import BILLING_CLEAN, BILLING_FEATURES, hand_off
 from billwright.plans.stages import read_features, read_stage
 from billwright.sources.inputs import read_input
-from billwright.sources.scratch import scratch_folder
 from billwright.sources.warehouse import Dataset, Warehouse
 
 
@@ -21,7 +21,7 @@ def featured(spark: SparkSession, tables: str) -> DataFrame:
     return build_features(cleaned(spark, tables))
 
 
-def open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
+def open_warehouse(spark: SparkSession, output: str | None = None) -> Warehouse:
     """The warehouse at ``output``, or a new one in scratch space."""
     return Warehouse(spark, output or scratch_folder(spark))
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.cluster.scratch import materialise
 from billwright.operators.forecast import budget, evaluation, model, reconciliation, series, shifts
 from billwright.plans import datasets, stages
 from billwright.queries.common import cleaned, cleaned_stage, open_warehouse
 from billwright.schemas import SERIES_KEY
-from billwright.sources.scratch import materialise
 
 
 def daily_spend_series(spark: SparkSession, tables: str) -> DataFrame:

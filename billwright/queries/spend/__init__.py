@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.cluster.scratch import materialise
+from billwright.cluster.session import run_together
 from billwright.operators import marts, scorecard, sketches, spend
 from billwright.operators.anomaly.model import detect_anomalies
 from billwright.operators.anomaly.vectors import current_vectors
@@ -9,8 +11,6 @@ from billwright.operators.features import build_features
 from billwright.operators.forecast import budget, model
 from billwright.plans import datasets
 from billwright.queries.common import cleaned, published
-from billwright.session import run_together
-from billwright.sources.scratch import materialise
 
 
 def spend_overview(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,6 +6,8 @@ Most keep a few columns of a larger result. Spark then prunes the work behind al
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import sort_evenly
+from billwright.cluster.scratch import materialise
 from billwright.functions.ordering import ascending
 from billwright.functions.values import ALL
 from billwright.operators import cleaning, filters, marts
@@ -13,12 +15,10 @@ from billwright.operators.anomaly import model as anomaly_model
 from billwright.operators.anomaly.vectors import WINDOW_DAYS
 from billwright.operators.features import add_row_signals
 from billwright.operators.forecast import budget, model, series
-from billwright.operators.skew import sort_evenly
 from billwright.plans import datasets
 from billwright.queries import anomalies, forecasts
 from billwright.queries.common import cleaned, featured
 from billwright.schemas import ANOMALY_VERDICT, CALENDAR, RESOURCE_DIMENSIONS, SERIES_KEY
-from billwright.sources.scratch import materialise
 
 _ROW = ("date", "resource_id")
 

@@ -1,80 +1,70 @@
-"""The streaming jobs as backfills: a stored table is replayed through a job in several batches."""
+"""The streaming jobs, each run from scratch on a stored table replayed in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
+from billwright.cluster.session import run_together
 from billwright.operators.anomaly.model import detect_anomalies
 from billwright.operators.anomaly.vectors import current_vectors
 from billwright.plans import datasets
 from billwright.queries.common import cleaned, open_warehouse
-from billwright.session import run_together
 from billwright.sources.inputs import read_input, read_rate_cards
 from billwright.streaming import billing, updates, uploads
 from billwright.streaming.runner import drain, replay
 
 
-def stream_clean_billing(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_clean_billing(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest and clean uploads as they arrive, appending each file's rows exactly once."""
-    warehouse = open_warehouse(spark, output)
+    warehouse = open_warehouse(spark)
     drain(uploads.clean_uploads(_replayed(spark, tables, "billing_files"), warehouse))
     return warehouse[datasets.STREAMED_BILLING].read()
 
 
-def stream_daily_spend(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_daily_spend(spark: SparkSession, tables: str) -> DataFrame:
     """Keep daily spend and waste per company and service current, however late rows come."""
-    warehouse = open_warehouse(spark, output)
+    warehouse = open_warehouse(spark)
     drain(billing.track_daily_spend(_replayed(spark, tables, "billing_raw"), warehouse))
     return warehouse[datasets.DAILY_SPEND].read()
 
 
-def stream_budget_breaches(
-    spark: SparkSession, tables: str, output: str | None = None
-) -> DataFrame:
+def stream_budget_breaches(spark: SparkSession, tables: str) -> DataFrame:
     """Alert once a month's actual spend is over 20% above the mean of the three before."""
-    warehouse = open_warehouse(spark, output)
+    warehouse = open_warehouse(spark)
     drain(billing.track_budget_breaches(_replayed(spark, tables, "billing_raw"), warehouse))
     return warehouse[datasets.BUDGET_BREACHES].read()
 
 
-def stream_resource_signals(
-    spark: SparkSession, tables: str, output: str | None = None
-) -> DataFrame:
+def stream_resource_signals(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each resource's latest rolling costs and waste signals current."""
-    warehouse = open_warehouse(spark, output)
+    warehouse = open_warehouse(spark)
     drain(billing.track_resource_signals(_replayed(spark, tables, "billing_raw"), warehouse))
     return warehouse[datasets.RESOURCE_SIGNALS].read().select(*schemas.RESOURCE_SIGNALS)
 
 
-def stream_zombie_episodes(
-    spark: SparkSession, tables: str, output: str | None = None
-) -> DataFrame:
+def stream_zombie_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """Track the episodes in which a resource runs all day and does almost nothing."""
-    warehouse = open_warehouse(spark, output)
+    warehouse = open_warehouse(spark)
     drain(billing.track_zombie_episodes(_replayed(spark, tables, "billing_raw"), warehouse))
     return warehouse[datasets.ZOMBIE_EPISODES].read().select(*schemas.ZOMBIE_EPISODES)
 
 
-def stream_billing_upserts(
-    spark: SparkSession, tables: str, output: str | None = None
-) -> DataFrame:
+def stream_billing_upserts(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the latest version of every resource-day from updates with redeliveries."""
-    warehouse = open_warehouse(spark, output)
+    warehouse = open_warehouse(spark)
     drain(updates.track_latest_versions(_replayed(spark, tables, "billing_updates"), warehouse))
     return warehouse[datasets.LATEST_UPDATES].read()
 
 
-def stream_priced_deliveries(
-    spark: SparkSession, tables: str, output: str | None = None
-) -> DataFrame:
+def stream_priced_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Monitor the update feed hourly per provider: volume, lateness, billed and list cost."""
-    warehouse, messages = open_warehouse(spark, output), _replayed(spark, tables, "billing_updates")
+    warehouse, messages = open_warehouse(spark), _replayed(spark, tables, "billing_updates")
     drain(updates.track_deliveries(messages, *read_rate_cards(spark, tables), warehouse))
     return warehouse[datasets.HOURLY_DELIVERIES].read()
 
 
-def stream_anomaly_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the anomaly model, then rescore resources as their updates arrive."""
-    warehouse, history = open_warehouse(spark, output), cleaned(spark, tables)
+    warehouse, history = open_warehouse(spark), cleaned(spark, tables)
 
     def train() -> None:
         _, model = detect_anomalies(current_vectors(history))

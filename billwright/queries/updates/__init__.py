@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.cluster.scratch import materialise
 from billwright.operators import marts, updates
 from billwright.plans import datasets, incremental
 from billwright.queries.common import cleaned, open_warehouse
 from billwright.schemas import BILLING_FEATURES
 from billwright.sources.inputs import read_input
-from billwright.sources.scratch import materialise
 
 
 def merge_billing_updates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, published tables and scratch space."""
+"""Reading and writing: input tables, CSV files and published tables."""

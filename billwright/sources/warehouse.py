@@ -20,12 +20,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.cluster.filesystem import Folder
+from billwright.cluster.partitioning import sort_evenly
+from billwright.cluster.session import run_together
 from billwright.functions.ordering import ascending
-from billwright.operators.skew import sort_evenly
 from billwright.schemas import Schema, ddl, require_columns
-from billwright.session import run_together
 from billwright.sources import csv_tables
-from billwright.sources.filesystem import Folder
 
 _PARTITION = "partition"
 _WHOLE_TABLE = ""
@@ -73,9 +73,9 @@ class Table:
         self.path = f"{root}/{dataset.name}"
         self._versions = Folder(spark, f"{self.path}/_versions")
 
-    def version(self) -> int:
-        """How many writes have finished."""
-        return self._current().number
+    def version(self) -> str:
+        """A name for the table's current content, with which to tag what is derived from it."""
+        return f"{self.dataset.name}-{self._current().number}"
 
     def has_tag(self, tag: str | None) -> bool:
         """Whether the table stands as the write with this tag left it, untagged changes aside."""
@@ -97,7 +97,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, with the declared types."""
-        if not self.version():
+        if not self._current().number:
             raise FileNotFoundError(f"{self.path} has not been published")
         return self.read_or_empty(partitions)
 

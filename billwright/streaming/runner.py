@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from billwright.cluster.filesystem import Folder
+from billwright.cluster.scratch import materialise, scratch_folder, scratch_scope
 from billwright.schemas import Schema, ddl
-from billwright.sources.filesystem import Folder
-from billwright.sources.scratch import materialise, scratch_folder, scratch_scope
 from billwright.sources.warehouse import Warehouse
 
 _LEAST_ROWS_PER_FILE = 25_000
@@ -25,7 +25,7 @@ def watch_folder(
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table, unchanged, as a stream of about that many batches, to backfill a job."""
+    """A stored table, unchanged, as a stream of about that many batches."""
     spark = rows.sparkSession
     per_batch = math.ceil(rows.count() / batches)
     files = min(spark.sparkContext.defaultParallelism, per_batch // _LEAST_ROWS_PER_FILE)

@@ -5,15 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from billwright.cluster.scratch import scratch_scope
+from billwright.cluster.session import run_together
 from billwright.operators import updates
 from billwright.operators.anomaly.vectors import latest_history, latest_vectors
 from billwright.operators.cleaning import clean_billing
 from billwright.operators.pricing import price_usage
 from billwright.plans import datasets
-from billwright.plans.incremental import quarantine_updates
 from billwright.plans.stages import load_anomaly_model
-from billwright.session import run_together
-from billwright.sources.scratch import materialise
 from billwright.sources.warehouse import Warehouse
 from billwright.streaming.runner import maintain
 
@@ -21,6 +20,7 @@ from billwright.streaming.runner import maintain
 def track_latest_versions(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the winning version of every resource-day, and how many versions it has had."""
     table = warehouse[datasets.LATEST_UPDATES]
+    quarantine = warehouse[datasets.STREAMED_UPDATE_QUARANTINE]
 
     def upsert(fresh: DataFrame, tag: str) -> None:
         accepted = updates.accepted_updates(fresh)
@@ -28,7 +28,7 @@ def track_latest_versions(messages: DataFrame, warehouse: Warehouse) -> DataStre
         run_together(
             warehouse.spark,
             lambda: table.upsert(accepted, updates.RESOURCE_DAY, tag, combine),
-            lambda: quarantine_updates(fresh, warehouse),
+            lambda: quarantine.append(updates.rejected_updates(fresh), tag),
         )
 
     return maintain("latest_versions", _first_deliveries(messages), warehouse, upsert)
@@ -46,29 +46,35 @@ def track_deliveries(
     return maintain("deliveries", updates.hourly_deliveries(priced), warehouse, upsert)
 
 
-def load_recent_billing(billing: DataFrame, warehouse: Warehouse) -> None:
-    """Store the few months of cleaned billing per resource that rescoring starts from."""
-    warehouse[datasets.RECENT_BILLING].replace(updates.stamped(latest_history(billing)))
+@scratch_scope()
+def load_recent_billing(billing: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:
+    """Store the few months per resource that rescoring starts from, unless done under ``tag``."""
+    recent = warehouse[datasets.RECENT_BILLING]
+    if not recent.has_tag(tag):
+        recent.replace(latest_history(billing), tag)
 
 
 def track_anomaly_scores(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Rescore each updated resource with the published anomaly model, which is never retrained.
 
-    Needs that model and :func:`load_recent_billing`. A resource's window only moves forward, so the
-    older history is never needed again and a batch's work doesn't grow with it.
+    Needs that model and :func:`load_recent_billing`. A resource's window only moves forward, so its
+    older history is never needed. The recent billing isn't rewritten either: winning updates are
+    kept beside it and laid over it for the resources that a batch touches.
     """
-    model = load_anomaly_model(warehouse)
-    recent, scores = warehouse[datasets.RECENT_BILLING], warehouse[datasets.LIVE_ANOMALY_SCORES]
+    model, recent = load_anomaly_model(warehouse), warehouse[datasets.RECENT_BILLING].read()
+    winners, scores = warehouse[datasets.RECENT_UPDATES], warehouse[datasets.LIVE_ANOMALY_SCORES]
 
     def rescore(accepted: DataFrame, tag: str) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            winners = materialise(updates.winning_updates(stored, accepted))
-            return updates.apply_updates(latest_history(stored), winners)
-
-        touched = accepted.select("resource_id").distinct()
-        recent.upsert(touched, ["resource_id"], tag, merge)
-        vectors = latest_vectors(recent.read().join(touched, "resource_id", "left_semi"))
-        scores.upsert(touched, ["resource_id"], tag, lambda outdated: model.score(vectors))
+        def keep_latest(known: DataFrame) -> DataFrame:
+            return updates.latest_versions(known.unionByName(accepted))
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return rows.join(accepted.select("resource_id").distinct(), "resource_id", "left_semi")
+
+        winners.upsert(accepted, updates.RESOURCE_DAY, tag, keep_latest)
+        history = updates.apply_updates(of_touched(recent), of_touched(winners.read()))
+        rescored = model.score(latest_vectors(history))
+        scores.upsert(accepted, ["resource_id"], tag, lambda outdated: rescored)
 
     return maintain("anomaly_scores", updates.accepted_updates(messages), warehouse, rescore)
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from billwright.cluster.session import run_together
 from billwright.operators.cleaning import clean_billing
 from billwright.plans import datasets
-from billwright.session import run_together
 from billwright.sources.billing_csv import accepted_lines, parse_uploads, rejected_lines
 from billwright.sources.warehouse import Warehouse
 from billwright.streaming.runner import maintain

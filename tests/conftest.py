@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from billwright.cluster.session import build_session
 from billwright.operators.skew import MAX_GROUP_ROWS_SETTING
-from billwright.session import build_session
 from billwright.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import Estate

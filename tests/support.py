@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
+from billwright.cluster.filesystem import Folder
 from billwright.operators.cleaning import clean_billing
 from billwright.queries import sql
 from billwright.queries.registry import all_queries
-from billwright.sources.filesystem import Folder
 from billwright.sources.inputs import INPUT_TABLES
 from billwright.sources.warehouse import Table
 

@@ -231,7 +231,7 @@ def test_few_distinct_points_give_as_many_profiles(spark):
     assert_good_clusters(profiles.usage_profiles(vectors)[0].toPandas(), vectors.toPandas(), 2)
 
 
-def test_classifier_labels_every_resource_and_beats_the_commonest_label(estate):
+def test_classifier_labels_every_resource_and_keeps_up_with_simple_rules(estate):
     proposals = estate["waste_label_classifier"]
     assert len(proposals) == estate.stated("resource_vectors").num_rows
     for row in proposals.itertuples():
@@ -242,7 +242,15 @@ def test_classifier_labels_every_resource_and_beats_the_commonest_label(estate):
     assert set(proposals.predicted_label) <= set(train.waste_label)
     assert proposals.confidence.between(0, 1, inclusive="right").all()
     commonest = (test.waste_label == train.waste_label.mode()[0]).mean()
-    assert (test.predicted_label == test.waste_label).mean() > commonest
+    accuracy = (test.predicted_label == test.waste_label).mean()
+    assert accuracy > commonest
+
+    vectors = estate.stated_frame("resource_vectors")
+    points = pd.DataFrame(scale(vectors, vectors), vectors.resource_id)
+    means = points.loc[train.resource_id].groupby(train.waste_label.to_numpy()).mean()
+    gaps = points.loc[test.resource_id].to_numpy()[:, None] - means.to_numpy()
+    nearest = means.index[np.linalg.norm(gaps, axis=2).argmin(axis=1)]
+    assert accuracy >= (nearest == test.waste_label).mean() - 0.03
 
 
 def test_classifier_is_saved_and_ignores_held_out_labels(spark, warehouse):

@@ -21,6 +21,12 @@ def test_only_real_days_in_iso_form_survive(spark):
     assert [str(date) for date in kept] == ["2024-02-29"]
 
 
+def test_other_date_formats_are_accepted_when_named(spark):
+    raw = frame(spark, [bill(date=text) for text in ("01/02/2024", "2024-02-01", "20240201")])
+    kept = values(clean_billing(raw, ["dd/MM/yyyy"]), "date")
+    assert [str(date) for date in kept] == ["2024-02-01"] * 2
+
+
 def test_numbers_are_clipped_and_missing_ones_stay_missing(spark):
     columns = ("cpu_utilisation", "memory_utilisation", "usage_hours", "cost_usd")
     rows = [bill(**dict.fromkeys(columns, x)) for x in (-5.0, 120.0, None, NAN)]

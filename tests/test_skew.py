@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import sort_evenly
 from billwright.operators import skew
 from billwright.operators.catalogue import resource_keys
 from billwright.operators.percentiles import exact_percentiles
@@ -19,7 +20,7 @@ def test_only_keys_over_the_limit_are_heavy(strained_spark):
 
 def test_equal_rows_are_sorted_into_several_partitions(strained_spark):
     copies = strained_spark.range(12_000, numPartitions=12).selectExpr("id DIV 11900 AS key")
-    tasks = skew.sort_evenly(copies, ["key"]).select(F.spark_partition_id().alias("task"))
+    tasks = sort_evenly(copies, ["key"]).select(F.spark_partition_id().alias("task"))
     assert np.bincount(values(tasks, "task")).max() <= 5_000
 
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from billwright import schemas
-from billwright.sources import billing_csv, csv_tables, inputs, scratch
+from billwright.cluster import scratch
+from billwright.sources import billing_csv, csv_tables, inputs
 from billwright.sources.warehouse import Dataset
 from tests.awkward_tables import as_csv
 from tests.support import assert_same_rows, bill, frame, values

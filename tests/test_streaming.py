@@ -105,11 +105,11 @@ def test_late_row_joins_two_episodes(warehouse, deliver):
 def test_older_and_redelivered_updates_never_overwrite(warehouse, deliver, deliver_and_stop):
     job, schema = updates.track_latest_versions, schemas.BILLING_UPDATES
     first = [update(1, 9, cost_usd=7.0), update(2, 9, date=None)]
-    deliver_and_stop(datasets.UPDATE_QUARANTINE, job, first, schema)
+    deliver_and_stop(datasets.STREAMED_UPDATE_QUARANTINE, job, first, schema)
     deliver(job, [*first, update(3, 0)], schema)
     latest = warehouse[datasets.LATEST_UPDATES].read()
     assert values(latest, "update_id", "cost_usd", "versions") == [(1, 7, 2)]
-    assert values(warehouse[datasets.UPDATE_QUARANTINE].read(), "reason") == ["bad_date"]
+    assert values(warehouse[datasets.STREAMED_UPDATE_QUARANTINE].read(), "reason") == ["bad_date"]
 
 
 def test_redelivery_after_a_restart_is_priced_once(spark, warehouse, deliver, deliver_and_stop):
@@ -136,6 +136,7 @@ def test_rescoring_survives_a_stop_between_its_two_tables(
     ]
     _, model = detect_anomalies(current_vectors(cleaned(spark, rows)))
     warehouse[datasets.ANOMALY_MODEL].replace(model.to_frame(spark))
+    trained = warehouse[datasets.ANOMALY_MODEL].version()
     updates.load_recent_billing(cleaned(spark, rows), warehouse)
 
     job, schema = updates.track_anomaly_scores, schemas.BILLING_UPDATES
@@ -144,4 +145,4 @@ def test_rescoring_survives_a_stop_between_its_two_tables(
     merged = cleaned(spark, [*rows, bill(160, cost_usd=90.0)]).where("resource_id = 'res-1'")
     expected = model.score(latest_vectors(merged)).select(*schemas.DATED_ANOMALY_SCORES)
     assert_same_rows(warehouse[datasets.LIVE_ANOMALY_SCORES].read(), expected)
-    assert warehouse[datasets.ANOMALY_MODEL].version() == 1
+    assert warehouse[datasets.ANOMALY_MODEL].version() == trained
