@@ -6,6 +6,8 @@ above all in sliding windows. So each value is split into two whole numbers: *ti
 (ten-thousandths, the usual precision of a bill) and a remainder in millionths of a tick. Whole
 numbers add up exactly in doubles, so results equal decimal arithmetic for values of up to ten
 decimals and totals of up to 9e11. Larger totals lose their last digits but never overflow.
+
+Values and amounts are given as a column name or a SQL expression.
 """
 
 from fractions import Fraction
@@ -24,54 +26,54 @@ def rounded(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def total(value: Column | str, over: WindowSpec | None = None) -> Column:
+def total(value: str, over: WindowSpec | None = None) -> Column:
     """Aggregate: the exact sum, skipping nulls; 0 when there is nothing to add."""
     return F.coalesce(_sum_of_ticks(value, over) / _TICKS_PER_UNIT, F.lit(0.0))
 
 
-def rounded_total(value: Column | str, decimals: int = TICK_DECIMALS) -> Column:
+def rounded_total(value: str, decimals: int = TICK_DECIMALS) -> Column:
     """Aggregate: the exact sum rounded half to even; 0 when there is nothing to add."""
     return F.coalesce(_round_ticks(_sum_of_ticks(value), F.lit(1), decimals), F.lit(0.0))
 
 
-def mean(
-    value: Column | str, decimals: int | None = None, over: WindowSpec | None = None
-) -> Column:
+def mean(value: str, decimals: int | None = None, over: WindowSpec | None = None) -> Column:
     """Aggregate: the exact mean, skipping nulls, optionally rounded half to even."""
-    count = F.count(value) if over is None else F.count(value).over(over)
+    count = _aggregate(f"count({value})", over)
     if decimals is None:
         return F.try_divide(_sum_of_ticks(value, over), count * _TICKS_PER_UNIT)
     return _round_ticks(_sum_of_ticks(value, over), count, decimals)
 
 
-def ticks(amount: Column | str) -> Column:
+def ticks(amount: str) -> Column:
     """An amount in ten-thousandths, in which form differences and comparisons are exact."""
     whole, remainder = _split(amount)
-    return whole + remainder / _PARTS_PER_TICK
+    return F.expr(f"{whole} + {remainder} / {_PARTS_PER_TICK}D")
 
 
-def rounded_amount(amount: Column | str, decimals: int, divided_by: int = 1) -> Column:
+def rounded_amount(amount: str, decimals: int, divided_by: int = 1) -> Column:
     """A decimal amount, or an equal share of it, rounded half to even as decimals would be."""
     return _round_ticks(ticks(amount), F.lit(divided_by), decimals)
 
 
-def exceeds_mean(amount: Column | str, ratio: float, summed: Column | str, count: Column) -> Column:
+def exceeds_mean(amount: str, ratio: float, summed: str, count: str | int) -> Column:
     """Whether ``amount`` is strictly above ``ratio`` times ``summed / count``, without dividing."""
     limit = Fraction(str(ratio))
-    return ticks(amount) * count * limit.denominator > ticks(summed) * limit.numerator
+    shares = F.expr(f"({count}) * {limit.denominator}L")
+    return ticks(amount) * shares > ticks(summed) * limit.numerator
+
+
+def _split(value: str) -> tuple[str, str]:
+    whole = f"rint(({value}) * {_TICKS_PER_UNIT}D)"
+    left_over = f"(({value}) - {whole} / {_TICKS_PER_UNIT}D)"
+    return whole, f"nanvl(rint({left_over} * {_TICKS_PER_UNIT * _PARTS_PER_TICK}D), 0D)"
 
 
-def _split(value: Column | str) -> tuple[Column, Column]:
-    value = F.col(value) if isinstance(value, str) else value
-    whole = F.rint(value * _TICKS_PER_UNIT)
-    remainder = F.rint((value - whole / _TICKS_PER_UNIT) * (_TICKS_PER_UNIT * _PARTS_PER_TICK))
-    return whole, F.nanvl(remainder, F.lit(0.0))
+def _aggregate(sql: str, over: WindowSpec | None) -> Column:
+    return F.expr(sql) if over is None else F.expr(sql).over(over)
 
 
-def _sum_of_ticks(value: Column | str, over: WindowSpec | None = None) -> Column:
-    whole, remainder = (F.sum(part) for part in _split(value))
-    if over is not None:
-        whole, remainder = whole.over(over), remainder.over(over)
+def _sum_of_ticks(value: str, over: WindowSpec | None = None) -> Column:
+    whole, remainder = (_aggregate(f"sum({part})", over) for part in _split(value))
     return whole + remainder / _PARTS_PER_TICK
 
 

@@ -33,15 +33,13 @@ DAYS_PER_MONTH = 30
 WEEKS_PER_MONTH = 52 / 12
 _SMALLEST_TOTAL = 0.01
 
+# SQL for a row's cost unless it is labelled normal. Spend without a label counts as waste.
+WASTED_COST = f"if(waste_label = '{NORMAL}', NULL, cost_usd)"
 
-def wasted_cost() -> Column:
-    """A row's cost unless it is labelled normal. Spend without a label counts as waste."""
-    return F.when(~F.col("waste_label").eqNullSafe(NORMAL), F.col("cost_usd"))
 
-
-def waste_pct(waste: Column, total: Column) -> Column:
+def waste_pct(waste: str, total: str) -> Column:
     """Waste as a percentage, to 2 decimals, of a total that is taken to be at least a cent."""
-    whole = exact.ticks(F.greatest(total, F.lit(_SMALLEST_TOTAL)))
+    whole = exact.ticks(f"greatest({total}, {_SMALLEST_TOTAL}D)")
     return F.rint(exact.ticks(waste) * 10_000 / whole) / 100
 
 

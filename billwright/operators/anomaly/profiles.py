@@ -117,7 +117,7 @@ def _k_means(
 
 def _refine(points: DataFrame, centres: Centres) -> tuple[Centres, list[tuple[int, list[float]]]]:
     """Lloyd's passes. Gives the last centres and, in order of smallest id, (centre, its mean)."""
-    mean = F.array(*(exact.mean(F.get("point", axis)) for axis in range(len(PROFILE_FEATURES))))
+    mean = F.array(*(exact.mean(f"point[{axis}]") for axis in range(len(PROFILE_FEATURES))))
     settled, previous = None, None
     for _ in range(_MAX_PASSES):
         has_moved = F.lit(True) if previous is None else _nearest(previous) != F.col("centre")

@@ -109,5 +109,5 @@ def _as_statistics(quartiles: DataFrame) -> DataFrame:
 
 
 def _scale(quartiles: str) -> Column:
-    spread = F.get(quartiles, 2) - F.get(quartiles, 0)
-    return F.when(spread < _SMALLEST_RANGE, 1.0).otherwise(spread)
+    spread = f"{quartiles}[2] - {quartiles}[0]"
+    return F.expr(f"if({spread} < {_SMALLEST_RANGE}, 1, {spread})")

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.dates import date_literal
@@ -14,6 +14,16 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def named_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by the keys, leaving out the groups in which one is null.
+
+    The groups are dropped afterwards, by a test that Spark can't move ahead of the aggregation
+    because it involves the count. Ahead of it, every name of every row would be cleaned twice.
+    """
+    groups = rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows"))
+    return groups.dropna(subset=[*keys, "_rows"]).drop("_rows")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``.
 

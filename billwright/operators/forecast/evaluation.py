@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions import exact
@@ -17,6 +17,8 @@ NAIVE_POINTS = 30
 # The trend flexibilities that tuning compares.
 PRIOR_SETTINGS = {"stiff": 0.01, "firm": 0.05, "standard": CHANGEPOINT_PRIOR, "loose": 0.5}
 
+_ERROR = "abs(spend - forecast_cost)"
+
 
 def backtest(packed: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Fit each series without its last ``horizon`` days and measure the forecast of those days.
@@ -34,9 +36,9 @@ def backtest(packed: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         .agg(
             F.count("*").alias("test_points"),
             exact.total("spend").alias("actual_total"),
-            exact.rounded(exact.mean(F.expr("abs(spend - naive)")), 6).alias("naive_mae"),
+            exact.rounded(exact.mean("abs(spend - naive)"), 6).alias("naive_mae"),
             exact.total("forecast_cost").alias("forecast_total"),
-            exact.mean(_error()).alias("mae"),
+            exact.mean(_ERROR).alias("mae"),
             (F.count_if(is_covered) / F.count("*")).alias("coverage"),
         )
     )
@@ -54,7 +56,7 @@ def tune_priors(
     return (
         model.predict(model.observed_days(models, "held_out"))
         .groupBy(*SERIES_KEY, "setting", "changepoint_prior", "train_points")
-        .agg(F.count("*").alias("test_points"), exact.mean(_error(), 4).alias("mae"))
+        .agg(F.count("*").alias("test_points"), exact.mean(_ERROR, 4).alias("mae"))
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 
@@ -92,7 +94,3 @@ def _hold_out(packed: DataFrame, horizon: int) -> DataFrame:
         )
         .withColumn("train_points", F.size("history").cast("bigint"))
     )
-
-
-def _error() -> Column:
-    return F.expr("abs(spend - forecast_cost)")

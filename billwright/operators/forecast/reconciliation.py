@@ -13,13 +13,14 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     Where all of those are zero the shares are equal. A window holds one row per service.
     """
     day = Window.partitionBy("company", "date")
-    is_service, cost = F.col("level") == SERVICE_LEVEL, F.col("forecast_cost")
+    is_service, cost = F.col("is_service"), F.col("forecast_cost")
     return (
         forecasts.where("is_forecast")
+        .withColumn("is_service", F.col("level") == SERVICE_LEVEL)
         .withColumns(
             {
                 "services": F.count_if(is_service).over(day),
-                "service_total": exact.total(F.when(is_service, cost), day),
+                "service_total": exact.total("if(is_service, forecast_cost, 0)", day),
                 "company_forecast": F.max(F.when(~is_service, cost)).over(day),
             }
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billwright import schemas
 from billwright.functions import exact, labels
 from billwright.functions.ordering import ROW_ORDER, ascending
-from billwright.operators.filters import having
+from billwright.operators.filters import having, named_groups
 from billwright.operators.skew import top_rows
 
 
@@ -28,19 +28,15 @@ def monthly_summary(billing: DataFrame) -> DataFrame:
 
     Takes cleaned rows or feature rows, and leaves out those that lack a resource or a key.
     """
-    names = ("company", "cloud_provider", "service")
-    return (
-        having(billing, "resource_id", *names)
-        .groupBy(*names, "year", "month")
-        .agg(
-            exact.rounded_total("cost_usd").alias("total_cost"),
-            exact.rounded_total(labels.wasted_cost()).alias("total_waste_cost"),
-            exact.mean("cpu_utilisation", 4).alias("avg_cpu"),
-            exact.mean("memory_utilisation", 4).alias("avg_memory"),
-            F.count_distinct("resource_id").alias("active_resources"),
-        )
-        .withColumn("waste_pct", labels.waste_pct(F.col("total_waste_cost"), F.col("total_cost")))
-    )
+    return named_groups(
+        having(billing, "resource_id"),
+        ("company", "cloud_provider", "service", "year", "month"),
+        exact.rounded_total("cost_usd").alias("total_cost"),
+        exact.rounded_total(labels.WASTED_COST).alias("total_waste_cost"),
+        exact.mean("cpu_utilisation", 4).alias("avg_cpu"),
+        exact.mean("memory_utilisation", 4).alias("avg_memory"),
+        F.count_distinct("resource_id").alias("active_resources"),
+    ).withColumn("waste_pct", labels.waste_pct("total_waste_cost", "total_cost"))
 
 
 def waste_summary(
@@ -55,25 +51,21 @@ def waste_summary(
     weekend, so it grows with the history. ``waste.weekend_leak_savings`` gives the figure per
     observed weekend.
     """
-    keys = ("resource_id", *schemas.RESOURCE_DIMENSIONS)
     savings = labels.monthly_savings(
         F.col("waste_label"), F.col("avg_daily_cost"), F.col("weekend_cost"), savings_rates
     )
-    return (
-        having(features, *keys)
-        .groupBy(*keys)
-        .agg(
-            exact.rounded_total("cost_usd").alias("total_cost"),
-            exact.mean("cost_usd", 4).alias("avg_daily_cost"),
-            exact.mean("cpu_utilisation", 4).alias("avg_cpu"),
-            exact.mean("memory_utilisation", 4).alias("avg_memory"),
-            exact.mean("waste_score", 4).alias("avg_waste_score"),
-            F.count("*").alias("days_active"),
-            F.sum("zombie_signal").alias("zombie_days"),
-            F.sum("overprov_signal").alias("overprov_days"),
-            F.sum("zero_request_flag").alias("zero_req_days"),
-            exact.rounded_total("weekend_cost").alias("weekend_cost"),
-            F.max("date").alias("last_seen"),
-        )
-        .withColumn("est_monthly_savings", savings)
-    )
+    return named_groups(
+        features,
+        ("resource_id", *schemas.RESOURCE_DIMENSIONS),
+        exact.rounded_total("cost_usd").alias("total_cost"),
+        exact.mean("cost_usd", 4).alias("avg_daily_cost"),
+        exact.mean("cpu_utilisation", 4).alias("avg_cpu"),
+        exact.mean("memory_utilisation", 4).alias("avg_memory"),
+        exact.mean("waste_score", 4).alias("avg_waste_score"),
+        F.count("*").alias("days_active"),
+        F.sum("zombie_signal").alias("zombie_days"),
+        F.sum("overprov_signal").alias("overprov_days"),
+        F.sum("zero_request_flag").alias("zero_req_days"),
+        exact.rounded_total("weekend_cost").alias("weekend_cost"),
+        F.max("date").alias("last_seen"),
+    ).withColumn("est_monthly_savings", savings)

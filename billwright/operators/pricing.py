@@ -11,7 +11,7 @@ from billwright.functions import exact, signals
 from billwright.functions.dates import month_label, month_start
 from billwright.functions.labels import DAYS_PER_MONTH
 from billwright.operators.cleaning import NAME_COLUMNS, normalise_names
-from billwright.operators.filters import having, recent_window
+from billwright.operators.filters import having, named_groups, recent_window
 from billwright.operators.percentiles import exact_percentiles
 
 # What reserved capacity costs relative to the list price, and the price of a GB for a month.
@@ -40,24 +40,20 @@ def price_usage(usage: DataFrame, instance_rates: DataFrame, region_rates: DataF
 
 def price_variance(priced: DataFrame) -> DataFrame:
     """Billed against list cost per company, provider, service and month, over rows having both."""
-    names = ("company", "cloud_provider", "service")
     is_compared = F.expr("cost_usd IS NOT NULL AND list_cost_usd IS NOT NULL")
-    return (
-        having(priced, *names)
-        .groupBy(*names, month_start().alias("billing_month"))
-        .agg(
-            F.count_if(is_compared).alias("compared_rows"),
-            F.count_if(~is_compared).alias("skipped_rows"),
-            exact.rounded_total(F.when(is_compared, F.col("cost_usd"))).alias("billed_cost"),
-            exact.rounded_total(F.when(is_compared, F.col("list_cost_usd"))).alias("list_cost"),
-        )
-        .withColumns(
-            {
-                "billing_month": month_label("billing_month"),
-                "variance_usd": exact.rounded(F.expr("billed_cost - list_cost"), 4),
-                "billed_to_list": F.try_divide("billed_cost", "list_cost"),
-            }
-        )
+    return named_groups(
+        priced.withColumn("billing_month", month_start()),
+        ("company", "cloud_provider", "service", "billing_month"),
+        F.count_if(is_compared).alias("compared_rows"),
+        F.count_if(~is_compared).alias("skipped_rows"),
+        exact.rounded_total("nvl2(list_cost_usd, cost_usd, 0)").alias("billed_cost"),
+        exact.rounded_total("nvl2(cost_usd, list_cost_usd, 0)").alias("list_cost"),
+    ).withColumns(
+        {
+            "billing_month": month_label("billing_month"),
+            "variance_usd": exact.rounded(F.expr("billed_cost - list_cost"), 4),
+            "billed_to_list": F.try_divide("billed_cost", "list_cost"),
+        }
     )
 
 

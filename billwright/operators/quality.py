@@ -61,7 +61,7 @@ def duplicate_charges(billing: DataFrame) -> DataFrame:
         "row_count",
         F.col("count").alias("distinct_rows"),
         exact.rounded_amount("cost", 4).alias("total_cost"),
-        exact.rounded_amount(F.expr("cost - largest"), 4).alias("excess_cost"),
+        exact.rounded_amount("cost - largest", 4).alias("excess_cost"),
     )
 
 

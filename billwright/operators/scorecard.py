@@ -42,7 +42,7 @@ def company_scorecard(
         anomaly_scores.groupBy("company").agg(
             F.count("*").alias("active_resources"),
             F.sum("is_anomaly").alias("anomalies"),
-            exact.total(F.expr("if(is_anomaly = 1, total_30d_cost, 0)")).alias("anomalous_cost"),
+            exact.total("if(is_anomaly = 1, total_30d_cost, 0)").alias("anomalous_cost"),
         ),
         horizon_totals(forecasts).withColumnRenamed("horizon_total", "forecast_90d"),
         alerts.select("company", "alert_month"),

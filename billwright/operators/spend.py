@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billwright.cluster.scratch import materialise
 from billwright.functions import exact
 from billwright.functions.dates import month_label, month_start
-from billwright.functions.labels import wasted_cost
+from billwright.functions.labels import WASTED_COST
 from billwright.functions.values import ALL, UNKNOWN, UNTAGGED, or_else, own_and_total
 from billwright.operators.filters import having
 from billwright.operators.skew import top_rows
@@ -19,7 +19,7 @@ def spend_overview(billing: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         exact.total("cost_usd").alias("total_spend"),
-        exact.total(wasted_cost()).alias("waste_spend"),
+        exact.total(WASTED_COST).alias("waste_spend"),
     )
     return (
         _by_provider_and_overall(per_resource)
@@ -60,7 +60,7 @@ def daily_spend(billing: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             exact.total("cost_usd").alias("spend"),
-            exact.total(wasted_cost()).alias("waste_spend"),
+            exact.total(WASTED_COST).alias("waste_spend"),
         )
     )
 
@@ -72,7 +72,7 @@ def team_showback(billing: DataFrame) -> DataFrame:
         having(billing, "company")
         .withColumns({"billing_month": month_start()} | {t: or_else(t, UNTAGGED) for t in tags})
         .groupBy(*month, *tags, "resource_id")
-        .agg(exact.total("cost_usd").alias("cost"), exact.total(wasted_cost()).alias("waste"))
+        .agg(exact.total("cost_usd").alias("cost"), exact.total(WASTED_COST).alias("waste"))
     )
     lines = materialise(
         per_resource.groupingSets([month + tags, [*month, "team"], month], *month, *tags).agg(
@@ -101,7 +101,6 @@ def cost_spikes(
     The mean covers the billed ones among the previous ``days`` calendar days.
     """
     before = Window.partitionBy("resource_id").orderBy("day").rangeBetween(-days, -1)
-    prior_days = F.col("prior_days")
     return (
         having(billing, "resource_id", "cost_usd")
         .groupBy("resource_id", F.unix_date("date").alias("day"))
@@ -112,8 +111,8 @@ def cost_spikes(
                 "prior": exact.total("day_cost", before),
             }
         )
-        .where((prior_days >= min_prior_days) & (F.col("prior") > 0))
-        .where(exact.exceeds_mean("day_cost", ratio, "prior", prior_days))
+        .where((F.col("prior_days") >= min_prior_days) & (F.col("prior") > 0))
+        .where(exact.exceeds_mean("day_cost", ratio, "prior", "prior_days"))
         .selectExpr(
             "resource_id",
             "date_from_unix_date(day) AS date",
@@ -145,7 +144,7 @@ def monthly_cost_movers(billing: DataFrame, top: int = 5) -> DataFrame:
         .agg(
             exact.rounded_total("monthly_cost").alias("monthly_cost"),
             exact.rounded_total("previous_cost").alias("previous_cost"),
-            exact.rounded_total(F.expr("monthly_cost - previous_cost")).alias("cost_change"),
+            exact.rounded_total("monthly_cost - previous_cost").alias("cost_change"),
         )
     )
     # Unchanged resources rank last and are dropped only at the end. Until then every month keeps a

@@ -86,8 +86,8 @@ def reservation_utilisation(billing: DataFrame) -> DataFrame:
         .agg(
             F.count_if(is_reserved).alias("reserved_days"),
             F.sum(signals.reservation_gap(is_reserved, hours)).alias("gap_days"),
-            exact.total(F.when(is_reserved, hours)).alias("reserved_hours"),
-            exact.total(hours).alias("total_hours"),
+            exact.total("if(is_reserved, usage_hours, 0)").alias("reserved_hours"),
+            exact.total("usage_hours").alias("total_hours"),
         )
         .withColumns(
             {

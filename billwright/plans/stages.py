@@ -1,6 +1,6 @@
 """The batch jobs. Each takes its input, usually a stored stage, and replaces its outputs.
 
-``run_id`` tags what a job publishes; an output that already carries it isn't written again.
+``tag`` marks what a job publishes; an output that already carries it isn't written again.
 """
 
 import logging
@@ -30,34 +30,31 @@ _LOGGED_LINES = 20
 
 
 def read_stage(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """A stored table with its declared types, after checking that it has all declared columns."""
-    return require_columns(warehouse[dataset].read(), dataset.schema, dataset.name)
-
-
-def read_features(warehouse: Warehouse) -> DataFrame:
-    """The feature stage, ready to be read several times. It may lack ``zero_request_flag``."""
-    table = warehouse[datasets.BILLING_FEATURES]
-    required = [name for name in table.dataset.schema if name != "zero_request_flag"]
-    features = with_zero_request_flag(require_columns(table.read(), required, table.dataset.name))
-    # Every read of CSV parses whole files, whichever columns and dates it wants.
+    """A stored table with its declared types, after checking that it has the declared columns."""
+    table = warehouse[dataset]
+    if dataset.name != datasets.BILLING_FEATURES.name:
+        return require_columns(table.read(), dataset.schema, dataset.name)
+    required = [name for name in dataset.schema if name != "zero_request_flag"]
+    features = with_zero_request_flag(require_columns(table.read(), required, dataset.name))
+    # Features are read many times, and each read of CSV parses whole files.
     return materialise(features) if table.stored_format() == "csv" else features
 
 
 @scratch_scope()
-def ingest_uploads(files: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
+def ingest_uploads(files: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:
     """Load uploaded CSV files into a typed table, and quarantine what can't be read."""
     parsed = materialise(billing_csv.parse_uploads(files))
     warehouse.publish(
         (datasets.UPLOADED_BILLING, billing_csv.accepted_lines(parsed)),
         (datasets.UPLOAD_QUARANTINE, billing_csv.rejected_lines(parsed)),
-        tag=run_id,
+        tag=tag,
     )
 
 
 def clean(
     raw: DataFrame,
     warehouse: Warehouse,
-    run_id: str | None = None,
+    tag: str | None = None,
     stage: Dataset = datasets.BILLING_CLEAN,
 ) -> None:
     """Replace the cleaned stage, and report what cleaning dropped and clipped."""
@@ -65,7 +62,7 @@ def clean(
     audit, _ = run_together(
         warehouse.spark,
         cleaning_audit(raw).first,
-        lambda: warehouse[stage].replace(cleaned, run_id),
+        lambda: warehouse[stage].replace(cleaned, tag),
     )
     log.info(
         "%(rows_kept)d of %(rows_in)d billing rows kept: %(bad_dates)d had a bad date; "
@@ -78,29 +75,29 @@ def clean(
 def derive_features(
     billing: DataFrame,
     warehouse: Warehouse,
-    run_id: str | None = None,
+    tag: str | None = None,
     stage: Dataset = datasets.BILLING_FEATURES,
 ) -> None:
     """Replace the feature stage from the cleaned stage."""
     features = build_features(billing, ordered=stage.format == "csv")
-    warehouse[stage].replace(features, run_id)
+    warehouse[stage].replace(features, tag)
     stored = warehouse[stage].read()
     log.info("The feature stage holds %d rows of %d columns", stored.count(), len(stored.columns))
 
 
-def publish_marts(features: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
+def publish_marts(features: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:
     """Replace the four serving tables from the feature stage."""
     warehouse.publish(
         (datasets.DAILY_COSTS, marts.daily_costs(features)),
         (datasets.RESOURCES, marts.resource_dimension(features)),
         (datasets.MONTHLY_SUMMARY, marts.monthly_summary(features)),
         (datasets.WASTE_SUMMARY, marts.waste_summary(features)),
-        tag=run_id,
+        tag=tag,
     )
 
 
 @scratch_scope()
-def score_anomalies(features: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
+def score_anomalies(features: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:
     """Train the anomaly model on the feature stage; replace the model and the scores."""
     scores, trained = detect_anomalies(resource_vectors(features))
     warehouse.publish(
@@ -108,7 +105,7 @@ def score_anomalies(features: DataFrame, warehouse: Warehouse, run_id: str | Non
         (datasets.ANOMALY_SCORES, scores),
         (datasets.ANOMALY_SCORES_CSV, scores),
         (datasets.ANOMALY_SUMMARY, anomaly_summary(scores)),
-        tag=run_id,
+        tag=tag,
     )
     _report(
         warehouse[datasets.ANOMALY_SUMMARY],
@@ -142,7 +139,7 @@ def propose_labels(vectors: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def fit_forecasts(billing: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+def fit_forecasts(billing: DataFrame, warehouse: Warehouse, tag: str | None = None) -> DataFrame:
     """Fit every spend series; replace the coefficients and the list of series that failed.
 
     Returns the models together with their histories.
@@ -151,7 +148,7 @@ def fit_forecasts(billing: DataFrame, warehouse: Warehouse, run_id: str | None =
     warehouse.publish(
         (datasets.FORECAST_MODELS, model.succeeded(fitted)),
         (datasets.FORECAST_FAILURES, model.failed(fitted)),
-        tag=run_id,
+        tag=tag,
     )
     _report(
         warehouse[datasets.FORECAST_FAILURES],
@@ -162,15 +159,15 @@ def fit_forecasts(billing: DataFrame, warehouse: Warehouse, run_id: str | None =
 
 
 @scratch_scope()
-def forecast(billing: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
+def forecast(billing: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:
     """Forecast every series from the cleaned stage; replace the forecasts and their totals."""
-    models = fit_forecasts(billing, warehouse, run_id)
+    models = fit_forecasts(billing, warehouse, tag)
     forecasts = materialise(model.forecast_table(models))
     warehouse.publish(
         (datasets.FORECASTS, forecasts),
         (datasets.FORECASTS_CSV, forecasts),
         (datasets.FORECAST_TOTALS, budget.horizon_totals(forecasts)),
-        tag=run_id,
+        tag=tag,
     )
     _report(
         warehouse[datasets.FORECAST_TOTALS],
@@ -179,11 +176,11 @@ def forecast(billing: DataFrame, warehouse: Warehouse, run_id: str | None = None
 
 
 @scratch_scope()
-def raise_alerts(forecasts: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
+def raise_alerts(forecasts: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:
     """Replace the budget alerts from the forecasts, even if there is none."""
     alerts = materialise(budget.budget_alerts(forecasts))
     warehouse.publish(
-        (datasets.BUDGET_ALERTS, alerts), (datasets.BUDGET_ALERTS_CSV, alerts), tag=run_id
+        (datasets.BUDGET_ALERTS, alerts), (datasets.BUDGET_ALERTS_CSV, alerts), tag=tag
     )
 
 

@@ -6,7 +6,7 @@ from billwright.cluster.scratch import scratch_folder
 from billwright.operators.cleaning import clean_billing
 from billwright.operators.features import build_features
 from billwright.plans.datasets import BILLING_CLEAN, BILLING_FEATURES, hand_off
-from billwright.plans.stages import read_features, read_stage
+from billwright.plans.stages import read_stage
 from billwright.sources.inputs import read_input
 from billwright.sources.warehouse import Dataset, Warehouse
 
@@ -35,7 +35,7 @@ def cleaned_stage(tables: str, warehouse: Warehouse) -> DataFrame:
 def feature_stage(tables: str, warehouse: Warehouse) -> DataFrame:
     """Store the feature stage as a hand-off, and read it back as the next job does."""
     warehouse[hand_off(BILLING_FEATURES)].replace(featured(warehouse.spark, tables))
-    return read_features(warehouse)
+    return read_stage(warehouse, BILLING_FEATURES)
 
 
 def published(dataset: Dataset, rows: DataFrame, output: str | None) -> DataFrame:

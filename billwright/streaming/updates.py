@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from billwright.cluster.scratch import scratch_scope
+from billwright.cluster.scratch import materialise, scratch_scope
 from billwright.cluster.session import run_together
 from billwright.operators import updates
 from billwright.operators.anomaly.vectors import latest_history, latest_vectors
@@ -73,7 +73,7 @@ def track_anomaly_scores(messages: DataFrame, warehouse: Warehouse) -> DataStrea
 
         winners.upsert(accepted, updates.RESOURCE_DAY, tag, keep_latest)
         history = updates.apply_updates(of_touched(recent), of_touched(winners.read()))
-        rescored = model.score(latest_vectors(history))
+        rescored = model.score(materialise(latest_vectors(materialise(history))))
         scores.upsert(accepted, ["resource_id"], tag, lambda outdated: rescored)
 
     return maintain("anomaly_scores", updates.accepted_updates(messages), warehouse, rescore)

@@ -50,6 +50,6 @@ def test_nulls_are_skipped_and_huge_amounts_do_not_overflow(spark):
 
 def test_an_amount_exactly_at_the_limit_does_not_exceed_it(spark):
     amounts = frame(spark, [{"x": x} for x in (3.5999, 3.6, 3.6001)], NUMBERS)
-    is_over = exact.exceeds_mean("x", 1.2, F.lit(9.0), F.lit(3))
+    is_over = exact.exceeds_mean("x", 1.2, "9.0", 3)
     assert 3.6 > 1.2 * (9.0 / 3)
     assert values(amounts.where(is_over), "x") == [3.6001]

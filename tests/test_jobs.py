@@ -5,6 +5,7 @@ import logging
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from billwright import schemas
@@ -12,7 +13,7 @@ from billwright.operators import marts
 from billwright.operators.features import build_features
 from billwright.plans import datasets, incremental, refresh, stages
 from billwright.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, bill, cleaned, fail_once, frame, update, values
+from tests.support import assert_same_rows, bill, cleaned, day, fail_once, frame, update, values
 
 ROWS = [
     bill(n, resource_id=f"res-{r}", company=[None, "b", "a"][r % 3], cost_usd=float(r + n % 7) - 1)
@@ -49,6 +50,32 @@ def test_stopped_run_is_taken_up_and_stores_what_an_unbroken_one_does(
             assert_same_rows(warehouse[dataset].read(), unbroken[dataset].read(), tolerance=0)
 
 
+def test_finished_stage_is_redone_once_its_input_has_been_replaced(spark, warehouse):
+    refresh.full_refresh(frame(spark, [bill()]), warehouse, "old", only=["clean"])
+    refresh.full_refresh(None, warehouse, "new", only=["features"])
+    both = ["clean", "features"]
+    assert refresh.full_refresh(frame(spark, [bill(), bill()]), warehouse, "new", both) == both
+    assert warehouse[datasets.BILLING_FEATURES].read().count() == 2
+
+
+def test_lookups_in_daily_costs_can_skip_most_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    rows = [bill(n, resource_id=f"res-{r}", company=f"c{r}") for n in range(91) for r in range(10)]
+    table = Warehouse(session, str(tmp_path))[datasets.DAILY_COSTS]
+    table.replace(marts.daily_costs(build_features(cleaned(session, rows))))
+    footers = [pq.read_metadata(file) for file in Path(*table.folders()).glob("part-*")]
+
+    def share_to_read(column, value):
+        position = list(schemas.DAILY_COSTS).index(column)
+        ranges = (footer.row_group(0).column(position).statistics for footer in footers)
+        return sum(each.min <= value <= each.max for each in ranges) / len(footers)
+
+    lookups = {"date": day(40), "company": "c4", "resource_id": "res-4"}
+    assert all(0 < share_to_read(*lookup) < 0.5 for lookup in lookups.items())
+
+
 @pytest.mark.parametrize("heavy_from", ["40", "1000"])
 def test_stages_are_ordered_across_their_files_and_reported(spark, tmp_path, caplog, heavy_from):
     session = spark.newSession()
@@ -80,15 +107,14 @@ def test_each_provider_gets_a_whole_extract_whatever_its_name(spark, warehouse):
 def test_feature_stage_may_lack_the_request_flag_but_nothing_else(spark, warehouse):
     features = build_features(cleaned(spark, [bill(get_requests=0)]))
 
-    def store_without(column):
+    def stage_without(column):
         schema = {name: kind for name, kind in schemas.BILLING_FEATURES.items() if name != column}
         warehouse[replace(datasets.BILLING_FEATURES, schema=schema)].replace(features)
+        return stages.read_stage(warehouse, datasets.BILLING_FEATURES)
 
-    store_without("zero_request_flag")
-    assert values(marts.waste_summary(stages.read_features(warehouse)), "zero_req_days") == [1]
-    store_without("idle_ratio")
+    assert values(marts.waste_summary(stage_without("zero_request_flag")), "zero_req_days") == [1]
     with pytest.raises(schemas.MissingColumnsError, match="idle_ratio"):
-        stages.read_features(warehouse)
+        stage_without("idle_ratio")
 
 
 def test_updates_touch_only_their_months_and_can_be_stopped_repeated_and_reordered(
