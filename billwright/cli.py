@@ -106,7 +106,8 @@ def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     raw = _read_billing(spark, options.billing, options.format) if options.billing else None
     warehouse, run_id = Warehouse(spark, options.warehouse), options.run_id or uuid.uuid4().hex
-    refresh.full_refresh(raw, warehouse, run_id, only, csv_stages=not options.parquet_stages)
+    done = refresh.full_refresh(raw, warehouse, run_id, only, csv_stages=not options.parquet_stages)
+    print(f"Run {run_id} is finished; stages run now: {', '.join(done) or 'none'}")
 
 
 def _update(options: argparse.Namespace) -> None:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def all_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, and at least one for each core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 

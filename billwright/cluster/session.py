@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from billwright.cluster.partitioning import SHUFFLE_PARTITIONS
+
 # These only affect speed and memory. Results are the same in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,7 +36,11 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("billwright").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,7 +1,12 @@
 WITH billed AS (SELECT DISTINCT resource_id, date FROM ${clean_billing}),
-missing AS (SELECT * FROM ${active_days} ANTI JOIN billed USING (resource_id, date))
-SELECT missing.resource_id, min(missing.date) AS gap_start, max(missing.date) AS gap_end,
-       count(*)::INT AS missing_days
-FROM missing ASOF JOIN billed ON missing.resource_id = billed.resource_id
-                             AND missing.date < billed.date
-GROUP BY missing.resource_id, billed.date
+latest AS (SELECT resource_id, max(date) AS last_billed FROM billed GROUP BY ALL),
+missing AS (
+    SELECT *, age_days - row_number() OVER (PARTITION BY resource_id ORDER BY date) AS run
+    FROM ${active_days}
+    JOIN latest USING (resource_id)
+    ANTI JOIN billed USING (resource_id, date)
+    WHERE date < last_billed
+)
+SELECT resource_id, min(date) AS gap_start, max(date) AS gap_end, count(*)::INT AS missing_days
+FROM missing
+GROUP BY resource_id, run

@@ -12,6 +12,7 @@ A write that stops half way leaves the previous version in force. Nothing is eve
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
@@ -27,6 +28,8 @@ from billwright.functions.ordering import ascending
 from billwright.schemas import Schema, ddl, require_columns
 from billwright.sources import csv_tables
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "partition"
 _WHOLE_TABLE = ""
 
@@ -178,6 +181,7 @@ class Table:
         folders = kept + self._write(require_columns(rows, dataset.schema, dataset.name))
         version = _Version(base.number + 1, tag, dataset.format, list(dataset.schema), folders)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        log.info("Published version %d of %s", version.number, self.path)
 
     def _write(self, rows: DataFrame) -> list[str]:
         dataset, name = self.dataset, f"data-{uuid.uuid4().hex}"

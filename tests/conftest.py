@@ -1,6 +1,7 @@
 """Fixtures: a Spark session, the sample tables, and query results computed ahead in parallel."""
 
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -52,6 +53,8 @@ def estates(request, spark, strained_spark, tmp_path_factory):
     The queries that the selected tests need are started at once: a test's ``query`` parameter, or
     else the ``QUERIES`` of its module.
     """
+    # Each call into the JVM must win back the interpreter lock, by default after 5 ms.
+    sys.setswitchinterval(1e-4)
     pool, folder = ThreadPoolExecutor(6), tmp_path_factory.mktemp
     found = {
         "sample": Estate(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), pool),

@@ -115,7 +115,7 @@ def assert_same_rows(
         if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), name
             np.testing.assert_allclose(left, right, rtol=tolerance, atol=tolerance, err_msg=name)
-        else:
+        elif not left.equals(right):
             differences = [(a, b) for a, b in zip(left.to_pylist(), right.to_pylist()) if a != b]
             assert not differences, f"{name}: {differences[:5]}"
 
@@ -140,6 +140,7 @@ class Estate:
     def __init__(self, spark: SparkSession, folder: str, pool: Executor) -> None:
         self.spark, self.folder, self._pool = spark, folder, pool
         self._results: dict[str, Future] = {}
+        self._stated: dict[str, pa.Table] = {}
 
     def start(self, *names: str) -> None:
         """Begin running queries. Most of their time goes to planning, which overlaps well."""
@@ -156,8 +157,10 @@ class Estate:
 
     def stated(self, name: str) -> pa.Table:
         """What the query's SQL statement gives in DuckDB."""
-        with database_of(self.folder) as database:
-            return database.sql(sql.statement(name)).to_arrow_table()
+        if name not in self._stated:
+            with database_of(self.folder) as database:
+                self._stated[name] = database.sql(sql.statement(name)).to_arrow_table()
+        return self._stated[name]
 
     def stated_frame(self, name: str) -> pd.DataFrame:
         return self.stated(name).to_pandas(date_as_object=False)

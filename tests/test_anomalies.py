@@ -59,18 +59,21 @@ def plain_forest_scores(train, points):
 
 
 def walk_scores(nodes, points):
-    """Raw scores read off a node table one step at a time."""
+    """Raw scores read off a node table by sending the points down each tree."""
     table = {(node.tree_id, node.node_id): node for node in nodes.itertuples()}
+    lengths = np.zeros(len(points))
 
-    def path_length(tree, point):
-        node = table[tree, 1]
-        while node.feature is not None:
-            goes_right = point[FEATURES.index(node.feature)] > node.threshold
-            node = table[tree, 2 * node.node_id + goes_right]
-        return node.depth + expected_depth(node.n_samples)
+    def descend(node, visitors):
+        if node.feature is None:
+            lengths[visitors] += node.depth + expected_depth(node.n_samples)
+            return
+        goes_right = points[visitors, FEATURES.index(node.feature)] > node.threshold
+        descend(table[node.tree_id, 2 * node.node_id], visitors[~goes_right])
+        descend(table[node.tree_id, 2 * node.node_id + 1], visitors[goes_right])
 
-    lengths = np.array([[path_length(tree, point) for tree in range(200)] for point in points])
-    return -(2 ** (-lengths.mean(axis=1) / expected_depth(table[0, 1].n_samples)))
+    for tree in range(200):
+        descend(table[tree, 1], np.arange(len(points)))
+    return -(2 ** (-lengths / 200 / expected_depth(table[0, 1].n_samples)))
 
 
 def scale(vectors, by):
