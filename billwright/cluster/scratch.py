@@ -47,13 +47,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialise(
+    rows: DataFrame, spark: SparkSession | None = None, rows_per_file: int = 0
+) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage (in ``spark``, if given).
 
     The result survives the loss of any executor. Spark also learns its true size, so a join
     broadcasts it only if it is small, and otherwise shuffles and splits skewed partitions.
+    ``rows_per_file`` keeps the read parallel for rows that compress to almost nothing.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright import schemas
-from billwright.functions import exact, labels
+from billwright.functions import exact, labels, signals
 from billwright.functions.ordering import ROW_ORDER, ascending
 from billwright.operators.filters import having, named_groups
 from billwright.operators.skew import top_rows
@@ -40,9 +40,26 @@ def monthly_summary(billing: DataFrame) -> DataFrame:
 
 
 def waste_summary(
-    features: DataFrame, savings_rates: Mapping[str, float] = labels.SAVINGS_RATES
+    features: DataFrame, rates: Mapping[str, float] = labels.SAVINGS_RATES
 ) -> DataFrame:
-    """Lifetime cost, utilisation and waste signals per resource, with the saving for its label.
+    """:func:`savings_estimates` with each resource's lifetime cost, utilisation and signals."""
+    return savings_estimates(
+        features,
+        exact.rounded_total("cost_usd").alias("total_cost"),
+        exact.mean("cpu_utilisation", 4).alias("avg_cpu"),
+        exact.mean("memory_utilisation", 4).alias("avg_memory"),
+        exact.mean("waste_score", 4).alias("avg_waste_score"),
+        F.sum("zombie_signal").alias("zombie_days"),
+        F.sum("overprov_signal").alias("overprov_days"),
+        F.sum("zero_request_flag").alias("zero_req_days"),
+        rates=rates,
+    ).select(*schemas.WASTE_SUMMARY)
+
+
+def savings_estimates(
+    billing: DataFrame, *aggregates: Column, rates: Mapping[str, float] = labels.SAVINGS_RATES
+) -> DataFrame:
+    """The monthly saving from acting on each resource's label, and any other aggregates.
 
     A resource gets a row for each combination of names it was billed under; rows that lack one of
     the names are left out.
@@ -51,21 +68,16 @@ def waste_summary(
     weekend, so it grows with the history. ``waste.weekend_leak_savings`` gives the figure per
     observed weekend.
     """
+    on_weekends = signals.weekend_cost(F.col("is_weekend"), F.col("cost_usd"))
     savings = labels.monthly_savings(
-        F.col("waste_label"), F.col("avg_daily_cost"), F.col("weekend_cost"), savings_rates
+        F.col("waste_label"), F.col("avg_daily_cost"), F.col("weekend_cost"), rates
     )
     return named_groups(
-        features,
+        billing.withColumn("weekend_cost", on_weekends),
         ("resource_id", *schemas.RESOURCE_DIMENSIONS),
-        exact.rounded_total("cost_usd").alias("total_cost"),
         exact.mean("cost_usd", 4).alias("avg_daily_cost"),
-        exact.mean("cpu_utilisation", 4).alias("avg_cpu"),
-        exact.mean("memory_utilisation", 4).alias("avg_memory"),
-        exact.mean("waste_score", 4).alias("avg_waste_score"),
         F.count("*").alias("days_active"),
-        F.sum("zombie_signal").alias("zombie_days"),
-        F.sum("overprov_signal").alias("overprov_days"),
-        F.sum("zero_request_flag").alias("zero_req_days"),
         exact.rounded_total("weekend_cost").alias("weekend_cost"),
         F.max("date").alias("last_seen"),
+        *aggregates,
     ).withColumn("est_monthly_savings", savings)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
 from billwright.operators.skew import max_group_rows, number_heavy_rows, split_heavy_keys
 
 
@@ -41,7 +42,7 @@ def table_percentiles(
 ) -> DataFrame:
     """One row with each column as the array of its interpolated percentiles over all rows."""
     if rows.count() > max_group_rows(rows.sparkSession):
-        return _by_rank(rows, [], columns, levels, interpolate=True)
+        return _by_rank(materialise(rows.select(*columns)), [], columns, levels, interpolate=True)
     return rows.agg(*(F.percentile(column, list(levels)).alias(column) for column in columns))
 
 

@@ -62,12 +62,12 @@ def rightsizing_candidates(billing: DataFrame, instance_rates: DataFrame) -> Dat
 
     ``list_savings`` is what the move would have saved over those days at list price.
     """
-    keys = ["resource_id", *_TYPE_KEY]
+    keys, loads = ["resource_id", *_TYPE_KEY], ["cpu_utilisation", "memory_utilisation"]
     running = having(recent_window(billing, RIGHTSIZING_DAYS - 1), *keys).where("usage_hours > 0")
     peaks = exact_percentiles(
-        running,
+        running.select(*keys, *loads, "usage_hours"),
         keys,
-        ["cpu_utilisation", "memory_utilisation"],
+        loads,
         [PEAK_LEVEL],
         exact.total("usage_hours").alias("hours"),
         interpolate=False,

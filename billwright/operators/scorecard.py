@@ -22,7 +22,7 @@ _ZERO_IF_ABSENT = [
 def company_scorecard(
     companies: DataFrame,
     monthly_summary: DataFrame,
-    waste_summary: DataFrame,
+    savings: DataFrame,
     anomaly_scores: DataFrame,
     forecasts: DataFrame,
     alerts: DataFrame,
@@ -36,7 +36,7 @@ def company_scorecard(
             exact.total("total_cost").alias("total_cost"),
             exact.total("total_waste_cost").alias("waste_cost"),
         ),
-        waste_summary.groupBy("company").agg(
+        savings.groupBy("company").agg(
             exact.total("est_monthly_savings").alias("est_monthly_savings")
         ),
         anomaly_scores.groupBy("company").agg(

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billwright.cluster.partitioning import all_partitions, sort_evenly, spread
+from billwright.cluster.partitioning import all_partitions, spread
 from billwright.cluster.scratch import materialise
 from billwright.operators.filters import matching
 
@@ -31,7 +31,7 @@ def max_group_rows(spark: SparkSession) -> int:
 def split_heavy_keys(
     rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of heavy keys or None. Keys must not be null.
+    """The rows of ordinary keys, and a stored copy of the heavy ones or None. Keys are never null.
 
     This runs a count over the key columns, unless ``counts`` (the keys and ``count``) is at hand.
     """
@@ -41,14 +41,22 @@ def split_heavy_keys(
     if heavy.isEmpty():
         return rows, None
     heavy = materialise(heavy)
-    return rows.join(heavy, list(keys), "left_anti"), materialise(matching(rows, heavy, keys))
+    return rows.join(heavy, list(keys), "left_anti"), _stored(matching(rows, heavy, keys))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, each row's place from 0 in the order of all rows, without a window."""
-    # A heavy key compresses so well that Spark, left to choose, would think one task enough.
-    ordered = sort_evenly(rows, order, all_partitions(rows.sparkSession))
-    ordered = materialise(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    """Add ``position``, each row's place from 0 in the order of all rows, without a window.
+
+    ``rows`` must be read from storage without a shuffle, as heavy rows are. Where a row lies then
+    survives a retry, and can break ties so that even exact copies are shared among tasks.
+    """
+    order, row_id = [*order, "_id"], F.monotonically_increasing_id()
+    ordered = _stored(
+        rows.withColumn("_id", row_id)
+        .repartitionByRange(all_partitions(rows.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", row_id)
+    )
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
@@ -107,3 +115,7 @@ def top_rows(
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     first = rows.withColumn("_rank", number).where(F.col("_rank") <= count)
     return first.withColumnRenamed("_rank", rank) if rank else first.drop("_rank")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return materialise(rows, rows_per_file=DEFAULT_MAX_GROUP_ROWS)

@@ -22,17 +22,15 @@ SIGNAL_LABELS = (
 )
 
 
-def savings_recommendations(
-    waste_summary: DataFrame, top: int = 10, active_days: int = 30
-) -> DataFrame:
-    """Each company's most valuable actions, judged by each resource's latest summary row.
+def savings_recommendations(savings: DataFrame, top: int = 10, active_days: int = 30) -> DataFrame:
+    """Each company's most valuable actions, from the waste summary or the savings estimates.
 
-    Resources last billed more than ``active_days`` before the latest bill need no action.
+    A resource is judged by its latest row, and needs no action if that is over ``active_days`` old.
     ``company_savings`` covers all of a company's candidates, listed or not.
     """
     latest_first = [F.desc("last_seen"), F.desc("days_active"), *RESOURCE_DIMENSIONS]
     shown = ["resource_id", "service", "team", "waste_label"]
-    current = top_rows(waste_summary, ["resource_id"], latest_first)
+    current = top_rows(savings, ["resource_id"], latest_first)
     current = materialise(current.select("company", *shown, "last_seen", "est_monthly_savings"))
     age = F.datediff(date_literal(latest_date(current, "last_seen")), "last_seen")
     candidates = current.where((age <= active_days) & (F.col("est_monthly_savings") > 0))

@@ -7,7 +7,6 @@ from billwright.cluster.session import run_together
 from billwright.operators import marts, scorecard, sketches, spend
 from billwright.operators.anomaly.model import detect_anomalies
 from billwright.operators.anomaly.vectors import current_vectors
-from billwright.operators.features import build_features
 from billwright.operators.forecast import budget, model
 from billwright.plans import datasets
 from billwright.queries.common import cleaned, published
@@ -47,16 +46,15 @@ def approx_active_resources(spark: SparkSession, tables: str) -> DataFrame:
 def company_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """One dashboard row per company: spend, savings, anomalies, forecast and budget alert."""
     billing = cleaned(spark, tables)
-    (scores, _), forecasts, features = run_together(
+    (scores, _), forecasts = run_together(
         spark,
         lambda: detect_anomalies(current_vectors(billing)),
         lambda: materialise(model.point_forecasts(model.company_models(billing))),
-        lambda: build_features(billing),
     )
     return scorecard.company_scorecard(
         billing,
         marts.monthly_summary(billing),
-        marts.waste_summary(features),
+        marts.savings_estimates(billing),
         scores,
         forecasts,
         budget.budget_alerts(forecasts),

@@ -136,7 +136,7 @@ def waste_pct(spark: SparkSession, tables: str) -> DataFrame:
 
 def est_monthly_savings(spark: SparkSession, tables: str) -> DataFrame:
     """The monthly saving from acting on each resource's waste label."""
-    summary = marts.waste_summary(featured(spark, tables))
+    summary = marts.savings_estimates(cleaned(spark, tables))
     return summary.select("resource_id", *RESOURCE_DIMENSIONS, "est_monthly_savings")
 
 

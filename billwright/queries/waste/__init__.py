@@ -8,7 +8,7 @@ from billwright.queries.common import cleaned, featured
 
 def savings_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Each company's ten most valuable actions on resources that are still billed."""
-    return waste.savings_recommendations(marts.waste_summary(featured(spark, tables)))
+    return waste.savings_recommendations(marts.savings_estimates(cleaned(spark, tables)))
 
 
 def weekend_leak_savings(spark: SparkSession, tables: str) -> DataFrame:

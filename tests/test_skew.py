@@ -24,8 +24,15 @@ def test_equal_rows_are_sorted_into_several_partitions(strained_spark):
     assert np.bincount(values(tasks, "task")).max() <= 5_000
 
 
+def test_exact_copies_get_distinct_positions_from_several_tasks(strained_spark):
+    copies = strained_spark.range(8_000, numPartitions=1).selectExpr("id DIV 8000 AS key")
+    placed = skew.with_position(copies, ["key"])
+    assert sorted(values(placed, "position")) == list(range(8_000))
+    assert max(values(placed.groupBy(F.input_file_name()).count(), "count")) < 4_000
+
+
 def test_blocks_are_bounded_and_begin_with_the_rows_before_them(strained_spark):
-    blocks = skew.overlapping_blocks(strained_spark.range(100).repartition(4), ["id"], overlap=3)
+    blocks = skew.overlapping_blocks(strained_spark.range(99, -1, -1), ["id"], overlap=3)
     members = blocks.groupBy("block", "is_overlap").agg(F.min("id"), F.max("id"), F.count("*"))
     assert sorted(values(members)) == [
         (0, False, 0, 39, 40),
