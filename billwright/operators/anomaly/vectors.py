@@ -46,6 +46,7 @@ def current_vectors(billing: DataFrame) -> DataFrame:
 def previous_and_current_vectors(billing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From cleaned billing: the vectors of the window before the current one, and the current."""
     features, as_of = _recent_features(billing, 2 * WINDOW_DAYS + 1)
+    features = materialise(features)
     previous_end = as_of and as_of - dt.timedelta(days=WINDOW_DAYS + 1)
     return resource_vectors(features, previous_end), resource_vectors(features, as_of)
 

@@ -15,6 +15,7 @@ from billwright.functions.dates import date_literal
 from billwright.functions.ordering import ascending
 from billwright.operators.cleaning import normalise_names
 from billwright.operators.filters import having
+from billwright.operators.lookback import month_index
 from billwright.operators.skew import number_rows, top_rows
 
 # Surrogate keys are this prefix and the first hex digits of the MD5 of prefix-company-index-salt.
@@ -79,13 +80,19 @@ def active_days(catalogue: DataFrame, period: Period) -> DataFrame:
 def billing_gaps(billing: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Runs of days without a bill between a resource's creation and its latest bill.
 
-    Gaps are read off consecutive billed dates, so the expected days are never spelled out.
+    Gaps are read off consecutive billed dates, so the expected days are never spelled out,
+    and only a row per resource and month is shuffled.
     """
     start = date_literal(billing_period(billing)[0])
-    billed = having(billing, "resource_id").select("resource_id", "date").distinct()
-    previous = F.lag("date").over(Window.partitionBy("resource_id").orderBy("date"))
+    months = Window.partitionBy("resource_id").orderBy("last_date")
+    days = F.filter(F.expr("sequence(1, 31)"), lambda day: F.bit_get("day_bits", day) == 1)
+    dates = F.transform(days, lambda day: F.make_date("year", "month", day))
+    previous = F.coalesce(F.get("dates", F.col("place") - 1), "last_before")
     return (
-        billed.withColumn("unbilled_from", F.coalesce(F.date_add(previous, 1), start))
+        month_index(billing)
+        .withColumns({"dates": dates, "last_before": F.lag("last_date").over(months)})
+        .select("*", F.posexplode_outer("dates").alias("place", "date"))
+        .withColumn("unbilled_from", F.coalesce(F.date_add(previous, 1), start))
         .where("unbilled_from < date")
         .join(_creation_dates(catalogue), "resource_id")
         .where("created_at < date")

@@ -117,10 +117,10 @@ def add_calendar(billing: DataFrame) -> DataFrame:
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row counting what cleaning drops and clips, to reconcile a load with its source."""
-    judged = raw.select(
+    marked = raw.select(
         is_valid_date(F.col("date")).alias("is_kept"), (F.col("cost_usd") < 0).alias("is_credit")
     )
-    return judged.selectExpr(
+    return marked.selectExpr(
         "count(*) AS rows_in",
         "count_if(NOT is_kept) AS bad_dates",
         "count_if(is_kept AND is_credit) AS negative_costs",

@@ -10,7 +10,7 @@ from billwright.functions.dates import date_literal
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of the columns is null, as a filter that reaches the scan."""
+    """The rows in which none of the columns is null."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 

@@ -134,19 +134,19 @@ def with_margins(
     Observed dates are uncertain by the noise alone. Future ones are simulated, with a seed taken
     from the series' key.
     """
-    noise_quantile = NormalDist().inv_cdf((1 + width) / 2)
+    noise = NormalDist().inv_cdf((1 + width) / 2) * F.col("noise_sd") * F.col("y_scale")
     rank = math.ceil(width * INTERVAL_PATHS) - 1
 
-    def margins_of(model) -> np.ndarray:
+    def margins_of(model: tuple) -> np.ndarray:
         distances = np.abs(draw_deviations(model, horizon, INTERVAL_PATHS))
-        ahead = np.partition(distances, rank, axis=1)[:, rank]
-        return np.append(noise_quantile * model.noise_sd * model.y_scale, ahead)
+        return np.partition(distances, rank, axis=1)[:, rank].copy()
 
     @F.pandas_udf("array<double>")
-    def margins(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series([margins_of(model) for model in batch.itertuples()], dtype=object)
+    def simulate(batch: pd.DataFrame) -> pd.Series:
+        return pd.Series(map(margins_of, batch.itertuples()), dtype=object)
 
-    return models.withColumn("margins", margins(uncertainty()))
+    ahead = [simulate(uncertainty())] if horizon else []
+    return models.withColumn("margins", F.concat(F.array(noise), *ahead))
 
 
 def with_bounds(predictions: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def uncertainty() -> Column:
     )
 
 
-def draw_deviations(model, horizon: int, paths: int) -> np.ndarray:
+def draw_deviations(model: tuple, horizon: int, paths: int) -> np.ndarray:
     """Dollar deviations from the forecast, as (horizon, paths), for one :func:`uncertainty`."""
     return model.y_scale * curve.draw_deviations(
         model.slope_changes, model.noise_sd, model.span_days, horizon, paths, model.seed

@@ -13,15 +13,19 @@ from billwright.operators.filters import having, matching
 
 
 def month_index(billing: DataFrame) -> DataFrame:
-    """Per resource and month: its ``rows``, its distinct billed ``days`` and its ``last_date``."""
+    """Per resource and month: its ``rows``, ``last_date`` and number of billed ``days``.
+
+    Bit n of ``day_bits`` says whether day n was billed, so a month shuffles as one short row.
+    """
     return (
         having(billing, "resource_id")
         .groupBy(*RESOURCE_MONTH)
         .agg(
             F.count("*").alias("rows"),
-            F.expr("bit_count(bit_or(shiftleft(1L, day(date))))").alias("days"),
+            F.expr("bit_or(shiftleft(1L, day(date)))").alias("day_bits"),
             F.max("date").alias("last_date"),
         )
+        .withColumn("days", F.bit_count("day_bits"))
     )
 
 

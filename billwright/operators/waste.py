@@ -25,7 +25,7 @@ SIGNAL_LABELS = (
 def savings_recommendations(savings: DataFrame, top: int = 10, active_days: int = 30) -> DataFrame:
     """Each company's most valuable actions, from the waste summary or the savings estimates.
 
-    A resource is judged by its latest row, and needs no action if that is over ``active_days`` old.
+    A resource goes by its latest row, and needs no action if that is over ``active_days`` old.
     ``company_savings`` covers all of a company's candidates, listed or not.
     """
     latest_first = [F.desc("last_seen"), F.desc("days_active"), *RESOURCE_DIMENSIONS]

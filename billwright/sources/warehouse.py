@@ -170,6 +170,11 @@ class Table:
         others = stored.join(touched, keys, "left_anti")
         self.replace_partitions(others.unionByName(rows.select(*stored.columns)), partitions, tag)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many appends as one folder. Its stream must not be running."""
+        current = self._current()
+        self._commit(current, self.read(), current.tag, kept=[])
+
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
         if name is None:

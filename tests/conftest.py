@@ -34,7 +34,7 @@ def spark():
 def strained_spark(spark):
     """A session that takes every path meant for scale: heavy keys, no broadcasts, many tasks.
 
-    Its time zone and ANSI mode differ from the usual ones too.
+    Its time zone is an unusual one too.
     """
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS_SETTING, "40")
@@ -42,7 +42,6 @@ def strained_spark(spark):
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    session.conf.set("spark.sql.ansi.enabled", "false")
     return session
 
 

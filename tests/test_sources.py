@@ -24,9 +24,8 @@ def notes(spark, texts):
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_any_text_survives_the_round_trip(spark, warehouse, file_format):
-    texts = [
-        None, "", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", "null", "基盤"
-    ]
+    texts = [None, "", " a ", "a,b", '"', '""', "\\", '\\"', "#", "null", "基盤"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "a\0b", "\0", "\N{BOM}a"]
     table = warehouse[replace(NOTES, format=file_format)]
     rows = notes(spark, dict(enumerate(texts)))
     table.replace(rows)
@@ -70,11 +69,14 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert untouched in table.folders()
 
 
-def test_write_repeated_under_its_tag_is_skipped(spark, warehouse):
+def test_write_repeated_under_its_tag_is_skipped_even_after_compacting(spark, warehouse):
     table = warehouse[NOTES]
     for tag in ("batch-0", "batch-0", "batch-1"):
         table.append(notes(spark, {1: tag}), tag)
+    table.compact()
+    table.append(notes(spark, {1: "again"}), "batch-1")
     assert sorted(values(table.read(), "text")) == ["batch-0", "batch-1"]
+    assert len(table.folders()) == 1
 
 
 def test_rows_cannot_be_added_to_a_table_of_another_layout(spark, warehouse):
