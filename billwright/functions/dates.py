@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
@@ -36,3 +37,9 @@ def month_label(date: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The day on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def utc_hour(instant: Column | str) -> Column:
+    """The start of the UTC hour in which an instant falls."""
+    seconds = F.unix_seconds(instant)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_HOUR))

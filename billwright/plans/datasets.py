@@ -29,6 +29,11 @@ def hand_off(stage: Dataset) -> Dataset:
     return replace(stage, format="parquet", order_by=())
 
 
+def seen_messages(job: str) -> Dataset:
+    """The update messages that a streaming job has taken in."""
+    return Dataset(f"{job}_seen", schemas.UPDATE_STAMP, partition_by=_BY_WEEK_RECEIVED)
+
+
 # Uploads
 
 _FILE_ID = pick(schemas.BILLING_FILES, "file_id")

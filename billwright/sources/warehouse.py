@@ -98,10 +98,14 @@ class Table:
         written = Folder(self.spark, self.path).names("data-*")
         return [f"{self.path}/{name}" for name in written if name not in live]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, with the declared types."""
+    def require_published(self) -> None:
+        """Fail unless a write has finished."""
         if not self._current().number:
             raise FileNotFoundError(f"{self.path} has not been published")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions, with the declared types."""
+        self.require_published()
         return self.read_or_empty(partitions)
 
     def read_or_empty(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs on the stream of billing updates, which may be redelivered and arrive in any order."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,19 +32,20 @@ def track_latest_versions(messages: DataFrame, warehouse: Warehouse) -> DataStre
             lambda: quarantine.append(updates.rejected_updates(fresh), tag),
         )
 
-    return maintain("latest_versions", _first_deliveries(messages), warehouse, upsert)
+    return _on_first_delivery("latest_versions", messages, warehouse, upsert)
 
 
 def track_deliveries(
     messages: DataFrame, instance_rates: DataFrame, region_rates: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Keep the feed's hourly volume, lateness and billed and list cost per provider current."""
+    table = warehouse[datasets.HOURLY_DELIVERIES]
 
-    def upsert(changed: DataFrame, tag: str) -> None:
-        warehouse[datasets.HOURLY_DELIVERIES].upsert(changed, ["hour_start", "cloud_provider"], tag)
+    def add(fresh: DataFrame, tag: str) -> None:
+        priced = price_usage(clean_billing(fresh), instance_rates, region_rates)
+        table.replace(updates.hourly_deliveries(priced, table.read_or_empty()), tag)
 
-    priced = price_usage(clean_billing(_first_deliveries(messages)), instance_rates, region_rates)
-    return maintain("deliveries", updates.hourly_deliveries(priced), warehouse, upsert)
+    return _on_first_delivery("deliveries", messages, warehouse, add)
 
 
 @scratch_scope()
@@ -79,6 +81,25 @@ def track_anomaly_scores(messages: DataFrame, warehouse: Warehouse) -> DataStrea
     return maintain("anomaly_scores", updates.accepted_updates(messages), warehouse, rescore)
 
 
-def _first_deliveries(messages: DataFrame) -> DataFrame:
-    """A message may be redelivered at any time, so the state keeps every id seen."""
-    return messages.dropDuplicates(["update_id"])
+def _on_first_delivery(
+    job: str,
+    messages: DataFrame,
+    warehouse: Warehouse,
+    apply_batch: Callable[[DataFrame, str], None],
+) -> DataStreamWriter:
+    """Like ``maintain``, but each message is passed on once, however late it is redelivered.
+
+    The ids seen are a table rather than ``dropDuplicates`` state, which would never expire and
+    would send all copies of a message to one task. Copies share their time of first receipt, so a
+    batch reads only the weeks that it mentions.
+    """
+    seen = warehouse[datasets.seen_messages(job)]
+
+    def deduplicate(batch: DataFrame, tag: str) -> None:
+        known = seen.read_or_empty(seen.partitions_of(batch))
+        fresh = materialise(batch.distinct().join(known, "update_id", "left_anti"))
+        apply_batch(fresh, tag)
+        # Last, so that a batch that was stopped before this point finds the same messages fresh.
+        seen.append(fresh, tag)
+
+    return maintain(job, messages, warehouse, deduplicate)

@@ -120,8 +120,10 @@ def test_redelivery_after_a_restart_is_priced_once(spark, warehouse, deliver, de
         return updates.track_deliveries(messages, *cards, into)
 
     message = update(1, 0, service="S3", storage_gb=300.0, is_reserved=True)
-    deliver_and_stop(datasets.HOURLY_DELIVERIES, job, [message], schemas.BILLING_UPDATES)
-    deliver(job, [message, update(2, 59, 145, usage_hours=None)], schemas.BILLING_UPDATES)
+    deliver_and_stop(datasets.seen_messages("deliveries"), job, [message], schemas.BILLING_UPDATES)
+    later = [message, update(2, 59, 145, usage_hours=None)]
+    deliver_and_stop(datasets.HOURLY_DELIVERIES, job, later, schemas.BILLING_UPDATES)
+    deliver(job, later, schemas.BILLING_UPDATES)
     hours = warehouse[datasets.HOURLY_DELIVERIES].read().drop("hour_start")
     assert values(hours) == [("stratus", 2, 1, 1, 20, 1.742)]
 
