@@ -15,6 +15,11 @@ class Folder:
         self._self = self._to_path(path)
         self._fs = self._self.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme, for libraries that don't know Hadoop's defaults."""
+        return self._fs.makeQualified(self._self).toUri().toASCIIString()
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a glob, or None."""
         matches = self._fs.globStatus(self._child(pattern))
