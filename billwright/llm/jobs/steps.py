@@ -14,12 +14,13 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, free the shuffle files that this took, and read the rows back."""
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, before or "true")
     try:
         rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
     return spark.read.schema(rows.schema).parquet(path)
 
 

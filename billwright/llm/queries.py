@@ -13,11 +13,46 @@ from pyspark.sql import functions as F
 from billwright.cluster.scratch import scratch_folder
 from billwright.llm import bpe
 from billwright.llm.decontamination import leaked_items, split_last_sentence
+from billwright.llm.embedding_dedup import near_duplicate_vectors
 from billwright.llm.language_id import identify_language, learn_profiles
+from billwright.llm.line_dedup import dedup_lines
+from billwright.llm.minhash import near_duplicates
 from billwright.llm.quality import quality_score, train_quality
 from billwright.llm.sharding import plan_shards
+from billwright.llm.suffix_dedup import remove_repeats
 from billwright.llm.token_files import read_tokens, write_tokens
 
+# What `near_duplicate_documents` returns, by brute force in DuckDB.
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]
+    ) AS shingle
+    FROM worded WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id,
+       (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+       min(other) AS component_id,
+       doc_id = min(other) AS kept
+FROM reached GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -29,6 +64,12 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's text without the lines that are within one edit of an earlier line."""
+    cleaned = dedup_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's language, by profiles learned from two thirds of the documents."""
     documents, held_out = read_table(spark, tables, "documents"), _in_fold(1, of=3)
@@ -38,6 +79,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The components of documents that share 85% of their three-word shingles."""
+    return near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, similarity=0.85)
+
+
 def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes."""
     return plan_shards(read_table(spark, tables, "documents"), shards=16).select(
@@ -74,6 +120,17 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses, and keeps, when every repeated 200 bytes are removed."""
+    return remove_repeats(read_table(spark, tables, "documents"), window=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """For each document, whether it holds benchmark items, and which."""
     leaks = leaked_items("text", split_last_sentence(read_table(spark, tables, "benchmark")))
@@ -81,6 +138,11 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The components of embeddings that have one label and a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, tables, "embeddings"), 0.93, within="label")
+
+
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))

@@ -75,3 +75,12 @@ def sample_column(table: str, column: str) -> dict:
     """A column of a sample table, by the table's id."""
     rows = pq.read_table(os.path.join(sample_folder(), f"{table}.parquet"))
     return dict(zip(rows.column(0).to_pylist(), rows[column].to_pylist()))
+
+
+def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    members = {each: {each} for each in ids}
+    for one, other in links:
+        if members[one] is not members[other]:
+            joined = members[one] | members[other]
+            members.update(dict.fromkeys(joined, joined))
+    return {each: min(component) for each, component in members.items()}
