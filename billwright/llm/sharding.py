@@ -123,14 +123,14 @@ def _place(items: DataFrame, shards: int, task_items: int) -> DataFrame:
 def _pack_lots(items: DataFrame, lots: int, bins: int) -> DataFrame:
     """Deal items to lots by hash, and pack each ``lot`` into its own bins."""
     dealt = items.withColumn("lot", bucket_of("item", lots))
-    schema = "item long, size long, lot long, bin int"
+    schema = "item long, bytes long, tokens long, size long, lot long, bin int"
     return map_groups(dealt, ["lot"], partial(_pack_lot, bins=bins), schema)
 
 
 def _pack_lot(items: pa.RecordBatch, bins: int) -> Columns:
     items = items.sort_by("item")
     loads = np.column_stack([items[load].to_numpy() for load in _LOADS]).astype(np.float64)
-    return items["item"], items["size"], items["lot"], pack(loads, bins)
+    return *items.columns, pack(loads, bins)
 
 
 def _with_slots(rows: DataFrame, shards: int) -> DataFrame:
