@@ -1,9 +1,10 @@
 """Usage profiles: k-means clusters of resource behaviour, found without any label.
 
-Lloyd's algorithm runs as Spark aggregations over every resource. It is only as good as its start,
-so many k-means++ starts (Arthur and Vassilvitskii, SODA 2007) are first tried in parallel on a
-fixed-size sample. Unlike MLlib's k-means, the outcome doesn't depend on how rows are partitioned,
-and no cluster is left empty.
+Lloyd's algorithm is only as good as its start, which is found by k-means|| (Bahmani et al., VLDB
+2012). Several passes over all points draw candidates by their squared distance from those before,
+so a small, distant group is all but sure to get one. Every point is then summarised in the cell of
+its nearest candidate, and many starts are compared by their cost on those cells. Unlike MLlib's
+k-means, the outcome doesn't depend on how rows are partitioned, and no cluster is left empty.
 """
 
 import numpy as np
@@ -11,7 +12,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.cluster.partitioning import spread
 from billwright.cluster.scratch import materialise
 from billwright.functions import exact
 from billwright.operators.features import SHORT_FRAME_ROWS
@@ -31,8 +31,8 @@ PROFILE_FEATURES = {
 
 PROFILE_MEANS = {"cluster_id": "int", **typed("double", *PROFILE_FEATURES)}
 
-_SAMPLE_POINTS = 4_096
-_STARTS = 16
+_DRAWS, _CANDIDATES_PER_CLUSTER = 5, 8
+_STARTS = 64
 _MAX_PASSES = 100
 # Refinement ends once a pass moves no more than this share of the resources.
 _SETTLED_SHARE = 0.002
@@ -71,30 +71,25 @@ def usage_profiles(
 
 
 def _best_start(points: DataFrame, clusters: int, seed: int) -> Centres:
-    """The best centres for a priority sample of the distinct points, weighted by their copies."""
-
-    def try_start(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values("priority", ascending=False)
-        start = int(sample["start"].iat[0])
-        floor = sample["priority"].iat[-1] if len(sample) == _SAMPLE_POINTS else 0
-        weights = sample["count"].clip(lower=floor).to_numpy(float)
-        random = np.random.default_rng([seed, start])
-        centres, cost = _k_means(np.stack(sample["point"]), weights, clusters, random)
-        return pd.DataFrame({"cost": [cost], "start": [start], "centres": [centres.tolist()]})
-
-    chance = (F.pmod(F.xxhash64("point", F.lit(seed)), 2**53) + 1) / 2**53
-    sample = (
-        points.groupBy("point")
-        .count()
-        .withColumn("priority", F.col("count") / chance)
-        .orderBy(F.desc("priority"))
-        .limit(_SAMPLE_POINTS)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(_STARTS))))
-    )
-    starts = spread(sample, "start").groupBy("start")
-    tried = starts.applyInPandas(try_start, "cost double, start int, centres array<array<double>>")
-    best = min(tried.collect(), default=None)
-    return best["centres"] if best else []
+    """The best of many clusterings of the candidates' cells.
+
+    The cost of all points is that of their cells' means plus a constant, so this compares on all.
+    """
+    distinct = materialise(points.groupBy("point").count())
+    candidates: Centres = []
+    for draw in range(_DRAWS):
+        pull = F.col("count") * (_nearest_of_many(candidates)["squared"] if candidates else 1)
+        chance = (F.pmod(F.xxhash64("point", F.lit(seed), F.lit(draw)), 2**53) + 1) / 2**53
+        ranked = distinct.select((pull / chance).alias("priority"), "point")
+        drawn = ranked.orderBy(F.desc("priority"), "point").take(_CANDIDATES_PER_CLUSTER * clusters)
+        candidates += [point for priority, point in drawn if priority > 0]
+        if not candidates:
+            return []
+    cells = points.groupBy(_nearest_of_many(candidates)["centre"].alias("cell"))
+    _, sizes, means = map(np.array, zip(*sorted(cells.agg(F.count("*"), _mean()).collect())))
+    random = np.random.default_rng(seed)
+    starts = (_k_means(means, sizes, clusters, random) for _ in range(_STARTS))
+    return min(starts, key=lambda start: start[1])[0].tolist()
 
 
 def _k_means(
@@ -116,9 +111,11 @@ def _k_means(
 
 
 def _refine(points: DataFrame, centres: Centres) -> tuple[Centres, list[tuple[int, list[float]]]]:
-    """Lloyd's passes. Gives the last centres and, in order of smallest id, (centre, its mean)."""
-    mean = F.array(*(exact.mean(f"point[{axis}]") for axis in range(len(PROFILE_FEATURES))))
-    settled, previous = None, None
+    """Lloyd's passes. Gives the last centres and, in order of smallest id, (centre, its mean).
+
+    A centre that loses all its points starts again at the point farthest from the others.
+    """
+    previous, wanted = None, len(centres)
     for _ in range(_MAX_PASSES):
         has_moved = F.lit(True) if previous is None else _nearest(previous) != F.col("centre")
         groups = (
@@ -126,20 +123,39 @@ def _refine(points: DataFrame, centres: Centres) -> tuple[Centres, list[tuple[in
             .groupBy("centre")
             .agg(
                 F.min("resource_id").alias("first_id"),
-                mean.alias("mean"),
+                _mean().alias("mean"),
                 F.count("*").alias("members"),
                 F.count_if(has_moved).alias("moved"),
             )
             .collect()
         )
-        if settled and len(groups) < len(centres):
-            break
-        groups.sort(key=lambda group: group.first_id)
-        settled = centres, [(group.centre, group.mean) for group in groups]
-        if sum(g.moved for g in groups) <= _SETTLED_SHARE * sum(g.members for g in groups):
-            break
-        previous, centres = centres, [mean for _, mean in sorted(settled[1])]
-    return settled
+        means = [(group.centre, group.mean) for group in sorted(groups, key=lambda g: g.first_id)]
+        if len(groups) < len(centres):
+            centres = [centres[number] for number, _ in sorted(means)]
+            away = F.struct(_nearest_of_many(centres)["squared"].alias("squared"), "point")
+            squared, farthest = points.select(away.alias("away")).agg(F.max("away")).first()[0]
+            previous, centres = None, centres + [farthest] * (squared > 0) * (wanted - len(centres))
+        elif sum(g.moved for g in groups) <= _SETTLED_SHARE * sum(g.members for g in groups):
+            return centres, means
+        else:
+            previous, centres = centres, [mean for _, mean in sorted(means)]
+    raise RuntimeError(f"The usage profiles did not settle in {_MAX_PASSES} passes")
+
+
+def _mean() -> Column:
+    return F.array(*(exact.mean(f"point[{axis}]") for axis in range(len(PROFILE_FEATURES))))
+
+
+def _nearest_of_many(centres: Centres) -> Column:
+    """The nearest ``centre`` to ``point`` and its ``squared`` distance, for hundreds of centres."""
+    axes = np.array(centres).T
+
+    @F.pandas_udf("centre int, squared double")
+    def nearest(points: pd.Series) -> pd.DataFrame:
+        squared = sum(map(np.square, map(np.subtract.outer, np.stack(points).T, axes)))
+        return pd.DataFrame({"centre": squared.argmin(axis=1), "squared": squared.min(axis=1)})
+
+    return nearest("point")
 
 
 def _nearest(centres: Centres) -> Column:
