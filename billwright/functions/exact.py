@@ -5,7 +5,8 @@ a budget comparison between two runs. ``DECIMAL`` would avoid that but is severa
 above all in sliding windows. So each value is split into two whole numbers: *ticks*
 (ten-thousandths, the usual precision of a bill) and a remainder in millionths of a tick. Whole
 numbers add up exactly in doubles, so results equal decimal arithmetic for values of up to ten
-decimals and totals of up to 9e11. Larger totals lose their last digits but never overflow.
+decimals and totals of up to 9e11. Larger totals lose their last digits but never overflow; a total
+over a whole estate is therefore merged from smaller ones by :func:`grand_total`.
 
 Values and amounts are given as a column name or a SQL expression.
 """
@@ -31,6 +32,14 @@ def total(value: str, over: WindowSpec | None = None) -> Column:
     return F.coalesce(_sum_of_ticks(value, over) / _TICKS_PER_UNIT, F.lit(0.0))
 
 
+def grand_total(subtotal: str) -> Column:
+    """Aggregate: like :func:`total`, but in decimals, which stay exact at any realistic size."""
+    ordinary = f"abs({subtotal}) < 1e18"
+    decimals = F.expr(f"sum(CAST(if({ordinary}, {subtotal}, 0) AS DECIMAL(38, 10)))")
+    others = F.expr(f"sum(if({ordinary}, NULL, {subtotal}))")
+    return F.coalesce(decimals.cast("double"), F.lit(0.0)) + F.coalesce(others, F.lit(0.0))
+
+
 def rounded_total(value: str, decimals: int = TICK_DECIMALS) -> Column:
     """Aggregate: the exact sum rounded half to even; 0 when there is nothing to add."""
     return F.coalesce(_round_ticks(_sum_of_ticks(value), F.lit(1), decimals), F.lit(0.0))
@@ -44,6 +53,11 @@ def mean(value: str, decimals: int | None = None, over: WindowSpec | None = None
     return _round_ticks(_sum_of_ticks(value, over), count, decimals)
 
 
+def pooled_mean(subtotal: str, count: str) -> Column:
+    """Aggregate: the exact mean of values that were already reduced to totals and counts."""
+    return F.try_divide(_sum_of_ticks(subtotal), F.expr(f"sum({count})") * _TICKS_PER_UNIT)
+
+
 def ticks(amount: str) -> Column:
     """An amount in ten-thousandths, in which form differences and comparisons are exact."""
     whole, remainder = _split(amount)

@@ -26,7 +26,11 @@ NOISE_PRIOR = 0.5
 _LEAST_VARIANCE = 1e-12
 _MUCH_CLOSER = 0.1
 _TOLERANCE = 1e-6
-_MAX_STEPS = 200
+_MAX_STEPS = 10_000
+
+
+class NotConvergedError(ValueError):
+    """A search for a series' mode ran out of steps."""
 
 
 def fit_curve(days: np.ndarray, spend: np.ndarray, changepoint_prior: float) -> dict:
@@ -117,14 +121,10 @@ class _Regression:
         self.points, self.penalty = len(target), penalty
 
     def mode(self) -> _Mode:
-        """The mode reached from high noise, unless a nearly exact fit is more probable still.
-
-        With no more points than coefficients an exact fit always exists, and means nothing.
-        """
+        """The mode reached from high noise, unless a nearly exact fit is more probable still."""
         modes = [self._climb(1.0)]
         closest = self.outside[-1, -1] ** 2 / self.points
-        has_spare_points = self.points >= len(self.strength) + self.outside.shape[1]
-        if has_spare_points and closest < _MUCH_CLOSER * modes[0].variance:
+        if closest < _MUCH_CLOSER * modes[0].variance:
             modes.append(self._climb(max(closest, _LEAST_VARIANCE)))
         return min(modes, key=lambda mode: mode.loss)
 
@@ -141,6 +141,8 @@ class _Regression:
             previous, variance = variance, max(2 * error / (self.points + root), _LEAST_VARIANCE)
             if abs(variance - previous) <= _TOLERANCE * previous:
                 break
+        else:
+            raise NotConvergedError("the noise did not converge")
         smooth = self.directions.T @ (self.strength * damped)
         loss = self.points * np.log(variance) + error / variance + variance / NOISE_PRIOR**2
         loss += smooth @ smooth + 2 * self.penalty * np.abs(changes).sum()
@@ -150,7 +152,9 @@ class _Regression:
 def _lasso(gram: np.ndarray, pull: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
     """Minimise ``x @ gram @ x / 2 - pull @ x + penalty * sum(|x|)`` by an active-set search."""
     x, signs = start.copy(), np.sign(start)
-    for _ in range(_MAX_STEPS if len(x) else 0):
+    if not len(x):
+        return x
+    for _ in range(_MAX_STEPS):
         active = signs.nonzero()[0]
         goal = np.zeros(len(x))
         goal[active] = np.linalg.solve(gram[active][:, active], (pull - penalty * signs)[active])
@@ -165,6 +169,6 @@ def _lasso(gram: np.ndarray, pull: np.ndarray, penalty: float, start: np.ndarray
         slack = np.where(signs == 0, pull - gram @ x, 0)
         strongest = np.abs(slack).argmax()
         if abs(slack[strongest]) <= penalty * (1 + _TOLERANCE):
-            break
+            return x
         signs[strongest] = np.sign(slack[strongest])
-    return x
+    raise NotConvergedError("the slope changes did not converge")

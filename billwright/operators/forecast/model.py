@@ -104,6 +104,14 @@ def all_days(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     return dated.withColumn("is_forecast", F.expr("date > last_date"))
 
 
+def forecast_calendar(packed: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The dates on which each packed series that can be fitted is predicted, without fitting it."""
+    spend = F.col("history.spend")
+    fittable = packed.where((F.size(spend) >= MIN_FIT_POINTS) & (F.array_max(spend) < math.inf))
+    dated = all_days(fittable.withColumn("last_date", F.array_max("history.date")), horizon)
+    return dated.select(*SERIES_KEY, "date", "is_forecast")
+
+
 def predict(dated: DataFrame) -> DataFrame:
     """Add ``trend``, each cycle and their sum ``predicted``, in dollars, to models with a date."""
     parts = {"trend": _trend()}

@@ -28,8 +28,8 @@ def spend_overview(billing: DataFrame) -> DataFrame:
             F.count_distinct("resource_id").alias("resources"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
-            exact.total("total_spend").alias("total_spend"),
-            exact.total("waste_spend").alias("waste_spend"),
+            exact.grand_total("total_spend").alias("total_spend"),
+            exact.grand_total("waste_spend").alias("waste_spend"),
         )
         .withColumn("waste_pct", F.expr("try_divide(100 * waste_spend, total_spend)"))
     )
@@ -46,7 +46,7 @@ def provider_totals(billing: DataFrame) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             F.count_distinct("resource_id").alias("resources"),
             F.count_distinct("team").alias("teams"),
-            exact.total("cost").alias("total_cost"),
+            exact.grand_total("cost").alias("total_cost"),
         )
         .withColumnRenamed("cloud_provider", "extract_name")
     )

@@ -53,3 +53,10 @@ def test_an_amount_exactly_at_the_limit_does_not_exceed_it(spark):
     is_over = exact.exceeds_mean("x", 1.2, "9.0", 3)
     assert 3.6 > 1.2 * (9.0 / 3)
     assert values(amounts.where(is_over), "x") == [3.6001]
+
+
+def test_grand_totals_stay_exact_beyond_the_reach_of_doubles(spark):
+    amounts = [4e12, *[0.0001] * 5_000, -4e12, None]
+    for given, expected in ((amounts, 0.5), ([], 0.0), ([1.0, float("inf")], float("inf"))):
+        rows = frame(spark, [{"x": x} for x in given], NUMBERS).coalesce(1)
+        assert values(rows.agg(exact.grand_total("x"))) == [(expected,)]

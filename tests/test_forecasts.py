@@ -28,6 +28,10 @@ QUERIES = (
     "unexpected_spend_days",
     "spend_level_shifts",
     "company_scorecard",
+    "forecast_predict",
+    "forecast_intervals",
+    "horizon_total",
+    "budget_baseline",
 )
 
 
@@ -125,6 +129,24 @@ def test_saved_models_give_the_same_forecast_in_parts(estate):
     np.testing.assert_array_equal(monthly[:, 61:], monthly[:, :29])
 
 
+def test_single_steps_agree_with_the_models_and_the_published_tables(estate):
+    days = [*KEY, "date"]
+    parts, published = estate["forecast_predict"].sort_values(days), estate["forecast_spend"]
+    published = published.sort_values(days)
+    assert parts[days].values.tolist() == published[days].values.tolist()
+    assert parts.trend.tolist() == published.trend.tolist()
+    np.testing.assert_allclose(parts.eval("trend + weekly + yearly + monthly"), parts.predicted)
+    for fit in estate["forecast_model_fit"].set_index(KEY).itertuples():
+        rows = parts.groupby(KEY).get_group(fit.Index)
+        np.testing.assert_allclose(rows.predicted, predicted(fit, rows.date), atol=1e-6)
+
+    bounds = estate.result("forecast_spend").select([*days, "forecast_lower", "forecast_upper"])
+    assert_same_rows(estate.result("forecast_intervals"), bounds, tolerance=0)
+    months = estate.result("monthly_forecast")
+    for name, column in ("horizon_total", "horizon_total"), ("budget_baseline", "baseline_monthly"):
+        assert_same_rows(estate.result(name), months.group_by(["company", column]).aggregate([]))
+
+
 def test_months_and_alerts_follow_from_the_forecasts(estate):
     months, alerts = [], []
     companies = estate["forecast_spend"].query("level == 'company'").sort_values("date")
@@ -182,7 +204,16 @@ def test_backtest_measures_a_fit_of_the_training_dates(estate):
         assert result.naive_mae == pytest.approx(naive, abs=5.1e-7)
         assert result.forecast_total == pytest.approx(forecast.sum(), rel=1e-4, abs=0.005)
         assert result.mae == pytest.approx(np.abs(forecast - actual).mean(), rel=1e-4, abs=1e-4)
-        assert 0 <= result.coverage <= 1
+        span = days[known - 1] - days[0]
+        centre, ahead = fit["y_scale"] * terms @ coefficients, days[known:] - days[known - 1]
+        noise = fit["slope_changes"], fit["noise_sd"]
+        futures = curve.draw_deviations(*noise, span, ahead[-1], 4_000, 0)[ahead - 1]
+        narrow, wide = fit["y_scale"] * np.quantile(np.abs(futures), [0.86, 0.94], axis=1)
+        least, most = (
+            np.mean(((centre - margin).clip(0) <= actual) & (actual <= (centre + margin).clip(0)))
+            for margin in (narrow - 1e-4, wide + 1e-4)
+        )
+        assert least <= result.coverage <= most
     assert set(results.index) == tested
 
 
@@ -288,6 +319,14 @@ def test_failing_series_are_reported_and_the_others_go_on(spark, warehouse):
     assert sorted(values(failed, "company")) == ["brief", "endless"]
 
 
+def test_a_fit_that_runs_out_of_steps_is_reported_as_a_failure(spark, monkeypatch):
+    monkeypatch.setattr(curve, "_MAX_STEPS", 2)
+    spend = planted_spend(np.arange(500), noise=2).tolist()
+    billing = cleaned(spark, (bill(n, cost_usd=cost) for n, cost in enumerate(spend)))
+    (failure,) = values(model.failed(model.fit_models(series.company_histories(billing))), "failure")
+    assert "did not converge" in failure
+
+
 def forecast_rows(spark, *rows):
     names = ("company", "service", "date", "forecast_cost")
     records = [dict(zip(names, row)) for row in rows]
@@ -314,9 +353,10 @@ def test_services_forecast_at_zero_share_their_company_equally(spark):
     assert values(reconcile(forecast_rows(spark, *rows)), "reconciled_cost") == [3.0] * 3
 
 
-def test_exact_fit_is_preferred_to_a_less_probable_noisy_mode():
-    days = np.arange(120)
-    bends = curve.fit_curve(days, np.ones(120), 0.15)["changepoint_days"]
+@pytest.mark.parametrize("points", [60, 120])
+def test_exact_fit_is_preferred_to_a_less_probable_noisy_mode(points):
+    days = np.arange(points)
+    bends = curve.fit_curve(days, np.ones(points), 0.15)["changepoint_days"]
     spend = np.interp(days, bends[10:12], [0, 1])
     assert curve.fit_curve(days, spend, 0.15)["noise_sd"] < 1e-5
 
