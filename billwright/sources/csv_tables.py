@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billwright.schemas import Schema, ddl
+from billwright.cluster.scratch import materialise
+from billwright.schemas import MissingColumnsError, Schema, ddl, typed
 
 # Spark's defaults trim text and escape quotes with a backslash, which other tools misread.
 _DIALECT = {
@@ -13,7 +15,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = _DIALECT | {"mode": "FAILFAST"}
 
 # Tags are free text and may hold line breaks, so a file is read back by a single task. The limit
 # on its rows keeps that read parallel.
@@ -21,7 +22,14 @@ WRITE_OPTIONS = _DIALECT | {"lineSep": "\n", "maxRecordsPerFile": "500000"}
 
 # In files written here an empty field is null and "" is empty text. Spark keeps the two apart only
 # if its null marker is something else; this one is a Unicode noncharacter.
-READ_BACK_OPTIONS = WRITE_OPTIONS | _READ_OPTIONS | {"multiLine": "true", "nullValue": "\uffff"}
+READ_BACK_OPTIONS = WRITE_OPTIONS | {"mode": "FAILFAST", "multiLine": "true", "nullValue": "￿"}
+
+# The part of a file that one task reads. Joining by it keeps a huge file's lines apart.
+SPLIT = ["file", "split"]
+
+# A comma and the field after it. \G ties each match to the end of the one before, so matching
+# stops at the first field with broken quoting. Possessive quantifiers rule out backtracking.
+_NEXT_FIELD = r'\G,("[^"]*+(?:""[^"]*+)*+"|[^",]*+)(?=,|\z)'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -30,17 +38,91 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = False) -> DataFrame:
-    """Read CSV files that share one header, such as a stage written by another tool.
+    """Read CSV files, such as a stage written by another tool, each by its own header.
 
-    Columns are found by name and get their declared types. Undeclared ones are left out.
-    ``multiline`` allows line breaks in quoted fields, at the price of one task for each file.
+    Columns are found by name and get their declared types. Undeclared ones are left out, and a
+    short line is filled with nulls. A file that lacks a column, a line with too many fields and a
+    value that isn't of its type are errors. ``multiline`` allows line breaks in quoted fields, at
+    the price of one task for each file.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
-    reader = spark.read.options(**_READ_OPTIONS, multiLine=multiline)
-    rows = reader.csv(path, stored_ddl(header, schema))
-    return rows.select(*(name for name in schema if name in header))
+    files = materialise(file_headers(read_lines(spark, path)))
+    absent = F.array_except(F.lit(list(schema)), F.coalesce("header", F.array())).alias("absent")
+    if faulty := files.select("file", absent).where(F.size("absent") > 0).first():
+        names = ", ".join(faulty.absent)
+        raise MissingColumnsError(f"{faulty.file} lacks required columns: {names}")
+
+    layout = F.struct(positions("header", schema).alias("at"), F.size("header").alias("width"))
+    files = files.select("file", layout.alias("layout"))
+    widest = files.agg(F.max("layout.width")).first()[0] or 0
+    fields = typed("string", *(f"field_{number}" for number in range(widest + 1)))
+    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    lines = reader.csv(path, ddl(fields)).select(*_split(), F.array(*fields).alias("fields"))
+    layouts = files.select("layout").distinct()
+    if len(layouts.take(2)) < 2:
+        lines = lines.withColumn("layout", layouts.scalar())
+    else:
+        lines = with_file_columns(lines, files)
+
+    texts = {name: F.get("fields", F.col("layout.at")[index]) for index, name in enumerate(schema)}
+    values = {name: text.try_cast(schema[name]) for name, text in texts.items()}
+    problem = F.coalesce(
+        F.when(F.get("fields", "layout.width").isNotNull(), "too_many_fields"),
+        *(F.when(texts[n].isNotNull() & values[n].isNull(), f"bad_{n}") for n in schema),
+    )
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    error = F.raise_error(F.concat_ws(" in ", problem, "file"))
+    # Not a filter: from one on so many columns Spark would infer constraints without end.
+    return lines.select(F.inline(F.array(F.when(problem.isNull(), row).otherwise(error))))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-empty ``line`` of files whose lines end in LF or CRLF, with its :data:`SPLIT`."""
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    lines = spark.read.text(path, lineSep="\n").select(*_split(), line.alias("line"))
+    return lines.where(F.col("line") != "")
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """For each ``file`` that has lines, the first as ``header_line`` and its fields as ``header``."""
+    numbered = lines.where("split = 0").withColumn("number", F.monotonically_increasing_id())
+    firsts = numbered.groupBy("file").agg(F.min_by("line", "number").alias("header_line"))
+    return firsts.withColumn("header", split_fields(F.col("header_line")))
+
+
+def with_file_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each line the columns of its ``file``."""
+    splits = materialise(lines.select(*SPLIT).distinct().join(files, "file"))
+    return lines.join(splits, SPLIT)
+
+
+def positions(header: str, columns: Sequence[str] | Schema) -> Column:
+    """Where each column first occurs in a header, from 0."""
+    return F.transform(
+        F.lit(list(columns)), lambda name: F.array_position(header, name).cast("int") - 1
+    )
+
+
+def split_fields(line: Column) -> Column:
+    """A line's fields without their quotes; null if its quoting is broken."""
+    marked = F.concat(F.lit(","), line)
+    is_well_formed = F.regexp_replace(marked, _NEXT_FIELD, "") == ""
+    fields = F.regexp_extract_all(marked, F.lit(_NEXT_FIELD), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        is_well_formed, F.transform(fields, _unquote)
+    )
 
 
 def stored_ddl(columns: Sequence[str], schema: Schema) -> str:
     """Declared types for columns in their stored order; an undeclared one is text."""
     return ddl({name: schema.get(name, "string") for name in columns})
+
+
+def _split() -> list[Column]:
+    places = "_metadata.file_path", "_metadata.file_block_start"
+    return [F.col(place).alias(name) for place, name in zip(places, SPLIT)]
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
