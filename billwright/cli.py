@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
 from billwright.cluster.session import build_session
-from billwright.plans import datasets, incremental, refresh
+from billwright.operators.cleaning import with_iso_dates
+from billwright.plans import datasets, incremental, refresh, serving
 from billwright.queries.registry import all_queries
 from billwright.sources import billing_csv, inputs
 from billwright.sources.warehouse import Warehouse
@@ -62,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("warehouse")
     run.add_argument("--billing", help="raw billing; needed by the clean stage")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    run.add_argument("--quarantine", action="store_true", help="set unreadable CSV aside and go on")
+    run.add_argument("--date-formats", nargs="+", default=(), help="others, such as dd/MM/yyyy")
     run.add_argument("--run-id", help="give a stopped run's id to take it up again")
     run.add_argument("--only", nargs="+", choices=refresh.STAGE_OUTPUTS, help="just these stages")
     run.add_argument("--parquet-stages", action="store_true", help="faster than ordered CSV")
@@ -69,6 +72,12 @@ def _parser() -> argparse.ArgumentParser:
     update = command("update", _update)
     update.add_argument("warehouse", help="one that a refresh has filled")
     update.add_argument("messages", help="Parquet file or folder of billing updates")
+    for publishing in (run, update):
+        publishing.add_argument("--database", help="keep views of the serving tables current here")
+
+    sql = command("sql", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("statement", help="such as 'SELECT * FROM budget_alerts'")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -103,18 +112,32 @@ def _refresh(options: argparse.Namespace) -> None:
     only = options.only or tuple(refresh.STAGE_OUTPUTS)
     if "clean" in only and not options.billing:
         raise argparse.ArgumentError(None, "the clean stage needs --billing")
-    spark = build_session()
-    raw = _read_billing(spark, options.billing, options.format) if options.billing else None
-    warehouse, run_id = Warehouse(spark, options.warehouse), options.run_id or uuid.uuid4().hex
-    done = refresh.full_refresh(raw, warehouse, run_id, only, csv_stages=not options.parquet_stages)
+    if options.quarantine and not (options.billing and options.format == "csv"):
+        raise argparse.ArgumentError(None, "--quarantine needs --billing and --format csv")
+    warehouse, run_id = _open(options), options.run_id or uuid.uuid4().hex
+    source, formats = options.billing, options.date_formats
+    stages = {"only": only, "csv_stages": not options.parquet_stages}
+    if options.quarantine:
+        done = refresh.refresh_from_exports(source, warehouse, run_id, formats, **stages)
+    else:
+        raw = source and _read_billing(warehouse.spark, source, options.format)
+        done = refresh.full_refresh(raw and with_iso_dates(raw, formats), warehouse, run_id, **stages)
     print(f"Run {run_id} is finished; stages run now: {', '.join(done) or 'none'}")
 
 
 def _update(options: argparse.Namespace) -> None:
-    """Apply billing updates to the billing ledger, the feature ledger and the monthly summary."""
-    spark = build_session()
-    messages = inputs.read_parquet(spark, options.messages, schemas.BILLING_UPDATES)
-    incremental.update_all(messages, Warehouse(spark, options.warehouse))
+    """Carry billing updates through both stages and every table published from them."""
+    warehouse = _open(options)
+    messages = inputs.read_parquet(warehouse.spark, options.messages, schemas.BILLING_UPDATES)
+    incremental.update_all(messages, warehouse)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL statement on the serving tables, by their names."""
+    spark = build_session().newSession()
+    serving.attach(spark, options.warehouse)
+    spark.catalog.setCurrentDatabase(serving.DATABASE)
+    spark.sql(options.statement).show(truncate=False)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -134,6 +157,12 @@ def _stream(options: argparse.Namespace) -> None:
         runner.drain(job)
 
 
+def _open(options: argparse.Namespace) -> Warehouse:
+    if options.database:
+        return serving.attach(build_session(), options.warehouse, options.database)
+    return Warehouse(build_session(), options.warehouse)
+
+
 def _read_billing(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     if file_format == "csv":
         return billing_csv.read_billing_csv(spark, path)

@@ -15,15 +15,19 @@ class Folder:
         self._self = self._to_path(path)
         self._fs = self._self.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The path in full, with its scheme."""
+        return self._fs.makeQualified(self._self).toString()
+
     @property
     def uri(self) -> str:
-        """The path in full, with its scheme, for libraries that don't know Hadoop's defaults."""
+        """The same as a URI, for libraries other than Hadoop."""
         return self._fs.makeQualified(self._self).toUri().toASCIIString()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last entry that matches a glob, or None."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._fs.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob, in alphabetical order."""

@@ -1,6 +1,7 @@
 """Calendar expressions. None depends on the session's time zone or ANSI mode."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,18 @@ _SECONDS_PER_DAY = 86_400
 _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
+# What each field of a date format matches. Any other character of a format stands for itself.
+_FORMAT_FIELDS = {
+    "yyyy": r"(?<year>\d{4})",
+    "MM": r"(?<month>\d\d)",
+    "dd": r"(?<day>\d\d)",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "SSS": r"\d{3}",
+}
+
+
 def is_valid_date(text: Column) -> Column:
     """Whether text is exactly ``yyyy-MM-dd`` and a real day. Never null.
 
@@ -18,6 +31,19 @@ def is_valid_date(text: Column) -> Column:
     return text.try_cast("date").isNotNull() & text.rlike(_ISO_DAY)
 
 
+def as_iso_date(text: Column, date_format: str) -> Column:
+    """The day as ``yyyy-MM-dd`` if the text is a real one exactly in this format, else null.
+
+    A time of day is checked and then ignored, so no time zone can move the day.
+    """
+    parts = re.split(f"({'|'.join(_FORMAT_FIELDS)})", date_format.replace("'", ""))
+    if any(parts.count(field) != 1 for field in ("yyyy", "MM", "dd")) or "MMM" in date_format:
+        raise ValueError(f"Date format {date_format} needs yyyy, MM and dd, once each")
+    pattern = "^" + "".join(_FORMAT_FIELDS.get(part, re.escape(part)) for part in parts) + r"\z"
+    day = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    return F.when(text.rlike(pattern) & is_valid_date(day), day)
+
+
 def date_literal(day: dt.date | None) -> Column:
     """A date of any year as a constant, or a null date."""
     return F.lit(day and day.isoformat()).cast("date")

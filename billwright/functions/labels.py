@@ -53,7 +53,7 @@ def monthly_savings(
 
     A leaking development resource saves ``weekend_cost`` once for each week of the month.
     """
-    rate = _look_up(label, rates)
+    rate = savings_rate(label, rates)
     saving = (
         F.when(rate.isNotNull(), daily_cost * DAYS_PER_MONTH * rate)
         .when(label == DEV_ENV_LEAK, weekend_cost * WEEKS_PER_MONTH)
@@ -62,6 +62,11 @@ def monthly_savings(
     return exact.rounded(saving, 2)
 
 
+def savings_rate(label: Column, rates: Mapping[str, float] = SAVINGS_RATES) -> Column:
+    """The share of its cost that acting on a label saves, or null if that is no fixed share."""
+    return _look_up(label, rates)
+
+
 def action(label: Column) -> Column:
     """The action that a label calls for, or null."""
     return _look_up(label, ACTIONS)

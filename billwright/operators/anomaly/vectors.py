@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from billwright.cluster.scratch import materialise
 from billwright.functions import exact
-from billwright.functions.dates import date_literal, month_start
+from billwright.functions.dates import month_start
 from billwright.functions.ordering import first_reported
 from billwright.operators.features import RESOURCE_MONTH, build_features
-from billwright.operators.filters import having, latest_date, matching, recent_window
-from billwright.operators.lookback import features_around, month_index, months_needed
+from billwright.operators.filters import having, recent_window, sieve
+from billwright.operators.lookback import (
+    Prepare,
+    already_clean,
+    month_index,
+    months_needed,
+    recent_features,
+)
 from billwright.schemas import ANOMALY_FEATURES, RESOURCE_DIMENSIONS, RESOURCE_VECTORS
 
 # A window reaches this far back from its last day. Both ends count, so it spans 31 days.
@@ -38,14 +44,16 @@ def resource_vectors(features: DataFrame, as_of: dt.date | None = None) -> DataF
     )
 
 
-def current_vectors(billing: DataFrame) -> DataFrame:
-    """:func:`resource_vectors` from cleaned billing, without rolling the older history."""
-    return resource_vectors(*_recent_features(billing, WINDOW_DAYS))
+def current_vectors(billing: DataFrame, prepare: Prepare = already_clean) -> DataFrame:
+    """:func:`resource_vectors` from billing, without shuffling the older history."""
+    return resource_vectors(*recent_features(billing, WINDOW_DAYS, prepare))
 
 
-def previous_and_current_vectors(billing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From cleaned billing: the vectors of the window before the current one, and the current."""
-    features, as_of = _recent_features(billing, 2 * WINDOW_DAYS + 1)
+def previous_and_current_vectors(
+    billing: DataFrame, prepare: Prepare = already_clean
+) -> tuple[DataFrame, DataFrame]:
+    """From billing: the vectors of the window before the current one, and the current."""
+    features, as_of = recent_features(billing, 2 * WINDOW_DAYS + 1, prepare)
     features = materialise(features)
     previous_end = as_of and as_of - dt.timedelta(days=WINDOW_DAYS + 1)
     return resource_vectors(features, previous_end), resource_vectors(features, as_of)
@@ -61,38 +69,41 @@ def month_end_vectors(billing: DataFrame) -> DataFrame:
         "as_of", F.explode(F.sequence(F.date_sub("as_of", WINDOW_DAYS), "as_of")).alias("date")
     )
     # 31 rows for each calendar month, however many resources there are.
-    return _dated_vectors(build_features(billing).join(F.broadcast(windows), "date"))
+    rows = build_features(billing).join(F.broadcast(windows), "date")
+    return rows.groupBy("resource_id", "as_of").agg(F.count("*").alias("window_rows"), *_behaviour())
 
 
 def latest_history(billing: DataFrame) -> DataFrame:
-    """The months of cleaned billing on which each resource's :func:`latest_vectors` row depends."""
+    """The months of cleaned billing on which :func:`latest_vectors` depends, and a few others."""
     latest = F.max("last_date").over(Window.partitionBy("resource_id"))
     needed = months_needed(month_index(billing), F.datediff(latest, "last_date") <= WINDOW_DAYS)
-    return matching(billing, materialise(needed), RESOURCE_MONTH)
+    return having(billing, "resource_id").where(sieve(materialise(needed), RESOURCE_MONTH))
 
 
 def latest_vectors(billing: DataFrame) -> DataFrame:
-    """A vector per resource over the window ending on its own latest date, from cleaned billing."""
-    resources = billing.groupBy("resource_id")
-    resources = materialise(
-        resources.agg(F.max("date").alias("as_of"), F.count("*").alias("count"))
-    )
-    features = build_features(billing, resources).join(resources, "resource_id")
-    return _dated_vectors(features.where(F.datediff("as_of", "date") <= WINDOW_DAYS))
-
-
-def _recent_features(billing: DataFrame, days: int) -> tuple[DataFrame, dt.date | None]:
-    """The feature rows from ``days`` before the latest date, and that date."""
-    index = materialise(month_index(billing))
-    as_of = latest_date(index, "last_date")
-    start = F.date_sub(date_literal(as_of), days)
-    features = features_around(billing, index, F.col("last_date") >= start)
-    return features.where(F.col("date") >= start), as_of
+    """A vector per resource over the window ending on its own latest date, from cleaned billing.
 
-
-def _dated_vectors(features: DataFrame) -> DataFrame:
-    windows = features.groupBy("resource_id", "as_of")
-    return windows.agg(F.count("*").alias("window_rows"), *_behaviour())
+    Rows are reduced to days before that date is looked up, so a heavy resource stays spread.
+    """
+    sources = {name: _FEATURE_SOURCES.get(name, name) for name in ANOMALY_FEATURES}
+    return (
+        build_features(billing)
+        .groupBy("resource_id", "date")
+        .agg(
+            F.count("*").alias("rows"),
+            exact.total("cost_usd").alias("cost"),
+            *(exact.total(source).alias(f"{name}_total") for name, source in sources.items()),
+            *(F.count(source).alias(f"{name}_count") for name, source in sources.items()),
+        )
+        .withColumn("as_of", F.max("date").over(Window.partitionBy("resource_id")))
+        .where(F.datediff("as_of", "date") <= WINDOW_DAYS)
+        .groupBy("resource_id", "as_of")
+        .agg(
+            F.sum("rows").alias("window_rows"),
+            *(exact.pooled_mean(f"{name}_total", f"{name}_count").alias(name) for name in sources),
+            exact.total("cost").alias("total_30d_cost"),
+        )
+    )
 
 
 def _behaviour() -> list[Column]:

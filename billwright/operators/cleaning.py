@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.dates import is_valid_date
+from billwright.functions.dates import as_iso_date, is_valid_date
 from billwright.functions.values import PLACEHOLDER_NAMES, clip, folded, null_if_in
+from billwright.operators.filters import is_since, latest_date
 from billwright.schemas import BILLING_RAW, require_columns
 
 # The services that are billed by size, spelled as their providers do.
@@ -52,19 +53,27 @@ def clean_billing(raw: DataFrame, other_date_formats: Sequence[str] = ()) -> Dat
     )
 
 
-def parse_dates(billing: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
-    """Type the date, dropping rows where it isn't a real day written as ``yyyy-MM-dd``.
+def clean_recent_billing(raw: DataFrame, days: int) -> DataFrame:
+    """Clean only the rows of the latest date and of the ``days`` days before it."""
+    return clean_billing(raw.where(is_since(latest_date(parse_dates(raw)), days)))
 
-    Formats are never guessed, since day and month could be swapped. Name any others to accept as
-    Spark date patterns; the first that fits is used.
-    """
+
+def parse_dates(billing: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
+    """Type the date, dropping rows where it is no real day in ``yyyy-MM-dd`` or a named format."""
     date = F.col("date")
-    if other_formats:
-        readings = (F.try_to_date(date, pattern).cast("string") for pattern in other_formats)
-        billing = billing.withColumn("date", F.coalesce(*readings, date))
+    billing = with_iso_dates(billing, other_formats)
     return billing.where(is_valid_date(date)).withColumn("date", date.try_cast("date"))
 
 
+def with_iso_dates(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite dates in the named formats, such as ``dd/MM/yyyy``, by the first that fits.
+
+    Formats are never guessed, since day and month could be swapped.
+    """
+    readings = [as_iso_date(F.col("date"), date_format) for date_format in formats]
+    return raw.withColumn("date", F.coalesce(*readings, "date")) if readings else raw
+
+
 def blanks_to_null(billing: DataFrame) -> DataFrame:
     """Make NaN and empty ids null. Spark would otherwise rank NaN above every number."""
     numbers = [name for name, kind in BILLING_RAW.items() if kind == "double"]

@@ -6,8 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
 from billwright.functions.dates import date_literal
 
+# A sieve spends this many bits on a key, but never more than 16 MB in all.
+_SIEVE_BITS_PER_KEY, _MAX_SIEVE_WORDS = 64, 1 << 21
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null."""
@@ -33,11 +37,53 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.where(F.struct(*keys).isin(others.select(*keys)))
 
 
+def sieve(others: DataFrame, keys: Sequence[str], count: int | None = None) -> Column:
+    """A test that the keys of ``others`` all pass, and about one in 64 of any other keys.
+
+    It is a bitmap of bounded size, so unlike a join it never shuffles the rows that it is applied
+    to. Beyond two million keys it only lets more pass. ``count`` saves counting ``others``.
+    """
+    count = others.count() if count is None else count
+    words = min(count * _SIEVE_BITS_PER_KEY // 64 + 1, _MAX_SIEVE_WORDS)
+    slot = f"pmod(xxhash64({', '.join(keys)}), {64 * words})"
+    word, bit = F.expr(f"int({slot} DIV 64)"), F.expr(f"shiftleft(1L, int({slot} % 64))")
+    bitmap = (
+        others.select(word.alias("id"), bit.alias("bits"))
+        .union(others.sparkSession.range(words, numPartitions=1).withColumn("bits", F.lit(0)))
+        .groupBy("id")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
+    )
+    return F.get(bitmap.scalar(), word).bitwiseAND(bit) != 0
+
+
+def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys don't occur in the stored table ``others``.
+
+    Only rows that pass a sieve are joined, and those of one key stay as spread as they were read.
+    """
+    is_suspect = sieve(others, keys)
+    suspects = materialise(rows.where(is_suspect).withColumn("_share", F.spark_partition_id()))
+    shares = suspects.select(*keys, "_share").distinct().join(others, list(keys), "left_semi")
+    cleared = suspects.join(shares, [*keys, "_share"], "left_anti").drop("_share")
+    return rows.where(~is_suspect).unionByName(cleared)
+
+
 def latest_date(rows: DataFrame, column: str = "date") -> dt.date | None:
-    """The largest date, or None without rows. As a value, it lets a later scan skip files."""
+    """The largest date, or None without rows."""
     return rows.agg(F.max(column)).first()[0]
 
 
+def is_since(day: dt.date | None, days_earlier: int = 0) -> Column:
+    """Whether ``date`` is at most so many days before a day; true of any date if that is None.
+
+    Valid dates sort as text, so this suits raw billing too. Only there, ahead of cleaning, does it
+    reach the scan of an export and let it skip files.
+    """
+    first = dt.date.fromordinal(max((day or dt.date.min).toordinal() - days_earlier, 1))
+    return F.col("date") >= first.isoformat()
+
+
 def recent_window(rows: DataFrame, days: int, as_of: dt.date | None = None) -> DataFrame:
     """The rows of ``as_of``, by default the latest date, and of the ``days`` days before it."""
     end = date_literal(as_of or latest_date(rows))

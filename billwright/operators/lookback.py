@@ -5,11 +5,50 @@ been silent for a year. A small index of billed days per resource and month tell
 months lie within reach of others.
 """
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
+from billwright.functions.ordering import ROW_ORDER, descending
 from billwright.operators.features import LOOKBACK_ROWS, RESOURCE_MONTH, build_features
-from billwright.operators.filters import having, matching
+from billwright.operators.filters import having, is_since, latest_date, sieve
+from billwright.operators.skew import top_rows
+
+# What turns the rows of a table into cleaned billing.
+Prepare = Callable[[DataFrame], DataFrame]
+
+# So many days hold the rows that a frame looks back on, unless a resource missed several.
+_USUAL_LOOKBACK_DAYS = LOOKBACK_ROWS + 6
+
+
+def already_clean(billing: DataFrame) -> DataFrame:
+    """The :data:`Prepare` of a table that holds cleaned billing."""
+    return billing
+
+
+def recent_features(
+    billing: DataFrame, days: int, prepare: Prepare = already_clean
+) -> tuple[DataFrame, dt.date | None]:
+    """The feature rows from ``days`` before the latest date on, and that date.
+
+    The last weeks are taken by a bound on the date, ahead of ``prepare``. Older rows are sieved in
+    their scan for the resources whose frames reach further, and only their last few are shuffled.
+    """
+    as_of = latest_date(having(prepare(billing), "resource_id"))
+    is_wanted, is_recent = is_since(as_of, days), is_since(as_of, days + _USUAL_LOOKBACK_DAYS)
+    recent = having(prepare(billing.where(is_recent)), "resource_id")
+    resources = materialise(
+        recent.groupBy("resource_id").agg(
+            F.count("*").alias("count"), F.count_if(~is_wanted).alias("context")
+        )
+    )
+    short = resources.where(F.col("context") < F.least("count", F.lit(LOOKBACK_ROWS)))
+    older = prepare(billing.where(~is_recent & sieve(short, ["resource_id"])))
+    context = top_rows(older, ["resource_id"], descending(ROW_ORDER), LOOKBACK_ROWS)
+    return build_features(recent.unionByName(context), resources).where(is_wanted), as_of
 
 
 def month_index(billing: DataFrame) -> DataFrame:
@@ -44,16 +83,6 @@ def months_needed(index: DataFrame, wanted: Column) -> DataFrame:
     return index.withColumn("_needed", is_seen_from(wanted)).where("_needed").drop("_needed")
 
 
-def features_around(billing: DataFrame, index: DataFrame, wanted: Column) -> DataFrame:
-    """Feature rows of the wanted months of ``index``, exactly as the whole history gives them.
-
-    The result also holds the earlier months that were read as context. Their own rolling values
-    are incomplete, so the caller keeps only the dates it asked for.
-    """
-    rows = matching(billing, months_needed(index, wanted), RESOURCE_MONTH)
-    return build_features(rows, index.groupBy("resource_id").agg(F.sum("rows").alias("count")))
-
-
 def _within_reach(marked: Column, *order: Column) -> Column:
     # Days are counted rather than rows: a day has at least one row even after it is restated.
     walk = Window.partitionBy("resource_id").orderBy(*order)

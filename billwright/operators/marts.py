@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright import schemas
+from billwright.cluster.scratch import materialise
 from billwright.functions import exact, labels, signals
 from billwright.functions.ordering import ROW_ORDER, ascending
-from billwright.operators.filters import having, named_groups
+from billwright.operators.filters import having, named_groups, sieve
 from billwright.operators.skew import top_rows
 
 
 def resource_dimension(billing: DataFrame) -> DataFrame:
-    """Each resource as its earliest billing row describes it. Later rows don't fill its gaps."""
-    first = top_rows(having(billing, "resource_id"), ["resource_id"], ascending(ROW_ORDER))
+    """Each resource as its earliest billing row describes it. Later rows don't fill its gaps.
+
+    First dates are found from two columns, so that hardly any other row is cleaned or sorted.
+    """
+    rows = having(billing, "resource_id")
+    first_days = materialise(rows.groupBy("resource_id").agg(F.min("date").alias("date")))
+    early = rows.where(sieve(first_days, ["resource_id", "date"]))
+    first = top_rows(early, ["resource_id"], ascending(ROW_ORDER))
     return first.select(*schemas.RESOURCES)
 
 

@@ -30,14 +30,19 @@ def price_usage(usage: DataFrame, instance_rates: DataFrame, region_rates: DataF
     A type or region that isn't on the card takes the provider's default entry. Without one, or
     without usage hours, the list cost is null.
     """
-    priced = _with_rate(usage, instance_rates, "instance_type", "price")
-    priced = _with_rate(priced, region_rates, "region", "cost_multiplier")
+    priced = with_rates(usage, instance_rates, region_rates)
     discount = F.when(F.col("is_reserved"), RESERVED_RATE).otherwise(1.0)
     compute = F.col("price") * F.col("cost_multiplier") * discount * F.col("usage_hours")
     storage = F.col("storage_gb") * STORAGE_PRICE / DAYS_PER_MONTH
     return priced.withColumn("list_cost_usd", exact.rounded(compute + storage, 4))
 
 
+def with_rates(rows: DataFrame, instance_rates: DataFrame, region_rates: DataFrame) -> DataFrame:
+    """Add the ``price`` of each row's type and the ``cost_multiplier`` of its region."""
+    priced = _with_rate(rows, instance_rates, "instance_type", "price")
+    return _with_rate(priced, region_rates, "region", "cost_multiplier")
+
+
 def price_variance(priced: DataFrame) -> DataFrame:
     """Billed against list cost per company, provider, service and month, over rows having both."""
     is_compared = F.expr("cost_usd IS NOT NULL AND list_cost_usd IS NOT NULL")

@@ -4,8 +4,8 @@ from dataclasses import replace
 
 from billwright import schemas
 from billwright.operators.anomaly.profiles import PROFILE_MEANS
-from billwright.schemas import ddl, pick
-from billwright.sources.billing_csv import REJECTED_LINES
+from billwright.schemas import ddl, pick, typed
+from billwright.sources.billing_csv import REJECTED_EXPORT_LINES, REJECTED_LINES
 from billwright.sources.warehouse import Dataset
 
 _BY_MONTH = "year * 100 + month"
@@ -25,8 +25,8 @@ def _csv_copy(dataset: Dataset) -> Dataset:
 
 
 def hand_off(stage: Dataset) -> Dataset:
-    """A stage as unsorted Parquet, which is much faster when only later jobs will read it."""
-    return replace(stage, format="parquet", order_by=())
+    """A stage as unsorted Parquet by month, much faster when only later jobs will read it."""
+    return replace(stage, format="parquet", order_by=(), partition_by=_BY_MONTH, gather=False)
 
 
 def seen_messages(job: str) -> Dataset:
@@ -39,6 +39,7 @@ def seen_messages(job: str) -> Dataset:
 _FILE_ID = pick(schemas.BILLING_FILES, "file_id")
 UPLOADED_BILLING = Dataset("uploaded_billing", _FILE_ID | schemas.BILLING_RAW)
 UPLOAD_QUARANTINE = Dataset("upload_quarantine", REJECTED_LINES)
+EXPORT_QUARANTINE = Dataset("export_quarantine", REJECTED_EXPORT_LINES)
 
 # Stages and extracts
 
@@ -85,37 +86,49 @@ FORECAST_TOTALS = Dataset("forecast_totals", {"company": "string", "horizon_tota
 BUDGET_ALERTS = Dataset("budget_alerts", schemas.BUDGET_ALERTS)
 BUDGET_ALERTS_CSV = _csv_copy(BUDGET_ALERTS)
 
-# Tables that take updates. They remember which update wrote a row, so an older one can't undo it.
+# The two stages once they take updates: the same tables, so that no job can read an outdated copy,
+# but stored by month. A row remembers which update wrote it, so an older one can't undo it.
 
-BILLING_LEDGER = Dataset(
-    "billing_ledger", schemas.BILLING_CLEAN | schemas.UPDATE_STAMP, partition_by=_BY_MONTH
+BILLING_LEDGER, FEATURE_LEDGER = (
+    Dataset(stage.name, stage.schema | schemas.UPDATE_STAMP, partition_by=_BY_MONTH)
+    for stage in (BILLING_CLEAN, BILLING_FEATURES)
 )
-FEATURE_LEDGER = Dataset(
-    "feature_ledger", schemas.BILLING_FEATURES | schemas.UPDATE_STAMP, partition_by=_BY_MONTH
+FEATURE_MONTHS = Dataset(
+    "feature_months",
+    pick(schemas.BILLING_CLEAN, "resource_id", "year", "month") | typed("bigint", "rows", "day_bits"),
+    partition_by=_BY_MONTH,
 )
+PENDING_UPDATES = Dataset("pending_updates", schemas.BILLING_UPDATES)
 UPDATE_QUARANTINE = Dataset(
     "update_quarantine",
     schemas.BILLING_UPDATES | {"reason": "string"},
     partition_by=_BY_WEEK_RECEIVED,
 )
 
-# Tables kept current from streams
+# Tables kept current from streams. A batch rewrites only the months or buckets that it touches.
 
 STREAMED_BILLING = Dataset("streamed_billing", _FILE_ID | schemas.BILLING_CLEAN)
 STREAMED_QUARANTINE = Dataset("streamed_quarantine", REJECTED_LINES)
 DAILY_SPEND = Dataset("daily_spend", schemas.DAILY_SPEND, partition_by=_BY_MONTH_OF_DATE)
-COMPANY_SPEND = Dataset("company_spend", pick(schemas.DAILY_SPEND, "company", "date", "spend"))
-BUDGET_BREACHES = Dataset("budget_breaches", schemas.BUDGET_BREACHES)
+COMPANY_SPEND = Dataset(
+    "company_spend", pick(schemas.DAILY_SPEND, "company", "date", "spend"), bucket_by="company"
+)
+BUDGET_BREACHES = Dataset("budget_breaches", schemas.BUDGET_BREACHES, bucket_by="company")
 RESOURCE_SIGNALS = Dataset(
     "resource_signals",
     schemas.RESOURCE_SIGNALS | {"tail": f"array<struct<{ddl(schemas.BILLING_CLEAN)}>>"},
+    bucket_by="resource_id",
+)
+ZOMBIE_EPISODES = Dataset(
+    "zombie_episodes", schemas.ZOMBIE_EPISODES | {"dates": "array<date>"}, bucket_by="resource_id"
 )
-ZOMBIE_EPISODES = Dataset("zombie_episodes", schemas.ZOMBIE_EPISODES | {"dates": "array<date>"})
 LATEST_UPDATES = Dataset(
     "latest_updates", BILLING_LEDGER.schema | {"versions": "bigint"}, partition_by=_BY_MONTH
 )
 STREAMED_UPDATE_QUARANTINE = Dataset("streamed_update_quarantine", UPDATE_QUARANTINE.schema)
 HOURLY_DELIVERIES = Dataset("hourly_deliveries", schemas.HOURLY_DELIVERIES)
-RECENT_BILLING = Dataset("recent_billing", schemas.BILLING_CLEAN)
-RECENT_UPDATES = replace(BILLING_LEDGER, name="recent_updates")
-LIVE_ANOMALY_SCORES = Dataset("live_anomaly_scores", schemas.DATED_ANOMALY_SCORES)
+RECENT_BILLING = Dataset("recent_billing", schemas.BILLING_CLEAN, bucket_by="resource_id")
+RECENT_UPDATES = Dataset("recent_updates", BILLING_LEDGER.schema, bucket_by="resource_id")
+LIVE_ANOMALY_SCORES = Dataset(
+    "live_anomaly_scores", schemas.DATED_ANOMALY_SCORES, bucket_by="resource_id"
+)

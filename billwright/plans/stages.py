@@ -5,6 +5,8 @@
 
 import logging
 import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from billwright.operators.anomaly.reports import anomaly_summary
 from billwright.operators.anomaly.vectors import resource_vectors
 from billwright.operators.cleaning import clean_billing, cleaning_audit
 from billwright.operators.features import build_features, with_zero_request_flag
+from billwright.operators.filters import having
 from billwright.operators.forecast import budget, model, series
 from billwright.plans import datasets
 from billwright.schemas import require_columns
@@ -28,6 +31,12 @@ log = logging.getLogger(__name__)
 
 _LOGGED_LINES = 20
 
+# A window of 31 days lies within this many calendar months.
+_WINDOW_MONTHS = 3
+
+MARTS = (datasets.RESOURCES, datasets.DAILY_COSTS, datasets.MONTHLY_SUMMARY, datasets.WASTE_SUMMARY)
+_MART_ROWS = marts.resource_dimension, marts.daily_costs, marts.monthly_summary, marts.waste_summary
+
 
 def read_stage(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """A stored table with its declared types, after checking that it has the declared columns."""
@@ -40,6 +49,12 @@ def read_stage(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     return materialise(features) if table.stored_format() == "csv" else features
 
 
+def read_latest_features(warehouse: Warehouse) -> DataFrame:
+    """The months that the anomaly window can touch, of a feature stage that is stored by month."""
+    table = warehouse[datasets.BILLING_FEATURES]
+    return table.read(sorted(table.partitions(), key=int)[-_WINDOW_MONTHS:])
+
+
 @scratch_scope()
 def ingest_uploads(files: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:
     """Load uploaded CSV files into a typed table, and quarantine what can't be read."""
@@ -79,21 +94,31 @@ def derive_features(
     stage: Dataset = datasets.BILLING_FEATURES,
 ) -> None:
     """Replace the feature stage from the cleaned stage."""
-    features = build_features(billing, ordered=stage.format == "csv")
-    warehouse[stage].replace(features, tag)
-    stored = warehouse[stage].read()
-    log.info("The feature stage holds %d rows of %d columns", stored.count(), len(stored.columns))
+    counts = materialise(having(billing, "resource_id").groupBy("resource_id").count())
+    features = build_features(billing, counts, ordered=stage.format == "csv")
+    (rows,), _ = run_together(
+        warehouse.spark,
+        counts.agg(F.sum("count")).first,
+        lambda: warehouse[stage].replace(features, tag),
+    )
+    log.info("The feature stage holds %d rows of %d columns", rows or 0, len(stage.schema))
 
 
-def publish_marts(features: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:
-    """Replace the four serving tables from the feature stage."""
-    warehouse.publish(
-        (datasets.DAILY_COSTS, marts.daily_costs(features)),
-        (datasets.RESOURCES, marts.resource_dimension(features)),
-        (datasets.MONTHLY_SUMMARY, marts.monthly_summary(features)),
-        (datasets.WASTE_SUMMARY, marts.waste_summary(features)),
-        tag=tag,
-    )
+@scratch_scope()
+def publish_marts(
+    features: DataFrame,
+    warehouse: Warehouse,
+    tag: str | None = None,
+    only: Sequence[Dataset] = MARTS,
+) -> None:
+    """Replace the four serving tables from the feature stage, and report their sizes."""
+
+    def publish(table: Table, rows_of: Callable[[DataFrame], DataFrame]) -> None:
+        table.replace(rows_of(features), tag)
+        log.info("%s holds %d rows", table.dataset.name, table.read().count())
+
+    wanted = [(warehouse[mart], rows_of) for mart, rows_of in zip(MARTS, _MART_ROWS) if mart in only]
+    run_together(warehouse.spark, *(partial(publish, *each) for each in wanted))
 
 
 @scratch_scope()
@@ -182,6 +207,11 @@ def raise_alerts(forecasts: DataFrame, warehouse: Warehouse, tag: str | None = N
     warehouse.publish(
         (datasets.BUDGET_ALERTS, alerts), (datasets.BUDGET_ALERTS_CSV, alerts), tag=tag
     )
+    _report(
+        warehouse[datasets.BUDGET_ALERTS],
+        "Budget alert for %(company)s in %(alert_month)s: $%(forecast_cost).2f forecast, "
+        "overage %(overage_pct)s%%",
+    )
 
 
 def _report(table: Table, message: str, level: int = logging.INFO) -> None:

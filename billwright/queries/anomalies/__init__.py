@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from billwright import schemas
 from billwright.cluster.scratch import materialise
 from billwright.operators.anomaly import model, profiles, reports, scaling, vectors
+from billwright.operators.cleaning import clean_billing
 from billwright.operators.filters import latest_date
 from billwright.plans import datasets, stages
-from billwright.queries.common import cleaned, feature_stage, open_warehouse, published
+from billwright.queries.common import cleaned, exported, feature_stage, open_warehouse, published
 
 
 def resource_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The behaviour of each resource over the last 31 days, as one row."""
-    return vectors.current_vectors(cleaned(spark, tables))
+    return vectors.current_vectors(exported(spark, tables), clean_billing)
 
 
 def robust_scaled_vectors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def anomaly_forest_fit(spark: SparkSession, tables: str, output: str | None = No
 def detect_anomalies(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Train on the feature stage, then score, flag and publish every active resource."""
     warehouse = open_warehouse(spark, output)
-    stages.score_anomalies(feature_stage(tables, warehouse), warehouse)
+    feature_stage(tables, warehouse)
+    stages.score_anomalies(stages.read_latest_features(warehouse), warehouse)
     return warehouse[datasets.ANOMALY_SCORES].read()
 
 
@@ -59,7 +61,7 @@ def score_with_saved_model(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Save a model of the previous 31 days, reload it and score today's resources with it."""
-    previous, current = vectors.previous_and_current_vectors(cleaned(spark, tables))
+    previous, current = vectors.previous_and_current_vectors(exported(spark, tables), clean_billing)
     previous, warehouse = materialise(previous), open_warehouse(spark, output)
     warehouse[datasets.ANOMALY_MODEL].replace(model.fit_model(previous).to_frame(spark))
     trained_on = previous.select("resource_id", F.lit(True).alias("in_training"))

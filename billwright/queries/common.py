@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.cluster.scratch import scratch_folder
-from billwright.operators.cleaning import clean_billing
+from billwright.operators.cleaning import clean_billing, clean_recent_billing
 from billwright.operators.features import build_features
 from billwright.plans.datasets import BILLING_CLEAN, BILLING_FEATURES, hand_off
 from billwright.plans.stages import read_stage
@@ -11,9 +11,19 @@ from billwright.sources.inputs import read_input
 from billwright.sources.warehouse import Dataset, Warehouse
 
 
+def exported(spark: SparkSession, tables: str) -> DataFrame:
+    """The billing export as it is."""
+    return read_input(spark, tables, "billing_raw")
+
+
 def cleaned(spark: SparkSession, tables: str) -> DataFrame:
     """The billing export, cleaned."""
-    return clean_billing(read_input(spark, tables, "billing_raw"))
+    return clean_billing(exported(spark, tables))
+
+
+def cleaned_recently(spark: SparkSession, tables: str, days: int) -> DataFrame:
+    """The export's latest date and the ``days`` days before it, cleaned."""
+    return clean_recent_billing(exported(spark, tables), days)
 
 
 def featured(spark: SparkSession, tables: str) -> DataFrame:

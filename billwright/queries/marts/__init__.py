@@ -3,9 +3,11 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from billwright.cluster.scratch import materialise
 from billwright.operators import marts
-from billwright.plans import datasets, refresh, stages
+from billwright.plans import datasets, refresh, serving, stages
 from billwright.queries.common import cleaned, feature_stage, featured, open_warehouse, published
 from billwright.sources.inputs import read_input
 
@@ -17,7 +19,9 @@ def resource_dimension(spark: SparkSession, tables: str, output: str | None = No
 
 def daily_costs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish daily costs and signals for lookups by date, resource and company."""
-    return published(datasets.DAILY_COSTS, marts.daily_costs(featured(spark, tables)), output)
+    # Stored first, or sampling them for the table's sort would run the windows a second time.
+    rows = materialise(marts.daily_costs(featured(spark, tables)))
+    return published(datasets.DAILY_COSTS, rows, output)
 
 
 def monthly_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -35,7 +39,7 @@ def build_marts(spark: SparkSession, tables: str, output: str | None = None) ->
     """Publish the four serving tables from the feature stage; gives their control figures."""
     warehouse = open_warehouse(spark, output)
     stages.publish_marts(feature_stage(tables, warehouse), warehouse)
-    return refresh.measure(warehouse, refresh.MARTS).selectExpr(
+    return refresh.measure(warehouse, stages.MARTS).selectExpr(
         "dataset AS table_name", "row_count", "column_count", "companies", "total_cost"
     )
 
@@ -46,11 +50,21 @@ def full_refresh(spark: SparkSession, tables: str, output: str | None = None) ->
     raw = read_input(spark, tables, "billing_raw")
     refresh.full_refresh(raw, warehouse, run_id, only=["clean", "features"])
     refresh.full_refresh(raw, warehouse, run_id)
-    measured = (
-        datasets.BILLING_CLEAN,
-        datasets.BILLING_FEATURES,
-        *refresh.MARTS,
-        datasets.ANOMALY_SCORES,
-        datasets.FORECASTS,
+    return refresh.measure(warehouse, refresh.MEASURED).drop("column_count", "total_cost")
+
+
+def sql_serving_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Publish the serving tables under SQL names, twice; gives the columns that the names show."""
+    root, run_id = open_warehouse(spark, output).root, uuid.uuid4().hex
+    warehouse = serving.attach(spark, root, f"published_{run_id}")
+    raw = read_input(spark, tables, "billing_raw")
+    refresh.full_refresh(raw, warehouse, run_id, csv_stages=False)
+    again = ((each, spark.table(f"published_{run_id}.{each.name}")) for each in serving.SERVED)
+    warehouse.publish(*again)
+
+    # As a later session would, which knows nothing but the folder.
+    serving.attach(spark, root, f"attached_{run_id}")
+    is_certain = F.col("table_name") != datasets.BUDGET_ALERTS.name
+    return serving.describe(spark, f"attached_{run_id}").withColumns(
+        {name: F.when(is_certain, F.col(name)) for name in ("row_count", "null_count")}
     )
-    return refresh.measure(warehouse, measured).drop("column_count", "total_cost")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import pricing
-from billwright.queries.common import cleaned
+from billwright.operators import pricing, reservations
+from billwright.queries.common import cleaned, cleaned_recently
 from billwright.sources.inputs import read_input, read_rate_cards
 
 
@@ -22,7 +22,14 @@ def price_variance(spark: SparkSession, tables: str) -> DataFrame:
 def rightsizing_candidates(spark: SparkSession, tables: str) -> DataFrame:
     """Resources with a low peak load, each with a cheaper type of at least half the size."""
     rates = read_input(spark, tables, "instance_rates")
-    return pricing.rightsizing_candidates(cleaned(spark, tables), rates)
+    recent = cleaned_recently(spark, tables, pricing.RIGHTSIZING_DAYS - 1)
+    return pricing.rightsizing_candidates(recent, rates)
+
+
+def reservation_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """How many instances of each type and region a company should reserve, by its last 90 days."""
+    recent = cleaned_recently(spark, tables, reservations.PLANNING_DAYS - 1)
+    return reservations.reservation_plan(recent, *read_rate_cards(spark, tables))
 
 
 def _priced(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,9 +7,10 @@ from billwright.cluster.session import run_together
 from billwright.operators import marts, scorecard, sketches, spend
 from billwright.operators.anomaly.model import detect_anomalies
 from billwright.operators.anomaly.vectors import current_vectors
-from billwright.operators.forecast import budget, model
+from billwright.operators.cleaning import clean_billing
+from billwright.operators.forecast import budget, model, series
 from billwright.plans import datasets
-from billwright.queries.common import cleaned, published
+from billwright.queries.common import cleaned, exported, published
 
 
 def spend_overview(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,13 +47,14 @@ def approx_active_resources(spark: SparkSession, tables: str) -> DataFrame:
 def company_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """One dashboard row per company: spend, savings, anomalies, forecast and budget alert."""
     billing = cleaned(spark, tables)
-    (scores, _), forecasts = run_together(
+    (scores, _), fitted = run_together(
         spark,
-        lambda: detect_anomalies(current_vectors(billing)),
-        lambda: materialise(model.point_forecasts(model.company_models(billing))),
+        lambda: detect_anomalies(current_vectors(exported(spark, tables), clean_billing)),
+        lambda: materialise(model.fit_models(series.company_histories(billing))),
     )
+    forecasts = materialise(model.point_forecasts(model.succeeded(fitted)))
     return scorecard.company_scorecard(
-        billing,
+        fitted,
         marts.monthly_summary(billing),
         marts.savings_estimates(billing),
         scores,

@@ -17,7 +17,7 @@ from billwright.operators.features import add_row_signals
 from billwright.operators.forecast import budget, model, series
 from billwright.plans import datasets
 from billwright.queries import anomalies, forecasts
-from billwright.queries.common import cleaned, featured
+from billwright.queries.common import cleaned, cleaned_recently, featured
 from billwright.schemas import ANOMALY_VERDICT, CALENDAR, RESOURCE_DIMENSIONS, SERIES_KEY
 
 _ROW = ("date", "resource_id")
@@ -60,7 +60,7 @@ def sort_billing(spark: SparkSession, tables: str) -> DataFrame:
 
 def recent_window(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned rows of the last 31 days."""
-    return filters.recent_window(cleaned(spark, tables), WINDOW_DAYS)
+    return cleaned_recently(spark, tables, WINDOW_DAYS)
 
 
 def cost_per_hour(spark: SparkSession, tables: str) -> DataFrame:
@@ -178,7 +178,7 @@ def daily_spend_service(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_calendar(spark: SparkSession, tables: str) -> DataFrame:
     """The dates on which each series is predicted: those observed and the 90 after its last."""
-    return model.all_days(_models(spark, tables)).select(*SERIES_KEY, "date", "is_forecast")
+    return model.forecast_calendar(series.all_histories(cleaned(spark, tables)))
 
 
 def forecast_predict(spark: SparkSession, tables: str) -> DataFrame:

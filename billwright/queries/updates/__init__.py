@@ -1,11 +1,14 @@
 """Late and restated bills, applied to stored tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.cluster.scratch import materialise
 from billwright.operators import marts, updates
-from billwright.plans import datasets, incremental
-from billwright.queries.common import cleaned, open_warehouse
+from billwright.operators.cleaning import clean_billing
+from billwright.plans import datasets, incremental, refresh
+from billwright.queries.common import cleaned, exported, open_warehouse
 from billwright.schemas import BILLING_FEATURES
 from billwright.sources.inputs import read_input
 
@@ -30,13 +33,22 @@ def incremental_monthly_summary(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Publish the monthly summary, then replace only the months that the updates touch."""
-    warehouse, billing = open_warehouse(spark, output), cleaned(spark, tables)
+    warehouse, raw = open_warehouse(spark, output), exported(spark, tables)
     summary = warehouse[datasets.MONTHLY_SUMMARY]
-    summary.replace(marts.monthly_summary(billing))
-    incremental.refresh_monthly_summary(_messages(spark, tables), billing, warehouse)
+    summary.replace(marts.monthly_summary(clean_billing(raw)))
+    incremental.refresh_monthly_summary(_messages(spark, tables), raw, warehouse, clean_billing)
     return summary.read()
 
 
+def refresh_after_updates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Publish everything, carry the updates through it and rerun the marts; gives control totals."""
+    warehouse = open_warehouse(spark, output)
+    refresh.full_refresh(exported(spark, tables), warehouse, uuid.uuid4().hex, csv_stages=False)
+    incremental.update_all(_messages(spark, tables), warehouse)
+    refresh.full_refresh(None, warehouse, uuid.uuid4().hex, only=["marts"])
+    return refresh.company_control_totals(warehouse)
+
+
 def restatement_impact(spark: SparkSession, tables: str) -> DataFrame:
     """How much the updates change each company's monthly bill."""
     winners = updates.latest_versions(updates.accepted_updates(_messages(spark, tables)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import marts, sketches, waste
+from billwright.operators import fixes, marts, sketches, waste
 from billwright.queries.common import cleaned, featured
 
 
@@ -11,6 +11,11 @@ def savings_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     return waste.savings_recommendations(marts.savings_estimates(cleaned(spark, tables)))
 
 
+def realised_savings(spark: SparkSession, tables: str) -> DataFrame:
+    """The cost of each fixed or retired resource before and after, beside the promised saving."""
+    return fixes.realised_savings(cleaned(spark, tables))
+
+
 def weekend_leak_savings(spark: SparkSession, tables: str) -> DataFrame:
     """The saving from stopping leaking development resources, per observed weekend."""
     return waste.weekend_leak_savings(cleaned(spark, tables))

@@ -30,6 +30,8 @@ from billwright.sources import csv_tables
 
 log = logging.getLogger(__name__)
 
+BUCKETS_SETTING = "spark.billwright.buckets"
+
 _PARTITION = "partition"
 _WHOLE_TABLE = ""
 
@@ -43,6 +45,9 @@ class Dataset:
             a lookup on the leading columns skip nearly all files, however skewed the values.
         partition_by: SQL giving each row the folder-safe name of a part of the table that can be
             read and replaced on its own.
+        bucket_by: Instead of ``partition_by``: a column whose hash names the partition. How many
+            there are is settled when the table is first written or replaced.
+        gather: Whether a partition's rows are shuffled together, for the sake of fewer files.
         bloom_filters: Further columns on which single values are looked up.
     """
 
@@ -51,6 +56,8 @@ class Dataset:
     format: str = "parquet"
     order_by: tuple[str, ...] = ()
     partition_by: str | None = None
+    bucket_by: str | None = None
+    gather: bool = True
     bloom_filters: tuple[str, ...] = ()
 
 
@@ -61,6 +68,7 @@ class _Version:
     format: str
     columns: list[str]
     folders: list[str]
+    partition_by: str | None = None
 
 
 class Table:
@@ -70,11 +78,18 @@ class Table:
     tag is already the table's is skipped, so repeating a stopped run never doubles rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, dataset: Dataset) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        dataset: Dataset,
+        on_publish: Callable[["Table"], None] | None = None,
+    ) -> None:
         self.spark = spark
         self.dataset = dataset
         self.path = f"{root}/{dataset.name}"
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._on_publish, self._last_seen = on_publish, 0
 
     def version(self) -> str:
         """A name for the table's current content, with which to tag what is derived from it."""
@@ -84,6 +99,11 @@ class Table:
         """Whether the table stands as the write with this tag left it, untagged changes aside."""
         return tag is not None and self._current().tag == tag
 
+    def has_layout(self) -> bool:
+        """Whether the table is published with the dataset's format and columns."""
+        current = self._current()
+        return current.number > 0 and self._fits(current)
+
     def stored_format(self) -> str:
         """The file format of the last finished write."""
         return self._current().format
@@ -92,6 +112,10 @@ class Table:
         """Where the current rows are, for readers other than this library."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
 
+    def partitions(self) -> list[str]:
+        """The names of the partitions that hold rows."""
+        return sorted({_partition_of(folder) for folder in self._current().folders})
+
     def superseded(self) -> list[str]:
         """Folders of earlier or unfinished writes that hold no current row."""
         live = {folder.partition("/")[0] for folder in self._current().folders}
@@ -119,15 +143,16 @@ class Table:
         reader = self.spark.read.schema(csv_tables.stored_ddl(version.columns, self.dataset.schema))
         if version.format == "csv":
             reader = reader.options(**csv_tables.READ_BACK_OPTIONS)
-        return reader.load(paths, version.format) if paths else self._no_rows()
+        declared = [name for name in version.columns if name in self.dataset.schema]
+        return reader.load(paths, version.format).select(*declared) if paths else self._no_rows()
 
     def partition_name(self) -> Column:
         """The name of the partition into which a row falls."""
-        return F.expr(self.dataset.partition_by).cast("string")
+        return F.expr(self._current().partition_by or self.dataset.partition_by).cast("string")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions into which these rows fall."""
-        if self.dataset.partition_by is None:
+        if not (self.dataset.partition_by or self._current().partition_by):
             return [_WHOLE_TABLE]
         names = rows.select(self.partition_name()).distinct()
         return sorted(name for (name,) in names.collect())
@@ -135,7 +160,7 @@ class Table:
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_tag(tag):
-            self._commit(self._current(), rows, tag, kept=[])
+            self._commit(self._current(), rows, tag, [], self._new_partitioning())
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], tag: str | None = None
@@ -144,10 +169,11 @@ class Table:
         if self.has_tag(tag):
             return
         current = self._current()
-        if (current.format, current.columns) != (self.dataset.format, list(self.dataset.schema)):
+        if not self._fits(current):
             raise ValueError(f"{self.path} is stored in another layout and must be replaced whole")
         kept = [folder for folder in current.folders if _partition_of(folder) not in partitions]
-        self._commit(current, rows, tag or current.tag, kept)
+        partition_by = current.partition_by or self.dataset.partition_by
+        self._commit(current, rows, tag or current.tag, kept, partition_by)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -174,46 +200,77 @@ class Table:
         others = stored.join(touched, keys, "left_anti")
         self.replace_partitions(others.unionByName(rows.select(*stored.columns)), partitions, tag)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for the same content in a new form: the table keeps its tag."""
+        current = self._current()
+        self._commit(current, rows, current.tag, [], self._new_partitioning())
+
     def compact(self) -> None:
         """Rewrite the rows of many appends as one folder. Its stream must not be running."""
-        current = self._current()
-        self._commit(current, self.read(), current.tag, kept=[])
+        self.rewrite(self.read())
 
     def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        if name is None:
-            return _Version(0, None, self.dataset.format, list(self.dataset.schema), [])
-        return _Version(**json.loads(self._versions.read_text(name)))
-
-    def _commit(self, base: _Version, rows: DataFrame, tag: str | None, kept: list[str]) -> None:
+        # Versions count up without gaps, so the last is found by a search instead of a listing.
+        number, step = self._last_seen, 1
+        while self._versions.has(_version_file(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._versions.has(_version_file(number + step))
+        self._last_seen = number
+        if number:
+            return _Version(**json.loads(self._versions.read_text(_version_file(number))))
         dataset = self.dataset
-        folders = kept + self._write(require_columns(rows, dataset.schema, dataset.name))
-        version = _Version(base.number + 1, tag, dataset.format, list(dataset.schema), folders)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        return _Version(0, None, dataset.format, list(dataset.schema), [], self._new_partitioning())
+
+    def _fits(self, version: _Version) -> bool:
+        return (version.format, version.columns) == (self.dataset.format, list(self.dataset.schema))
+
+    def _new_partitioning(self) -> str | None:
+        if self.dataset.bucket_by is None:
+            return self.dataset.partition_by
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(max(2 * cores, 16))))
+        return f"pmod(xxhash64({self.dataset.bucket_by}), {buckets})"
+
+    def _commit(
+        self,
+        base: _Version,
+        rows: DataFrame,
+        tag: str | None,
+        kept: list[str],
+        partition_by: str | None,
+    ) -> None:
+        dataset, columns = self.dataset, list(self.dataset.schema)
+        rows = require_columns(rows, columns, dataset.name).select(*columns)
+        folders = kept + self._write(rows, partition_by)
+        version = _Version(base.number + 1, tag, dataset.format, columns, folders, partition_by)
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         log.info("Published version %d of %s", version.number, self.path)
+        if self._on_publish is not None:
+            self._on_publish(self)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         dataset, name = self.dataset, f"data-{uuid.uuid4().hex}"
-        writer = self._lay_out(rows.select(*dataset.schema)).write.format(dataset.format)
+        writer = self._lay_out(rows, partition_by).write.format(dataset.format)
         if dataset.format == "csv":
             writer = writer.options(**csv_tables.WRITE_OPTIONS)
         for column in dataset.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        if dataset.partition_by is None:
+        if partition_by is None:
             writer.save(f"{self.path}/{name}")
             return [name]
         writer.partitionBy(_PARTITION).save(f"{self.path}/{name}")
         written = Folder(self.spark, f"{self.path}/{name}").names(f"{_PARTITION}=*")
         return [f"{name}/{partition}" for partition in written]
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
+    def _lay_out(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
         order = ascending(self.dataset.order_by)
-        if self.dataset.partition_by is None:
+        if partition_by is None:
             return sort_evenly(rows, order) if order else rows
-        rows = rows.withColumn(_PARTITION, F.expr(self.dataset.partition_by))
+        rows = rows.withColumn(_PARTITION, F.expr(partition_by))
         if order:
             return sort_evenly(rows, [F.col(_PARTITION), *order])
-        return rows.hint("rebalance", _PARTITION)
+        return rows.hint("rebalance", _PARTITION) if self.dataset.gather else rows
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], ddl(self.dataset.schema)).limit(0)
@@ -221,13 +278,14 @@ class Table:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The folder under which jobs publish their tables."""
+    """The folder under which jobs publish their tables, and what to call after each new version."""
 
     spark: SparkSession
     root: str
+    on_publish: Callable[[Table], None] | None = None
 
     def __getitem__(self, dataset: Dataset) -> Table:
-        return Table(self.spark, self.root, dataset)
+        return Table(self.spark, self.root, dataset, self.on_publish)
 
     def publish(self, *tables: tuple[Dataset, DataFrame], tag: str | None = None) -> None:
         """Replace several tables, writing them at the same time."""
@@ -235,5 +293,9 @@ class Warehouse:
         run_together(self.spark, *writes)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2] or _WHOLE_TABLE

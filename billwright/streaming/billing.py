@@ -34,7 +34,8 @@ def track_budget_breaches(raw: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
     def review(changed: DataFrame, tag: str) -> None:
         daily.upsert(changed, ["company", "date"], tag)
-        breaches = actual_breaches(daily.read().join(changed, "company", "left_semi"))
+        touched = daily.read(daily.partitions_of(changed)).join(changed, "company", "left_semi")
+        breaches = actual_breaches(touched)
         alerts.upsert(changed, ["company"], tag, lambda outdated: breaches)
 
     return maintain("budget_breaches", company_series(clean_billing(raw)), warehouse, review)

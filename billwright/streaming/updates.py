@@ -11,10 +11,11 @@ from billwright.cluster.session import run_together
 from billwright.operators import updates
 from billwright.operators.anomaly.vectors import latest_history, latest_vectors
 from billwright.operators.cleaning import clean_billing
+from billwright.operators.filters import matching, sieve
 from billwright.operators.pricing import price_usage
 from billwright.plans import datasets
 from billwright.plans.stages import load_anomaly_model
-from billwright.sources.warehouse import Warehouse
+from billwright.sources.warehouse import Table, Warehouse
 from billwright.streaming.runner import maintain
 
 
@@ -63,19 +64,25 @@ def track_anomaly_scores(messages: DataFrame, warehouse: Warehouse) -> DataStrea
     older history is never needed. The recent billing isn't rewritten either: winning updates are
     kept beside it and laid over it for the resources that a batch touches.
     """
-    model, recent = load_anomaly_model(warehouse), warehouse[datasets.RECENT_BILLING].read()
+    model, recent = load_anomaly_model(warehouse), warehouse[datasets.RECENT_BILLING]
+    recent.require_published()
     winners, scores = warehouse[datasets.RECENT_UPDATES], warehouse[datasets.LIVE_ANOMALY_SCORES]
 
     def rescore(accepted: DataFrame, tag: str) -> None:
         def keep_latest(known: DataFrame) -> DataFrame:
             return updates.latest_versions(known.unionByName(accepted))
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(accepted.select("resource_id").distinct(), "resource_id", "left_semi")
+        touched = accepted.select("resource_id").distinct()
+        may_be_touched = sieve(touched, ["resource_id"])
+
+        def around_touched(table: Table) -> DataFrame:
+            return table.read(table.partitions_of(accepted)).where(may_be_touched)
 
         winners.upsert(accepted, updates.RESOURCE_DAY, tag, keep_latest)
-        history = updates.apply_updates(of_touched(recent), of_touched(winners.read()))
-        rescored = model.score(materialise(latest_vectors(materialise(history))))
+        restated = materialise(around_touched(winners))
+        history = materialise(updates.apply_updates(around_touched(recent), restated))
+        vectors = matching(materialise(latest_vectors(history)), touched, ["resource_id"])
+        rescored = model.score(vectors)
         scores.upsert(accepted, ["resource_id"], tag, lambda outdated: rescored)
 
     return maintain("anomaly_scores", updates.accepted_updates(messages), warehouse, rescore)

@@ -14,7 +14,7 @@ from tests.support import Estate
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -23,6 +23,7 @@ def spark():
             # Tests run many small plans once each, for which the optimising compiler never pays.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,7 +1,8 @@
 """Helpers for building rows and comparing results."""
 
 import datetime as dt
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import Executor, Future
 
 import duckdb
@@ -101,6 +102,21 @@ def fail_once(monkeypatch, table: Table) -> None:
     monkeypatch.setattr(Folder, "create_text", stop_or_create)
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of an action write to shuffles, by Spark's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def assert_same_rows(
     actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, tolerance: float = 1e-9
 ) -> None:

@@ -15,6 +15,7 @@ from billwright.functions.labels import KNOWN_LABELS
 from billwright.operators.anomaly import forest, model, profiles, reports, trees
 from billwright.operators.anomaly.scaling import Scaler
 from billwright.plans import datasets, stages
+from billwright.queries import anomalies
 from tests.support import assert_same_rows, frame, values
 
 FEATURES = list(schemas.ANOMALY_FEATURES)
@@ -28,6 +29,10 @@ QUERIES = (
     "stream_anomaly_scores",
     "usage_profile_clusters",
     "waste_label_classifier",
+    "isolation_forest_score",
+    "flag_anomalies",
+    "anomaly_rate",
+    "anomaly_by_label",
 )
 
 
@@ -138,6 +143,37 @@ def test_summary_follows_from_the_scores(estate):
     np.testing.assert_allclose(summary.avg_score, groups.anomaly_score.mean(), atol=0.000501)
 
 
+def test_single_steps_agree_with_the_nodes_and_the_scores(estate):
+    scores = estate["detect_anomalies"].set_index("resource_id").sort_index()
+    raw = estate["isolation_forest_score"].set_index("resource_id").sort_index()
+    assert raw.index.equals(scores.index)
+    expected = walk_scores(estate["anomaly_forest_fit"], scale(scores, scores))
+    np.testing.assert_allclose(raw.raw_score, expected, atol=1e-6)
+    flags = estate["flag_anomalies"].set_index("resource_id").sort_index()
+    assert flags.equals(scores[list(schemas.ANOMALY_VERDICT)])
+
+    flagged = scores.is_anomaly
+    (rate,) = estate["anomaly_rate"].to_numpy()
+    assert rate == pytest.approx([flagged.sum(), len(flagged), 100 * flagged.mean()], abs=0.0501)
+    by_label = scores.groupby("waste_label").anomaly_score.mean().to_dict()
+    assert dict(estate["anomaly_by_label"].to_numpy()) == pytest.approx(by_label, abs=0.000501)
+
+
+def test_saved_scaler_and_cluster_means_are_those_of_the_results(estates, warehouse):
+    sample = estates["sample"]
+    vectors = sample.stated_frame("resource_vectors").set_index("resource_id")
+    anomalies.robust_scaled_vectors(sample.spark, sample.folder, warehouse.root)
+    saved = warehouse[datasets.ANOMALY_SCALER].read().toPandas().set_index("feature")
+    rescaled = ((vectors[FEATURES] - saved["median"]) / saved["scale"])[FEATURES].fillna(0)
+    np.testing.assert_allclose(rescaled, scale(vectors, vectors), atol=1e-6)
+
+    assigned = anomalies.usage_profile_clusters(sample.spark, sample.folder, warehouse.root)
+    points = vectors[list(profiles.PROFILE_FEATURES)] / profiles.PROFILE_FEATURES
+    means = points.groupby(dict(values(assigned, "resource_id", "cluster_id"))).mean()
+    saved = warehouse[datasets.USAGE_PROFILES].read().toPandas().set_index("cluster_id")
+    np.testing.assert_allclose(saved.sort_index(), means, atol=1e-9)
+
+
 def test_last_months_model_scores_todays_resources(estate):
     features = estate.stated_frame("build_features")
     age = (features.date.max() - features.date).dt.days
@@ -221,7 +257,7 @@ def test_profiles_are_tight_clusters(estate):
     assert_good_clusters(estate["usage_profile_clusters"], estate.stated_frame("resource_vectors"))
 
 
-def test_profiles_of_a_fleet_larger_than_the_starting_sample(spark):
+def test_profiles_of_a_fleet_with_a_mass_of_copies(spark):
     points = np.random.default_rng(0).random((6_000, 10)) ** 4
     vectors = vectors_from(spark, np.vstack([points, np.zeros((3_000, 10))]))
     assigned, means = profiles.usage_profiles(vectors)
@@ -229,6 +265,30 @@ def test_profiles_of_a_fleet_larger_than_the_starting_sample(spark):
     assert values(means, "cluster_id") == list(range(6))
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_a_few_distant_resources_in_a_large_fleet_get_their_own_profile(spark, tmp_path, seed):
+    chance = np.random.default_rng(seed)
+    groups = np.append(chance.integers(5, size=100_000), [5] * 8)
+    centres = np.vstack([chance.uniform(0, 0.42, (5, 7)), np.full(7, 0.97)])
+    points = pd.DataFrame(chance.normal(centres[groups], 0.002), columns=profiles.PROFILE_FEATURES)
+    planted = np.square(points - points.groupby(groups).transform("mean")).to_numpy().sum()
+    vectors = (points * profiles.PROFILE_FEATURES).assign(waste_label="normal")
+    vectors.assign(resource_id=points.index.astype(str)).to_parquet(tmp_path / "fleet.parquet")
+    fleet = spark.read.parquet(str(tmp_path)).repartition(3 + seed)
+    (cost,) = values(profiles.usage_profiles(fleet)[0].selectExpr("sum(distance * distance) s"), "s")
+    assert cost <= 1.01 * planted
+
+
+def test_an_emptied_cluster_starts_again_and_running_out_of_passes_is_an_error(spark, monkeypatch):
+    rows = [(f"res-{n}", [float(n)] * 7) for n in (0, 1, 10, 11, 30)]
+    points = spark.createDataFrame(rows, "resource_id string, point array<double>").coalesce(1)
+    start = [[0.0] * 7, [10.0] * 7, [999.0] * 7]
+    assert [mean[0] for _, mean in profiles._refine(points, start)[1]] == [0.5, 10.5, 30]
+    monkeypatch.setattr(profiles, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        profiles._refine(points, start)
+
+
 def test_few_distinct_points_give_as_many_profiles(spark):
     vectors = vectors_from(spark, np.repeat(np.eye(10)[:2], 5, axis=0))
     assert_good_clusters(profiles.usage_profiles(vectors)[0].toPandas(), vectors.toPandas(), 2)

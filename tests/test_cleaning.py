@@ -27,6 +27,14 @@ def test_other_date_formats_are_accepted_when_named(spark):
     assert [str(date) for date in kept] == ["2024-02-01"] * 2
 
 
+def test_other_formats_must_fit_exactly_and_ignore_the_time_zone(strained_spark):
+    good = ["20240229", "2024-02-29T23:59:59Z", "29/02/2024"]
+    bad = ["20230229", "2024-02-29t23:59:59z", "2024-02-29T24:00:00Z", "9/2/2024", " 20240229"]
+    raw = frame(strained_spark, [bill(date=text) for text in good + bad])
+    kept = values(clean_billing(raw, ["yyyyMMdd", "yyyy-MM-ddTHH:mm:ssZ", "dd/MM/yyyy"]), "date")
+    assert [str(date) for date in kept] == ["2024-02-29"] * 3
+
+
 def test_numbers_are_clipped_and_missing_ones_stay_missing(spark):
     columns = ("cpu_utilisation", "memory_utilisation", "usage_hours", "cost_usd")
     rows = [bill(**dict.fromkeys(columns, x)) for x in (-5.0, 120.0, None, NAN)]

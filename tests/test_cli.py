@@ -2,10 +2,10 @@
 
 import pytest
 
-from billwright import cli
+from billwright import cli, schemas
 from billwright.plans import datasets
 from tests import awkward_tables
-from tests.support import bill, values
+from tests.support import bill, day, values
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -21,13 +21,37 @@ def test_stage_runs_from_a_csv_export(warehouse, tmp_path):
     assert values(warehouse[datasets.BILLING_CLEAN].read(), "company") == ["acme"]
 
 
-def test_query_publishes_in_the_warehouse_and_saves_its_result(spark, warehouse, tmp_path):
+def test_exports_may_differ_in_column_order_date_format_and_line_length(warehouse, tmp_path, capsys):
+    exports, columns = tmp_path / "exports", list(schemas.BILLING_RAW)
+    exports.mkdir()
+    (exports / "a.csv").write_text(awkward_tables.as_csv([bill(cost_usd=500.0)]) + "20240102,res-2")
+    (exports / "b.csv").write_text(awkward_tables.as_csv([bill(date="03/01/2024")], columns[::-1]))
+    command = ["refresh", warehouse.root, f"--billing={exports}", "--format=csv", "--only=clean"]
+    command += ["--date-formats", "dd/MM/yyyy", "yyyyMMdd"]
+
+    def costs_after(*options):
+        cli.main([*command, *options])
+        return sorted(values(warehouse[datasets.BILLING_CLEAN].read(), "date", "cost_usd"))
+
+    expected = [(day(0), 500), (day(1), None), (day(2), 10)]
+    assert costs_after() == expected
+    (exports / "c.csv").write_text(awkward_tables.as_csv([bill()], columns[:-1]))
+    with pytest.raises(SystemExit):
+        costs_after()
+    assert "c.csv lacks required columns: waste_label" in capsys.readouterr().err
+    assert costs_after("--quarantine") == expected
+    assert values(warehouse[datasets.EXPORT_QUARANTINE].read(), "reason") == ["missing_columns"]
+
+
+def test_query_publishes_in_the_warehouse_and_saves_its_result(spark, warehouse, tmp_path, capsys):
     tables, saved = awkward_tables.write(tmp_path, {"billing_raw": [bill()]}), tmp_path / "saved"
     cli.main(
         ["query", "monthly_summary", tables, f"--warehouse={warehouse.root}", f"--save={saved}"]
     )
     for result in (warehouse[datasets.MONTHLY_SUMMARY].read(), spark.read.parquet(str(saved))):
         assert values(result, "total_cost") == [10]
+    cli.main(["sql", warehouse.root, "SELECT company || '=' || total_cost FROM monthly_summary"])
+    assert "acme=10.0" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

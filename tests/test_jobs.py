@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from billwright import schemas
+from billwright.cluster.scratch import materialise
 from billwright.operators import marts
 from billwright.operators.features import build_features
 from billwright.plans import datasets, incremental, refresh, stages
@@ -147,3 +148,24 @@ def test_updates_touch_only_their_months_and_can_be_stopped_repeated_and_reorder
 
     assert months_of_the_first_write(summary) == [1, 3, 4, 6, 7]
     assert months_of_the_first_write(ledger) == [1, 6, 7]
+
+    refresh.full_refresh(None, warehouse, "another run", only=["marts"])
+    assert refresh.full_refresh(raw, warehouse, "run", only=["clean"]) == []
+    features = materialise(build_features(merged))
+    assert_same_rows(stages.read_stage(warehouse, datasets.BILLING_CLEAN), merged)
+    assert_same_rows(warehouse[datasets.DAILY_COSTS].read(), marts.daily_costs(features))
+    assert_same_rows(warehouse[datasets.WASTE_SUMMARY].read(), marts.waste_summary(features))
+    assert_same_rows(summary.read(), marts.monthly_summary(merged))
+
+
+def test_sizes_of_the_marts_and_triggered_alerts_are_reported(spark, warehouse, caplog):
+    caplog.set_level(logging.INFO, "billwright")
+    stages.publish_marts(materialise(build_features(cleaned(spark, [bill(), bill(1)]))), warehouse)
+    forecasts = [
+        {"level": "company", "company": "acme", "date": day(n), "is_forecast": n > 0}
+        | {"forecast_cost": 30.0}
+        for n in (0, 1)
+    ]
+    stages.raise_alerts(frame(spark, forecasts, schemas.FORECASTS), warehouse)
+    assert "daily_costs holds 2 rows" in caplog.text and "resources holds 1 rows" in caplog.text
+    assert "Budget alert for acme in 2024-01: $30.00 forecast, overage 200.0%" in caplog.text

@@ -4,11 +4,15 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from billwright.operators import marts
+from billwright.operators.anomaly.vectors import latest_vectors
 from billwright.operators.features import build_features
+from billwright.operators.filters import not_matching, sieve
 from billwright.queries.common import cleaned
 from billwright.queries.registry import all_queries
+from tests.support import rows_shuffled, values
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +68,39 @@ def test_rate_cards_are_broadcast_only_while_they_are_small(spark, strained_spar
     )
     assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
     assert "Broadcast" not in large
+
+
+@pytest.mark.parametrize(
+    "name", ["recent_window", "rightsizing_candidates", "reservation_plan", "resource_vectors"]
+)
+def test_date_bounds_reach_the_scan_of_the_export(spark, tables, plan_of, name):
+    filters = re.findall("PushedFilters: (.*)", plan_of(all_queries()[name](spark, tables)))
+    assert any("GreaterThanOrEqual(date,20" in pushed for pushed in filters)
+
+
+def test_recent_vectors_shuffle_a_small_share_of_the_history_without_broadcasts(spark, tables):
+    session, sample = spark.newSession(), os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    query = all_queries()["resource_vectors"]
+    shuffled = rows_shuffled(session, lambda: query(session, sample).collect())
+    assert 0 < shuffled < 0.25 * cleaned(session, sample).count()
+
+
+def test_latest_vectors_join_no_rows_by_resource(spark, tables, plan_of):
+    assert "Join" not in plan_of(latest_vectors(cleaned(spark, tables)))
+
+
+def test_the_forecast_calendar_fits_no_model(spark, tables, plan_of):
+    assert "Python" not in plan_of(all_queries()["forecast_calendar"](spark, tables))
+
+
+def test_a_sieve_passes_all_of_its_keys_and_few_others(spark):
+    passed = set(values(spark.range(50_000).where(sieve(spark.range(1_000), ["id"])), "id"))
+    assert passed >= set(range(1_000)) and len(passed) < 1_000 + 49_000 / 50
+
+
+def test_rows_of_a_heavy_key_are_removed_exactly(strained_spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    others = strained_spark.range(500).toDF("key")
+    left = not_matching(strained_spark.range(9_000).select(key), others, ["key"])
+    assert sorted(values(left, "key")) == [n for n in range(500, 9_000) if n % 3]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from billwright import schemas
 from billwright.cluster import scratch
 from billwright.sources import billing_csv, csv_tables, inputs
-from billwright.sources.warehouse import Dataset
+from billwright.sources.warehouse import BUCKETS_SETTING, Dataset, Warehouse
+from tests import awkward_tables
 from tests.awkward_tables import as_csv
 from tests.support import assert_same_rows, bill, frame, values
 
@@ -69,6 +70,17 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert untouched in table.folders()
 
 
+def test_a_table_keeps_the_buckets_with_which_it_was_first_written(spark, warehouse):
+    hashed, session = replace(NOTES, bucket_by="id"), spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "5")
+    Warehouse(session, warehouse.root)[hashed].replace(notes(session, dict.fromkeys(range(99), "a")))
+    for text in "bcdef":
+        warehouse[hashed].upsert(notes(spark, {7: text}), ["id"])
+    table = warehouse[hashed]
+    assert sorted(values(table.read())) == [(n, "f" if n == 7 else "a") for n in range(99)]
+    assert table.partitions() == list("01234") and table.version() == "notes-6"
+
+
 def test_write_repeated_under_its_tag_is_skipped_even_after_compacting(spark, warehouse):
     table = warehouse[NOTES]
     for tag in ("batch-0", "batch-0", "batch-1"):
@@ -97,6 +109,47 @@ def test_billing_export_is_typed_with_its_text_left_alone(spark, tmp_path):
     assert_same_rows(billing_csv.read_billing_csv(spark, str(tmp_path)), expected)
 
 
+def test_each_export_is_read_by_its_own_header_and_short_lines_are_filled(strained_spark, tmp_path):
+    row = bill(cost_usd=500.0, usage_hours=2.0)
+    (tmp_path / "a.csv").write_text(as_csv([row]) + "2024-01-02,res-2\n")
+    (tmp_path / "b.csv").write_text("\n" + as_csv([row], ["note", *reversed(schemas.BILLING_RAW)]))
+    (tmp_path / "empty.csv").touch()
+    expected = frame(strained_spark, [row, row, {"date": "2024-01-02", "resource_id": "res-2"}])
+    assert_same_rows(billing_csv.read_billing_csv(strained_spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        ("text\na", "b.csv lacks required columns: id"),
+        ("id,text\n1,a,b", "too_many_fields in .*b.csv"),
+        ("id,text\none,a", "bad_id in .*b.csv"),
+    ],
+)
+def test_one_faulty_file_among_good_ones_is_an_error(spark, tmp_path, content, message):
+    (tmp_path / "a.csv").write_text("id,text\n1,a")
+    (tmp_path / "b.csv").write_text(content)
+    with pytest.raises(Exception, match=message):
+        csv_tables.read_csv(spark, str(tmp_path), NOTES.schema).collect()
+
+
+def test_a_folder_of_exports_in_small_splits_is_parsed_like_uploads(spark, tmp_path):
+    session, exports = spark.newSession(), tmp_path / "the exports"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    uploads = inputs.read_input(session, awkward_tables.write(tmp_path), "billing_files")
+    exports.mkdir()
+    for file_id, content in values(uploads, "file_id", "content"):
+        (exports / str(file_id)).write_bytes((content or "").encode())
+    file_id = F.substring_index("file", "/", -1).cast("bigint")
+    parsed = billing_csv.parse_exports(session, str(exports)).withColumn("file", file_id)
+    is_header_again = F.col("line").eqNullSafe(",".join(schemas.BILLING_RAW))
+    expected = billing_csv.parse_uploads(uploads).where(~is_header_again).drop("line_no")
+    parsed = scratch.materialise(parsed.toDF(*expected.columns))
+    assert_same_rows(*map(billing_csv.accepted_lines, (parsed, expected)))
+    assert_same_rows(*(rows.select("file_id", "reason", "line") for rows in (parsed, expected)))
+
+
 def test_unreadable_value_in_an_export_is_an_error(spark, tmp_path):
     (tmp_path / "export.csv").write_text(as_csv([bill(cost_usd="$4.10")]))
     with pytest.raises(Exception, match="bad_cost_usd"):

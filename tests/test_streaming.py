@@ -92,6 +92,24 @@ def test_late_rows_take_their_place_among_the_last_thirty(warehouse, deliver, de
     assert len(signals.tail) == 30
 
 
+@pytest.mark.parametrize(
+    ("job", "dataset"),
+    [
+        (billing.track_resource_signals, datasets.RESOURCE_SIGNALS),
+        (billing.track_zombie_episodes, datasets.ZOMBIE_EPISODES),
+        (billing.track_budget_breaches, datasets.COMPANY_SPEND),
+    ],
+)
+def test_a_one_row_batch_rewrites_a_small_share_of_a_table(warehouse, deliver, job, dataset):
+    fleet = [bill(resource_id=f"res-{n}", company=f"c{n}", cpu_utilisation=1.0) for n in range(400)]
+    deliver(job, fleet)
+    before = warehouse[dataset].folders()
+    deliver(job, fleet[:1])
+    (rewritten,) = set(warehouse[dataset].folders()) - set(before)
+    assert warehouse.spark.read.parquet(rewritten).count() < 50
+    assert warehouse[dataset].read().count() == 400
+
+
 def test_late_row_joins_two_episodes(warehouse, deliver):
     def episodes_after(*offsets):
         deliver(billing.track_zombie_episodes, [bill(n, cpu_utilisation=1.0) for n in offsets])
