@@ -23,7 +23,7 @@ from billwright.llm.kernels.arrays import Ragged
 from billwright.llm.kernels.perfect_hash import PerfectHash
 from billwright.llm.kernels.pieces import SPLIT_PATTERN, PieceCache
 
-_ENCODE_BYTES, _DECODE_ROWS = 4 << 20, 256
+_ENCODE_BYTES, _DECODE_ROWS = 2 << 20, 256
 
 
 @dataclass(frozen=True)
@@ -56,21 +56,33 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. Nulls stand for none; an unknown id fails."""
+    """The bytes that an array of ids stands for. A null stands for none; an unknown id fails."""
     tokens = once_per_worker(SparkSession.active(), _tokens_by_id, vocabulary.ranks)
 
     @F.arrow_udf("binary")
-    def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for start in range(0, len(lists), _DECODE_ROWS):
-                wanted = Ragged.of_lists(lists[start : start + _DECODE_ROWS])
-                found = tokens().take(wanted.values)
-                if found.null_count:
-                    raise IndexError("An id is not in the vocabulary")
-                parts = Ragged.of_bytes(found)
-                yield Ragged(parts.values, parts.offsets[wanted.offsets]).to_binary()
+                yield _concatenate(tokens(), Ragged.of_lists(lists[start : start + _DECODE_ROWS]))
 
-    return concatenate(ids)
+    return decode_each(ids)
+
+
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids`` and the bytes ``decoded`` from them.
+
+    This equals :func:`encode` followed by :func:`decode`, in one Python worker instead of two.
+    """
+    spark = SparkSession.active()
+    encoder = once_per_worker(spark, TwoTierEncoder, vocabulary.ranks, vocabulary.pattern)
+    tokens = once_per_worker(spark, _tokens_by_id, vocabulary.ranks)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder()(texts)
+        parts = ids.to_lists(), _concatenate(tokens(), ids)
+        return pa.StructArray.from_arrays(parts, ["ids", "decoded"])
+
+    return of_texts(there_and_back, "ids array<int>, decoded binary", text, _ENCODE_BYTES)
 
 
 class TwoTierEncoder:
@@ -129,3 +141,11 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
+
+
+def _concatenate(tokens: pa.Array, ids: Ragged) -> pa.Array:
+    found = tokens.take(ids.values)
+    if found.null_count:
+        raise IndexError("An id is not in the vocabulary")
+    parts = Ragged.of_bytes(found)
+    return Ragged(parts.values, parts.offsets[ids.offsets]).to_binary()

@@ -146,12 +146,13 @@ def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    documents = read_table(spark, tables, "documents")
-    return documents.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    coded = bpe.round_trip("text", vocabulary).alias("coded")
+    documents = read_table(spark, tables, "documents").select("doc_id", coded)
+    return documents.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

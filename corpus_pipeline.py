@@ -61,11 +61,11 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, none for a null text, and whether they decode to its text."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file("byte_bpe_50k.tiktoken"))
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("token_ids")).select(
+    return docs.select("doc_id", "text", bpe.round_trip("text", vocabulary).alias("coded")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (bpe.decode("token_ids", vocabulary) == original).alias("lossless"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.decoded") == original).alias("lossless"),
     )
 
 
