@@ -3,13 +3,13 @@
 The items form a BM25 index whose terms are three-word phrases. Every passage of every document is
 a query, and block-max WAND retrieves all items that score above a threshold. A retrieved item is
 then verified by how much of its question and its answer the document repeats word for word.
-Case, punctuation and spacing are ignored throughout. The documents are never shuffled.
+Case, punctuation and spacing are ignored throughout.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.llm.jobs.batches import of_texts, once_per_worker, valid_text
+from billwright.llm.jobs.keys import bucket_of, document_key
+from billwright.llm.jobs.steps import stored
 from billwright.llm.kernels.arrays import Ragged, distinct, runs
 from billwright.llm.kernels.text import WITHOUT_SYMBOLS, phrase_hashes, phrases, word_hashes
 from billwright.llm.kernels.wand import Bm25Index
@@ -56,17 +58,18 @@ def split_last_sentence(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def leaked_items(
-    text: Column | str, items: DataFrame, rule: LeakRule = LeakRule(), max_bytes: int = 64 << 20
-) -> Column:
-    """The ``items`` (``item_id``, ``question``, ``answer``) in a whole text, ordered by id.
+def find_leaks(
+    documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 8 << 20
+) -> DataFrame:
+    """The documents, each with the ``items`` (``item_id``, ``question``, ``answer``) in its text.
 
-    Each comes with its best ``score``, its ``question_overlap`` and its ``answer_overlap``, which
-    is null where that part has no words. A null or empty text holds no item. Repeated items count
-    once. An item shorter than a run must occur whole, and one shorter than a term is never found.
+    Column ``leaks`` lists them by id, with their best ``score``, their ``question_overlap`` and
+    their ``answer_overlap``, which is null where that part has no words. Every row is judged by its
+    whole text alone, and a null or empty one holds no item. Repeated items count once. An item
+    shorter than a run must occur whole, and one shorter than a term is never found.
 
-    The items are broadcast, so more than ``max_bytes`` of them are refused: search such a suite
-    in parts.
+    Up to ``index_bytes`` of items are broadcast as one index, and nothing is shuffled. More are
+    dealt to several indexes, each with its own pass over the documents.
     """
     items = items.select(
         F.col("item_id").cast("long"),
@@ -74,10 +77,25 @@ def leaked_items(
         valid_text("answer").alias("answer"),
     ).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
-    if (size or 0) > max_bytes:
-        raise ValueError(f"The items take {size} bytes, more than max_bytes")
+    if (indexes := -(-(size or 0) // index_bytes)) <= 1:
+        return documents.withColumn("leaks", _leaks(items, rule))
+
+    def leaks_in(index: int) -> DataFrame:
+        own = items.where(bucket_of(F.struct(*items.columns), indexes) == index)
+        searched = documents.select(*document_key(), _leaks(own, rule).alias("leaks"))
+        return stored(searched.select("doc", "version", F.explode("leaks").alias("leak")))
+
+    found = reduce(DataFrame.union, map(leaks_in, range(indexes)))
+    found = found.groupBy("doc", "version").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    rows = documents.drop("leaks").select(*document_key(), F.struct("*").alias("row"))
+    return rows.join(found, ["doc", "version"], "left").select(
+        "row.*", F.coalesce("leaks", F.array()).alias("leaks")
+    )
+
+
+def _leaks(items: DataFrame, rule: LeakRule) -> Column:
     searcher = once_per_worker(items.sparkSession, _Searcher, items.toArrow(), asdict(rule))
-    return of_texts(partial(_search, searcher=searcher), _LEAKS, text)
+    return of_texts(partial(_search, searcher=searcher), _LEAKS, "text")
 
 
 def _search(texts: pa.Array, searcher: Callable[[], "_Searcher"]) -> pa.Array:

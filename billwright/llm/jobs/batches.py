@@ -60,7 +60,8 @@ def of_texts(
             for part in slices(texts, max_bytes):
                 yield function(texts[part])
 
-    return each_slice(valid_text(text))
+    # Marked so that Spark doesn't copy the work into a later filter and run it twice.
+    return each_slice.asNondeterministic()(valid_text(text))
 
 
 def map_batches(

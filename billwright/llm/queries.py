@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billwright.cluster.scratch import scratch_folder
 from billwright.llm import bpe
-from billwright.llm.decontamination import leaked_items, split_last_sentence
+from billwright.llm.decontamination import find_leaks, split_last_sentence
 from billwright.llm.embedding_dedup import near_duplicate_vectors
 from billwright.llm.language_id import identify_language, learn_profiles
 from billwright.llm.line_dedup import dedup_lines
@@ -133,8 +133,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """For each document, whether it holds benchmark items, and which."""
-    leaks = leaked_items("text", split_last_sentence(read_table(spark, tables, "benchmark")))
-    found = read_table(spark, tables, "documents").select("doc_id", leaks.alias("leaks"))
+    items = split_last_sentence(read_table(spark, tables, "benchmark"))
+    found = find_leaks(read_table(spark, tables, "documents"), items)
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 

@@ -5,19 +5,19 @@ All but the last return documents with the columns that they were given, whateve
 Rows equal in id and text count as one document and share its fate. No stage fails on an empty table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.llm import bpe
-from billwright.llm.decontamination import leaked_items, split_last_sentence
+from billwright.llm.decontamination import find_leaks, split_last_sentence
 from billwright.llm.jobs.steps import stored
 from billwright.llm.language_id import identify_language, learn_profiles
 from billwright.llm.line_dedup import dedup_lines
 from billwright.llm.minhash import near_duplicates
 from billwright.llm.queries import read_table, tokenizer_file
 
-# Prose scores far above this in its own language, and text in an unknown script scores 0.
-MIN_LANGUAGE_SCORE = 0.2
+# Prose scores about 0.9 in its own language, even a few words over 0.5, and an unknown script 0.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +31,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, and the documents that this leaves blank. ``n_chars`` follows."""
-    others = F.struct("*").dropFields("text").alias("others")
-    cleaned = dedup_lines(docs.select("doc_id", "text", others))
-    changed = F.size("removed_lines") > 0
-    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(changed, F.length("text")).otherwise(columns["n_chars"])
-    remaining = cleaned.where(~changed | F.col("text").rlike(r"\S"))
-    return remaining.select(*(value.alias(name) for name, value in columns.items()))
+    cleaned, changed = dedup_lines(_packed(docs)), F.size("removed_lines") > 0
+    chars = F.when(changed, F.length("text")).otherwise(F.col("others.n_chars"))
+    return _unpacked(cleaned.where(~changed | F.col("text").rlike(r"\S")), docs, n_chars=chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``. Null texts stay."""
     items = split_last_sentence(read_table(spark, sf_dir, "benchmark"))
-    return docs.where(F.size(leaked_items("text", items)) == 0)
+    return _unpacked(find_leaks(_packed(docs), items).where(F.size("leaks") == 0), docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +79,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """The id, the text, and the other columns as one, where no operator's output can replace them."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+
+
+def _unpacked(packed: DataFrame, like: DataFrame, **changes: Column) -> DataFrame:
+    changes["text"] = F.col("text")
+    columns = (changes.get(name, F.col("others")[name]).alias(name) for name in like.columns)
+    return packed.select(*columns)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from billwright.llm import queries
-from billwright.llm.decontamination import leaked_items, split_last_sentence
+from billwright.llm.decontamination import find_leaks, split_last_sentence
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, sample_column, sample_folder
 
 ITEMS = [(n, prose(1000 + n, 25), prose(2000 + n, 8)) for n in range(40)]
@@ -17,9 +17,9 @@ def items(spark, rows):
     return spark.createDataFrame(rows, "item_id long, question string, answer string").coalesce(1)
 
 
-def leaks(spark, texts, item_rows) -> list[list[tuple]]:
-    found = leaked_items("text", items(spark, item_rows))
-    rows = sorted(documents(spark, enumerate(texts)).select("doc_id", found).collect())
+def leaks(spark, texts, item_rows, **options) -> list[list[tuple]]:
+    found = find_leaks(documents(spark, enumerate(texts)), items(spark, item_rows), **options)
+    rows = sorted(found.select("doc_id", "leaks").collect())
     return [[(n.item_id, n.question_overlap, n.answer_overlap) for n in own] for _, own in rows]
 
 
@@ -64,9 +64,16 @@ def test_odd_texts_and_empty_tables_leak_nothing(spark):
     assert leaks(spark, [], ITEMS) == []
 
 
-def test_items_too_large_to_broadcast_are_refused(spark):
-    with pytest.raises(ValueError, match="more than max_bytes"):
-        leaked_items("text", items(spark, ITEMS), max_bytes=1000)
+def test_items_too_large_for_one_index_are_searched_in_several(spark):
+    texts = [None, prose(0, 50), " ".join(f"{question} {answer}" for _, question, answer in ITEMS)]
+    expected = [[], [], [(n, 1.0, 1.0) for n in range(40)]]
+    assert leaks(spark, texts, ITEMS * 2, index_bytes=3000) == expected
+
+
+def test_rows_are_judged_whatever_their_ids(spark):
+    rows = [(None, ITEMS[0][1]), (None, "clean"), (1, "clean"), *[(1, ITEMS[0][1])] * 2]
+    found = find_leaks(documents(spark, rows), items(spark, ITEMS)).collect()
+    assert [(row.doc_id, bool(row.leaks)) for row in found] == [(n, t != "clean") for n, t in rows]
 
 
 def test_the_last_sentence_is_the_answer(spark):
