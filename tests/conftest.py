@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             # Tests run many small plans once each, for which the optimising compiler never pays.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Hadoop starts a process for each local file, so do without checksum and marker files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
