@@ -16,6 +16,8 @@ from billwright.cluster.partitioning import spread
 # Small enough that the arrays derived from a slice stay in the processor's cache.
 SLICE_BYTES, SLICE_ROWS = 1 << 18, 4096
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Built = TypeVar("Built")
 Columns = Sequence[Any]
 
@@ -53,6 +55,7 @@ def of_texts(
     max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column that ``function`` computes from slices of valid, non-null texts."""
+    _bound_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def each_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -68,6 +71,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields the schema's columns as arrays or lists."""
+    _bound_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,3 +125,9 @@ def once_per_worker(
         return shared.value["built"]
 
     return built
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches small: each is held in several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
