@@ -40,11 +40,10 @@ class LeakRule:
 
     It is retrieved if a passage reaches ``min_score`` of the score that the item has against
     itself. Its words overlap the document if they lie in a common run of ``run_words``. It has
-    leaked if ``min_overlap`` of question and answer together do, or of the question alone if that
-    has ``telling_words`` words.
+    leaked if ``min_overlap`` of the words of question and answer do, or ``telling_words`` of them.
     """
 
-    min_score: float = 0.3
+    min_score: float = 0.15
     run_words: int = 5
     min_overlap: float = 0.5
     telling_words: int = 13
@@ -138,11 +137,10 @@ class _Searcher:
         return np.concatenate([self._questions[item], self._answers[item]])
 
     def _stretches(self, item: int) -> Iterator[np.ndarray]:
-        """What is indexed of an item: all of it, and its question if that can leak alone."""
-        question, whole = self._questions[item], self._whole(item)
-        alone = self._rule.telling_words <= len(question) < len(whole)
-        for words in [whole, question] if alone else [whole]:
-            yield from np.array_split(words, max(-(-len(words) // STRIDE_WORDS), 1))
+        """An item's entries in the index. They overlap, so that one holds any telling run whole."""
+        words, overlap = self._whole(item), min(self._rule.telling_words, STRIDE_WORDS // 2) - 1
+        for start in range(0, max(len(words) - overlap, 1), STRIDE_WORDS - overlap):
+            yield words[start : start + STRIDE_WORDS]
 
     def _passages(self, words: Ragged) -> Iterator[tuple[int, np.ndarray]]:
         """The row and indexed terms of each passage that has a pivot.
@@ -169,8 +167,7 @@ class _Searcher:
         run = min(rule.run_words, len(whole))
         common = np.isin(phrase_hashes(whole, run), phrase_hashes(document, run))
         covered = np.convolve(common, np.ones(run)) > 0
-        question, answer = np.split(covered, [len(self._questions[item])])
-        telling = question.mean() if len(question) >= rule.telling_words else 0
-        if max(covered.mean(), telling) < rule.min_overlap:
+        if covered.mean() < rule.min_overlap and covered.sum() < rule.telling_words:
             return None
+        question, answer = np.split(covered, [len(self._questions[item])])
         return [part.mean() if len(part) else None for part in (question, answer)]

@@ -43,7 +43,9 @@ def test_what_counts_as_a_leak(spark):
         f"{question} {prose(3, 300)} {answer}": [(7, 1.0, 1.0)],
         f"{ITEMS[9][1]} {question}": [(7, 1.0, 0.0), (9, 1.0, 0.0)],
         " ".join(words[:15]): [(7, 0.6, 0.0)],
-        " ".join(words[:10]): [],
+        " ".join(words[:13]): [(7, 0.52, 0.0)],
+        " ".join(words[:12]): [],
+        " ".join(LONG_ITEM[2].split()[38:51]): [(50, 0.0, 13 / 400)],
         answer: [],
         " ".join(reversed(words)): [],
         scattered: [],
