@@ -91,6 +91,7 @@ def _near_an_earlier(documents: DataFrame, gaps: DataFrame) -> DataFrame:
     suspects = stored(
         documents.select(*document_key(), "text")
         .join(wanted.hint("shuffle_hash"), ["doc", "version"])
+        .distinct()
         .withColumn("lines", F.split("text", "\n"))
         .select("lines", F.explode("places").alias("place"))
         .select("place", _trimmed(F.col("lines")[F.col("place.pos")]).alias("line"))

@@ -67,6 +67,11 @@ def test_repeated_rows_fare_alike_and_rows_without_an_id_come_last(spark):
     assert cleaned(spark, []) == []
 
 
+def test_a_mass_of_repeated_rows_is_compared_once(spark):
+    rows = [(1, "the same line")] * 3000 + [(2, "the some line")] * 3000
+    assert cleaned(spark, rows) == [(1, "the same line", [])] * 3000 + [(2, "", [0])] * 3000
+
+
 def test_the_sample(spark):
     found = queries.documents_without_repeated_lines(spark, sample_folder()).collect()
     assert in_order(row[:3] for row in found) == by_brute_force(
