@@ -50,7 +50,7 @@ class LeakRule:
 
 
 def split_last_sentence(benchmark: DataFrame) -> DataFrame:
-    """Items from unstructured ``text``: its last sentence answers those before, if there are any."""
+    """Items from unstructured ``text``: its last sentence answers any that come before."""
     parts = r"(?s)^(.*[.?!])\s+(\S.*)$"
     question, answer = (F.regexp_extract("text", parts, group) for group in (1, 2))
     question = F.when(answer == "", F.col("text")).otherwise(question)
@@ -154,7 +154,8 @@ class _Searcher:
         first_passages = np.cumsum([0, *(terms.lengths() // STRIDE_WORDS + 1)])
         strides = (positions - terms.offsets[rows]) // STRIDE_WORDS
         passages = first_passages[rows] + [strides, np.maximum(strides - 1, 0)]
-        passages, numbers = np.divmod(distinct((passages * vocabulary + numbers).ravel()), vocabulary)
+        occurrences = distinct((passages * vocabulary + numbers).ravel())
+        passages, numbers = np.divmod(occurrences, vocabulary)
         starts, counts = runs(passages)
         hopeful = np.add.reduceat(self._index.maxima[numbers], starts) >= self._rule.min_score
         for start, count in zip(starts[hopeful], counts[hopeful]):

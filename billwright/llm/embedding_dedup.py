@@ -189,6 +189,7 @@ def _compare(tile: pa.RecordBatch, cosine: float, index: PivotIndex) -> Columns:
     for part in (slice(start, start + step) for start in range(0, len(first), step)):
         near[part] = np.einsum("ij,ij->i", units[first[part]], units[second[part]]) >= cosine
     first, second = first[near], second[near]
-    links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
+    links = np.bincount(first, copies[second], len(ids))
+    links += np.bincount(second, copies[first], len(ids))
     roots = ids[component_labels(len(ids), first, second)]
     return ids[links > 0], roots[links > 0], links[links > 0].astype(np.int64)

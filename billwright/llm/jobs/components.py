@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, task_links: int = 1 << 19) -> DataFra
 
 
 def _roots(links: DataFrame, task_links: int, seed: int) -> tuple[DataFrame, bool]:
-    """A root for each id that is the same throughout its component, and whether it's the smallest."""
+    """Each id with the one root of its component, and whether that is its smallest id."""
     tasks = max(-(-links.count() // task_links), 1)
     dealt = links.withColumn("task", bucket_of(F.struct("id", "root", F.lit(seed)), tasks))
     contract = partial(_contract, seed=seed if tasks > 1 else None)

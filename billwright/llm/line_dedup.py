@@ -101,8 +101,8 @@ def _near_an_earlier(documents: DataFrame, gaps: DataFrame) -> DataFrame:
         starts = F.explode(F.sequence(gap["start"], gap["stop"] - 1, width))
         start = F.col("start")
         narrower = _gap(gap["length"], start, F.least(start + width, gap["stop"]))
-        variants = gaps.join(suspects, "place").withColumn("start", starts).withColumn("gap", narrower)
-        gaps = _shared(stored(variants.select("place", "gap", _variant(gap).alias("key"))))
+        lines = gaps.join(suspects, "place").withColumn("start", starts).withColumn("gap", narrower)
+        gaps = _shared(stored(lines.select("place", "gap", _variant(gap).alias("key"))))
 
     # Lines that share a variant now differ in one position, so the alphabet bounds their number.
     pairs = (

@@ -115,12 +115,13 @@ def _candidate_clusters(
     )
     lists = postings.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     # Postings that no one else has are the rarest of all: they fill the prefix without a visit.
+    prefix = F.slice("shared", 1, F.size("shared") - matches + 1)
     prefixes = stored(
         join_groups(postings, stored(lists), "group", "id")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("size", "group")))["group"].alias("shared"))
         .where(F.size("shared") >= matches)
-        .select("id", F.explode(F.slice("shared", 1, F.size("shared") - matches + 1)).alias("group"))
+        .select("id", F.explode(prefix).alias("group"))
     )
     links = link_similar(
         prefixes.withColumn("weight", F.lit(coordinates)),

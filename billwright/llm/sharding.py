@@ -26,7 +26,12 @@ _BUNDLES_PER_LOT, _ITEMS_PER_BUNDLE = 64, 16
 
 def word_count(text: Column | str) -> Column:
     """The number of stretches between white space, as a cheap stand-in for a token count."""
-    return of_texts(lambda texts: pa.array(word_spans(texts, AS_WRITTEN)[1].lengths()), "long", text)
+
+    def count(texts: pa.Array) -> pa.Array:
+        _, starts, _ = word_spans(texts, AS_WRITTEN)
+        return pa.array(starts.lengths())
+
+    return of_texts(count, "long", text)
 
 
 @result_only

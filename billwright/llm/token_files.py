@@ -68,11 +68,9 @@ def write_tokens(
     with scratch_scope():
         segments = stored(map_batches(ordered, write, _SEGMENTS))
         # One row per partition, whatever the size of the corpus.
-        parts = (
-            segments.groupBy("part")
-            .agg(F.sum("ids").alias("ids"))
-            .select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("base"))
-        )
+        parts = segments.groupBy("part").agg(F.sum("ids").alias("ids"))
+        earlier = F.sum("ids").over(Window.orderBy("part")) - F.col("ids")
+        parts = parts.select("part", earlier.alias("base"))
         manifest = segments.join(parts, "part").withColumn("start", F.col("base") + F.col("start"))
         manifest.drop("part", "base").write.parquet(f"{folder}/{MANIFEST}")
 

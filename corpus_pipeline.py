@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that the stage before kept, and the folder of input tables.
 All but the last return documents with the columns that they were given, whatever their names.
-Rows equal in id and text count as one document and share its fate. No stage fails on an empty table.
+Rows equal in id and text count as one document and share its fate. An empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The id, the text, and the other columns as one, where no operator's output can replace them."""
+    """Id, text, and the other columns as one, where no operator's output can replace them."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
 
 

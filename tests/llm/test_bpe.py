@@ -23,7 +23,11 @@ def load(name: str = "byte_bpe_50k", **options) -> tuple[bpe.Vocabulary, tiktoke
 
 @pytest.mark.parametrize(
     "name, options",
-    [("byte_bpe_50k", {}), ("byte_bpe_multi_50k", {}), ("byte_bpe_50k", {"pattern": r"(?s).{1,9}"})],
+    [
+        ("byte_bpe_50k", {}),
+        ("byte_bpe_multi_50k", {}),
+        ("byte_bpe_50k", {"pattern": r"(?s).{1,9}"}),
+    ],
 )
 def test_any_text_gets_the_ids_of_tiktoken(name, options):
     vocabulary, library = load(name, **options)
@@ -45,7 +49,8 @@ def test_odd_rows_are_encoded_and_come_back(spark):
         found = encoded.select("doc_id", "ids", bpe.decode("ids", vocabulary)).collect()
         texts = [(doc_id, text or "") for doc_id, text in rows]
         expected = [(n, library.encode_ordinary(text), text.encode()) for n, text in texts]
-        assert in_order(found) == in_order(expected)
+        at_once = encoded.select("doc_id", bpe.round_trip("text", vocabulary)).collect()
+        assert in_order(found) == in_order(expected) == in_order((n, *both) for n, both in at_once)
 
 
 def test_broken_input_has_a_defined_result(spark):
@@ -63,6 +68,6 @@ def test_digests_of_the_sample(spark):
     library, expected = load()[1], []
     for doc_id, text in sample_column("documents", "text").items():
         ids = library.encode_ordinary(text)
-        parts = " ".join(map(str, ids)), text
-        expected.append((doc_id, len(ids), *(hashlib.sha256(p.encode()).hexdigest() for p in parts)))
+        digests = (hashlib.sha256(part.encode()) for part in (" ".join(map(str, ids)), text))
+        expected.append((doc_id, len(ids), *(digest.hexdigest() for digest in digests)))
     assert in_order(queries.bpe_round_trip(spark, sample_folder()).collect()) == in_order(expected)

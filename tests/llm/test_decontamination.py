@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from billwright.llm import queries
 from billwright.llm.decontamination import find_leaks, split_last_sentence
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, sample_column, sample_folder

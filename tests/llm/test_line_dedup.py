@@ -22,7 +22,7 @@ def by_brute_force(rows, max_edits=1, min_chars=10) -> list[tuple]:
     for doc_id, text in sorted(rows):
         lines, removed = (text or "").split("\n"), []
         for number, line in enumerate(each.strip(" \t\r") for each in lines):
-            sizes = [n for n in range(len(line) - 1, len(line) + 2) if min(n, len(line)) >= min_chars]
+            sizes = [len(line) + n for n in (-1, 0, 1) if len(line) + min(n, 0) >= min_chars]
             near = (within_one_edit(line, other) for size in sizes for other in seen[size])
             if line and (line in seen[len(line)] or max_edits and any(near)):
                 removed.append(number)
@@ -60,9 +60,10 @@ def test_short_random_lines(spark, max_edits):
 
 
 def test_repeated_rows_fare_alike_and_rows_without_an_id_come_last(spark):
-    rows = [(None, "one\nfour"), (None, None), (5, "one\ntwo"), (5, "one\ntwo"), (7, "two"), (7, "3")]
+    rows = [(None, "one\nfour"), (None, None), *[(5, "one\ntwo")] * 2, (7, "two"), (7, "3")]
     assert cleaned(spark, rows) == in_order(
-        [(None, "four", [0]), (None, None, []), *[(5, "one\ntwo", [])] * 2, (7, "", [0]), (7, "3", [])]
+        [(None, "four", [0]), (None, None, []), *[(5, "one\ntwo", [])] * 2]
+        + [(7, "", [0]), (7, "3", [])]
     )
     assert cleaned(spark, []) == []
 

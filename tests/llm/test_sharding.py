@@ -33,8 +33,8 @@ def test_three_loads_are_balanced_directly_and_through_bundles(spark, task_items
     assert_gapless(plan)
     assert plan.groupby([texts[n] for n in plan.doc_id]).shard.nunique().max() == 1
     assert plan.tokens.tolist() == [len(texts[n].split()) for n in plan.doc_id]
-    by_shard = plan.groupby("shard")
-    assert max(map(imbalance, (by_shard.bytes.sum(), by_shard.tokens.sum(), by_shard.size()))) < 0.05
+    shards = plan.groupby("shard")
+    assert max(map(imbalance, (shards.bytes.sum(), shards.tokens.sum(), shards.size()))) < 0.05
 
 
 def test_a_group_larger_than_a_shard_is_divided(strained_spark):

@@ -13,7 +13,15 @@ from hypothesis import strategies as st
 from billwright.llm import queries
 from billwright.llm.kernels import sorted_runs
 from billwright.llm.suffix_dedup import remove_repeats
-from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose, sample_column, sample_folder
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    edited,
+    in_order,
+    prose,
+    sample_column,
+    sample_folder,
+)
 
 
 def by_brute_force(rows, window: int) -> list[tuple]:
@@ -66,7 +74,8 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
     coded = [sorted_runs.front_code((each, each[::-1]) for each in sorted(run)) for run in runs]
     expected = sorted(sum(runs, []))
     assert [(e.shared, e.string, e.payload) for e in sorted_runs.merge(coded)] == [
-        (len(commonprefix(pair)), pair[1], pair[1][::-1]) for pair in zip([b"", *expected], expected)
+        (len(commonprefix([previous, each])), each, each[::-1])
+        for previous, each in itertools.pairwise([b"", *expected])
     ]
 
 

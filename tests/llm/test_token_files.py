@@ -19,7 +19,9 @@ def library_ids(name: str, texts, end_id: int) -> list[list[int]]:
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
-@pytest.mark.parametrize("name, end_id, width", [(BYTE_LEVEL, 2, 2), ("word_bpe_49k.json", 70_000, 4)])
+@pytest.mark.parametrize(
+    "name, end_id, width", [(BYTE_LEVEL, 2, 2), ("word_bpe_49k.json", 70_000, 4)]
+)
 def test_odd_rows_come_back_in_order_from_many_segments(spark, tmp_path, name, end_id, width):
     extremes = [(-(2**63), "lowest"), (2**63 - 1, "highest")]
     rows = [*ODD_ROWS, *extremes, *((n * n, prose(n, n % 40)) for n in range(1500, 10, -1))]
@@ -56,4 +58,5 @@ def test_digests_of_the_sample(spark):
     for doc_id, ids in zip(texts, library_ids(BYTE_LEVEL, texts.values(), 2)):
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
         start += len(ids)
-    assert in_order(queries.stored_token_ids(spark, sample_folder()).collect()) == in_order(expected)
+    found = queries.stored_token_ids(spark, sample_folder()).collect()
+    assert in_order(found) == in_order(expected)
