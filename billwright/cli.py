@@ -120,8 +120,8 @@ def _refresh(options: argparse.Namespace) -> None:
     if options.quarantine:
         done = refresh.refresh_from_exports(source, warehouse, run_id, formats, **stages)
     else:
-        raw = source and _read_billing(warehouse.spark, source, options.format)
-        done = refresh.full_refresh(raw and with_iso_dates(raw, formats), warehouse, run_id, **stages)
+        raw = with_iso_dates(_read_billing(warehouse.spark, options), formats) if source else None
+        done = refresh.full_refresh(raw, warehouse, run_id, **stages)
     print(f"Run {run_id} is finished; stages run now: {', '.join(done) or 'none'}")
 
 
@@ -163,7 +163,7 @@ def _open(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
-def _read_billing(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    if file_format == "csv":
-        return billing_csv.read_billing_csv(spark, path)
-    return inputs.read_parquet(spark, path, schemas.BILLING_RAW)
+def _read_billing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.format == "csv":
+        return billing_csv.read_billing_csv(spark, options.billing)
+    return inputs.read_parquet(spark, options.billing, schemas.BILLING_RAW)

@@ -70,7 +70,8 @@ def month_end_vectors(billing: DataFrame) -> DataFrame:
     )
     # 31 rows for each calendar month, however many resources there are.
     rows = build_features(billing).join(F.broadcast(windows), "date")
-    return rows.groupBy("resource_id", "as_of").agg(F.count("*").alias("window_rows"), *_behaviour())
+    by_window = rows.groupBy("resource_id", "as_of")
+    return by_window.agg(F.count("*").alias("window_rows"), *_behaviour())
 
 
 def latest_history(billing: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def reservation_plan(
         CAST(k * {HOURS_PER_DAY * days} * {RESERVED_RATE}BD AS DECIMAL(32, 10)),
         (sum, demand) -> CAST(sum + greatest(demand - k * {HOURS_PER_DAY}, 0) AS DECIMAL(32, 10))
     )"""
-    options = f"transform(array({fewer}, {fewer} + 1), k -> named_struct('charge', {charge}, 'k', k))"
+    options = f"transform(array({fewer}, {fewer} + 1), k -> struct({charge} charge, k AS k))"
     planned = pools.withColumn("best", F.array_min(F.expr(options)))
     return with_rates(planned, instance_rates, region_rates).selectExpr(
         *POOL,

@@ -25,8 +25,12 @@ def _csv_copy(dataset: Dataset) -> Dataset:
 
 
 def hand_off(stage: Dataset) -> Dataset:
-    """A stage as unsorted Parquet by month, much faster when only later jobs will read it."""
-    return replace(stage, format="parquet", order_by=(), partition_by=_BY_MONTH, gather=False)
+    """A stage as unsorted Parquet, which is much faster when only later jobs will read it.
+
+    Features are split by month, as the anomaly job reads only the latest.
+    """
+    by_month = _BY_MONTH if stage.name == BILLING_FEATURES.name else None
+    return replace(stage, format="parquet", order_by=(), partition_by=by_month, gather=False)
 
 
 def seen_messages(job: str) -> Dataset:
@@ -95,7 +99,8 @@ BILLING_LEDGER, FEATURE_LEDGER = (
 )
 FEATURE_MONTHS = Dataset(
     "feature_months",
-    pick(schemas.BILLING_CLEAN, "resource_id", "year", "month") | typed("bigint", "rows", "day_bits"),
+    pick(schemas.BILLING_CLEAN, "resource_id", "year", "month")
+    | typed("bigint", "rows", "day_bits"),
     partition_by=_BY_MONTH,
 )
 PENDING_UPDATES = Dataset("pending_updates", schemas.BILLING_UPDATES)

@@ -117,7 +117,7 @@ def publish_marts(
         table.replace(rows_of(features), tag)
         log.info("%s holds %d rows", table.dataset.name, table.read().count())
 
-    wanted = [(warehouse[mart], rows_of) for mart, rows_of in zip(MARTS, _MART_ROWS) if mart in only]
+    wanted = [(warehouse[mart], rows) for mart, rows in zip(MARTS, _MART_ROWS) if mart in only]
     run_together(warehouse.spark, *(partial(publish, *each) for each in wanted))
 
 

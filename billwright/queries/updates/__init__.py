@@ -41,7 +41,7 @@ def incremental_monthly_summary(
 
 
 def refresh_after_updates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Publish everything, carry the updates through it and rerun the marts; gives control totals."""
+    """Publish everything, carry the updates through, rerun the marts; gives control totals."""
     warehouse = open_warehouse(spark, output)
     refresh.full_refresh(exported(spark, tables), warehouse, uuid.uuid4().hex, csv_stages=False)
     incremental.update_all(_messages(spark, tables), warehouse)

@@ -84,7 +84,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """For each ``file`` that has lines, the first as ``header_line`` and its fields as ``header``."""
+    """For each ``file`` with lines, the first as ``header_line`` and its fields as ``header``."""
     numbered = lines.where("split = 0").withColumn("number", F.monotonically_increasing_id())
     firsts = numbered.groupBy("file").agg(F.min_by("line", "number").alias("header_line"))
     return firsts.withColumn("header", split_fields(F.col("header_line")))

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from billwright import schemas
+from billwright.cluster.session import run_together
 from billwright.functions.labels import KNOWN_LABELS
 from billwright.operators.anomaly import forest, model, profiles, reports, trees
 from billwright.operators.anomaly.scaling import Scaler
@@ -265,18 +267,22 @@ def test_profiles_of_a_fleet_with_a_mass_of_copies(spark):
     assert values(means, "cluster_id") == list(range(6))
 
 
-@pytest.mark.parametrize("seed", range(10))
-def test_a_few_distant_resources_in_a_large_fleet_get_their_own_profile(spark, tmp_path, seed):
+def cost_over_planted(spark, path, seed):
+    """How much worse than planted the profiles are, of five tight groups and eight far points."""
     chance = np.random.default_rng(seed)
     groups = np.append(chance.integers(5, size=100_000), [5] * 8)
     centres = np.vstack([chance.uniform(0, 0.42, (5, 7)), np.full(7, 0.97)])
     points = pd.DataFrame(chance.normal(centres[groups], 0.002), columns=profiles.PROFILE_FEATURES)
     planted = np.square(points - points.groupby(groups).transform("mean")).to_numpy().sum()
     vectors = (points * profiles.PROFILE_FEATURES).assign(waste_label="normal")
-    vectors.assign(resource_id=points.index.astype(str)).to_parquet(tmp_path / "fleet.parquet")
-    fleet = spark.read.parquet(str(tmp_path)).repartition(3 + seed)
-    (cost,) = values(profiles.usage_profiles(fleet)[0].selectExpr("sum(distance * distance) s"), "s")
-    assert cost <= 1.01 * planted
+    vectors.assign(resource_id=points.index.astype(str)).to_parquet(path)
+    assigned, _ = profiles.usage_profiles(spark.read.parquet(str(path)).repartition(1 + seed))
+    return assigned.selectExpr("sum(distance * distance)").first()[0] / planted
+
+
+def test_a_few_distant_resources_in_a_large_fleet_get_their_own_profile(spark, tmp_path):
+    fleets = (partial(cost_over_planted, spark, tmp_path / str(seed), seed) for seed in range(10))
+    assert max(run_together(spark, *fleets)) <= 1.01
 
 
 def test_an_emptied_cluster_starts_again_and_running_out_of_passes_is_an_error(spark, monkeypatch):

@@ -21,7 +21,7 @@ def test_stage_runs_from_a_csv_export(warehouse, tmp_path):
     assert values(warehouse[datasets.BILLING_CLEAN].read(), "company") == ["acme"]
 
 
-def test_exports_may_differ_in_column_order_date_format_and_line_length(warehouse, tmp_path, capsys):
+def test_exports_may_differ_in_columns_date_format_and_line_length(warehouse, tmp_path, capsys):
     exports, columns = tmp_path / "exports", list(schemas.BILLING_RAW)
     exports.mkdir()
     (exports / "a.csv").write_text(awkward_tables.as_csv([bill(cost_usd=500.0)]) + "20240102,res-2")

@@ -323,7 +323,8 @@ def test_a_fit_that_runs_out_of_steps_is_reported_as_a_failure(spark, monkeypatc
     monkeypatch.setattr(curve, "_MAX_STEPS", 2)
     spend = planted_spend(np.arange(500), noise=2).tolist()
     billing = cleaned(spark, (bill(n, cost_usd=cost) for n, cost in enumerate(spend)))
-    (failure,) = values(model.failed(model.fit_models(series.company_histories(billing))), "failure")
+    fitted = model.fit_models(series.company_histories(billing))
+    (failure,) = values(model.failed(fitted), "failure")
     assert "did not converge" in failure
 
 

@@ -73,7 +73,8 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
 def test_a_table_keeps_the_buckets_with_which_it_was_first_written(spark, warehouse):
     hashed, session = replace(NOTES, bucket_by="id"), spark.newSession()
     session.conf.set(BUCKETS_SETTING, "5")
-    Warehouse(session, warehouse.root)[hashed].replace(notes(session, dict.fromkeys(range(99), "a")))
+    first = notes(session, dict.fromkeys(range(99), "a"))
+    Warehouse(session, warehouse.root)[hashed].replace(first)
     for text in "bcdef":
         warehouse[hashed].upsert(notes(spark, {7: text}), ["id"])
     table = warehouse[hashed]
