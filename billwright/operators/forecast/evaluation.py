@@ -28,7 +28,9 @@ def backtest(packed: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     recent = F.slice("history.spend", -NAIVE_POINTS, NAIVE_POINTS)
     naive = F.aggregate(recent, F.lit(0.0), lambda so_far, spend: so_far + spend) / NAIVE_POINTS
     models = model.succeeded(model.fit_models(_hold_out(packed, horizon)))
-    models = model.with_margins(models, horizon).withColumn("naive", naive)
+    # After a gap before the cutoff, the last held-out day is more than a horizon ahead.
+    reach = F.datediff(F.array_max("held_out.date"), "last_date")
+    models = model.with_margins(models, reach).withColumn("naive", naive)
     is_covered = F.expr("spend BETWEEN forecast_lower AND forecast_upper")
     return (
         model.with_bounds(model.predict(model.observed_days(models, "held_out")))

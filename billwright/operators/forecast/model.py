@@ -135,25 +135,26 @@ def point_forecasts(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame
 
 
 def with_margins(
-    models: DataFrame, horizon: int = HORIZON_DAYS, width: float = INTERVAL_WIDTH
+    models: DataFrame, horizon: int | Column = HORIZON_DAYS, width: float = INTERVAL_WIDTH
 ) -> DataFrame:
     """Add ``margins``: half the interval in dollars, on observed dates and then on each day ahead.
 
     Observed dates are uncertain by the noise alone. Future ones are simulated, with a seed taken
-    from the series' key.
+    from the series' key. The horizon may differ from model to model.
     """
     noise = NormalDist().inv_cdf((1 + width) / 2) * F.col("noise_sd") * F.col("y_scale")
     rank = math.ceil(width * INTERVAL_PATHS) - 1
 
-    def margins_of(model: tuple) -> np.ndarray:
-        distances = np.abs(draw_deviations(model, horizon, INTERVAL_PATHS))
+    def margins_of(model: tuple, days: int) -> np.ndarray:
+        distances = np.abs(draw_deviations(model, days, INTERVAL_PATHS))
         return np.partition(distances, rank, axis=1)[:, rank].copy()
 
     @F.pandas_udf("array<double>")
-    def simulate(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series(map(margins_of, batch.itertuples()), dtype=object)
+    def simulate(batch: pd.DataFrame, days: pd.Series) -> pd.Series:
+        return pd.Series(map(margins_of, batch.itertuples(), days), dtype=object)
 
-    ahead = [simulate(uncertainty())] if horizon else []
+    looks_ahead = isinstance(horizon, Column) or horizon > 0
+    ahead = [simulate(uncertainty(), F.lit(horizon))] if looks_ahead else []
     return models.withColumn("margins", F.concat(F.array(noise), *ahead))
 
 
