@@ -104,13 +104,15 @@ def _add_history(billing: DataFrame) -> DataFrame:
 
 def _add_history_in_blocks(billing: DataFrame) -> DataFrame:
     blocks = overlapping_blocks(billing, ["resource_id", *ascending(ROW_ORDER)], LOOKBACK_ROWS)
-    months = blocks.where("NOT is_overlap").groupBy(*RESOURCE_MONTH)
-    months = materialise(months.agg(exact.total("cost_usd").alias("monthly_cost")))
+    # Each block gets its own copy of a month's total, so that the join keeps the blocks apart.
+    keys, month = [*RESOURCE_MONTH, "block"], Window.partitionBy(*RESOURCE_MONTH)
+    parts = blocks.where("NOT is_overlap").groupBy(*keys).agg(exact.total("cost_usd").alias("cost"))
+    months = materialise(parts.select(*keys, exact.total("cost", month).alias("monthly_cost")))
     return (
         _add_rolling(blocks, Window.partitionBy("block", "resource_id").orderBy("position"))
         .where("NOT is_overlap")
+        .join(months, keys)
         .drop("position", "block", "is_overlap")
-        .join(months, RESOURCE_MONTH)
     )
 
 

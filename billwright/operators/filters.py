@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from billwright.cluster.scratch import materialise
 from billwright.functions.dates import date_literal
 
+MAX_BROADCAST_KEYS = 100_000
+
 # A sieve spends this many bits on a key, but never more than 16 MB in all.
 _SIEVE_BITS_PER_KEY, _MAX_SIEVE_WORDS = 64, 1 << 21
 
@@ -57,16 +59,25 @@ def sieve(others: DataFrame, keys: Sequence[str], count: int | None = None) -> C
     return F.get(bitmap.scalar(), word).bitwiseAND(bit) != 0
 
 
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys don't occur in the stored table ``others``.
+def split_matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys occur in the stored table ``others``, and the rest.
 
-    Only rows that pass a sieve are joined, and those of one key stay as spread as they were read.
+    A few keys are broadcast. Of more, only rows that pass their sieve are joined. Either way the
+    rows of one key stay as spread as they were read.
     """
-    is_suspect = sieve(others, keys)
+    keys, count = list(keys), others.count()
+    if count <= MAX_BROADCAST_KEYS:
+        few = F.broadcast(others.select(*keys))
+        return rows.join(few, keys, "left_semi"), rows.join(few, keys, "left_anti")
+    is_suspect = sieve(others, keys, count)
     suspects = materialise(rows.where(is_suspect).withColumn("_share", F.spark_partition_id()))
-    shares = suspects.select(*keys, "_share").distinct().join(others, list(keys), "left_semi")
-    cleared = suspects.join(shares, [*keys, "_share"], "left_anti").drop("_share")
-    return rows.where(~is_suspect).unionByName(cleared)
+    shares = suspects.select(*keys, "_share").distinct().join(others, keys, "left_semi")
+    matched, cleared = (
+        suspects.join(shares, [*keys, "_share"], how).drop("_share") for how in ("semi", "anti")
+    )
+    return matched, rows.where(~is_suspect).unionByName(cleared)
 
 
 def latest_date(rows: DataFrame, column: str = "date") -> dt.date | None:

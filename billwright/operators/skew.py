@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from billwright.cluster.partitioning import all_partitions, spread
 from billwright.cluster.scratch import materialise
-from billwright.operators.filters import matching
+from billwright.operators.filters import split_matching
 
 MAX_GROUP_ROWS_SETTING = "spark.billwright.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -40,8 +40,8 @@ def split_heavy_keys(
     heavy = counts.where(F.col("count") > max_group_rows(rows.sparkSession)).select(*keys)
     if heavy.isEmpty():
         return rows, None
-    heavy = materialise(heavy)
-    return rows.join(heavy, list(keys), "left_anti"), _stored(matching(rows, heavy, keys))
+    of_heavy, ordinary = split_matching(rows, materialise(heavy), keys)
+    return ordinary, _stored(of_heavy)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -68,14 +68,17 @@ def number_heavy_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Add ``row_index`` (from 0 within the key) and ``key_rows`` to keys of any size."""
-    placed = with_position(rows, [*keys, *order])
-    extents = placed.groupBy(*keys).agg(
-        F.min("position").alias("_first"), F.count("*").alias("key_rows")
+    block = F.expr(f"position DIV {max_group_rows(rows.sparkSession)}")
+    placed = with_position(rows, [*keys, *order]).withColumn("_block", block)
+    key = Window.partitionBy(*keys)
+    extents = placed.groupBy(*keys, "_block").agg(
+        F.min(F.min("position")).over(key).alias("_first"),
+        F.sum(F.count("*")).over(key).alias("key_rows"),
     )
     return (
-        placed.join(materialise(extents), list(keys))
+        placed.join(materialise(extents), [*keys, "_block"])
         .withColumn("row_index", F.expr("position - _first"))
-        .drop("position", "_first")
+        .drop("position", "_first", "_block")
     )
 
 

@@ -102,8 +102,8 @@ def fail_once(monkeypatch, table: Table) -> None:
     monkeypatch.setattr(Folder, "create_text", stop_or_create)
 
 
-def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the Spark jobs of an action write to shuffles, by Spark's own task metrics."""
+def shuffle_reads(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """How many shuffled rows each task of an action reads, by Spark's own task metrics."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -114,7 +114,9 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    lists = (metrics.taskList(stage, 0, 10_000) for stage in stages)
+    tasks = (each.apply(number).taskMetrics() for each in lists for number in range(each.size()))
+    return [task.get().shuffleReadMetrics().recordsRead() for task in tasks if task.isDefined()]
 
 
 def assert_same_rows(

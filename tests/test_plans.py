@@ -6,13 +6,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from billwright.operators import marts
+from billwright import schemas
+from billwright.cluster.scratch import materialise
+from billwright.operators import filters, marts
 from billwright.operators.anomaly.vectors import latest_vectors
 from billwright.operators.features import build_features
-from billwright.operators.filters import not_matching, sieve
+from billwright.plans import incremental
 from billwright.queries.common import cleaned
 from billwright.queries.registry import all_queries
-from tests.support import rows_shuffled, values
+from billwright.sources.warehouse import Warehouse
+from tests.support import frame, shuffle_reads, update, values
 
 
 @pytest.fixture(scope="module")
@@ -78,16 +81,40 @@ def test_date_bounds_reach_the_scan_of_the_export(spark, tables, plan_of, name):
     assert any("GreaterThanOrEqual(date,20" in pushed for pushed in filters)
 
 
-def test_recent_vectors_shuffle_a_small_share_of_the_history_without_broadcasts(spark, tables):
-    session, sample = spark.newSession(), os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture
+def unaided(spark):
+    """A session in which Spark neither broadcasts nor splits or merges partitions by itself."""
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_recent_vectors_shuffle_a_small_share_of_the_history(unaided):
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     query = all_queries()["resource_vectors"]
-    shuffled = rows_shuffled(session, lambda: query(session, sample).collect())
-    assert 0 < shuffled < 0.25 * cleaned(session, sample).count()
+    shuffled = sum(shuffle_reads(unaided, lambda: query(unaided, sample).collect()))
+    assert 0 < shuffled < 0.25 * cleaned(unaided, sample).count()
+
+
+def test_a_resource_with_a_third_of_the_rows_stays_spread(unaided, tables):
+    unaided.conf.set("spark.billwright.maxGroupRows", "700")
+    unaided.conf.set("spark.sql.shuffle.partitions", "32")
+    billing = filters.having(cleaned(unaided, tables), "resource_id")
+    copies = billing.count() // 2
+    heavy = billing.limit(1).withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    billing = materialise(billing.union(heavy.drop("copy")))
+    assert max(shuffle_reads(unaided, lambda: latest_vectors(billing).collect())) < 0.6 * copies
 
 
-def test_latest_vectors_join_no_rows_by_resource(spark, tables, plan_of):
-    assert "Join" not in plan_of(latest_vectors(cleaned(spark, tables)))
+def test_one_update_shuffles_a_small_share_of_the_feature_ledger(unaided, tables, tmp_path):
+    warehouse, billing = Warehouse(unaided, str(tmp_path)), cleaned(unaided, tables)
+    incremental.load_feature_ledger(billing, warehouse)
+    last = billing.where("resource_id IS NOT NULL").orderBy(F.desc("date")).first()
+    message = update(1, 0, date=str(last.date), resource_id=last.resource_id)
+    messages = frame(unaided, [message], schemas.BILLING_UPDATES)
+    shuffled = shuffle_reads(unaided, lambda: incremental.refresh_features(messages, warehouse))
+    assert 0 < sum(shuffled) < 0.5 * billing.count()
 
 
 def test_the_forecast_calendar_fits_no_model(spark, tables, plan_of):
@@ -95,12 +122,15 @@ def test_the_forecast_calendar_fits_no_model(spark, tables, plan_of):
 
 
 def test_a_sieve_passes_all_of_its_keys_and_few_others(spark):
-    passed = set(values(spark.range(50_000).where(sieve(spark.range(1_000), ["id"])), "id"))
+    passes = filters.sieve(spark.range(1_000), ["id"])
+    passed = set(values(spark.range(50_000).where(passes), "id"))
     assert passed >= set(range(1_000)) and len(passed) < 1_000 + 49_000 / 50
 
 
-def test_rows_of_a_heavy_key_are_removed_exactly(strained_spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    others = strained_spark.range(500).toDF("key")
-    left = not_matching(strained_spark.range(9_000).select(key), others, ["key"])
-    assert sorted(values(left, "key")) == [n for n in range(500, 9_000) if n % 3]
+@pytest.mark.parametrize("broadcast_keys", [0, 500])
+def test_rows_are_split_exactly_by_few_keys_or_many(unaided, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(filters, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = unaided.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    matched, others = filters.split_matching(rows, unaided.range(500).toDF("key"), ["key"])
+    assert sorted(values(matched, "key")) == [0] * 3_000 + [n for n in range(500) if n % 3]
+    assert sorted(values(others, "key")) == [n for n in range(500, 9_000) if n % 3]
