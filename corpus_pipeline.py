@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billwright.llm import bpe
 from billwright.llm.decontamination import find_leaks, split_last_sentence
-from billwright.llm.jobs.steps import stored
+from billwright.llm.jobs.steps import result_only, stored
 from billwright.llm.language_id import identify_language, learn_profiles
 from billwright.llm.line_dedup import dedup_lines
 from billwright.llm.minhash import near_duplicates
@@ -75,10 +75,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@result_only
+def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
+        docs = stored(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
