@@ -11,7 +11,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from billwright.llm import bpe, queries
-from tests.llm.corpus import ODD_ROWS, documents, in_order, sample_column, sample_folder
+from tests.llm.corpus import ODD_ROWS, documents, in_order, sample_column
+
+QUERY = queries.bpe_round_trip
 
 
 def load(name: str = "byte_bpe_50k", **options) -> tuple[bpe.Vocabulary, tiktoken.Encoding]:
@@ -64,10 +66,10 @@ def test_broken_input_has_a_defined_result(spark):
         bpe.Vocabulary({b"a": 0})
 
 
-def test_digests_of_the_sample(spark):
+def test_digests_of_the_sample(sample_result):
     library, expected = load()[1], []
     for doc_id, text in sample_column("documents", "text").items():
         ids = library.encode_ordinary(text)
         digests = (hashlib.sha256(part.encode()) for part in (" ".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *(digest.hexdigest() for digest in digests)))
-    assert in_order(queries.bpe_round_trip(spark, sample_folder()).collect()) == in_order(expected)
+    assert in_order(sample_result.collect()) == in_order(expected)

@@ -4,8 +4,9 @@ import re
 
 from billwright.llm import queries
 from billwright.llm.decontamination import find_leaks, split_last_sentence
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose, sample_column, sample_folder
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, sample_column
 
+QUERY = queries.benchmark_leaks
 ITEMS = [(n, prose(1000 + n, 25), prose(2000 + n, 8)) for n in range(40)]
 LONG_ITEM = (50, prose(50, 20), prose(51, 400))
 ODD_ITEMS = [(60, None, None), (61, "", "a"), (None, prose(62, 20), None), (63, "one two", "three")]
@@ -86,7 +87,7 @@ def test_the_last_sentence_is_the_answer(spark):
     ]
 
 
-def test_the_sample_agrees_with_a_search_for_every_item_in_every_document(spark):
+def test_the_sample_agrees_with_a_search_for_every_item_in_every_document(sample_result):
     def runs_of_five(text):
         words = re.findall(r"[^\W_]+", text.lower())
         return set(zip(*(words[start:] for start in range(5))))
@@ -96,6 +97,6 @@ def test_the_sample_agrees_with_a_search_for_every_item_in_every_document(spark)
     for doc_id, text in sample_column("documents", "text").items():
         own = runs_of_five(text)
         expected[doc_id] = [n for n, item in benchmark.items() if 2 * len(item & own) >= len(item)]
-    found = queries.benchmark_leaks(spark, sample_folder()).collect()
+    found = sample_result.collect()
     assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found} == expected
     assert any(expected.values()) and all(row.contaminated == bool(row.leaks) for row in found)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from billwright.llm import queries
 from billwright.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
-from tests.llm.corpus import CLASHING, in_order, sample_column, sample_folder, smallest_reachable
+from tests.llm.corpus import CLASHING, in_order, sample_column, smallest_reachable
 
+QUERY = queries.near_duplicate_embeddings
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "topic": pa.int32()})
 
 
@@ -68,8 +69,8 @@ def test_odd_vectors_and_rows(spark):
     assert linked(spark, []) == []
 
 
-def test_the_sample(spark):
+def test_the_sample(sample_result):
     labels = sample_column("embeddings", "label")
     rows = [(n, each, labels[n]) for n, each in sample_column("embeddings", "embedding").items()]
-    found = queries.near_duplicate_embeddings(spark, sample_folder()).collect()
+    found = sample_result.collect()
     assert in_order(found) == by_brute_force(rows)

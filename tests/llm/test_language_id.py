@@ -6,8 +6,9 @@ import pytest
 
 from billwright.llm import queries
 from billwright.llm.language_id import identify_language, learn_profiles
-from tests.llm.corpus import ODD_ROWS, documents, prose, sample_column, sample_folder
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_column
 
+QUERY = queries.document_languages
 CYRILLIC = "да не по ра то ко ли".split()
 
 
@@ -50,9 +51,9 @@ def test_too_many_languages_are_refused(spark):
         learn_profiles(documents(spark, [(n, "a", str(n)) for n in range(600)]))
 
 
-def test_held_out_documents_get_their_language(spark):
+def test_held_out_documents_get_their_language(sample_result):
     truth = sample_column("documents", "lang")
-    found = queries.document_languages(spark, sample_folder()).collect()
+    found = sample_result.collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
     assert all(0 <= row.score <= 1 for row in found)

@@ -8,7 +8,9 @@ import pytest
 
 from billwright.llm import queries
 from billwright.llm.line_dedup import dedup_lines
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_column, sample_folder
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_column
+
+QUERY = queries.documents_without_repeated_lines
 
 
 def within_one_edit(one: str, other: str) -> bool:
@@ -73,8 +75,8 @@ def test_a_mass_of_repeated_rows_is_compared_once(spark):
     assert cleaned(spark, rows) == [(1, "the same line", [])] * 3000 + [(2, "", [0])] * 3000
 
 
-def test_the_sample(spark):
-    found = queries.documents_without_repeated_lines(spark, sample_folder()).collect()
+def test_the_sample(sample_result):
+    found = sample_result.collect()
     assert in_order(row[:3] for row in found) == by_brute_force(
         sample_column("documents", "text").items()
     )

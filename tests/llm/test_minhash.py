@@ -19,6 +19,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows
 
+QUERY = queries.near_duplicate_documents
+
 
 def by_brute_force(rows, width: int, percent: int) -> list[tuple]:
     sets = {}
@@ -79,8 +81,8 @@ def test_the_match_threshold_keeps_its_miss_rate():
     assert match_threshold(64, 1.0, 1e-6) == 64
 
 
-def test_the_sample_matches_its_statement(spark):
+def test_the_sample_matches_its_statement(sample_result):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_folder()}/documents.parquet").create_view("documents")
         expected = database.sql(queries.NEAR_DUPLICATE_DOCUMENTS_SQL).to_arrow_table()
-    assert_same_rows(queries.near_duplicate_documents(spark, sample_folder()), expected)
+    assert_same_rows(sample_result, expected)

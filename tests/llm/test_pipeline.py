@@ -7,6 +7,8 @@ import corpus_pipeline
 from billwright.llm.jobs.steps import stored
 from tests.llm.corpus import documents, edited, in_order, prose, sample_column, sample_folder
 
+QUERY = corpus_pipeline.run
+
 
 def stage_by_stage(spark, rows) -> list[list]:
     docs = documents(spark, rows).withColumns(
@@ -55,9 +57,9 @@ def test_later_stages_pass_null_and_blank_texts_on(spark, stage):
     assert len(stage(spark, documents(spark, rows), sample_folder()).collect()) == len(rows)
 
 
-def test_the_sample_loses_its_copies_and_leaks_but_keeps_the_bulk(spark):
+def test_the_sample_loses_its_copies_and_leaks_but_keeps_the_bulk(sample_result):
     texts, items = sample_column("documents", "text"), sample_column("benchmark", "text").values()
-    found = corpus_pipeline.run(spark, sample_folder()).select("doc_id", "lossless").collect()
+    found = sample_result.select("doc_id", "lossless").collect()
     kept = [texts[doc_id] for doc_id, _ in found]
     assert len(set(kept)) == len(kept) > 0.8 * len(texts) and all(row.lossless for row in found)
     firsts = [next((text for text in texts.values() if item in text), None) for item in items]

@@ -7,8 +7,9 @@ import numpy as np
 
 from billwright.llm import queries
 from billwright.llm.quality import Training, quality_score, train_quality
-from tests.llm.corpus import ODD_ROWS, documents, prose, sample_column, sample_folder
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_column
 
+QUERY = queries.quality_scores
 QUICK = Training(steps=2500, examples_per_task=40, bucket_bits=14)
 
 
@@ -56,9 +57,9 @@ def test_without_examples_every_text_is_a_toss_up(spark):
     assert scores(spark, [], model) == []
 
 
-def test_held_out_documents_of_both_labels_are_recognised(spark):
+def test_held_out_documents_of_both_labels_are_recognised(sample_result):
     truth = sample_column("labels", "quality")
-    found = queries.quality_scores(spark, sample_folder()).collect()
+    found = sample_result.collect()
     assert sorted(row.doc_id for row in found) == sorted(sample_column("documents", "lang"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     assert all(row.predicted == (row.score >= 0.7) for row in found)

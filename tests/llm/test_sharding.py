@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from billwright.llm import queries
 from billwright.llm.sharding import pack, plan_shards, write_shards
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, sample_column, sample_folder
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, sample_column
+
+QUERY = queries.balanced_shards
 
 
 def assert_gapless(plan) -> None:
@@ -64,8 +66,8 @@ def test_an_empty_table_has_an_empty_plan(spark):
     assert plan_shards(documents(spark, []), 3).collect() == []
 
 
-def test_the_sample_fills_sixteen_shards_evenly(spark):
-    plan = queries.balanced_shards(spark, sample_folder()).toPandas()
+def test_the_sample_fills_sixteen_shards_evenly(sample_result):
+    plan = sample_result.toPandas()
     sizes = {n: len(text.encode()) + 1 for n, text in sample_column("documents", "text").items()}
     assert dict(zip(plan.doc_id, plan["size"], strict=True)) == sizes and len(plan) == len(sizes)
     assert set(plan.shard) == set(range(16)) and set(plan.law) == {"bytes"}

@@ -13,15 +13,9 @@ from hypothesis import strategies as st
 from billwright.llm import queries
 from billwright.llm.kernels import sorted_runs
 from billwright.llm.suffix_dedup import remove_repeats
-from tests.llm.corpus import (
-    ODD_ROWS,
-    documents,
-    edited,
-    in_order,
-    prose,
-    sample_column,
-    sample_folder,
-)
+from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose, sample_column
+
+QUERY = queries.repeated_passages
 
 
 def by_brute_force(rows, window: int) -> list[tuple]:
@@ -93,9 +87,9 @@ def test_a_known_prefix_is_not_compared_again(monkeypatch):
     assert sum(size > 3 for size in compared) == 7 and sum(map(len, coded)) < 12_000
 
 
-def test_digests_of_the_sample(spark):
+def test_digests_of_the_sample(sample_result):
     expected = by_brute_force(sample_column("documents", "text").items(), 200)
-    assert in_order(queries.repeated_passages(spark, sample_folder()).collect()) == in_order(
+    assert in_order(sample_result.collect()) == in_order(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in expected
     )

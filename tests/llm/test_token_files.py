@@ -8,8 +8,9 @@ from tokenizers import Tokenizer
 
 from billwright.llm import queries
 from billwright.llm.token_files import read_tokens, write_tokens
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, sample_column, sample_folder
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, sample_column
 
+QUERY = queries.stored_token_ids
 BYTE_LEVEL = "byte_bpe_50k.json"
 
 
@@ -53,10 +54,10 @@ def test_only_the_manifest_makes_a_corpus(spark, tmp_path):
         write_tokens(documents(spark, [(1, "again")]), str(tmp_path), tokenizer, 2)
 
 
-def test_digests_of_the_sample(spark):
+def test_digests_of_the_sample(sample_result):
     texts, expected, start = dict(sorted(sample_column("documents", "text").items())), [], 0
     for doc_id, ids in zip(texts, library_ids(BYTE_LEVEL, texts.values(), 2)):
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
         start += len(ids)
-    found = queries.stored_token_ids(spark, sample_folder()).collect()
+    found = sample_result.collect()
     assert in_order(found) == in_order(expected)
