@@ -37,9 +37,12 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 10) -
     lines, numbers = F.col("lines"), F.col("numbers")
     blank = F.filter(numbers, lambda number: _trimmed(lines[number]) == "")
     text = F.array_join(F.transform("kept", lambda number: lines[number]), "\n")
+    # As a generator's output, the lines can't be inlined into a later filter, which would split
+    # the text anew for each of its lines.
+    split = F.explode(F.array(F.split("row.text", "\n")))
     return (
         rows.join(earliest, ["doc", "version"], "left")
-        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("lines", split)
         .withColumn("numbers", F.transform(lines, lambda _, number: number))
         .withColumn("kept", F.sort_array(F.concat(blank, F.coalesce("earliest", F.array()))))
         .select(

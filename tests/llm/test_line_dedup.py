@@ -75,6 +75,12 @@ def test_a_mass_of_repeated_rows_is_compared_once(spark):
     assert cleaned(spark, rows) == [(1, "the same line", [])] * 3000 + [(2, "", [0])] * 3000
 
 
+def test_a_filter_on_the_result_does_not_split_texts_again(spark, capsys):
+    found = dedup_lines(documents(spark, [(1, "a\na")]), max_edits=0)
+    found.where("text != '' AND size(removed_lines) > 0").explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_the_sample(sample_result):
     found = sample_result.collect()
     assert in_order(row[:3] for row in found) == by_brute_force(
