@@ -1,7 +1,8 @@
 """Hashed words, phrases and character n-grams of a batch of texts."""
 
+import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,23 @@ LOWER_CASE = bytes.maketrans(_UPPER + _WHITESPACE, _LOWER + b" " * len(_WHITESPA
 WITHOUT_SYMBOLS = bytes.maketrans(_SYMBOLS, b" " * len(_SYMBOLS))
 
 _GOLDEN_32 = GOLDEN >> 32
+_WORD_END = re.compile(rb"\s|\Z")
+
+
+def sections(texts: pa.Array, size: int = 1 << 18) -> Iterator[pa.Array]:
+    """A batch whole or, if it is one long text, in sections of about ``size`` bytes.
+
+    No word is split, so the sections together have just the words and n-grams of the text, and
+    the arrays that are derived from them stay small however long the text is.
+    """
+    data, start = Ragged.of_bytes(texts).values, 0
+    if len(texts) > 1 or len(data) <= size:
+        yield texts
+        return
+    while start < len(data):
+        stop = _WORD_END.search(data.data, start + size).start()
+        yield pa.array([data[start:stop].tobytes()], texts.type)
+        start = stop
 
 
 def word_spans(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, Ragged, np.ndarray]:
@@ -35,8 +53,12 @@ def word_spans(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, Ragged,
 
 def word_hashes(texts: pa.Array, translation: bytes) -> Ragged:
     """A 64-bit hash of each word of each text, in order."""
-    data, starts, lengths = word_spans(texts, translation)
-    return Ragged(span_hashes(data, starts.values, lengths), starts.offsets)
+    hashes, offsets = [], np.zeros(len(texts) + 1, np.int64)
+    for section in sections(texts):
+        data, starts, lengths = word_spans(section, translation)
+        hashes.append(span_hashes(data, starts.values, lengths))
+        offsets += starts.offsets
+    return Ragged(np.concatenate(hashes), offsets)
 
 
 def phrase_hashes(words: np.ndarray, length: int) -> np.ndarray:

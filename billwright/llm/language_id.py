@@ -6,7 +6,7 @@ belongs to the language from whose profile the ranks of its own n-grams are leas
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from billwright.llm.jobs.batches import Columns, map_batches, of_texts, slices, valid_text
 from billwright.llm.kernels.arrays import Ragged, distinct, find, ranges, runs
-from billwright.llm.kernels.text import character_ngrams, characters
+from billwright.llm.kernels.text import character_ngrams, characters, sections
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
+# Ascending keys, with a text's owner above the 32 bits of an n-gram, and how often each occurs.
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -93,10 +96,12 @@ def _letter_or_space(character: str) -> str:
     return character.lower()[0] if character.isalpha() else " "
 
 
-def _ngram_counts(
-    texts: pa.Array, owners: np.ndarray, longest: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending keys, with a text's owner above the 32 bits of an n-gram, and their counts."""
+def _ngram_counts(texts: pa.Array, owners: np.ndarray, longest: int) -> _Counts:
+    """The n-grams of each owner's texts. Memory follows the distinct n-grams of a long one."""
+    return reduce(_added, (_section_counts(each, owners, longest) for each in sections(texts)))
+
+
+def _section_counts(texts: pa.Array, owners: np.ndarray, longest: int) -> _Counts:
     letters = characters(texts, _letter_or_space)
     owners = owners.astype(np.uint64) << 32
     ngrams = (character_ngrams(letters, length) for length in range(1, longest + 1))
@@ -106,15 +111,19 @@ def _ngram_counts(
     return keys[starts], counts
 
 
+def _added(*parts: _Counts) -> _Counts:
+    keys, counts = map(np.concatenate, zip(*parts))
+    keys, positions = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(positions, counts).astype(np.int64)
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Columns]:
     """Each batch's count of every n-gram in every language."""
     for batch in filter(len, batches):
         languages, texts = batch["lang"].dictionary_encode(), batch["text"]
         numbers = languages.indices.to_numpy()
         parts = [_ngram_counts(texts[part], numbers[part], longest) for part in slices(texts)]
-        keys, counts = map(np.concatenate, zip(*parts))
-        keys, positions = np.unique(keys, return_inverse=True)
-        totals = np.bincount(positions, counts).astype(np.int64)
+        keys, totals = _added(*parts)
         yield languages.dictionary.take(keys >> 32), keys.astype(np.uint32), totals
 
 

@@ -4,6 +4,7 @@ Words, word pairs and character n-grams are hashed to the rows of an embedding t
 the mean of its rows, and a softmax layer turns that into the chances of labels 0 and 1.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 from billwright.llm.jobs.batches import Columns, map_groups, of_texts, slices, valid_text
 from billwright.llm.jobs.keys import bucket_of
 from billwright.llm.kernels.arrays import Ragged, mix
-from billwright.llm.kernels.text import AS_WRITTEN, character_ngrams, characters, word_hashes
+from billwright.llm.kernels.text import (
+    AS_WRITTEN,
+    character_ngrams,
+    characters,
+    sections,
+    word_hashes,
+)
 
 NGRAM_LENGTHS = (3, 4)
 
@@ -88,9 +95,10 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
     bucket_bits = len(margins).bit_length() - 1
 
     def score(texts: pa.Array) -> pa.Array:
-        families = _features(texts, bucket_bits)
-        totals = sum(Ragged(margins.take(each.values), each.offsets).sums() for each in families)
-        counts = sum(each.lengths() for each in families)
+        totals, counts = np.zeros((2, len(texts)))
+        for buckets in _features(texts, bucket_bits):
+            totals += Ragged(margins.take(buckets.values), buckets.offsets).sums()
+            counts += buckets.lengths()
         return pa.array(0.5 + 0.5 * np.tanh((totals / np.maximum(counts, 1) + bias) / 2))
 
     return of_texts(score, "double", text)
@@ -100,26 +108,26 @@ def _space_or_same(character: str) -> str:
     return " " if character.isspace() else character
 
 
-def _features(texts: pa.Array, bucket_bits: int) -> list[Ragged]:
-    """The buckets of each text's words, word pairs and character n-grams."""
+def _features(texts: pa.Array, bucket_bits: int) -> Iterator[Ragged]:
+    """The buckets of each text's words, word pairs and character n-grams, some at a time."""
     words = word_hashes(texts, AS_WRITTEN)
     previous = np.roll(words.values, 1)
     previous[words.offsets[:-1][words.lengths() > 0]] = 1
     # Hashing a pair by its difference gives all stutters one vector, whichever word is repeated.
-    hashes = mix(words.values), mix(words.values - previous)
-    points = characters(texts, _space_or_same)
-    ngrams = [character_ngrams(points, length) for length in NGRAM_LENGTHS]
-    return [
-        *(Ragged((each >> (64 - bucket_bits)).astype(np.uint32), words.offsets) for each in hashes),
-        *(Ragged(each.values >> (32 - bucket_bits), each.offsets) for each in ngrams),
-    ]
+    for hashes in words.values, words.values - previous:
+        yield Ragged((mix(hashes) >> (64 - bucket_bits)).astype(np.uint32), words.offsets)
+    for section in sections(texts):
+        points = characters(section, _space_or_same)
+        for length in NGRAM_LENGTHS:
+            ngrams = character_ngrams(points, length)
+            yield Ragged(ngrams.values >> (32 - bucket_bits), ngrams.offsets)
 
 
 def _bags(texts: pa.Array, bucket_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the share of its features in each."""
     bags = []
     for part in slices(texts):
-        families = _features(texts[part], bucket_bits)
+        families = list(_features(texts[part], bucket_bits))
         for row in range(part.stop - part.start):
             features = np.concatenate([each[row] for each in families])
             buckets, counts = np.unique(features, return_counts=True)

@@ -14,7 +14,13 @@ from billwright.llm.kernels.arrays import Ragged, mix, span_hashes
 from billwright.llm.kernels.elias_fano import EliasFano
 from billwright.llm.kernels.perfect_hash import PerfectHash
 from billwright.llm.kernels.pieces import SPLIT_PATTERN, PieceCache, cut
-from billwright.llm.kernels.text import LOWER_CASE, character_ngrams, characters, word_hashes
+from billwright.llm.kernels.text import (
+    LOWER_CASE,
+    character_ngrams,
+    characters,
+    sections,
+    word_hashes,
+)
 from billwright.llm.kernels.wand import Bm25Index
 
 unhurried = settings(deadline=None, database=None)
@@ -128,3 +134,19 @@ def test_wand_finds_what_exhaustive_bm25_finds(block, threshold):
 def test_slices_cover_all_texts_within_their_size():
     batch = pa.array(["x" * 400, None, "x" * 400, "x" * 5000, "x" * 400])
     assert [(part.start, part.stop) for part in slices(batch, 1000)] == [(0, 3), (3, 4), (4, 5)]
+
+
+@unhurried
+@given(texts, st.integers(1, 20), st.integers(1, 4))
+def test_sections_hold_just_the_words_and_ngrams_of_their_text(parts, size, length):
+    def words(batch):
+        return word_hashes(batch, LOWER_CASE).values.tolist()
+
+    def ngrams(batch):
+        points = characters(batch, lambda character: " " if character.isspace() else character)
+        return character_ngrams(points, length).values.tolist()
+
+    whole = pa.array(["".join(parts)])
+    for features in words, ngrams:
+        in_sections = itertools.chain.from_iterable(map(features, sections(whole, size)))
+        assert list(in_sections) == features(whole)
