@@ -8,6 +8,8 @@ import numpy as np
 from billwright.llm.kernels.arrays import GOLDEN, LOW_BYTES, Ragged, eight_bytes, ranges, runs
 from billwright.llm.kernels.sorted_runs import common_prefix
 
+_WINDOWS_AT_ONCE = 1 << 16
+
 
 def head_bytes(window: int) -> int:
     """How many bytes of a window follow its anchor at the least."""
@@ -20,17 +22,11 @@ def anchors(texts: Ragged, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     A window chooses the leftmost position of smallest hash that leaves room for a head. That
     depends on its bytes alone, so equal windows have their anchor at the same offset.
     """
-    head = head_bytes(window)
-    choices, windows = window - head + 1, max(len(texts.values) - window + 1, 0)
-    order = eight_bytes(texts.values)[: windows + choices - 1] & LOW_BYTES[min(head, 8)]
-    order *= GOLDEN
-    order &= ~LOW_BYTES[4]
-    order |= np.arange(len(order), dtype=np.uint64)
-    width = 1
-    while step := min(width, choices - width):
-        order = np.minimum(order[:-step], order[step:])
-        width += step
-    chosen = order.astype(np.int32)
+    windows = max(len(texts.values) - window + 1, 0)
+    chosen = np.empty(windows, np.int32)
+    for start in range(0, windows, _WINDOWS_AT_ONCE):
+        stop = start + _WINDOWS_AT_ONCE
+        chosen[start:stop] = start + _choose(texts.values[start : stop + window - 1], window)
     tails = np.minimum(texts.lengths(), window - 1)
     crossing = ranges(texts.offsets[1:] - tails, tails)
     chosen[crossing[crossing < windows]] = -1
@@ -40,6 +36,20 @@ def anchors(texts: Ragged, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return positions, positions - firsts, firsts + counts - 1 + window - positions
 
 
+def _choose(data: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of each whole window of the data."""
+    head = head_bytes(window)
+    order = eight_bytes(data)[: len(data) - head + 1] & LOW_BYTES[min(head, 8)]
+    order *= GOLDEN
+    order &= ~LOW_BYTES[4]
+    order |= np.arange(len(order), dtype=np.uint64)
+    choices, width = window - head + 1, 1
+    while step := min(width, choices - width):
+        order = np.minimum(order[:-step], order[step:])
+        width += step
+    return order.astype(np.int32)
+
+
 def repeated_reach(
     shared: np.ndarray, ahead: np.ndarray, behind: Sequence[bytes], window: int
 ) -> tuple[np.ndarray, np.ndarray]:
