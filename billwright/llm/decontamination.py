@@ -9,7 +9,7 @@ Case, punctuation and spacing are ignored throughout.
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from billwright.llm.jobs.batches import of_texts, once_per_worker, valid_text
 from billwright.llm.jobs.keys import bucket_of, document_key
 from billwright.llm.jobs.steps import stored
-from billwright.llm.kernels.arrays import Ragged, distinct, runs
+from billwright.llm.kernels.arrays import Ragged, distinct, find, runs
 from billwright.llm.kernels.text import WITHOUT_SYMBOLS, phrase_hashes, phrases, word_hashes
 from billwright.llm.kernels.wand import Bm25Index
 
@@ -122,15 +122,14 @@ class _Searcher:
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         words = _words(texts)
-        scores = defaultdict(float)
+        retrieved = defaultdict(dict)
         for row, terms in self._passages(words):
             for entry, score in self._index.search(terms, self._rule.min_score).items():
-                match = row, self._owners[entry]
-                scores[match] = max(scores[match], min(score, 1.0))
+                scores, item = retrieved[row], self._owners[entry]
+                scores[item] = max(scores.get(item, 0.0), min(score, 1.0))
         found = [[] for _ in range(len(texts))]
-        for (row, item), score in sorted(scores.items()):
-            if overlaps := self._verify(item, words[row]):
-                found[row].append((self._ids[item], score, *overlaps))
+        for row, scores in retrieved.items():
+            found[row] = list(self._verified(scores, words[row]))
         return found
 
     def _whole(self, item: int) -> np.ndarray:
@@ -162,13 +161,17 @@ class _Searcher:
             row = int(np.searchsorted(first_passages, passages[start], "right")) - 1
             yield row, numbers[start : start + count]
 
-    def _verify(self, item: int, document: np.ndarray) -> list[float | None] | None:
-        """The overlaps of an item's question and answer with a document, if it has leaked."""
-        rule, whole = self._rule, self._whole(item)
-        run = min(rule.run_words, len(whole))
-        common = np.isin(phrase_hashes(whole, run), phrase_hashes(document, run))
-        covered = np.convolve(common, np.ones(run)) > 0
-        if covered.mean() < rule.min_overlap and covered.sum() < rule.telling_words:
-            return None
-        question, answer = np.split(covered, [len(self._questions[item])])
-        return [part.mean() if len(part) else None for part in (question, answer)]
+    def _verified(self, scores: dict[int, float], document: np.ndarray) -> Iterator[tuple]:
+        """The retrieved items that have leaked: id, score and overlaps of question and answer."""
+        rule = self._rule
+        # A copy of a whole benchmark retrieves every item, so its runs are hashed only once.
+        runs_of = cache(lambda length: distinct(phrase_hashes(document, length)))
+        for item, score in sorted(scores.items()):
+            whole = self._whole(item)
+            run = min(rule.run_words, len(whole))
+            common = find(runs_of(run), phrase_hashes(whole, run)) >= 0
+            covered = np.convolve(common, np.ones(run)) > 0
+            if covered.mean() >= rule.min_overlap or covered.sum() >= rule.telling_words:
+                parts = np.split(covered, [len(self._questions[item])])
+                overlaps = (part.mean() if len(part) else None for part in parts)
+                yield self._ids[item], score, *overlaps

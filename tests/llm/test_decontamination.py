@@ -71,6 +71,12 @@ def test_items_too_large_for_one_index_are_searched_in_several(spark):
     assert leaks(spark, texts, ITEMS * 2, index_bytes=3000) == expected
 
 
+def test_a_copy_of_a_whole_benchmark_leaks_every_item(spark):
+    many = [(n, prose(n, 3 + n % 20), prose(5000 + n, n % 5)) for n in range(1500)]
+    (found,) = leaks(spark, ["\n".join(" ".join(item[1:]) for item in many)], many)
+    assert found == [(n, 1.0, 1.0 if answer else None) for n, _, answer in many]
+
+
 def test_rows_are_judged_whatever_their_ids(spark):
     rows = [(None, ITEMS[0][1]), (None, "clean"), (1, "clean"), *[(1, ITEMS[0][1])] * 2]
     found = find_leaks(documents(spark, rows), items(spark, ITEMS)).collect()
