@@ -22,6 +22,8 @@ from billwright.llm.jobs.steps import result_only, stored
 from billwright.llm.kernels.arrays import Ragged, component_labels, ranges
 
 _VECTORS_AT_ONCE, _VALUES_AT_ONCE = 256, 1 << 20
+# From this share of candidates among a tile's pairs, a matrix product beats gathering each pair.
+_DENSE_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -169,6 +171,18 @@ def _shared_pivots(probes: np.ndarray, members: np.ndarray) -> np.ndarray:
     return lists[probes].sum(axis=1, dtype=np.uint8)
 
 
+def _cosines(
+    left: np.ndarray, right: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
+    """For each pair of candidates, the cosine of ``left[first]`` and ``right[second]``."""
+    if len(first) > _DENSE_SHARE * len(left) * len(right):
+        return (left @ right.T)[first, second]
+    cosines, step = np.zeros(len(first)), _VALUES_AT_ONCE // left.shape[1] + 1
+    for part in (slice(start, start + step) for start in range(0, len(first), step)):
+        cosines[part] = np.einsum("ij,ij->i", left[first[part]], right[second[part]])
+    return cosines
+
+
 def _compare(tile: pa.RecordBatch, cosine: float, index: PivotIndex) -> Columns:
     """Link the vectors of two blocks of one list, or of one block among themselves."""
     ids, copies, homes = (tile[name].to_numpy() for name in ("id", "copies", "home"))
@@ -182,13 +196,10 @@ def _compare(tile: pa.RecordBatch, cosine: float, index: PivotIndex) -> Columns:
     lower = np.where(nearest < pivot, nearest, -1)[:, : index.posted]
     candidates &= _shared_pivots(lower[left], lower[right]) == 0
     first, second = np.nonzero(np.triu(candidates, 1) if low == high else candidates)
-    first, second = left[first], right[second]
 
     units = _unit_vectors(tile["embedding"])
-    near, step = np.zeros(len(first), bool), _VALUES_AT_ONCE // units.shape[1] + 1
-    for part in (slice(start, start + step) for start in range(0, len(first), step)):
-        near[part] = np.einsum("ij,ij->i", units[first[part]], units[second[part]]) >= cosine
-    first, second = first[near], second[near]
+    near = _cosines(units[left], units[right], first, second) >= cosine
+    first, second = left[first[near]], right[second[near]]
     links = np.bincount(first, copies[second], len(ids))
     links += np.bincount(second, copies[first], len(ids))
     roots = ids[component_labels(len(ids), first, second)]
