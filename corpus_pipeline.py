@@ -23,10 +23,13 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the languages named in ``lang``.
 
-    A document is judged by its text alone. One that is null, empty or has no letter goes.
+    A document is judged by its text alone. One that is null, empty or has no letter goes. If
+    ``lang`` teaches no language at all, there is nothing to judge by, and only those go.
     """
-    found = identify_language("text", learn_profiles(docs))
-    return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
+    profiles = learn_profiles(docs)
+    if not profiles.ngrams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(identify_language("text", profiles)["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,6 +47,12 @@ def test_each_stage_takes_out_its_own_kind_of_document(spark):
     assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in results[4])
 
 
+def test_a_corpus_without_language_labels_keeps_its_prose(spark):
+    docs = documents(spark, enumerate([prose(0, 50), "漢字 かな", None, "", "123 !"]))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_folder())
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert stage_by_stage(spark, []) == [[]] * 5
 
