@@ -82,9 +82,17 @@ def number_heavy_rows(
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_index``, counting each key's rows from 0 in the given order."""
-    ordinary, heavy = split_heavy_keys(rows, keys)
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``row_index``, counting each key's rows from 0 in the given order.
+
+    ``counts`` (the keys and ``count``) saves the pass that looks for heavy keys.
+    """
+    ordinary, heavy = split_heavy_keys(rows, keys, counts)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     numbered = ordinary.withColumn("row_index", number.cast("bigint") - 1)
     if heavy is None:
