@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.cluster.partitioning import all_partitions
+from billwright.cluster.scratch import scratch_scope
 from billwright.llm.jobs.batches import Columns, map_groups, of_texts
 from billwright.llm.jobs.keys import bucket_of, join_groups
 from billwright.llm.jobs.steps import result_only, stored
 from billwright.llm.kernels.text import AS_WRITTEN, word_spans
+from billwright.operators.skew import number_rows
 
 # An item's bytes, tokens and number of rows.
 _LOADS = "bytes", "tokens", "size"
@@ -75,22 +77,22 @@ def plan_shards(
     return _with_slots(rows, shards).select(*rows.columns, "slot")
 
 
+@scratch_scope()
 def write_shards(documents: DataFrame, plan: DataFrame, folder: str) -> None:
     """Write documents as planned: Parquet in a new folder per shard, its files in slot order.
 
-    The plan's ``shard`` and ``slot`` replace any columns of those names.
+    The plan's ``shard`` and ``slot`` replace any columns of those names. Rows that agree in id and
+    text take that key's slots one each, and a mass of them is shared among many tasks.
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     contents = documents.drop("shard", "slot").select(
         F.struct("doc_id", checksum.alias("text_crc32")).alias("key"), F.struct("*").alias("row")
     )
     slots = plan.select(F.struct("doc_id", "text_crc32").alias("key"), "shard", "slot")
-    # Rows that agree in id and text take that key's slots one each.
-    contents, slots = (
-        rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(order)))
-        for rows, order in ((contents, F.col("row").cast("string")), (slots, "slot"))
-    )
-    ordered = slots.join(contents, ["key", "copy"]).select("row.*", "shard", "slot")
+    repeated = stored(slots.groupBy("key").count().where(F.col("count") > 1))
+    contents = number_rows(contents, ["key"], [F.xxhash64(F.col("row").cast("string"))], repeated)
+    slots = number_rows(slots, ["key"], ["shard", "slot"], repeated)
+    ordered = slots.join(contents, ["key", "row_index"]).select("row.*", "shard", "slot")
     ordered.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from billwright.llm import queries
 from billwright.llm.sharding import pack, plan_shards, write_shards
+from billwright.operators.skew import MAX_GROUP_ROWS_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, sample_column
+from tests.support import shuffle_reads
 
 QUERY = queries.balanced_shards
 
@@ -62,6 +64,21 @@ def test_odd_rows_are_planned_and_written(spark, tmp_path):
     assert in_order(written.select(*places).collect()) == in_order(plan.select(*places).collect())
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_written_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "50")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    rows = [(n, prose(n, 40)) if n % 3 else (None, None) for n in range(6000)]
+    docs, folder = documents(session, rows), str(tmp_path / "shards")
+    plan = plan_shards(docs, 4, F.length("text"))
+    assert max(shuffle_reads(session, lambda: write_shards(docs, plan, folder))) < 1000
+
+    written = session.read.parquet(folder)
+    assert in_order(written.select("doc_id", "text").collect()) == in_order(rows)
+    assert_gapless(written.select("shard", "slot").toPandas())
+
+
 def test_an_empty_table_has_an_empty_plan(spark):
     assert plan_shards(documents(spark, []), 3).collect() == []
 
