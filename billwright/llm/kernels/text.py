@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,15 @@ LOWER_CASE = bytes.maketrans(_UPPER + _WHITESPACE, _LOWER + b" " * len(_WHITESPA
 WITHOUT_SYMBOLS = bytes.maketrans(_SYMBOLS, b" " * len(_SYMBOLS))
 
 _GOLDEN_32 = GOLDEN >> 32
+_SECTION_SIZE = 1 << 18
 _WORD_END = re.compile(rb"\s|\Z")
 
 
-def sections(texts: pa.Array, size: int = 1 << 18) -> Iterator[pa.Array]:
+def sections(texts: pa.Array, size: int = _SECTION_SIZE) -> Iterator[pa.Array]:
     """A batch whole or, if it is one long text, in sections of about ``size`` bytes.
 
-    No word is split, so the sections together have just the words and n-grams of the text, and
-    the arrays that are derived from them stay small however long the text is.
+    No word is split, so the sections together have just the words of the text, and the arrays that
+    are derived from them stay small however long the text is.
     """
     data, start = Ragged.of_bytes(texts).values, 0
     if len(texts) > 1 or len(data) <= size:
@@ -80,12 +81,7 @@ def phrases(words: Ragged, length: int) -> Ragged:
 
 def characters(texts: pa.Array, fold: Callable[[str], str]) -> Ragged:
     """The code points of each text between two spaces, after ``fold`` replaced each character."""
-    padded = [f" {text} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    present = [*range(256), *distinct(points[points > 255]).tolist()]
-    table = np.zeros(present[-1] + 1, np.uint32)
-    table[present] = [ord(fold(chr(point))) for point in present]
-    return Ragged.of_lengths(table.take(points), [len(text) for text in padded])
+    return _code_points([f" {text} " for text in texts.to_pylist()], fold)
 
 
 def character_ngrams(points: Ragged, length: int) -> Ragged:
@@ -104,3 +100,30 @@ def character_ngrams(points: Ragged, length: int) -> Ragged:
         inside[:count] = np.all([filled[at : at + count] for at in range(1, length - 1)], axis=0)
     counts = np.add.reduceat(inside, points.offsets[:-1], dtype=np.int32)
     return Ragged.of_lengths(hashes[inside[:count]], counts)
+
+
+def ngram_sections(
+    texts: pa.Array, fold: Callable[[str], str], lengths: Sequence[int], size: int = _SECTION_SIZE
+) -> Iterator[list[Ragged]]:
+    """``character_ngrams`` of each length: for a batch at once, for one long text in sections.
+
+    A section has the n-grams that start within ``size`` characters. It may end inside a word, so a
+    script without spaces or an encoded blob needs no more memory than prose.
+    """
+    if len(texts) != 1:
+        points = characters(texts, fold)
+        yield [character_ngrams(points, length) for length in lengths]
+        return
+    padded = f" {texts[0].as_py()} "
+    for start in range(0, len(padded), size):
+        points = _code_points([padded[start : start + size + max(lengths) - 1]], fold).values
+        reaches = ((points[: size + length - 1], length) for length in lengths)
+        yield [character_ngrams(Ragged.of_lengths(own, [len(own)]), n) for own, n in reaches]
+
+
+def _code_points(strings: list[str], fold: Callable[[str], str]) -> Ragged:
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    present = [*range(256), *distinct(points[points > 255]).tolist()]
+    table = np.zeros(present[-1] + 1, np.uint32)
+    table[present] = [ord(fold(chr(point))) for point in present]
+    return Ragged.of_lengths(table.take(points), [len(each) for each in strings])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billwright.llm.jobs.batches import Columns, map_batches, of_texts, slices, valid_text
 from billwright.llm.kernels.arrays import Ragged, distinct, find, ranges, runs
-from billwright.llm.kernels.text import character_ngrams, characters, sections
+from billwright.llm.kernels.text import ngram_sections
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -98,13 +98,12 @@ def _letter_or_space(character: str) -> str:
 
 def _ngram_counts(texts: pa.Array, owners: np.ndarray, longest: int) -> _Counts:
     """The n-grams of each owner's texts. Memory follows the distinct n-grams of a long one."""
-    return reduce(_added, (_section_counts(each, owners, longest) for each in sections(texts)))
+    sections = ngram_sections(texts, _letter_or_space, range(1, longest + 1))
+    return reduce(_added, (_section_counts(ngrams, owners) for ngrams in sections))
 
 
-def _section_counts(texts: pa.Array, owners: np.ndarray, longest: int) -> _Counts:
-    letters = characters(texts, _letter_or_space)
+def _section_counts(ngrams: list[Ragged], owners: np.ndarray) -> _Counts:
     owners = owners.astype(np.uint64) << 32
-    ngrams = (character_ngrams(letters, length) for length in range(1, longest + 1))
     keys = np.concatenate([np.repeat(owners, each.lengths()) | each.values for each in ngrams])
     keys.sort()
     starts, counts = runs(keys)

@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 from billwright.llm.jobs.batches import Columns, map_groups, of_texts, slices, valid_text
 from billwright.llm.jobs.keys import bucket_of
 from billwright.llm.kernels.arrays import Ragged, mix
-from billwright.llm.kernels.text import (
-    AS_WRITTEN,
-    character_ngrams,
-    characters,
-    sections,
-    word_hashes,
-)
+from billwright.llm.kernels.text import AS_WRITTEN, ngram_sections, word_hashes
 
 NGRAM_LENGTHS = (3, 4)
 
@@ -116,10 +110,8 @@ def _features(texts: pa.Array, bucket_bits: int) -> Iterator[Ragged]:
     # Hashing a pair by its difference gives all stutters one vector, whichever word is repeated.
     for hashes in words.values, words.values - previous:
         yield Ragged((mix(hashes) >> (64 - bucket_bits)).astype(np.uint32), words.offsets)
-    for section in sections(texts):
-        points = characters(section, _space_or_same)
-        for length in NGRAM_LENGTHS:
-            ngrams = character_ngrams(points, length)
+    for section in ngram_sections(texts, _space_or_same, NGRAM_LENGTHS):
+        for ngrams in section:
             yield Ragged(ngrams.values >> (32 - bucket_bits), ngrams.offsets)
 
 

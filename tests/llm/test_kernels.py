@@ -18,6 +18,7 @@ from billwright.llm.kernels.text import (
     LOWER_CASE,
     character_ngrams,
     characters,
+    ngram_sections,
     sections,
     word_hashes,
 )
@@ -150,3 +151,14 @@ def test_sections_hold_just_the_words_and_ngrams_of_their_text(parts, size, leng
     for features in words, ngrams:
         in_sections = itertools.chain.from_iterable(map(features, sections(whole, size)))
         assert list(in_sections) == features(whole)
+
+
+@unhurried
+@given(texts, st.integers(1, 20))
+def test_sections_cut_inside_words_hold_each_ngram_once(parts, size):
+    whole, lengths = pa.array(["".join(parts)]), (1, 2, 3, 4)
+    by_length = zip(*ngram_sections(whole, str, lengths, size))
+    for length, found in zip(lengths, by_length, strict=True):
+        expected = character_ngrams(characters(whole, str), length).values
+        assert np.concatenate([each[0] for each in found]).tolist() == expected.tolist()
+        assert max(len(each.values) for each in found) <= size
