@@ -1,19 +1,28 @@
 """The steps of a long job, kept in the shared folder so that losing an executor loses none."""
 
+import json
+import logging
+import uuid
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from billwright.cluster.filesystem import Folder
 from billwright.cluster.scratch import scratch_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
+RECEIPT = "finished.json"
+
+_TABLE = "rows"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, free the shuffle files that this took, and read the rows back."""
     spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/{_TABLE}"
     before = spark.conf.get(_FREE_SHUFFLES, None)
     spark.conf.set(_FREE_SHUFFLES, before or "true")
     try:
@@ -34,3 +43,26 @@ def result_only(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return stored(job(rows, *args, **kwargs), folder)
 
     return run
+
+
+def run_once(
+    spark: SparkSession, job: Callable[[DataFrame], DataFrame], source: str, folder: str
+) -> str:
+    """The path of what a job makes of the Parquet table ``source``. It outlasts the application.
+
+    Each attempt writes under a new name in ``folder``, and the one that finishes leaves a receipt
+    with its number of rows. The job isn't run if there is one, and fails if that is for another
+    source. Nothing is overwritten or removed, and the source is taken not to change.
+    """
+    target, source = Folder(spark, folder), Folder(spark, source).qualified
+    if not target.has(RECEIPT):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        with scratch_scope():
+            rows = stored(job(spark.read.parquet(source)), f"{folder}/{attempt}").count()
+        receipt = {"source": source, "table": f"{attempt}/{_TABLE}", "rows": rows}
+        target.create_text(RECEIPT, json.dumps(receipt))
+    receipt = json.loads(target.read_text(RECEIPT))
+    if receipt["source"] != source:
+        raise FileExistsError(f"{folder} was made from {receipt['source']}, not from {source}")
+    log.info("%s holds %d rows", folder, receipt["rows"])
+    return f"{folder}/{receipt['table']}"

@@ -5,12 +5,17 @@ All but the last return documents with the columns that they were given, whateve
 Rows equal in id and text count as one document and share its fate. An empty table stays empty.
 """
 
+import argparse
+import logging
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.cluster.session import build_session
 from billwright.llm import bpe
 from billwright.llm.decontamination import find_leaks, split_last_sentence
-from billwright.llm.jobs.steps import result_only, stored
+from billwright.llm.jobs.steps import result_only, run_once, stored
 from billwright.llm.language_id import identify_language, learn_profiles
 from billwright.llm.line_dedup import dedup_lines
 from billwright.llm.minhash import near_duplicates
@@ -81,6 +86,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
 
 
+def resume(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's table in ``output`` and skip those already there.
+
+    After a stop, the same call does only what is left. Changed input needs a new ``output``.
+    """
+    table = f"{sf_dir}/documents.parquet"
+    for name, stage in STAGES:
+        table = run_once(spark, partial(stage, spark, sf_dir=sf_dir), table, f"{output}/{name}")
+    return spark.read.parquet(table)
+
+
+def main() -> None:
+    """Prepare a corpus from the command line, or go on with one that was stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="shared folder that gets a folder for each stage")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("billwright").setLevel(logging.INFO)
+    resume(build_session(), arguments.tables, arguments.output)
+
+
 @result_only
 def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     *filters, last = (stage for _, stage in STAGES)
@@ -98,3 +125,7 @@ def _unpacked(packed: DataFrame, like: DataFrame, **changes: Column) -> DataFram
     changes["text"] = F.col("text")
     columns = (changes.get(name, F.col("others")[name]).alias(name) for name in like.columns)
     return packed.select(*columns)
+
+
+if __name__ == "__main__":
+    main()

@@ -47,6 +47,30 @@ def test_each_stage_takes_out_its_own_kind_of_document(spark):
     assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in results[4])
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    calls, output = [], str(tmp_path / "prepared")
+
+    def even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def small(spark, docs, sf_dir):
+        calls.append("small")
+        # Made up for the test: the first attempt fails while it writes.
+        return docs.where("doc_id < 5" if len(calls) > 2 else "raise_error('stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("small", small)])
+    documents(spark, enumerate("abcdefgh")).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.resume(spark, str(tmp_path), output)
+    for _ in range(2):
+        found = corpus_pipeline.resume(spark, str(tmp_path), output).collect()
+        assert sorted(row.doc_id for row in found) == [0, 2, 4]
+    assert calls == ["even", "small", "small"]
+    with pytest.raises(FileExistsError, match="was made from"):
+        corpus_pipeline.resume(spark, sample_folder(), output)
+
+
 def test_a_corpus_without_language_labels_keeps_its_prose(spark):
     docs = documents(spark, enumerate([prose(0, 50), "漢字 かな", None, "", "123 !"]))
     kept = corpus_pipeline.keep_known_languages(spark, docs, sample_folder())
