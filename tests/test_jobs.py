@@ -1,6 +1,7 @@
 """The batch jobs: what they store, and that they can be stopped and repeated."""
 
 import csv
+import gzip
 import logging
 from dataclasses import replace
 from pathlib import Path
@@ -25,7 +26,14 @@ ROWS = [
 
 def csv_rows(folder):
     files = sorted(Path(folder).glob("part-*"))
-    return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    texts = (gzip.decompress(file.read_bytes()).decode() for file in files)
+    return [row for text in texts for row in csv.DictReader(text.splitlines())]
+
+
+def stored_share(table):
+    """The size of a CSV table's files as a share of the size of their text."""
+    files = [file.read_bytes() for each in table.folders() for file in Path(each).glob("part-*")]
+    return sum(map(len, files)) / sum(len(gzip.decompress(file)) for file in files)
 
 
 def assert_ordered(rows, *columns):
@@ -169,3 +177,9 @@ def test_sizes_of_the_marts_and_triggered_alerts_are_reported(spark, warehouse,
     stages.raise_alerts(frame(spark, forecasts, schemas.FORECASTS), warehouse)
     assert "daily_costs holds 2 rows" in caplog.text and "resources holds 1 rows" in caplog.text
     assert "Budget alert for acme in 2024-01: $30.00 forecast, overage 200.0%" in caplog.text
+
+
+def test_a_refresh_stores_both_stages_compressed(spark, warehouse):
+    refresh.full_refresh(frame(spark, ROWS), warehouse, "run", only=["clean", "features"])
+    assert stored_share(warehouse[datasets.BILLING_CLEAN]) < 0.25
+    assert stored_share(warehouse[datasets.BILLING_FEATURES]) < 0.25
