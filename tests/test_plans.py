@@ -11,11 +11,11 @@ from billwright.cluster.scratch import materialise
 from billwright.operators import filters, marts
 from billwright.operators.anomaly.vectors import latest_vectors
 from billwright.operators.features import build_features
-from billwright.plans import incremental
-from billwright.queries.common import cleaned
+from billwright.plans import datasets, incremental, refresh
+from billwright.queries.common import cleaned, exported
 from billwright.queries.registry import all_queries
 from billwright.sources.warehouse import Warehouse
-from tests.support import frame, shuffle_reads, update, values
+from tests.support import assert_same_rows, frame, shuffle_reads, update, values
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +134,12 @@ def test_rows_are_split_exactly_by_few_keys_or_many(unaided, monkeypatch, broadc
     matched, others = filters.split_matching(rows, unaided.range(500).toDF("key"), ["key"])
     assert sorted(values(matched, "key")) == [0] * 3_000 + [n for n in range(500) if n % 3]
     assert sorted(values(others, "key")) == [n for n in range(500, 9_000) if n % 3]
+
+
+def test_a_current_feature_stage_becomes_a_ledger_without_a_shuffle(unaided, tables, tmp_path):
+    warehouse, billing = Warehouse(unaided, str(tmp_path)), cleaned(unaided, tables)
+    refresh.full_refresh(exported(unaided, tables), warehouse, "run", ["clean", "features"], False)
+    shuffled = shuffle_reads(unaided, lambda: incremental._convert_stages(warehouse))
+    assert sum(shuffled) == billing.count()
+    ledger = warehouse[datasets.FEATURE_LEDGER].read()
+    assert_same_rows(ledger.drop(*schemas.UPDATE_STAMP), build_features(billing))
