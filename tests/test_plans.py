@@ -143,3 +143,12 @@ def test_a_current_feature_stage_becomes_a_ledger_without_a_shuffle(unaided, tab
     assert sum(shuffled) == billing.count()
     ledger = warehouse[datasets.FEATURE_LEDGER].read()
     assert_same_rows(ledger.drop(*schemas.UPDATE_STAMP), build_features(billing))
+
+
+def test_a_stored_table_is_published_again_without_a_shuffle(spark, tables, warehouse):
+    table, rows = warehouse[datasets.RESOURCES], marts.resource_dimension(cleaned(spark, tables))
+    table.replace(rows)
+    first, again = table.folders(), (table.dataset, table.read())
+    assert sum(shuffle_reads(spark, lambda: warehouse.publish(again, arranged=True))) == 0
+    assert table.superseded() == first
+    assert_same_rows(table.read(), rows)
