@@ -14,6 +14,7 @@ from billwright.operators.features import build_features
 from billwright.plans import datasets, incremental, refresh
 from billwright.queries.common import cleaned, exported
 from billwright.queries.registry import all_queries
+from billwright.sources import csv_tables
 from billwright.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, shuffle_reads, update, values
 
@@ -152,3 +153,18 @@ def test_a_stored_table_is_published_again_without_a_shuffle(spark, tables, ware
     assert sum(shuffle_reads(spark, lambda: warehouse.publish(again, arranged=True))) == 0
     assert table.superseded() == first
     assert_same_rows(table.read(), rows)
+
+
+def assert_compilable(rows, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8_000
+
+
+def test_the_code_that_reads_a_csv_stage_can_be_compiled(unaided, tables, tmp_path, capsys):
+    path, billing = str(tmp_path / "stage"), cleaned(unaided, tables)
+    csv_tables.write_csv(billing, path)
+    stage = csv_tables.read_csv(unaided, path, schemas.BILLING_CLEAN, multiline=True)
+    assert_compilable(stage, capsys)
+    assert_same_rows(stage, billing)
