@@ -183,3 +183,11 @@ def test_a_refresh_stores_both_stages_compressed(spark, warehouse):
     refresh.full_refresh(frame(spark, ROWS), warehouse, "run", only=["clean", "features"])
     assert stored_share(warehouse[datasets.BILLING_CLEAN]) < 0.25
     assert stored_share(warehouse[datasets.BILLING_FEATURES]) < 0.25
+
+
+def test_the_feature_job_stores_headered_compressed_csv(spark, warehouse):
+    stages.derive_features(cleaned(spark, ROWS), warehouse)
+    table = warehouse[datasets.BILLING_FEATURES]
+    rows = csv_rows(*table.folders())
+    assert len(rows) == len(ROWS) and list(rows[0]) == list(schemas.BILLING_FEATURES)
+    assert stored_share(table) < 0.25
