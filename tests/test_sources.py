@@ -207,3 +207,10 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_exports_are_not_opened_again_once_their_lines_are_read(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(as_csv([bill()]))
+    parsed = billing_csv.parse_exports(spark, str(tmp_path))
+    assert not any(file.endswith("export.csv") for file in parsed.inputFiles())
+    assert_same_rows(parsed.select(*schemas.BILLING_RAW), frame(spark, [bill()]))
