@@ -14,7 +14,7 @@ from billwright.operators.features import build_features
 from billwright.plans import datasets, incremental, refresh
 from billwright.queries.common import cleaned, exported
 from billwright.queries.registry import all_queries
-from billwright.sources import csv_tables
+from billwright.sources import billing_csv, csv_tables
 from billwright.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, shuffle_reads, update, values
 
@@ -168,3 +168,9 @@ def test_the_code_that_reads_a_csv_stage_can_be_compiled(unaided, tables, tmp_pa
     stage = csv_tables.read_csv(unaided, path, schemas.BILLING_CLEAN, multiline=True)
     assert_compilable(stage, capsys)
     assert_same_rows(stage, billing)
+
+
+def test_the_code_that_reads_csv_exports_can_be_compiled(unaided, tables, tmp_path, capsys):
+    path = str(tmp_path / "exports")
+    csv_tables.write_csv(exported(unaided, tables), path)
+    assert_compilable(billing_csv.read_billing_csv(unaided, path, multiline=True), capsys)
