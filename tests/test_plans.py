@@ -174,3 +174,8 @@ def test_the_code_that_reads_csv_exports_can_be_compiled(unaided, tables, tmp_pa
     path = str(tmp_path / "exports")
     csv_tables.write_csv(exported(unaided, tables), path)
     assert_compilable(billing_csv.read_billing_csv(unaided, path, multiline=True), capsys)
+
+
+def test_the_shuffle_for_features_carries_only_the_billing_columns(spark, tables, plan_of):
+    plan = plan_of(build_features(cleaned(spark, tables)))
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == [str(len(schemas.BILLING_CLEAN))]
