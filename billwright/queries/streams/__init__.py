@@ -6,8 +6,9 @@ from billwright import schemas
 from billwright.cluster.session import run_together
 from billwright.operators.anomaly.model import detect_anomalies
 from billwright.operators.anomaly.vectors import current_vectors
+from billwright.operators.cleaning import clean_billing
 from billwright.plans import datasets
-from billwright.queries.common import cleaned, open_warehouse
+from billwright.queries.common import cleaned, exported, open_warehouse
 from billwright.sources.inputs import read_input, read_rate_cards
 from billwright.streaming import billing, updates, uploads
 from billwright.streaming.runner import drain, replay
@@ -67,7 +68,7 @@ def stream_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
     warehouse, history = open_warehouse(spark), cleaned(spark, tables)
 
     def train() -> None:
-        _, model = detect_anomalies(current_vectors(history))
+        _, model = detect_anomalies(current_vectors(exported(spark, tables), clean_billing))
         warehouse[datasets.ANOMALY_MODEL].replace(model.to_frame(spark))
 
     messages, *_ = run_together(

@@ -179,3 +179,16 @@ def test_the_code_that_reads_csv_exports_can_be_compiled(unaided, tables, tmp_pa
 def test_the_shuffle_for_features_carries_only_the_billing_columns(spark, tables, plan_of):
     plan = plan_of(build_features(cleaned(spark, tables)))
     assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == [str(len(schemas.BILLING_CLEAN))]
+
+
+def test_a_large_sieve_is_put_together_by_several_tasks(unaided):
+    keys, counts = 300_000, []
+    passed = unaided.range(2 * keys).where(filters.sieve(unaided.range(keys), ["id"]))
+    totals = passed.agg(F.count_if(F.col("id") < keys), F.count_if(F.col("id") >= keys))
+    assert max(shuffle_reads(unaided, lambda: counts.extend(totals.first()))) < 0.7 * keys
+    assert counts[0] == keys and counts[1] < keys / 50
+
+
+def test_ordinary_resources_become_vectors_in_one_aggregation(spark, tables, plan_of):
+    plan = plan_of(latest_vectors(cleaned(spark, tables)))
+    assert (count("Exchange", plan), count("Sort", plan), count("HashAggregate", plan)) == (1, 1, 2)
