@@ -11,7 +11,7 @@ from billwright.cluster.scratch import materialise
 from billwright.operators import filters, marts
 from billwright.operators.anomaly.vectors import latest_vectors
 from billwright.operators.features import build_features
-from billwright.plans import datasets, incremental, refresh
+from billwright.plans import datasets, incremental, refresh, stages
 from billwright.queries.common import cleaned, exported
 from billwright.queries.registry import all_queries
 from billwright.sources import billing_csv, csv_tables
@@ -192,3 +192,10 @@ def test_a_large_sieve_is_put_together_by_several_tasks(unaided):
 def test_ordinary_resources_become_vectors_in_one_aggregation(spark, tables, plan_of):
     plan = plan_of(latest_vectors(cleaned(spark, tables)))
     assert (count("Exchange", plan), count("Sort", plan), count("HashAggregate", plan)) == (1, 1, 2)
+
+
+def test_the_reporting_job_publishes_daily_costs_without_shuffling_them(spark, tables, warehouse):
+    features, only = materialise(build_features(cleaned(spark, tables))), [datasets.DAILY_COSTS]
+    shuffled = shuffle_reads(spark, lambda: stages.publish_marts(features, warehouse, only=only))
+    assert sum(shuffled) < 0.01 * features.count()
+    assert_same_rows(warehouse[datasets.DAILY_COSTS].read(), marts.daily_costs(features))
