@@ -5,7 +5,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.cluster.scratch import materialise
 from billwright.operators import marts
 from billwright.plans import datasets, refresh, serving, stages
 from billwright.queries.common import cleaned, feature_stage, featured, open_warehouse, published
@@ -19,9 +18,9 @@ def resource_dimension(spark: SparkSession, tables: str, output: str | None = No
 
 def daily_costs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish daily costs and signals for lookups by date, resource and company."""
-    # Stored first, or sampling them for the table's sort would run the windows a second time.
-    rows = materialise(marts.daily_costs(featured(spark, tables)))
-    return published(datasets.DAILY_COSTS, rows, output)
+    table = open_warehouse(spark, output)[datasets.DAILY_COSTS]
+    table.replace_in_runs(marts.daily_costs(featured(spark, tables)))
+    return table.read()
 
 
 def monthly_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -199,3 +200,26 @@ def test_the_reporting_job_publishes_daily_costs_without_shuffling_them(spark, t
     shuffled = shuffle_reads(spark, lambda: stages.publish_marts(features, warehouse, only=only))
     assert sum(shuffled) < 0.01 * features.count()
     assert_same_rows(warehouse[datasets.DAILY_COSTS].read(), marts.daily_costs(features))
+
+
+def test_daily_costs_take_only_the_shuffle_of_the_features(spark, tables):
+    shuffled = shuffle_reads(spark, lambda: all_queries()["daily_costs"](spark, tables))
+    assert 0 < sum(shuffled) < 1.1 * cleaned(spark, tables).count()
+
+
+def test_lookups_in_a_sorted_run_skip_most_of_its_rows(unaided, tmp_path):
+    rows = unaided.range(91 * 2_000, numPartitions=1).selectExpr(
+        "date_add(DATE '2024-01-01', int(id % 91)) AS date",
+        "concat('res-', id DIV 91) AS resource_id",
+        "concat('c', id DIV 91) AS company",
+    )
+    rows = rows.withColumns({"year": F.year("date"), "month": F.month("date")})
+    dataset = replace(datasets.DAILY_COSTS, schema=dict(rows.dtypes))
+    table = Warehouse(unaided, str(tmp_path))[dataset]
+    table.replace_in_runs(rows)
+    lookups = {"date = '2024-02-10'": 2_000, "company = 'c44'": 91, "resource_id = 'res-44'": 91}
+    for condition, matches in lookups.items():
+        found = table.read().where(condition)
+        assert len(found.collect()) == matches
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < scan.metrics().apply("numOutputRows").value() < 0.5 * 91 * 2_000
