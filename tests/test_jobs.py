@@ -191,3 +191,9 @@ def test_the_feature_job_stores_headered_compressed_csv(spark, warehouse):
     rows = csv_rows(*table.folders())
     assert len(rows) == len(ROWS) and list(rows[0]) == list(schemas.BILLING_FEATURES)
     assert stored_share(table) < 0.25
+
+
+def test_the_cleaning_job_stores_compressed_csv_that_reads_back_unchanged(spark, warehouse):
+    stages.clean(frame(spark, ROWS), warehouse)
+    assert stored_share(warehouse[datasets.BILLING_CLEAN]) < 0.25
+    assert_same_rows(warehouse[datasets.BILLING_CLEAN].read(), cleaned(spark, ROWS))
