@@ -197,3 +197,10 @@ def test_the_cleaning_job_stores_compressed_csv_that_reads_back_unchanged(spark,
     stages.clean(frame(spark, ROWS), warehouse)
     assert stored_share(warehouse[datasets.BILLING_CLEAN]) < 0.25
     assert_same_rows(warehouse[datasets.BILLING_CLEAN].read(), cleaned(spark, ROWS))
+
+
+def test_provider_extracts_are_compressed(spark, warehouse):
+    extracts = warehouse[datasets.PROVIDER_EXTRACTS]
+    extracts.replace(cleaned(spark, ROWS))
+    assert stored_share(extracts) < 0.25
+    assert_same_rows(extracts.read(), cleaned(spark, ROWS))
