@@ -83,6 +83,13 @@ def months_needed(index: DataFrame, wanted: Column) -> DataFrame:
     return index.withColumn("_needed", is_seen_from(wanted)).where("_needed").drop("_needed")
 
 
+def last_frame_months(index: DataFrame) -> DataFrame:
+    """The rows of the month index that the frames of each resource's last row cover."""
+    backwards = Window.partitionBy("resource_id").orderBy(F.desc("year"), F.desc("month"))
+    walked = index.withColumn("_later_rows", F.sum("rows").over(backwards) - F.col("rows"))
+    return walked.where(F.col("_later_rows") <= LOOKBACK_ROWS).drop("_later_rows")
+
+
 def _within_reach(marked: Column, *order: Column) -> Column:
     # Days are counted rather than rows: a day has at least one row even after it is restated.
     walk = Window.partitionBy("resource_id").orderBy(*order)

@@ -8,13 +8,16 @@ state function, these reduce a heavy resource's rows before the shuffle and stay
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from billwright.cluster.scratch import materialise
 from billwright.operators import spend, waste
 from billwright.operators.cleaning import clean_billing
-from billwright.operators.features import current_signals
-from billwright.operators.filters import having
+from billwright.operators.features import RESOURCE_MONTH, current_signals
+from billwright.operators.filters import sieve
 from billwright.operators.forecast.budget import actual_breaches
 from billwright.operators.forecast.series import company_series
+from billwright.operators.lookback import last_frame_months, month_index
 from billwright.plans import datasets
+from billwright.schemas import BILLING_RAW, require_columns
 from billwright.sources.warehouse import Warehouse
 from billwright.streaming.runner import maintain
 
@@ -45,11 +48,17 @@ def track_resource_signals(raw: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Keep each resource's latest rolling costs and waste signals current."""
 
     def advance(rows: DataFrame, tag: str) -> None:
-        table = warehouse[datasets.RESOURCE_SIGNALS]
-        table.upsert(rows, ["resource_id"], tag, lambda known: current_signals(rows, known))
-
-    billing = having(clean_billing(raw), "resource_id")
-    return maintain("resource_signals", billing, warehouse, advance)
+        billing = clean_billing(rows)
+        index = materialise(month_index(billing))
+        counts = index.selectExpr("resource_id", "rows AS rows_seen")
+        # Earlier months only count as rows, so their other columns are never cleaned or sorted.
+        latest = billing.where(sieve(last_frame_months(index), RESOURCE_MONTH, index.count()))
+        warehouse[datasets.RESOURCE_SIGNALS].upsert(
+            counts, ["resource_id"], tag, lambda known: current_signals(latest, known, counts)
+        )
+
+    checked = require_columns(raw, BILLING_RAW, "raw billing")
+    return maintain("resource_signals", checked, warehouse, advance)
 
 
 def track_zombie_episodes(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -11,7 +11,8 @@ from billwright import schemas
 from billwright.cluster.scratch import materialise
 from billwright.operators import filters, marts
 from billwright.operators.anomaly.vectors import latest_vectors
-from billwright.operators.features import build_features
+from billwright.operators.features import RESOURCE_MONTH, build_features, current_signals
+from billwright.operators.lookback import last_frame_months, month_index
 from billwright.plans import datasets, incremental, refresh, stages
 from billwright.queries.common import cleaned, exported
 from billwright.queries.registry import all_queries
@@ -223,3 +224,13 @@ def test_lookups_in_a_sorted_run_skip_most_of_its_rows(unaided, tmp_path):
         assert len(found.collect()) == matches
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert 0 < scan.metrics().apply("numOutputRows").value() < 0.5 * 91 * 2_000
+
+
+def test_current_signals_need_only_the_last_months_and_no_sliding_frame(spark, tables, plan_of):
+    billing = materialise(cleaned(spark, tables))
+    index = month_index(billing)
+    latest = materialise(billing.join(last_frame_months(index), RESOURCE_MONTH, "left_semi"))
+    assert latest.count() < 0.5 * billing.count()
+    signals = current_signals(latest, counts=index.selectExpr("resource_id", "rows AS rows_seen"))
+    assert count("Window", plan_of(signals)) == 1
+    assert_same_rows(signals.drop("tail"), current_signals(billing).drop("tail"), tolerance=0)
