@@ -15,7 +15,17 @@ from billwright.operators import marts
 from billwright.operators.features import build_features
 from billwright.plans import datasets, incremental, refresh, stages
 from billwright.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, bill, cleaned, day, fail_once, frame, update, values
+from tests.support import (
+    assert_same_rows,
+    bill,
+    cleaned,
+    day,
+    fail_once,
+    frame,
+    shuffle_reads,
+    update,
+    values,
+)
 
 ROWS = [
     bill(n, resource_id=f"res-{r}", company=[None, "b", "a"][r % 3], cost_usd=float(r + n % 7) - 1)
@@ -204,3 +214,11 @@ def test_provider_extracts_are_compressed(spark, warehouse):
     extracts.replace(cleaned(spark, ROWS))
     assert stored_share(extracts) < 0.25
     assert_same_rows(extracts.read(), cleaned(spark, ROWS))
+
+
+def test_forecasts_are_published_without_shuffling_their_rows(spark, warehouse):
+    billing = cleaned(spark, [bill(n, company=f"c{c}") for n in range(3) for c in range(10)])
+    shuffled = sum(shuffle_reads(spark, lambda: stages.forecast(billing, warehouse)))
+    forecasts = warehouse[datasets.FORECASTS].read()
+    assert forecasts.count() == 930 and 0 < shuffled < 930 / 4
+    assert_same_rows(warehouse[datasets.FORECASTS_CSV].read(), forecasts, tolerance=0)
