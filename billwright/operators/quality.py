@@ -7,7 +7,9 @@ from billwright.cluster.scratch import materialise
 from billwright.functions import exact, signals
 from billwright.functions.values import UNKNOWN, or_else
 from billwright.operators.cleaning import clean_billing
-from billwright.operators.filters import having, matching
+from billwright.operators.features import RESOURCE_MONTH
+from billwright.operators.filters import having, matching, sieve
+from billwright.operators.lookback import month_index
 from billwright.schemas import BILLING_RAW
 
 _PROFILED = {name: kind for name, kind in BILLING_RAW.items() if name != "date"}
@@ -45,17 +47,19 @@ def quality_profile(raw: DataFrame) -> DataFrame:
 def duplicate_charges(billing: DataFrame) -> DataFrame:
     """Resource-days billed more than once, and the cost beyond their largest single charge.
 
-    They are found from three columns; whole rows are compared only for those few days.
+    Only a month with more rows than billed days can hold one, so only those months are grouped by
+    day, from three columns. Whole rows are compared only for the few days found.
     """
     day = ["resource_id", "date"]
-    charges = having(billing, "resource_id").groupBy(*day)
-    charges = charges.agg(
+    months = materialise(month_index(billing).where("rows > days").select(*RESOURCE_MONTH))
+    suspects = having(billing, "resource_id").where(sieve(months, RESOURCE_MONTH))
+    charges = suspects.groupBy(*day).agg(
         F.count("*").alias("row_count"),
         exact.total("cost_usd").alias("cost"),
         F.coalesce(F.max("cost_usd"), F.lit(0.0)).alias("largest"),
     )
     repeated = materialise(charges.where("row_count > 1"))
-    variants = matching(billing, repeated, day).select(*BILLING_RAW).distinct()
+    variants = matching(suspects, repeated, day).select(*BILLING_RAW).distinct()
     return repeated.join(variants.groupBy(*day).count(), day).select(
         *day,
         "row_count",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billwright import schemas
 from billwright.cluster.scratch import materialise
-from billwright.operators import filters, marts
+from billwright.operators import cleaning, filters, marts, quality
 from billwright.operators.anomaly.vectors import latest_vectors
 from billwright.operators.features import RESOURCE_MONTH, build_features, current_signals
 from billwright.operators.lookback import last_frame_months, month_index
@@ -18,7 +18,7 @@ from billwright.queries.common import cleaned, exported
 from billwright.queries.registry import all_queries
 from billwright.sources import billing_csv, csv_tables
 from billwright.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, shuffle_reads, update, values
+from tests.support import assert_same_rows, bill, day, frame, shuffle_reads, update, values
 
 
 @pytest.fixture(scope="module")
@@ -234,3 +234,15 @@ def test_current_signals_need_only_the_last_months_and_no_sliding_frame(spark, t
     signals = current_signals(latest, counts=index.selectExpr("resource_id", "rows AS rows_seen"))
     assert count("Window", plan_of(signals)) == 1
     assert_same_rows(signals.drop("tail"), current_signals(billing).drop("tail"), tolerance=0)
+
+
+def steady_billing(spark, *others):
+    rows = [bill(n, resource_id=f"res-{r}") for r in range(10) for n in range(366)]
+    return materialise(cleaning.clean_billing(frame(spark, [*rows, *others])))
+
+
+def test_only_months_with_a_repeat_are_searched_for_duplicate_charges(unaided):
+    billing, found = steady_billing(unaided, bill(30, cost_usd=4.0)), []
+    reads = shuffle_reads(unaided, lambda: found.extend(values(quality.duplicate_charges(billing))))
+    assert found == [("res-1", day(30), 2, 2, 14.0, 4.0)]
+    assert sum(reads) < 0.25 * billing.count()
