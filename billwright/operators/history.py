@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.cluster.partitioning import spread
+from billwright.functions.dates import month_start
 from billwright.operators.filters import having
 
 TRACKED_ATTRIBUTES = ("instance_type", "environment", "team", "is_reserved", "waste_label")
@@ -22,9 +24,7 @@ def resource_history(
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = F.struct(*attributes)
     return (
-        having(billing, "resource_id")
-        .groupBy("resource_id", "date")
-        .agg(*(F.min(name).alias(name) for name in attributes))
+        _days_of_change(having(billing, "resource_id"), attributes)
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in attributes})
         .withColumn("is_unchanged", state.eqNullSafe(F.lag(state).over(timeline)))
         .where("NOT is_unchanged")
@@ -36,3 +36,27 @@ def resource_history(
             *attributes,
         )
     )
+
+
+def _days_of_change(billing: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Each day's smallest values, except where it reports just what the day before it did.
+
+    A month is held as a row per combination of values, in which bit n of ``_days`` says whether
+    day n reported it. The first day of a month is always kept.
+    """
+    month = ["resource_id", "_month"]
+    reported = (
+        billing.withColumn("_month", month_start())
+        .groupBy(*month, *attributes)
+        .agg(F.expr("bit_or(shiftleft(1L, day(date)))").alias("_days"))
+    )
+    changes = F.expr("bit_or(_days ^ shiftleft(_days, 1))").over(Window.partitionBy(*month))
+    return (
+        spread(reported, *month)
+        .withColumn("_days", F.col("_days").bitwiseAND(changes))
+        .withColumn("_day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+        .where("bit_get(_days, _day) = 1")
+        .groupBy(*month, "_day")
+        .agg(*(F.min(name).alias(name) for name in attributes))
+        .select("resource_id", F.expr("date_add(_month, _day - 1) AS date"), *attributes)
+    )

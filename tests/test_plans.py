@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billwright import schemas
 from billwright.cluster.scratch import materialise
-from billwright.operators import cleaning, filters, marts, quality
+from billwright.operators import cleaning, filters, history, marts, quality
 from billwright.operators.anomaly.vectors import latest_vectors
 from billwright.operators.features import RESOURCE_MONTH, build_features, current_signals
 from billwright.operators.lookback import last_frame_months, month_index
@@ -246,3 +246,13 @@ def test_only_months_with_a_repeat_are_searched_for_duplicate_charges(unaided):
     reads = shuffle_reads(unaided, lambda: found.extend(values(quality.duplicate_charges(billing))))
     assert found == [("res-1", day(30), 2, 2, 14.0, 4.0)]
     assert sum(reads) < 0.25 * billing.count()
+
+
+def test_days_without_a_change_are_not_shuffled_for_the_history(unaided):
+    billing, found = steady_billing(unaided, bill(30, team="a"), bill(40, team="b")), []
+    versions = history.resource_history(billing).select("resource_id", "valid_from", "team")
+    reads = shuffle_reads(unaided, lambda: found.extend(values(versions)))
+    starts = [(0, "core"), (30, "a"), (31, "core"), (40, "b"), (41, "core")]
+    expected = [("res-1", day(n), team) for n, team in starts]
+    assert sorted(row for row in found if row[0] == "res-1") == expected and len(found) == 14
+    assert sum(reads) < 0.25 * billing.count()
