@@ -143,7 +143,7 @@ def test_a_current_feature_stage_becomes_a_ledger_without_a_shuffle(unaided, tab
     warehouse, billing = Warehouse(unaided, str(tmp_path)), cleaned(unaided, tables)
     refresh.full_refresh(exported(unaided, tables), warehouse, "run", ["clean", "features"], False)
     shuffled = shuffle_reads(unaided, lambda: incremental._convert_stages(warehouse))
-    assert sum(shuffled) == billing.count()
+    assert sum(shuffled) == 0
     ledger = warehouse[datasets.FEATURE_LEDGER].read()
     assert_same_rows(ledger.drop(*schemas.UPDATE_STAMP), build_features(billing))
 
