@@ -9,5 +9,5 @@ from billwright.queries.common import cleaned_stage, open_warehouse
 def build_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Add the features to the cleaned stage and store them as the ordered CSV stage."""
     warehouse = open_warehouse(spark, output)
-    stages.derive_features(cleaned_stage(tables, warehouse), warehouse)
+    stages.derive_features(cleaned_stage(tables, warehouse.with_small_splits()), warehouse)
     return warehouse[datasets.BILLING_FEATURES].read()
