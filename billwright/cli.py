@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
-from billwright.cluster.session import build_session
+from billwright.cluster.session import build_session, with_small_splits
 from billwright.operators.cleaning import with_iso_dates
 from billwright.plans import datasets, incremental, refresh, serving
 from billwright.queries.registry import all_queries
@@ -166,4 +166,4 @@ def _open(options: argparse.Namespace) -> Warehouse:
 def _read_billing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.format == "csv":
         return billing_csv.read_billing_csv(spark, options.billing)
-    return inputs.read_parquet(spark, options.billing, schemas.BILLING_RAW)
+    return inputs.read_parquet(with_small_splits(spark), options.billing, schemas.BILLING_RAW)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.cluster.session import with_small_splits
 from billwright.operators import cleaning, quality
 from billwright.plans import datasets, stages
 from billwright.queries.common import cleaned, open_warehouse
@@ -11,7 +12,7 @@ from billwright.sources.inputs import read_input
 def clean_billing(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Clean the billing export and store it as the ordered CSV stage."""
     warehouse = open_warehouse(spark, output)
-    stages.clean(read_input(spark, tables, "billing_raw"), warehouse)
+    stages.clean(read_input(with_small_splits(spark), tables, "billing_raw"), warehouse)
     return warehouse[datasets.BILLING_CLEAN].read()
 
 

@@ -4,14 +4,15 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from billwright import schemas
 from billwright.cluster.session import SMALL_SPLITS, with_small_splits
 from billwright.operators.features import build_features
-from billwright.plans import datasets
+from billwright.plans import datasets, stages
 from billwright.queries.registry import all_queries
 from billwright.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_same_rows, bill, cleaned, shuffle_reads
+from tests.support import arrow_table, assert_same_rows, bill, cleaned, frame, shuffle_reads
 from tests.test_jobs import assert_ordered, csv_rows
 
 ROWS_PER_TASK = 200
@@ -77,3 +78,17 @@ def test_the_feature_job_takes_more_tasks_for_more_rows(cramped, tmp_path, heavy
 def test_ordered_features_leave_the_calendar_out_of_their_shuffle(spark, capsys):
     build_features(cleaned(spark, ROWS), ordered=True).explain("formatted")
     assert shuffled_columns(capsys.readouterr().out) == set(schemas.BILLING_RAW)
+
+
+def test_the_cleaning_job_takes_more_tasks_for_more_rows(cramped, tmp_path):
+    warehouse, largest_task = run_query(cramped, "clean_billing", tmp_path)
+    assert largest_task < 2 * ROWS_PER_TASK
+    stage = warehouse[datasets.BILLING_CLEAN]
+    assert_ordered(csv_rows(*stage.folders()), "company", "resource_id", "date")
+    assert_same_rows(stage.read(), cleaned(cramped, ROWS), tolerance=0)
+
+
+def test_the_cleaning_job_leaves_the_calendar_out_of_its_shuffle(warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, _: writer._df.explain("formatted"))
+    stages.clean(frame(warehouse.spark, ROWS), warehouse)
+    assert shuffled_columns(capsys.readouterr().out) == {*schemas.BILLING_RAW, "_from"}
