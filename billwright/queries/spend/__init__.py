@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.cluster.scratch import materialise
-from billwright.cluster.session import run_together
+from billwright.cluster.session import run_together, with_small_splits
 from billwright.operators import marts, scorecard, sketches, spend
 from billwright.operators.anomaly.model import detect_anomalies
 from billwright.operators.anomaly.vectors import current_vectors
 from billwright.operators.cleaning import clean_billing
 from billwright.operators.forecast import budget, model, series
-from billwright.plans import datasets
-from billwright.queries.common import cleaned, exported, published
+from billwright.plans import datasets, stages
+from billwright.queries.common import cleaned, exported, open_warehouse
 
 
 def spend_overview(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,8 +20,9 @@ def spend_overview(spark: SparkSession, tables: str) -> DataFrame:
 
 def provider_extracts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Export ordered CSV per provider, together the combined set; gives control totals."""
-    extracts = published(datasets.PROVIDER_EXTRACTS, cleaned(spark, tables), output)
-    return spend.provider_totals(extracts)
+    warehouse = open_warehouse(spark, output)
+    stages.export_by_provider(cleaned(with_small_splits(spark), tables), warehouse)
+    return spend.provider_totals(warehouse[datasets.PROVIDER_EXTRACTS].read())
 
 
 def team_showback(spark: SparkSession, tables: str) -> DataFrame:

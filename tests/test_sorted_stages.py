@@ -92,3 +92,14 @@ def test_the_cleaning_job_leaves_the_calendar_out_of_its_shuffle(warehouse, monk
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, _: writer._df.explain("formatted"))
     stages.clean(frame(warehouse.spark, ROWS), warehouse)
     assert shuffled_columns(capsys.readouterr().out) == {*schemas.BILLING_RAW, "_from"}
+
+
+def test_provider_extracts_take_more_tasks_for_more_rows(cramped, tmp_path):
+    warehouse, largest_task = run_query(cramped, "provider_extracts", tmp_path)
+    assert largest_task < 2 * ROWS_PER_TASK
+    table = warehouse[datasets.PROVIDER_EXTRACTS]
+    extracts = [csv_rows(folder) for folder in table.folders()]
+    assert [{row["cloud_provider"] for row in each} for each in extracts] == [{""}, {"x"}, {"y"}]
+    for extract in extracts:
+        assert_ordered(extract, "company", "resource_id", "date")
+    assert_same_rows(table.read(), cleaned(cramped, ROWS), tolerance=0)
