incremental_features: size the ledger's tasks by its rows

Symptom: Loading the feature ledger spilled to disk, because it had only the session's shuffle partitions however many rows there were.
Evidence: On 6 million billing rows, 12 tasks each held their rows twice, sorted by resource and again by month; they spilled 40 MB and the largest took 554 MB.
Fix: Loads and refreshes take a task for every half of sortRowsPerTask rows, counted by the month index; the load builds that index in its pass for heavy resources and stores it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3641 -> 3518 s, shuffle 5.32 -> 5.35 GB, spill 0.31 -> 3.04 GB, read 5.33 -> 6.31 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 973 -> 1745 MB; at 6 GB of input CPU 17578 -> 17310 s, shuffle 35.38 -> 35.48 GB, spill 56.98 -> 19.12 GB, read 32.09 -> 41.61 GB, longest task 61 -> 41 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 3860 -> 3258 s, shuffle 5.40 -> 5.43 GB, spill 0.32 -> 3.09 GB, read 5.40 -> 6.37 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 973 -> 1745 MB.

@@ -28,6 +28,7 @@ def build_features(
     rows_per_resource: DataFrame | None = None,
     ordered: bool = False,
     row_count: int = 0,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the 15 feature columns to each cleaned row that has a resource. Other columns stay.
 
@@ -36,7 +37,8 @@ def build_features(
     ``rows_per_resource`` (``resource_id``, ``count``) saves looking for those.
 
     An ordered result takes its calendar columns from the date. Given the ``row_count``, it is
-    sorted by as many tasks as it needs to stay in memory.
+    sorted by as many tasks as it needs to stay in memory. An unordered one is computed in so many
+    ``partitions``, or else in as many as Spark chooses.
     """
     rows = having(require_columns(billing, BILLING_CLEAN, "cleaned billing"), "resource_id")
     ordinary, heavy = split_heavy_keys(rows, ["resource_id"], rows_per_resource)
@@ -45,7 +47,7 @@ def build_features(
         ranges = in_ranges(without_calendar(ordinary), ["resource_id"], row_count)
         features = _add_history(add_calendar(ranges)).sortWithinPartitions(*order)
     else:
-        features = add_ordinary_history(ordinary)
+        features = add_ordinary_history(ordinary, partitions)
     if heavy is not None:
         features = features.unionByName(_add_history_in_blocks(heavy))
         features = sort_evenly(features, order, row_count) if ordered else features
@@ -53,9 +55,11 @@ def build_features(
     return add_row_signals(features).select(*BILLING_FEATURES, *others)
 
 
-def add_ordinary_history(billing: DataFrame) -> DataFrame:
+def add_ordinary_history(billing: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add the rolling and monthly features to resources that each fit into one task."""
     # Left to the windows, the shuffle would also carry every term that they add up.
+    if partitions:
+        return _add_history(billing.repartition(partitions, "resource_id"))
     return _add_history(billing.repartition("resource_id"))
 
 

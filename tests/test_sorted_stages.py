@@ -5,14 +5,16 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from billwright import schemas
 from billwright.cluster.session import SMALL_SPLITS, with_small_splits
 from billwright.operators.features import build_features
-from billwright.plans import datasets, stages
+from billwright.operators.lookback import month_index
+from billwright.plans import datasets, incremental, stages
 from billwright.queries.registry import all_queries
 from billwright.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_same_rows, bill, cleaned, frame, shuffle_reads
+from tests.support import arrow_table, assert_same_rows, bill, cleaned, frame, shuffle_reads, update
 from tests.test_jobs import assert_ordered, csv_rows
 
 ROWS_PER_TASK = 200
@@ -25,6 +27,15 @@ ROWS = [
     for r in range(60)
 ]
 
+# Made up for the tests: rows without a resource, a date or any value, and rows that come twice.
+ODD_ROWS = [
+    bill(resource_id=None),
+    bill(resource_id=""),
+    bill(date="soon"),
+    dict.fromkeys(schemas.BILLING_RAW) | {"date": "2024-01-05", "resource_id": "res-blank"},
+    *ROWS[:5],
+]
+
 
 @pytest.fixture
 def cramped(spark):
@@ -43,6 +54,11 @@ def run_query(spark, name, folder, rows=ROWS):
     return Warehouse(spark, root), max(reads)
 
 
+def most_rows_from_one_task(table):
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    return table.read().groupBy(task).count().agg(F.max("count")).first()[0]
+
+
 def shuffled_columns(plan):
     (columns,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     return set(re.findall(r"(\w+)#", columns))
@@ -103,3 +119,29 @@ def test_provider_extracts_take_more_tasks_for_more_rows(cramped, tmp_path):
     for extract in extracts:
         assert_ordered(extract, "company", "resource_id", "date")
     assert_same_rows(table.read(), cleaned(cramped, ROWS), tolerance=0)
+
+
+@pytest.mark.parametrize("heavy_days", [0, 250])
+def test_the_feature_ledger_is_loaded_and_refreshed_in_small_tasks(cramped, tmp_path, heavy_days):
+    warehouse = Warehouse(cramped, str(tmp_path))
+    ledger = warehouse[datasets.FEATURE_LEDGER]
+    rows = ROWS + ODD_ROWS + [bill(n, resource_id="res-3-heavy") for n in range(heavy_days)]
+    late = [bill(-21, resource_id=f"res-{r}") for r in range(60)]
+    messages = [update(n, 0, **row) for n, row in enumerate(late)]
+    billing, messages = cleaned(cramped, rows), frame(cramped, messages, schemas.BILLING_UPDATES)
+    expected = build_features(cleaned(cramped, rows + late))
+    cramped.conf.set("spark.billwright.maxGroupRows", "100")
+
+    incremental.load_feature_ledger(billing, warehouse)
+    assert most_rows_from_one_task(ledger) < 2 * ROWS_PER_TASK
+    incremental.refresh_features(messages, warehouse)
+    assert most_rows_from_one_task(ledger) < 2 * ROWS_PER_TASK
+    assert_same_rows(ledger.read().drop(*schemas.UPDATE_STAMP), expected, tolerance=0)
+
+
+@pytest.mark.parametrize("rows", [[], ROWS[:120] + ODD_ROWS], ids=["empty", "odd"])
+def test_a_loaded_feature_ledger_comes_with_its_month_index(spark, warehouse, rows):
+    incremental.load_feature_ledger(cleaned(spark, rows), warehouse)
+    ledger, index = warehouse[datasets.FEATURE_LEDGER], warehouse[datasets.FEATURE_MONTHS]
+    assert index.has_tag(ledger.version())
+    assert_same_rows(index.read(), month_index(ledger.read()).select(*index.dataset.schema))
