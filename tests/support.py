@@ -104,6 +104,15 @@ def fail_once(monkeypatch, table: Table) -> None:
 
 def shuffle_reads(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     """How many shuffled rows each task of an action reads, by Spark's own task metrics."""
+    return [task.shuffleReadMetrics().recordsRead() for task in _task_metrics(spark, action)]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action reads from files in all."""
+    return sum(task.inputMetrics().recordsRead() for task in _task_metrics(spark, action))
+
+
+def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -116,7 +125,7 @@ def shuffle_reads(spark: SparkSession, action: Callable[[], object]) -> list[int
     stages = {stage for job in jobs for stage in job.stageIds}
     lists = (metrics.taskList(stage, 0, 10_000) for stage in stages)
     tasks = (each.apply(number).taskMetrics() for each in lists for number in range(each.size()))
-    return [task.get().shuffleReadMetrics().recordsRead() for task in tasks if task.isDefined()]
+    return [task.get() for task in tasks if task.isDefined()]
 
 
 def assert_same_rows(
