@@ -8,13 +8,24 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from billwright import schemas
+from billwright.cluster.partitioning import in_ranges
+from billwright.cluster.scratch import materialise
 from billwright.cluster.session import SMALL_SPLITS, with_small_splits
 from billwright.operators.features import build_features
 from billwright.operators.lookback import month_index
 from billwright.plans import datasets, incremental, stages
 from billwright.queries.registry import all_queries
 from billwright.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_same_rows, bill, cleaned, frame, shuffle_reads, update
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bill,
+    cleaned,
+    frame,
+    rows_read,
+    shuffle_reads,
+    update,
+)
 from tests.test_jobs import assert_ordered, csv_rows
 
 ROWS_PER_TASK = 200
@@ -145,3 +156,51 @@ def test_a_loaded_feature_ledger_comes_with_its_month_index(spark, warehouse, ro
     ledger, index = warehouse[datasets.FEATURE_LEDGER], warehouse[datasets.FEATURE_MONTHS]
     assert index.has_tag(ledger.version())
     assert_same_rows(index.read(), month_index(ledger.read()).select(*index.dataset.schema))
+
+
+def test_the_feature_job_reads_its_input_to_count_and_to_shuffle_only(cramped, tmp_path):
+    warehouse, billing = Warehouse(cramped, str(tmp_path)), materialise(cleaned(cramped, ROWS))
+    read = rows_read(cramped, lambda: stages.derive_features(billing, warehouse))
+    assert len(ROWS) < read < 2.1 * len(ROWS)
+
+
+def test_counted_ranges_need_one_narrow_shuffle_and_one_sort(cramped, capsys):
+    billing = cleaned(cramped, ROWS)
+    counts = billing.groupBy("resource_id").count()
+    build_features(billing, counts, ordered=True, row_count=len(ROWS)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert shuffled_columns(plan) == {*schemas.BILLING_RAW, "_range"}
+    assert plan.count(") Sort\n") == 1
+
+
+def test_counted_ranges_follow_the_rows_rather_than_the_keys(cramped):
+    cramped.conf.set("spark.billwright.sortRowsPerTask", "2000")
+    # Half of the rows lie in a hundredth of the keys.
+    rows = cramped.range(60_000).selectExpr("if(id % 2 = 0, 'a' || id, 'b' || id % 600) AS key")
+    ranges = in_ranges(rows, "key", 60_000, rows.groupBy("key").count())
+    tasks = ranges.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key"), F.count("*"))
+    _, firsts, lasts, sizes = zip(*sorted(tasks.collect()))
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+    assert sum(sizes) == 60_000 and max(sizes) < 1.25 * 2_000
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [bill(resource_id=None)],
+        [bill()],
+        [bill(n // 2) for n in range(120)],
+        ODD_ROWS + [bill(n, resource_id=name) for name in "Za é\uff5e\U0001f600" for n in (1, 0)],
+    ],
+    ids=["empty", "no resource", "one row", "only a heavy resource", "odd"],
+)
+def test_the_feature_stage_of_odd_rows_is_whole_and_ordered(cramped, tmp_path, rows):
+    warehouse, billing = Warehouse(cramped, str(tmp_path)), cleaned(cramped, rows)
+    expected = build_features(billing).toArrow()
+    cramped.conf.set("spark.billwright.maxGroupRows", "100")
+    stages.derive_features(billing, warehouse)
+    stage = warehouse[datasets.BILLING_FEATURES]
+    assert_same_rows(stage.read(), expected, tolerance=0)
+    if expected.num_rows:
+        assert_ordered(csv_rows(*stage.folders()), "resource_id", "date")
