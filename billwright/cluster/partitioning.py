incremental_features: give heavy resources the ledger's number of tasks

Symptom: The blocks of a resource with very many rows still shared the session's shuffle partitions, so their tasks held more as the table grew.
Evidence: With a fifth of 6 million billing rows on one resource and 8 shuffle partitions, the largest task took 436 MB.
Fix: Such rows are ordered in at least as many partitions as the ledger's other rows, and their blocks are dealt over those in turn instead of by hash.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3641 -> 3518 s, shuffle 5.32 -> 5.35 GB, spill 0.31 -> 3.04 GB, read 5.33 -> 6.31 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 973 -> 1745 MB; at 6 GB of input CPU 17578 -> 17310 s, shuffle 35.38 -> 35.48 GB, spill 56.98 -> 19.12 GB, read 32.09 -> 41.61 GB, longest task 61 -> 41 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 3860 -> 3258 s, shuffle 5.40 -> 5.43 GB, spill 0.32 -> 3.09 GB, read 5.40 -> 6.37 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 973 -> 1745 MB.

@@ -24,12 +24,16 @@ def all_partitions(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str, in_turn_over: int = 0) -> DataFrame:
     """Hash rows over all partitions, ahead of work that is large for their size in bytes.
 
-    Left to itself, Spark would merge such small partitions into one task.
+    Left to itself, Spark would merge such small partitions into one task. An int key that counts
+    up can instead be dealt ``in_turn_over`` at least so many, which is more even than its hashes.
     """
-    return rows.repartition(all_partitions(rows.sparkSession), *keys)
+    partitions = all_partitions(rows.sparkSession)
+    if in_turn_over:
+        return rows.repartitionById(max(partitions, in_turn_over), *keys)
+    return rows.repartition(partitions, *keys)
 
 
 def sort_partitions(spark: SparkSession, row_count: int) -> int | None:

@@ -51,7 +51,7 @@ def build_features(
     else:
         features = add_ordinary_history(ordinary, partitions)
     if heavy is not None:
-        features = features.unionByName(_add_history_in_blocks(heavy))
+        features = features.unionByName(_add_history_in_blocks(heavy, partitions or 0))
         features = sort_evenly(features, order, row_count) if ordered else features
     others = [name for name in billing.columns if name not in BILLING_FEATURES]
     return add_row_signals(features).select(*BILLING_FEATURES, *others)
@@ -147,8 +147,9 @@ def _add_history_in_order(
     return add_calendar(features).drop(RANGE_NUMBER)
 
 
-def _add_history_in_blocks(billing: DataFrame) -> DataFrame:
-    blocks = overlapping_blocks(billing, ["resource_id", *ascending(ROW_ORDER)], LOOKBACK_ROWS)
+def _add_history_in_blocks(billing: DataFrame, partitions: int) -> DataFrame:
+    order = ["resource_id", *ascending(ROW_ORDER)]
+    blocks = overlapping_blocks(billing, order, LOOKBACK_ROWS, at_least=partitions)
     # Each block gets its own copy of a month's total, so that the join keeps the blocks apart.
     keys, month = [*RESOURCE_MONTH, "block"], Window.partitionBy(*RESOURCE_MONTH)
     parts = blocks.where("NOT is_overlap").groupBy(*keys).agg(exact.total("cost_usd").alias("cost"))

@@ -44,7 +44,7 @@ def split_heavy_keys(
     return ordinary, _stored(of_heavy)
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[Column | str], at_least: int = 0) -> DataFrame:
     """Add ``position``, each row's place from 0 in the order of all rows, without a window.
 
     ``rows`` must be read from storage without a shuffle, as heavy rows are. Where a row lies then
@@ -53,7 +53,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     order, row_id = [*order, "_id"], F.monotonically_increasing_id()
     ordered = _stored(
         rows.withColumn("_id", row_id)
-        .repartitionByRange(all_partitions(rows.sparkSession), *order)
+        .repartitionByRange(max(all_partitions(rows.sparkSession), at_least), *order)
         .sortWithinPartitions(*order)
         .withColumn("_id", row_id)
     )
@@ -100,16 +100,20 @@ def number_rows(
     return numbered.unionByName(number_heavy_rows(heavy, keys, order).drop("key_rows"))
 
 
-def overlapping_blocks(rows: DataFrame, order: Sequence[Column | str], overlap: int) -> DataFrame:
+def overlapping_blocks(
+    rows: DataFrame, order: Sequence[Column | str], overlap: int, at_least: int = 0
+) -> DataFrame:
     """Cut ordered rows into blocks that each also get the ``overlap`` rows before them.
 
     Adds ``position``, ``block`` and ``is_overlap``. A trailing window within a block then sees
-    what it would see in the whole, and the overlap is dropped afterwards.
+    what it would see in the whole, and the overlap is dropped afterwards. The work is shared among
+    ``at_least`` so many partitions, even if the session has fewer.
     """
     size = max(max_group_rows(rows.sparkSession), overlap)
-    blocks = F.expr(f"sequence(position DIV {size}, (position + {overlap}) DIV {size})")
-    cut = with_position(rows, order).withColumn("block", F.explode(blocks))
-    return spread(cut, "block").withColumn("is_overlap", F.expr(f"block > position DIV {size}"))
+    blocks = F.expr(f"sequence(int(position DIV {size}), int((position + {overlap}) DIV {size}))")
+    cut = with_position(rows, order, at_least).withColumn("block", F.explode(blocks))
+    is_overlap = F.expr(f"block > position DIV {size}")
+    return spread(cut, "block", in_turn_over=at_least).withColumn("is_overlap", is_overlap)
 
 
 def top_rows(

@@ -132,11 +132,11 @@ def test_provider_extracts_take_more_tasks_for_more_rows(cramped, tmp_path):
     assert_same_rows(table.read(), cleaned(cramped, ROWS), tolerance=0)
 
 
-@pytest.mark.parametrize("heavy_days", [0, 250])
-def test_the_feature_ledger_is_loaded_and_refreshed_in_small_tasks(cramped, tmp_path, heavy_days):
+@pytest.mark.parametrize("heavy_rows", [0, 250, 4_000])
+def test_the_feature_ledger_is_loaded_and_refreshed_in_small_tasks(cramped, tmp_path, heavy_rows):
     warehouse = Warehouse(cramped, str(tmp_path))
     ledger = warehouse[datasets.FEATURE_LEDGER]
-    rows = ROWS + ODD_ROWS + [bill(n, resource_id="res-3-heavy") for n in range(heavy_days)]
+    rows = ROWS + ODD_ROWS + [bill(n % 250, resource_id="res-3-heavy") for n in range(heavy_rows)]
     late = [bill(-21, resource_id=f"res-{r}") for r in range(60)]
     messages = [update(n, 0, **row) for n, row in enumerate(late)]
     billing, messages = cleaned(cramped, rows), frame(cramped, messages, schemas.BILLING_UPDATES)
